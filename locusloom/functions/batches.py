@@ -42,7 +42,10 @@ def map_groups(
         for columns in work(pa.Table.from_batches(group)):
             yield record_batch(columns, arrow_schema)
 
-    return df.groupBy(*keys).applyInArrow(run, struct)
+    # A fixed number of partitions: judged by their few bytes, these costly groups would be lumped together.
+    spark = df.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(partitions, *keys).groupBy(*keys).applyInArrow(run, struct)
 
 
 def encode(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

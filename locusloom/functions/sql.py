@@ -12,6 +12,16 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def once(expression: str, name: str) -> str:
+    """A select item that is computed once per row.
+
+    Spark copies a plain projection into every later filter, once for each mention of it. For a costly
+    parse that multiplies the work, and can bloat the generated code beyond what the JVM compiles.
+    A one-row generator is never copied.
+    """
+    return f"explode(array({expression})) AS {name}"
+
+
 def identifier(name: str) -> str:
     """A column name quoted so that dots, spaces and keywords are taken literally."""
     return "`" + name.replace("`", "``") + "`"

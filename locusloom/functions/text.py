@@ -1,12 +1,12 @@
 """Strict readers for text cells. Anything unreadable becomes null and never fails a job."""
 
-_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+DECIMAL = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
 
 def number(text: str) -> str:
     """A finite decimal, outer spaces aside. A plain cast would also take ``NaN``, ``Inf`` and ``1d``."""
     value = f"try_cast({text} AS double)"
-    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value} END"
+    return rf"CASE WHEN {text} RLIKE r'^{DECIMAL}\z' AND abs({value}) < double('inf') THEN {value} END"
 
 
 def dosage_number(text: str) -> str:

@@ -16,10 +16,9 @@ def fenced(info: str) -> str:
 
 def info_value(info: str, key: str) -> str:
     """The value of the first entry with this key; null if there is none or that entry is a bare flag."""
-    keyed = f"instr({info}, {literal(f';{key}=')})"
-    bare = f"instr({info}, {literal(f';{key};')})"
-    value = f"substring_index(substring({info}, {keyed} + {len(key) + 2}), ';', 1)"
-    return f"CASE WHEN {keyed} > 0 AND ({bare} = 0 OR {bare} > {keyed}) THEN {value} END"
+    keyed, bare = (f"{info}, {literal(f';{key}{follower}')}" for follower in "=;")
+    value = f"substring_index(substring({info}, instr({keyed}) + {len(key) + 2}), ';', 1)"
+    return f"CASE WHEN contains({keyed}) AND NOT (contains({bare}) AND instr({bare}) < instr({keyed})) THEN {value} END"
 
 
 def info_flag(info: str, key: str) -> str:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from locusloom.functions.batches import Columns, map_batches
 from locusloom.functions.sql import exprs
 from locusloom.models import panel
+from locusloom.operators.blocks import Block, GenotypeMatrix
+from locusloom.operators.genotypes import subject_dosages
 from locusloom.runtime import checkpoint, lookup_side, measure
 
 # Up to this many SNPs, their cross-product matrix (32 MB) is formed and decomposed directly.
@@ -22,24 +24,23 @@ _GRID_CELLS = 128
 
 
 def principal_components(
-    dosages: DataFrame,
-    cohort: DataFrame,
+    matrix: GenotypeMatrix,
     n_components: int = 2,
     min_share: Fraction = Fraction(4, 5),
     max_direct_snps: int = MAX_DIRECT_SNPS,
 ) -> DataFrame:
     """(PTID, n_snps, pc1, pc2, ...): each subject's place on the leading components of the standardised dosages.
 
-    ``cohort`` lists each PTID of the dosages once. SNPs are used if ``min_share`` of these subjects have them.
-    Missing dosages count as the SNP's mean, and a component that the matrix doesn't have is 0.
+    SNPs are used if ``min_share`` of the subjects have them. Missing dosages count as the SNP's mean, and a
+    component that the matrix doesn't have is 0.
     """
-    subjects = measure(cohort.select("PTID"))
-    snps = panel.common_snps(dosages, subjects.n_rows, min_share)
-    cells = panel.standardised(dosages, snps)
+    snps = panel.common_snps(matrix, min_share)
     names = [f"pc{i + 1}" for i in range(n_components)]
-    if snps.n_rows > max_direct_snps:
-        return subjects.frame.join(_iterated_components(checkpoint(cells), names), "PTID", "left").fillna(0)
-    return _direct_components(subjects.frame, cells, sorted(row.SNP for row in snps.frame.collect()), names)
+    if snps.n_rows <= max_direct_snps:
+        return _direct_components(matrix, panel.Panel.of(snps.frame.collect()), names)
+    known = subject_dosages(matrix.files).where("dosage IS NOT NULL").join(snps.as_lookup(), "SNP")
+    cells = checkpoint(known.selectExpr("PTID", "SNP", "(dosage - mean) / sd AS z"))
+    return matrix.rows.select("PTID").join(_iterated_components(cells, names), "PTID", "left").fillna(0)
 
 
 def _leading_axes(products: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,19 +52,18 @@ def _leading_axes(products: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]
     return values * real, (vectors * signs * real)[: len(products)]
 
 
-def _direct_components(subjects: DataFrame, cells: DataFrame, snps: list[str], names: list[str]) -> DataFrame:
-    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = panel.dense_rows(batch, snps)
-        return matrix.T @ matrix
+def _direct_components(matrix: GenotypeMatrix, used: panel.Panel, names: list[str]) -> DataFrame:
+    def cross_products(block: Block) -> np.ndarray:
+        values = used.standardised(block)
+        return values.T @ values
 
-    rows = checkpoint(panel.with_cells(subjects, cells))
-    _, axes = _leading_axes(panel.sum_over_rows(rows, cross_products, (len(snps), len(snps))), len(names))
+    _, axes = _leading_axes(panel.sum_over_blocks(matrix, cross_products, (len(used.snps),) * 2), len(names))
 
-    def project(batch: pa.RecordBatch) -> Iterator[Columns]:
-        n_snps = batch["cells"].value_lengths().fill_null(0).to_numpy().astype(np.int64)
-        yield dict(zip(names, (panel.dense_rows(batch, snps) @ axes).T), PTID=batch["PTID"], n_snps=n_snps)
+    def project(block: Block) -> Iterator[Columns]:
+        n_snps = (block.dense(block.columns_of(used.snps)) >= 0).sum(axis=1)
+        yield dict(zip(names, (used.standardised(block) @ axes).T), PTID=block.subjects, n_snps=n_snps)
 
-    return map_batches(rows, project, ", ".join(["PTID string", "n_snps bigint", *(f"{name} double" for name in names)]))
+    return matrix.map_rows(project, ", ".join(["PTID string", "n_snps bigint", *(f"{name} double" for name in names)]))
 
 
 def _iterated_components(cells: DataFrame, names: list[str], tolerance: float = 1e-6) -> DataFrame:

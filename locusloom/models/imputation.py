@@ -5,16 +5,19 @@ surrounding columns of its file. A missing dosage becomes its best linear predic
 them that the subject does have, so no map of SNP positions and no haplotype panel is needed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from locusloom.functions.batches import Columns
-from locusloom.functions.sql import exprs
-from locusloom.operators.blocks import Block, map_blocks, stretches
+from locusloom.operators.blocks import Block, GenotypeMatrix, stretches
 from locusloom.runtime import lookup_side
 
+# Given subjects and SNPs, tells which of their cells to hide from the model.
+Holdout = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 N_PREDICTORS = 6
 
 _TARGETS_AT_ONCE = 512
@@ -25,9 +28,11 @@ _MIN_EVIDENCE = 3.5
 _RIDGE = 0.1
 
 
-def _predict(dosage: np.ndarray, means: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Predictions for the given missing cells of a (subject, SNP) matrix."""
-    known, centred = 1.0 - np.isnan(dosage), np.nan_to_num(dosage - means)
+def _predict(dosage: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Predictions for the given missing cells of a (subject, SNP) matrix; NaN in a column without any dosage."""
+    known = 1.0 - np.isnan(dosage)
+    means = np.nansum(dosage, axis=0) / np.where(known.any(axis=0), known.sum(axis=0), np.nan)
+    centred = np.nan_to_num(dosage - means)
     squares = (centred**2).T @ known
     correlation = centred.T @ centred / np.sqrt(squares * squares.T + 1e-6)
     evidence = np.abs(correlation) * np.sqrt(known.T @ known)
@@ -47,36 +52,44 @@ def _predict(dosage: np.ndarray, means: np.ndarray, rows: np.ndarray, columns: n
     return np.clip(means[columns] + sd[columns] * deviation, 0, 2)
 
 
-def _fill_block(block: Block) -> Iterator[Columns]:
-    order = np.argsort(block.details["column_no"], kind="stable")
-    gaps = np.flatnonzero(np.isnan(block.values))
-    gap_places = np.argsort(order)[np.searchsorted(block.offsets, gaps, "right") - 1]
-    for targets in stretches(len(order), _TARGETS_AT_ONCE):
-        first = max(targets[0] - _SURROUNDING_COLUMNS, 0)
-        columns = order[first : targets[-1] + 1 + _SURROUNDING_COLUMNS]
-        here = (gap_places >= targets[0]) & (gap_places <= targets[-1])
-        rows, places = block.rows[gaps[here]], gap_places[here]
-        imputed = _predict(block.dense(columns), block.details["mean"][columns], rows, places - first)
-        yield {"PTID": block.subjects[rows], "SNP": block.snps[order[places]], "imputed": imputed}
+def same_last_character(subjects: np.ndarray, snps: np.ndarray) -> np.ndarray:
+    """A holdout of about a tenth of the cells that stays the same from run to run."""
+    return np.equal.outer(*([ord(name[-1]) for name in names] for names in (subjects, snps)))
 
 
-def impute(dosages: DataFrame, blocks: DataFrame) -> DataFrame:
-    """(PTID, SNP, imputed) for each null dosage whose SNP is known for somebody.
+def _visible(block: Block, columns: np.ndarray, holdout: Holdout | None) -> np.ndarray:
+    hidden = holdout(block.subjects, block.snps[columns]) if holdout else False
+    return np.where(hidden, np.nan, block.dense(columns))
 
-    ``blocks`` must hold each subject once.
-    """
-    # Means are rounded so that the order of Spark's additions cannot sway the choice of predictors.
-    snps = dosages.groupBy("SNP").agg(*exprs("round(avg(dosage), 9) AS mean", "min(column_no) AS column_no")).dropna()
-    cells = dosages.selectExpr("PTID", "SNP", "dosage AS value").join(lookup_side(snps), "SNP")
-    schema = "PTID string, SNP string, imputed double"
-    return map_blocks(cells, blocks, _fill_block, schema, per_snp=["mean", "column_no"])
 
+def _fill_block(block: Block, holdout: Holdout | None) -> Iterator[Columns]:
+    for targets in stretches(len(block.snps), _TARGETS_AT_ONCE):
+        first = max(targets[0] - _SURROUNDING_COLUMNS, 0)
+        visible = _visible(block, np.arange(len(block.snps))[first : targets[-1] + 1 + _SURROUNDING_COLUMNS], holdout)
+        written = block.dense(targets, absent=-1.0)
+        typed = np.flatnonzero((written != -1).any(axis=1))
+        rows, at = np.nonzero((np.isnan(visible[:, targets - first]) & (written != -1))[typed])
+        yield {
+            "PTID": block.subjects[typed[rows]],
+            "SNP": block.snps[targets[at]],
+            "hidden_dosage": written[typed[rows], at],
+            "imputed": _predict(visible[typed], rows, targets[at] - first),
+        }
+
+
+def impute(matrix: GenotypeMatrix, holdout: Holdout | None = None) -> DataFrame:
+    """(PTID, SNP, hidden_dosage, imputed) for each missing or held-out dosage whose SNP is visible for somebody.
+
+    The model never sees the held-out values; they come back beside its predictions, to measure its accuracy.
+    """
 
-def impute_with_holdout(dosages: DataFrame, blocks: DataFrame, held_out: str) -> DataFrame:
-    """Impute the missing dosages and, to measure accuracy, those of the rows that meet ``held_out``.
+    def visible_sums(block: Block, columns: np.ndarray) -> list[np.ndarray]:
+        visible = _visible(block, columns, holdout)
+        return [(visible >= 0).sum(axis=0), np.nansum(visible, axis=0)]
 
-    The model never sees the held-out values; they come back beside its predictions as ``hidden_dosage``.
-    """
-    visible = dosages.selectExpr("PTID", "SNP", "column_no", f"if({held_out}, NULL, dosage) AS dosage")
-    hidden = dosages.where(held_out).selectExpr("PTID", "SNP", "dosage AS hidden_dosage")
-    return impute(visible, blocks).join(hidden, ["PTID", "SNP"], "left").select("PTID", "SNP", "hidden_dosage", "imputed")
+    means = matrix.snp_sums(visible_sums, "n", "total").where("n > 0").selectExpr("SNP", "round(total / n, 9) AS mean")
+    schema = "PTID string, SNP string, hidden_dosage double, imputed double"
+    filled = matrix.in_blocks().map(partial(_fill_block, holdout=holdout), schema)
+    return filled.join(lookup_side(means), "SNP").selectExpr(
+        "PTID", "SNP", "hidden_dosage", "coalesce(imputed, mean) AS imputed"
+    )

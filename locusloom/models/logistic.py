@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from locusloom.functions.sql import identifier
 from locusloom.models import least_squares, newton
 from locusloom.models.moments import measure_centred
+from locusloom.operators.blocks import GenotypeMatrix
 
 
 class Logistic:
@@ -53,7 +54,7 @@ class Logistic:
 def logistic_scan(
     subjects: DataFrame,
     covariates: Sequence[str],
-    dosages: DataFrame,
+    matrix: GenotypeMatrix,
     min_per_group: int = 10,
     rows_per_piece: int = newton.ROWS_PER_PIECE,
 ) -> DataFrame:
@@ -62,14 +63,12 @@ def logistic_scan(
     SNPs with too few cases or controls give no row, nor do those without a unique finite maximum.
     """
     names = [f"covariate_{i}" for i in range(len(covariates))]
-    columns = subjects.selectExpr("PTID", "double(is_case)", "1D", *map(identifier, covariates))
-    features = ["is_case", "intercept", *names]
+    columns = subjects.selectExpr("PTID", "is_case", "NOT is_case", "1D", *map(identifier, covariates))
+    centred = measure_centred(columns.toDF("PTID", "cases", "controls", "intercept", *names), names)
     return newton.fit_each_snp(
-        dosages,
-        measure_centred(columns.toDF("PTID", *features), names),
-        features,
+        matrix.with_subjects(centred.as_lookup()),
+        ["cases", "intercept", *names],
         Logistic(len(covariates) + 2),
-        tallies=["count_if(is_case = 1) AS n_cases", "count_if(is_case = 0) AS n_controls"],
-        eligible=f"least(n_cases, n_controls) >= {min_per_group}",
-        rows_per_piece=rows_per_piece,
+        {"cases": min_per_group, "controls": min_per_group},
+        rows_per_piece,
     )

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from locusloom.functions import text
 from locusloom.functions.batches import Columns, map_batches, padded_groups, symmetric
-from locusloom.functions.sql import exprs
+from locusloom.functions.distributions import student_p
+from locusloom.functions.sql import exprs, once
 from locusloom.models import variance_ratio
 from locusloom.models.moments import upper_triangle
 from locusloom.operators.cohort import Trait
@@ -85,12 +86,16 @@ def _read_strata(batch: pa.RecordBatch, n_columns: int) -> Iterator[tuple[np.nda
         yield models, variance_ratio.Strata(sums[:, :, 0], symmetric(between), symmetric(within.sum(axis=1)))
 
 
+def _with_p_value(tests: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return tests | {"p_value": student_p(tests["t_value"], tests["df"])}
+
+
 def _test_last_term(batch: pa.RecordBatch, keys: Sequence[str], n_columns: int, ratio: float | None) -> Iterator[Columns]:
     for models, strata in _read_strata(batch, n_columns):
         with np.errstate(all="ignore"):
             fits = variance_ratio.fit(strata, ratio)
-        tests = {name: fits[name][:, -1] for name in TEST_COLUMNS}
-        yield fits | tests | {key: batch[key].take(models) for key in keys}
+        tested = {name: values[:, -1] if values.ndim > 1 else values for name, values in fits.items()}
+        yield _with_p_value(tested) | {key: batch[key].take(models) for key in keys}
 
 
 def cell_dosages(cells: DataFrame, keys: Sequence[str] = ("SNP",), unique: bool = False) -> DataFrame:
@@ -98,7 +103,7 @@ def cell_dosages(cells: DataFrame, keys: Sequence[str] = ("SNP",), unique: bool
 
     Gives (PTID, keys..., dosage, copies, spread). Cells known to be ``unique`` need no shuffle.
     """
-    numbers = cells.selectExpr("PTID", *keys, f"{text.dosage_number('number')} AS dosage")
+    numbers = cells.selectExpr("PTID", *keys, once(text.dosage_number("number"), "dosage"))
     if unique:
         return numbers.selectExpr("*", *_ONE_CELL)
     return numbers.groupBy("PTID", *keys).agg(
@@ -108,8 +113,8 @@ def cell_dosages(cells: DataFrame, keys: Sequence[str] = ("SNP",), unique: bool
 
 def file_dosages(files: GenotypeFiles) -> DataFrame:
     """``cell_dosages`` of all cells of the genotype files."""
-    once, retyped = files.cells_by_repetition()
-    return cell_dosages(once, unique=True).union(cell_dosages(retyped))
+    unique, retyped = files.cells_by_repetition()
+    return cell_dosages(unique, unique=True).union(cell_dosages(retyped))
 
 
 def fit_snp_models(
@@ -160,7 +165,7 @@ def fit_base_model(moments: Measured, copies: DataFrame, trait: Trait) -> DataFr
         for _, strata in _read_strata(batch, len(terms)):
             with np.errstate(all="ignore"):
                 fits = variance_ratio.fit(strata, centres=centres)
-            yield {name: np.resize(values, len(names)) for name, values in fits.items()} | {"term": names}
+            yield _with_p_value({name: np.resize(values, len(names)) for name, values in fits.items()}) | {"term": names}
 
     sums = _stratum_sums(moments.frame.join(copies, "PTID"), [], terms).where("size(strata) > 0")
     return map_batches(sums, report, f"term string, {_FIT_SCHEMA}").where("status = 'ok'").drop("status")

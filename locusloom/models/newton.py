@@ -7,7 +7,7 @@ arithmetic.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import Protocol
 
@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from locusloom.functions.batches import Columns, as_matrix, encode, map_batches, map_groups, padded_groups
+from locusloom.functions.batches import Columns, as_matrix, map_batches, map_groups, padded_groups
 from locusloom.functions.distributions import normal_p
 from locusloom.functions.sql import exprs
-from locusloom.runtime import Measured, checkpoint, lookup_side, measure
+from locusloom.operators.blocks import BLOCK, Block, GenotypeMatrix
+from locusloom.runtime import checkpoint, lookup_side, measure
 
 ROWS_PER_PIECE = 250_000
 MAX_STEPS = 100
@@ -89,15 +90,50 @@ def _results(model: Likelihood, snps: np.ndarray, states: np.ndarray, sums: np.n
     return dict(SNP=snps, deviance=states[:, 1], Estimate=estimate, std=std, z_value=z, p_value=normal_p(z))
 
 
-def _by_snp(group: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A task's SNPs, their rows in that order, and how many rows each has."""
-    snps, codes = encode(group["SNP"])
-    rows = np.array([group[name].to_numpy() for name in features], float).T
-    return snps, rows[np.argsort(codes, kind="stable")], np.bincount(codes)
+def _assign_tasks(listed: DataFrame, snps: DataFrame, rows_per_piece: int) -> DataFrame:
+    """Give each (batch, block, SNP) a ``task`` of about ``rows_per_piece`` rows, which has the ``whole`` SNP or a piece.
+
+    SNPs of the same batch share tasks where they fit, so their subjects' features are sent only once.
+    """
+    homes = listed.groupBy("SNP").agg(*exprs("min(xxhash64(batch)) AS home")).join(snps.select("SNP", "n"), "SNP")
+    loads = homes.groupBy("home").agg(*exprs(f"1 + sum(n) div {rows_per_piece} AS n_tasks"))
+    whole = f"n <= {rows_per_piece}"
+    shared = "xxhash64(home, pmod(xxhash64(SNP), n_tasks))"
+    piece = f"xxhash64(SNP, pmod(xxhash64(batch, block), 1 + n div {rows_per_piece}))"
+    return listed.join(homes.join(loads, "home"), "SNP").selectExpr(
+        *BLOCK, "SNP", f"{whole} AS whole", f"if({whole}, {shared}, {piece}) AS task"
+    )
 
 
-def _fit_in_task(group: pa.Table, model: Likelihood, features: Sequence[str]) -> Iterator[Columns]:
-    snps, rows, lengths = _by_snp(group, features)
+def _slices(block: Block, snps: dict[str, np.ndarray], features: Sequence[str]) -> Iterator[Columns]:
+    """Cut a block of subjects by the task that each SNP goes to; a slice takes its subjects' features along."""
+    table = np.column_stack([block.rows[name].to_numpy() for name in features]).astype(float)
+    for task in np.unique(snps["task"]):
+        own = snps["task"] == task
+        dosages = block.dense(snps["column"][own])
+        typed = (dosages >= 0).any(axis=1)
+        cells = np.hstack([table[typed], dosages[typed]]).tobytes()
+        if cells:
+            yield {"task": [task], "whole": snps["whole"][own][:1], "snps": [snps["SNP"][own]], "cells": [cells]}
+
+
+def _by_snp(slices: pa.Table, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A task's SNPs, their rows of features and dosage in that order, and how many rows each has."""
+    snps, codes = np.unique(slices["snps"].combine_chunks().flatten().to_numpy(False), return_inverse=True)
+    widths = slices["snps"].combine_chunks().value_lengths().to_numpy()
+    rows, owners = [], []
+    for cells, own in zip(slices["cells"].to_pylist(), np.split(codes, np.cumsum(widths))):
+        table = np.frombuffer(cells).reshape(-1, n_features + len(own))
+        column, subject = np.nonzero(table[:, n_features:].T >= 0)
+        rows.append(np.column_stack([table[subject, :n_features], table[subject, n_features + column]]))
+        owners.append(own[column])
+    owners = np.concatenate(owners)
+    lengths = np.bincount(owners, minlength=len(snps))
+    return snps[lengths > 0], np.vstack(rows)[np.argsort(owners, kind="stable")], lengths[lengths > 0]
+
+
+def _fit_in_task(group: pa.Table, model: Likelihood, n_features: int) -> Iterator[Columns]:
+    snps, rows, lengths = _by_snp(group, n_features)
     with np.errstate(all="ignore"):
         for chosen, stacked in padded_groups(rows, lengths, _ROWS_AT_ONCE):
             prepared = model.prepare(stacked)
@@ -115,14 +151,14 @@ def _fit_in_task(group: pa.Table, model: Likelihood, features: Sequence[str]) ->
                         names, data, states = names[running], [part[running] for part in data], states[running]
 
 
-def _fit_across_tasks(rows: DataFrame, model: Likelihood, features: Sequence[str]) -> DataFrame:
+def _fit_across_tasks(slices: DataFrame, model: Likelihood, n_features: int) -> DataFrame:
     def pack(group: pa.Table) -> Iterator[Columns]:
-        snps, matrix, _ = _by_snp(group, features)
+        snps, matrix, _ = _by_snp(group, n_features)
         yield {"SNP": snps, "matrix": [matrix.tobytes()]}
 
     def piece_sums(batch: pa.RecordBatch) -> Iterator[Columns]:
         for piece in batch.to_pylist():
-            data = model.prepare(np.frombuffer(piece["matrix"]).reshape(1, -1, len(features)))
+            data = model.prepare(np.frombuffer(piece["matrix"]).reshape(1, -1, n_features + 1))
             with np.errstate(all="ignore"):
                 (sums,) = model.sums(data, _trial(np.array([piece["state"]])))
             yield {"SNP": [piece["SNP"]], "start": [piece["start"]], "sums": [sums]}
@@ -133,10 +169,10 @@ def _fit_across_tasks(rows: DataFrame, model: Likelihood, features: Sequence[str
             states = _step(model, as_matrix(batch["state"]), sums)
             yield {**_results(model, batch["SNP"], states, sums), "start": batch["start"], "state": list(states)}
 
-    pieces = checkpoint(map_groups(rows, ["SNP", "piece"], pack, "SNP string, matrix binary"))
+    pieces = checkpoint(map_groups(slices, ["task"], pack, "SNP string, matrix binary"))
     first = ", ".join(f"array({', '.join(f'{x!r}D' for x in state)})" for state in _first_states(model.starts).tolist())
     searches = pieces.select("SNP").distinct().selectExpr("SNP", f"posexplode(array({first})) AS (start, state)")
-    results = rows.sparkSession.createDataFrame([], _RESULT_SCHEMA)
+    results = slices.sparkSession.createDataFrame([], _RESULT_SCHEMA)
     for _ in range(MAX_STEPS):
         running = lookup_side(searches.select("SNP", "start", "state"))
         totals = (
@@ -159,44 +195,34 @@ def _fit_across_tasks(rows: DataFrame, model: Likelihood, features: Sequence[str
 
 
 def fit_each_snp(
-    dosages: DataFrame,
-    subjects: Measured,
+    matrix: GenotypeMatrix,
     features: Sequence[str],
     model: Likelihood,
-    tallies: Sequence[str],
-    eligible: str,
+    least: Mapping[str, int],
     rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """Fit ``model`` to each SNP's subjects: their ``features`` and then the dosage.
+    """Fit ``model`` to each SNP's subjects: the ``features`` on their matrix rows, and then the dosage.
 
-    ``tallies`` are named SQL aggregates over a SNP's subjects, and only SNPs whose tallies meet ``eligible``
-    are fitted. Returns, for each SNP with an optimum, the tallies and the Wald test at the best optimum.
+    ``least`` names true-or-false columns of the rows, and how many such subjects a SNP needs to be fitted.
+    Returns, for each SNP with an optimum, those counts as ``n_<column>`` and the Wald test at the best optimum.
     """
-    typed = dosages.where("dosage IS NOT NULL").select("SNP", "PTID", "dosage")
-    snps = measure(
-        typed.join(subjects.as_lookup(), "PTID").groupBy("SNP").agg(*exprs("count(*) AS n", *tallies)).where(eligible),
-        f"coalesce(sum(if(n <= {rows_per_piece}, n, 0)), 0) AS small_rows",
-        f"count_if(n > {rows_per_piece}) AS n_large",
-    )
-    typed = typed.join(snps.as_lookup().select("SNP", "n"), "SNP")
-    features = [*features, "dosage"]
-    cores = dosages.sparkSession.sparkContext.defaultParallelism
-    n_tasks = cores * math.ceil((snps.figures["small_rows"] + 1) / (cores * rows_per_piece))
-    # The subjects' features are joined after the shuffle, which so moves only the dosages.
-    small = (
-        typed.where(f"n <= {rows_per_piece}")
-        .selectExpr("SNP", "PTID", "dosage", f"int(pmod(xxhash64(SNP), {n_tasks})) AS task")
-        .repartitionById(n_tasks, "task")
-        .join(subjects.as_lookup(), "PTID")
-        .select("task", "SNP", *features)
+
+    def tally(block: Block, columns: np.ndarray) -> np.ndarray:
+        kinds = [np.ones(len(block.subjects)), *(block.rows[name].to_numpy() for name in least)]
+        return np.array(kinds, float) @ (block.dense(columns) >= 0)
+
+    counts = ["n", *(f"n_{name}" for name in least)]
+    eligible = " AND ".join(f"n_{name} >= {count}" for name, count in least.items())
+    snps = checkpoint(matrix.snp_sums(tally, *counts).where(eligible).selectExpr("SNP", *(f"bigint({x})" for x in counts)))
+    blocks = matrix.in_blocks()
+    slices = blocks.map_with_details(
+        _assign_tasks(checkpoint(blocks.snps()), snps, rows_per_piece),
+        partial(_slices, features=features),
+        "task bigint, whole boolean, snps array<string>, cells binary",
     )
-    fits = map_groups(small, ["task"], partial(_fit_in_task, model=model, features=features), _RESULT_SCHEMA)
-    if snps.figures["n_large"]:
-        large = (
-            typed.where(f"n > {rows_per_piece}")
-            .join(subjects.as_lookup(), "PTID")
-            .selectExpr("SNP", f"pmod(xxhash64(PTID), ceil(n / {rows_per_piece})) AS piece", *features)
-        )
-        fits = fits.union(_fit_across_tasks(large, model, features))
+    in_task = partial(_fit_in_task, model=model, n_features=len(features))
+    fits = map_groups(slices.where("whole"), ["task"], in_task, _RESULT_SCHEMA)
+    if not snps.where(f"n > {rows_per_piece}").isEmpty():
+        fits = fits.union(_fit_across_tasks(slices.where("NOT whole"), model, len(features)))
     best = fits.groupBy("SNP").agg(*exprs("min_by(struct(Estimate, std, z_value, p_value), deviance) AS fit"))
-    return snps.as_lookup().drop("n").join(best, "SNP").selectExpr("*", "fit.*").drop("fit")
+    return snps.drop("n").join(best, "SNP").selectExpr("*", "fit.*").drop("fit")

@@ -19,7 +19,8 @@ from locusloom.functions.batches import Columns, map_batches
 from locusloom.functions.distributions import student_p
 from locusloom.functions.sql import exprs
 from locusloom.models.least_squares import DEPENDENT_BELOW
-from locusloom.operators.blocks import Block, map_blocks, stretches
+from locusloom.operators.blocks import Block, GenotypeMatrix, stretches
+from locusloom.runtime import lookup_side
 
 # Sums of a weighted regression of the residual e on the dosage g: those that no shuffle changes, and the rest.
 _FIXED = ("n", "w", "g", "gg")
@@ -27,12 +28,12 @@ _SHUFFLED = ("e", "ge", "ee")
 
 
 def _shuffled_sums(block: Block, n_permutations: int, seed: int) -> Iterator[Columns]:
-    weight = block.details["weight"]
+    weight, residual = (block.rows[name].to_numpy() for name in ("weight", "mean_residual"))
     scale = np.sqrt(weight)[:, None]
     generator = np.random.default_rng([seed, zlib.crc32(block.subjects[0].encode())])
-    residuals = generator.permuted(np.tile(block.details["mean_residual"][:, None] * scale, n_permutations), axis=0)
+    residuals = generator.permuted(np.tile(residual[:, None] * scale, n_permutations), axis=0)
     for columns in stretches(len(block.snps), 1024):
-        dosage = block.dense(columns).T.astype(float)
+        dosage = block.dense(columns).T
         typed, dosage = 1.0 - np.isnan(dosage), np.nan_to_num(dosage)
         fixed = typed.sum(axis=1), typed @ weight, dosage @ weight, dosage**2 @ weight
         shuffled = typed @ (scale * residuals), dosage @ (scale * residuals), typed @ residuals**2
@@ -40,24 +41,21 @@ def _shuffled_sums(block: Block, n_permutations: int, seed: int) -> Iterator[Col
 
 
 def permutation_minima(
-    dosages: DataFrame, blocks: DataFrame, effects: DataFrame, n_terms: int, n_permutations: int = 200, seed: int = 0
+    matrix: GenotypeMatrix, effects: DataFrame, n_terms: int, n_permutations: int = 200, seed: int = 0
 ) -> DataFrame:
     """(permutation, n_snps, min_p): the least p-value of each shuffled scan.
 
-    ``effects`` is ``mixed_model.subject_effects``, and ``blocks`` must hold each subject once. As in the real
-    scan, a SNP is tested if it varies and has more subjects than the model has terms.
+    ``effects`` is ``mixed_model.subject_effects``. As in the real scan, a SNP is tested if it varies and
+    has more subjects than the model has terms.
     """
 
     def test(batch: pa.RecordBatch) -> Iterator[Columns]:
         df, r2 = batch["n"].to_numpy() - 2, np.clip(batch["r2"].to_numpy(), 0, 1 - 1e-15)
         yield batch.to_pydict() | {"p_value": student_p(np.sqrt(df * r2 / (1 - r2)), df)}
 
-    sums = map_blocks(
-        dosages.where("dosage IS NOT NULL").selectExpr("PTID", "SNP", "dosage AS value"),
-        blocks.join(effects.select("PTID", "weight", "mean_residual"), "PTID"),
+    sums = matrix.with_subjects(lookup_side(effects.select("PTID", "weight", "mean_residual"))).in_blocks().map(
         partial(_shuffled_sums, n_permutations=n_permutations, seed=seed),
         ", ".join(["SNP string", *(f"{x} double" for x in _FIXED), *(f"{x} array<double>" for x in _SHUFFLED)]),
-        per_subject=["weight", "mean_residual"],
     )
     r2 = "try_divide(pow(ge - g * e / w, 2), (gg - g * g / w) * (ee - e * e / w))"
     strongest = (

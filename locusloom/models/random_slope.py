@@ -16,6 +16,7 @@ from locusloom.functions.batches import symmetric
 from locusloom.functions.sql import identifier
 from locusloom.models import least_squares, newton
 from locusloom.models.moments import subject_moments
+from locusloom.operators.blocks import GenotypeMatrix
 from locusloom.operators.cohort import Trait
 
 # A basis E of the symmetric 2 x 2 matrices, and the products of it that derivatives in D call for.
@@ -109,7 +110,7 @@ def random_slope_scan(
     visits: DataFrame,
     trait: Trait,
     time: str,
-    dosages: DataFrame,
+    matrix: GenotypeMatrix,
     min_followed: int = 20,
     rows_per_piece: int = newton.ROWS_PER_PIECE,
 ) -> DataFrame:
@@ -117,11 +118,9 @@ def random_slope_scan(
     timed = trait.adjusted_for(time)
     subjects = subject_moments(visits, timed, f"count(DISTINCT {identifier(time)}) >= 3 AS followed")
     return newton.fit_each_snp(
-        dosages,
-        subjects,
+        matrix.with_subjects(subjects.as_lookup()),
         [name for name in subjects.frame.columns if name not in ("PTID", "followed")],
         RandomSlope(len(timed.columns)),
-        tallies=["count_if(followed) AS n_followed"],
-        eligible=f"n_followed >= {min_followed}",
-        rows_per_piece=rows_per_piece,
+        {"followed": min_followed},
+        rows_per_piece,
     ).drop("n_followed")

@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from locusloom.functions.distributions import student_p
 from locusloom.models import least_squares
 
 # Ratios at which the deviance is first tried; an optimum beyond the last means no residual variance.
@@ -133,5 +132,4 @@ def fit(strata: Strata, fixed_ratio: float | None = None, centres: np.ndarray |
         "std": std,
         "df": df,
         "t_value": t_value,
-        "p_value": student_p(t_value.ravel(), df.ravel()).reshape(df.shape),
     }

@@ -1,115 +1,185 @@
-"""The subject-by-SNP matrix cut into blocks of subjects, for work that comes down to matrix products.
+"""The subject-by-SNP matrix in blocks of subjects, for work that comes down to matrix products.
 
-Subjects of one genotype file share their SNPs, so blocks are formed within files and are nearly
-dense. A large file is spread over as many blocks as it takes to keep each within the limits below.
+Spark shuffles whole genotype lines, at about two bytes per cell, and a task turns only its own block into
+numbers. Subjects of one file share their SNPs, so blocks are formed within files and are nearly dense. A
+large file is spread over as many blocks as it takes to keep each within the limits below.
 """
 
-import io
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+import math
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from locusloom.functions.batches import Columns, encode, map_groups
+from locusloom.functions.batches import Columns, encode, map_batches, map_groups
 from locusloom.functions.sql import exprs
-from locusloom.runtime import lookup_side
-from locusloom.sources.genotype_files import GenotypeFiles
+from locusloom.functions.text import DECIMAL
+from locusloom.operators.genotypes import merge_cells
+from locusloom.runtime import checkpoint, lookup_side
+from locusloom.sources.genotype_files import GenotypeFiles, melt
 
 SUBJECTS_PER_BLOCK = 1024
 CELLS_PER_BLOCK = 2_000_000
 
+BLOCK = ["batch", "block"]
+ROW = ["PTID", "snp_header", "line_text"]
+
+
+def _dosage(cell: str) -> float:
+    return float(cell) if re.fullmatch(DECIMAL, cell) and 0 <= float(cell) <= 2 else math.nan
+
+
+def hard_calls(dosages: np.ndarray) -> np.ndarray:
+    """Dosages rounded to 0, 1 or 2, halves up; NaN stays."""
+    return np.where(np.isnan(dosages), np.float32("nan"), np.add(dosages >= 0.5, dosages >= 1.5, dtype=np.float32))
+
+
+def stretches(length: int, size: int) -> list[np.ndarray]:
+    """The numbers below ``length`` in runs of at most ``size``."""
+    return [np.arange(start, min(start + size, length)) for start in range(0, length, size)]
+
 
-@dataclass(frozen=True)
 class Block:
-    """Some subjects' cells as a sparse matrix by columns. Subjects and SNPs are in text order."""
+    """Some rows of a ``GenotypeMatrix`` as numbers, held as one dense sheet per distinct header.
 
-    subjects: np.ndarray
-    snps: np.ndarray
-    offsets: np.ndarray
-    rows: np.ndarray
-    values: np.ndarray
-    details: dict[str, np.ndarray] = field(default_factory=dict)
+    ``rows`` and ``subjects`` are in PTID order, and ``snps`` in the column order of the commonest header.
+    """
 
-    @classmethod
-    def from_cells(cls, cells: pa.Table, per_snp: Sequence[str] = (), per_subject: Sequence[str] = ()) -> "Block":
-        """Gather (PTID, SNP, value). The other named columns become ``details``, one entry per SNP or subject."""
-        subjects, rows = encode(cells["PTID"])
-        snps, columns = encode(cells["SNP"])
-        details = {}
-        for names, index, size in (per_snp, columns, len(snps)), (per_subject, rows, len(subjects)):
-            examples = np.empty(size, np.int64)
-            examples[index] = np.arange(len(index))
-            details |= {name: cells[name].take(examples).to_numpy() for name in names}
-        order = np.argsort(columns, kind="stable")
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(columns))])
-        values = cells["value"].to_numpy().astype(np.float32)
-        return cls(subjects, snps, offsets, rows[order].astype(np.min_scalar_type(len(subjects))), values[order], details)
-
-    @property
-    def column_sizes(self) -> np.ndarray:
-        """The number of cells of each SNP."""
-        return np.diff(self.offsets)
-
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        """The given columns as a matrix, with NaN for null and absent cells."""
-        sizes = self.column_sizes[columns]
-        cells = np.repeat(self.offsets[columns] + sizes - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        matrix = np.full((len(self.subjects), len(columns)), np.nan, np.float32)
-        matrix[self.rows[cells], np.repeat(np.arange(len(columns)), sizes)] = self.values[cells]
+    def __init__(self, rows: pa.Table):
+        self.rows = rows.sort_by("PTID")
+        self.subjects = self.rows["PTID"].to_numpy()
+        headers, header_of = encode(self.rows["snp_header"])
+        cells = pc.split_pattern(self.rows["line_text"].combine_chunks(), ",")
+        texts, offsets = cells.flatten().dictionary_encode(), cells.offsets.to_numpy()
+        values = np.array([*map(_dosage, texts.dictionary.to_pylist()), math.nan])
+        codes = np.append(texts.indices.to_numpy(), -1)
+        self._columns: dict[str, int] = {}
+        self._sheets = []
+        for header in np.argsort(-np.bincount(header_of), kind="stable"):
+            members, names = np.flatnonzero(header_of == header), headers[header].split(",")
+            columns = [self._columns.setdefault(name, len(self._columns)) for name in names if name]
+            places = offsets[members, None] + np.flatnonzero(list(map(bool, names)))
+            sheet = values[codes[np.where(places < offsets[members + 1, None], places, -1)]]
+            self._sheets.append((members, np.array(columns, int), sheet))
+        self.snps = np.array(list(self._columns), object)
+
+    def columns_of(self, snps: Iterable[str]) -> np.ndarray:
+        """The column of each SNP; those that the block lacks get -1, a column of absent cells."""
+        return np.array([self._columns.get(name, -1) for name in snps], int)
+
+    def dense(self, columns: np.ndarray, absent: float = math.nan) -> np.ndarray:
+        """The dosages of distinct columns: NaN where missing, and ``absent`` where the subject has no such cell."""
+        place = np.full(len(self.snps) + 1, -1)
+        place[columns] = np.arange(len(columns))
+        matrix = np.full((len(self.subjects), len(columns)), absent)
+        for members, own_columns, sheet in self._sheets:
+            wanted = np.flatnonzero(place[own_columns] >= 0)
+            matrix[np.ix_(members, place[own_columns[wanted]])] = sheet[:, wanted]
         return matrix
 
-    def to_bytes(self) -> bytes:
-        buffer = io.BytesIO()
-        np.savez(buffer, self.subjects.astype(str), self.snps.astype(str), self.offsets, self.rows, self.values)
-        return buffer.getvalue()
+    def column_sizes(self) -> np.ndarray:
+        """How many of the subjects have a cell, even a missing one, for each SNP."""
+        return sum(np.bincount(columns, minlength=len(self.snps)) * len(rows) for rows, columns, _ in self._sheets)
 
-    @classmethod
-    def from_bytes(cls, packed: bytes) -> "Block":
-        return cls(*np.load(io.BytesIO(packed)).values())
 
+def blocks_of(batch: pa.RecordBatch, size: int = 256) -> Iterator[Block]:
+    """A batch of matrix rows as blocks, for work that doesn't care which subjects come together."""
+    for start in range(0, len(batch), size):
+        yield Block(pa.Table.from_batches([batch.slice(start, size)]))
 
-def file_members(files: GenotypeFiles, once: bool) -> DataFrame:
-    """(PTID, batch, width): each subject in each of their files, or with ``once`` only in the widest.
 
-    ``width`` bounds the number of SNPs that the subject has over all files.
+@dataclass(frozen=True)
+class GenotypeMatrix:
+    """The dosages of ``genotypes.subject_dosages`` with one row per subject, still as comma-separated text.
+
+    ``rows`` has the ``ROW`` columns, the subject's ``width`` in SNPs and their ``file_names``, widest first.
     """
-    listed = files.subject_lines.where("PTID IS NOT NULL").select("PTID", "file_name", "n_snp_columns").distinct()
-    members = listed.selectExpr(
-        "PTID",
-        "xxhash64(file_name) AS batch",
-        "sum(n_snp_columns) OVER (PARTITION BY PTID) AS width",
-        "row_number() OVER (PARTITION BY PTID ORDER BY n_snp_columns DESC, file_name) AS choice",
-    )
-    return (members.where("choice = 1") if once else members).drop("choice")
-
-
-def assign_blocks(members: DataFrame, subjects_per_block: int = SUBJECTS_PER_BLOCK) -> DataFrame:
-    """Spread each batch's (PTID, batch, width) evenly over ``n_blocks`` blocks, adding the member's ``block``."""
-    load = f"greatest(count(*) / {subjects_per_block}, sum(width) / {CELLS_PER_BLOCK})"
-    sizes = members.groupBy("batch").agg(*exprs(f"int(ceil({load})) AS n_blocks"))
-    return members.join(sizes, "batch").selectExpr("*", "int(pmod(xxhash64(PTID), n_blocks)) AS block").drop("width")
-
-
-def map_blocks(
-    cells: DataFrame,
-    blocks: DataFrame,
-    work: Callable[[Block], Iterable[Columns]],
-    schema: str,
-    per_snp: Sequence[str] = (),
-    per_subject: Sequence[str] = (),
-) -> DataFrame:
-    """Shuffle the (PTID, SNP, value) ``cells`` into the blocks of ``assign_blocks`` and apply ``work`` to each."""
-    columns = dict.fromkeys(["batch", "block", "PTID", "SNP", "value", *per_snp, *per_subject])
-    return map_groups(
-        cells.join(lookup_side(blocks), "PTID").select(*columns),
-        ["batch", "block"],
-        lambda group: work(Block.from_cells(group, per_snp, per_subject)),
-        schema,
-    )
 
+    files: GenotypeFiles
+    rows: DataFrame
+    subjects_per_block: int = SUBJECTS_PER_BLOCK
 
-def stretches(length: int, size: int) -> list[np.ndarray]:
-    """The numbers below ``length`` in runs of at most ``size``."""
-    return [np.arange(start, min(start + size, length)) for start in range(0, length, size)]
+    @classmethod
+    def from_files(cls, files: GenotypeFiles, subjects_per_block: int = SUBJECTS_PER_BLOCK) -> "GenotypeMatrix":
+        """A subject typed once keeps their line. The cells of the others are merged and joined up again."""
+        unique, retyped = files.by_repetition(files.subject_lines.where("n_snp_columns > 0"))
+        merged = (
+            merge_cells(melt(retyped, ["PTID"]))
+            .groupBy("PTID")
+            .agg(*exprs("sort_array(collect_list(struct(column_no, SNP, string(dosage) AS cell))) AS cells"))
+        )
+        sources = retyped.groupBy("PTID").agg(
+            *exprs("sort_array(collect_set(struct(-n_snp_columns, file_name))).file_name AS file_names")
+        )
+        rows = unique.selectExpr(*ROW, "n_snp_columns AS width", "array(file_name) AS file_names").union(
+            merged.join(sources, "PTID").selectExpr(
+                "PTID", "array_join(cells.SNP, ',')", "array_join(cells.cell, ',', '')", "size(cells)", "file_names"
+            )
+        )
+        return cls(files, checkpoint(rows), subjects_per_block)
+
+    def with_subjects(self, subjects: DataFrame, on: str = "PTID") -> "GenotypeMatrix":
+        """Only the subjects of a table with one row for each, whose columns are added to their rows."""
+        return replace(self, rows=self.rows.join(subjects, on))
+
+    def map_rows(self, work: Callable[[Block], Iterable[Columns]], schema: str) -> DataFrame:
+        """Apply ``work`` to the rows where they lie, in blocks of no particular make-up."""
+        rows = self.rows.drop("file_names")
+        return map_batches(rows, lambda batch: (part for block in blocks_of(batch) for part in work(block)), schema)
+
+    def snp_sums(self, summands: Callable[[Block, np.ndarray], Sequence[np.ndarray]], *names: str) -> DataFrame:
+        """Per ``SNP``, the named totals over all subjects of what ``summands`` gives for a block and some columns."""
+
+        def work(block: Block) -> Iterator[Columns]:
+            for columns in stretches(len(block.snps), 1024):
+                yield dict(zip(names, np.array(summands(block, columns), float)), SNP=block.snps[columns])
+
+        parts = self.map_rows(work, ", ".join(["SNP string", *(f"{name} double" for name in names)]))
+        return parts.groupBy("SNP").agg(*exprs(*(f"sum({name}) AS {name}" for name in names)))
+
+    def in_blocks(self, batch: str = "file_names[0]") -> "Blocks":
+        """Cut the subjects into even blocks within each ``batch``, by default their widest file."""
+        rows = self.rows.selectExpr("*", f"{batch} AS batch")
+        load = f"greatest(count(*) / {self.subjects_per_block}, sum(width) / {CELLS_PER_BLOCK})"
+        sizes = rows.groupBy("batch").agg(*exprs(f"int(ceil({load})) AS n_blocks"))
+        numbered = rows.join(lookup_side(sizes), "batch").selectExpr("*", "int(pmod(xxhash64(PTID), n_blocks)) AS block")
+        return Blocks(self.files, numbered)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Matrix rows with their ``batch``, its ``n_blocks``, and their ``block`` in it."""
+
+    files: GenotypeFiles
+    rows: DataFrame
+
+    def snps(self) -> DataFrame:
+        """The distinct (batch, block, SNP), taken from the headers of each block's files."""
+        in_use = self.rows.selectExpr(*BLOCK, "explode(file_names) AS file_name").distinct()
+        listed = in_use.join(self.files.headers.as_lookup(), "file_name")
+        return listed.selectExpr(*BLOCK, "explode(snp_names) AS SNP").dropna().distinct()
+
+    def map(self, work: Callable[[Block], Iterable[Columns]], schema: str) -> DataFrame:
+        """Bring each block's rows together and apply ``work`` to it."""
+        return map_groups(self.rows.drop("file_names"), BLOCK, lambda group: work(Block(group)), schema)
+
+    def map_with_details(
+        self, details: DataFrame, work: Callable[[Block, dict[str, np.ndarray]], Iterable[Columns]], schema: str
+    ) -> DataFrame:
+        """Like ``map``, handing ``work`` also the block's rows of ``details``, which extends some rows of ``snps``.
+
+        The details come as arrays by name, with each SNP's ``column``. A block without any is skipped.
+        """
+        names = [name for name in details.columns if name not in BLOCK]
+
+        def run(group: pa.Table) -> Iterator[Columns]:
+            own = group.filter(group["SNP"].is_valid())
+            if len(own):
+                block, arrays = Block(group.filter(group["SNP"].is_null())), {x: own[x].to_numpy() for x in names}
+                yield from work(block, arrays | {"column": block.columns_of(arrays["SNP"])})
+
+        return map_groups(self.rows.drop("file_names").unionByName(details, allowMissingColumns=True), BLOCK, run, schema)

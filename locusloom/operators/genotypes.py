@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from locusloom.functions import text
 from locusloom.functions.batches import map_batches
 from locusloom.functions.distributions import equilibrium_p
-from locusloom.functions.sql import compare_share, exprs, identifier
+from locusloom.functions.sql import compare_share, exprs, identifier, once
 from locusloom.runtime import lookup_side
 from locusloom.sources.genotype_files import GenotypeFiles
 
@@ -54,29 +54,40 @@ def spread_panel(calls: DataFrame, snps: Sequence[str]) -> DataFrame:
     return spread_columns(dosages, "PTID", snps)
 
 
+def _with_valid_dosage(cells: DataFrame) -> DataFrame:
+    numbers = cells.selectExpr("*", once(text.dosage_number("number"), "value"))
+    return numbers.selectExpr("*", "CASE WHEN value >= 0 AND value <= 2 THEN value END AS dosage")
+
+
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Settle the cells of each (PTID, SNP): ``n_cells``, ``dosage``, ``conflict`` and the least ``column_no``."""
+    return (
+        _with_valid_dosage(cells)
+        .groupBy("PTID", "SNP")
+        .agg(
+            *exprs(
+                "count(*) AS n_cells",
+                "CASE WHEN min(dosage) = max(dosage) THEN min(dosage) END AS dosage",
+                "coalesce(min(dosage) < max(dosage), false) AS conflict",
+                "min(column_no) AS column_no",
+            )
+        )
+    )
+
+
 def subject_dosages(files: GenotypeFiles) -> DataFrame:
-    """One row per subject and SNP over all files: ``n_cells``, ``dosage``, ``hard_call``, ``conflict``, ``column_no``.
+    """One row per subject and SNP over all files, with ``n_cells``, ``dosage``, ``hard_call`` and ``conflict``.
 
     A cell is valid if it is a number from 0 to 2. The dosage is null if no cell is valid or if valid
-    cells differ, which is a conflict. ``column_no`` is the SNP's first place in the subject's files.
+    cells differ, which is a conflict. The hard call is the dosage rounded, halves up.
     """
-    valid = "CASE WHEN value BETWEEN 0 AND 2 THEN value END"
-    once, retyped = (
-        cells.selectExpr("*", f"{text.dosage_number('number')} AS value") for cells in files.cells_by_repetition()
-    )
-    merged = retyped.groupBy("PTID", "SNP").agg(
-        *exprs(
-            "count(*) AS n_cells",
-            f"CASE WHEN min({valid}) = max({valid}) THEN min({valid}) END AS dosage",
-            f"coalesce(min({valid}) < max({valid}), false) AS conflict",
-            "min(column_no) AS column_no",
-        )
-    )
+    unique, retyped = files.cells_by_repetition()
     hard_call = "int(dosage >= 0.5D) + int(dosage >= 1.5D) AS hard_call"
     return (
-        once.selectExpr("PTID", "SNP", "1L AS n_cells", f"{valid} AS dosage", "false AS conflict", "column_no")
-        .union(merged)
-        .selectExpr("PTID", "SNP", "n_cells", "dosage", hard_call, "conflict", "column_no")
+        _with_valid_dosage(unique)
+        .selectExpr("PTID", "SNP", "1L AS n_cells", "dosage", "false AS conflict")
+        .union(merge_cells(retyped).drop("column_no"))
+        .selectExpr("PTID", "SNP", "n_cells", "dosage", hard_call, "conflict")
     )
 
 

@@ -9,30 +9,30 @@ from pyspark.sql import DataFrame
 
 from locusloom.functions.batches import Columns
 from locusloom.functions.sql import compare_share, exprs
-from locusloom.operators.blocks import Block, map_blocks, stretches
+from locusloom.operators.blocks import Block, GenotypeMatrix, hard_calls, stretches
 from locusloom.operators.graphs import greedy_cover
 from locusloom.operators.scan_results import STRENGTH
-from locusloom.runtime import checkpoint, lookup_side
+from locusloom.runtime import checkpoint
 
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
 _COLUMNS_AT_ONCE = 512
 
 
-def _pair_sums(block: Block, window: int, min_subjects: int, min_r2: float) -> Iterator[Columns]:
+def _pair_sums(block: Block, snps: dict[str, np.ndarray], window: int, min_subjects: int, min_r2: float) -> Iterator[Columns]:
     """One block's share of the sums behind the correlation of each pair of nearby SNPs.
 
-    Where the block holds all calls of either SNP, the sums are final and weak pairs end here.
+    Where no other block has one of the two SNPs, the sums are final and weak pairs end here.
     """
-    _, contigs = np.unique(block.details["CH"], return_inverse=True)
-    order = np.lexsort((block.details["POS"], contigs))
-    positions = block.details["POS"][order]
+    _, contigs = np.unique(snps["CH"], return_inverse=True)
+    order = np.lexsort((snps["POS"], contigs))
+    positions = snps["POS"][order]
     # All contigs on one axis, on which a change of contig is a gap wider than the window.
     gaps = np.where(np.diff(contigs[order]) == 0, np.minimum(np.diff(positions), window + 1), window + 1)
     axis = np.concatenate([[0], np.cumsum(gaps)])
-    whole = (block.column_sizes == block.details["n_called"])[order]
+    whole = snps["only_here"][order]
 
     def terms(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        calls = block.dense(order[places])
+        calls = hard_calls(block.dense(snps["column"][order[places]]))
         return (~np.isnan(calls)).astype(np.float32), np.nan_to_num(calls)
 
     for left in stretches(len(order), _COLUMNS_AT_ONCE):
@@ -50,16 +50,15 @@ def _pair_sums(block: Block, window: int, min_subjects: int, min_r2: float) -> I
             a, b = left[i[keep]], right[j[keep]]
             yield dict(
                 zip(_SUMS, sums[:, keep]),
-                first=block.snps[order[a]],
-                second=block.snps[order[b]],
-                CH=block.details["CH"][order[a]],
+                first=snps["SNP"][order[a]],
+                second=snps["SNP"][order[b]],
+                CH=snps["CH"][order[a]],
                 distance=positions[b] - positions[a],
             )
 
 
 def linkage_pairs(
-    dosages: DataFrame,
-    blocks: DataFrame,
+    matrix: GenotypeMatrix,
     places: DataFrame,
     min_r2: Fraction = Fraction(1, 5),
     window: int = 250_000,
@@ -67,21 +66,16 @@ def linkage_pairs(
 ) -> DataFrame:
     """Pairs of the (SNP, CH, POS) ``places`` within ``window`` bases whose hard calls have r² above ``min_r2``.
 
-    ``blocks`` must hold each subject once. Each block contributes sums by matrix products along the
-    genome; Spark adds them up, and the threshold is applied in exact decimal arithmetic.
+    Each block of subjects contributes sums by matrix products along the genome. Spark adds them up, and the
+    threshold is applied in exact decimal arithmetic.
     """
-    calls = dosages.where("hard_call IS NOT NULL").selectExpr("PTID", "SNP", "hard_call AS value")
-    varying = (
-        calls.groupBy("SNP")
-        .agg(*exprs("count(*) AS n_called", "min(value) < max(value) AS varies"))
-        .where(f"varies AND n_called >= {min_subjects}")
-    )
-    partial_sums = map_blocks(
-        calls.join(lookup_side(places.select("SNP", "CH", "POS").join(varying, "SNP")), "SNP"),
-        blocks,
+    blocks = matrix.in_blocks()
+    listed = blocks.snps()
+    facts = listed.groupBy("SNP").agg(*exprs("count(*) = 1 AS only_here")).join(places.select("SNP", "CH", "POS"), "SNP")
+    partial_sums = blocks.map_with_details(
+        listed.join(facts, "SNP"),
         partial(_pair_sums, window=window, min_subjects=min_subjects, min_r2=float(min_r2)),
         "first string, second string, CH string, distance bigint, " + ", ".join(f"{name} bigint" for name in _SUMS),
-        per_snp=["CH", "POS", "n_called"],
     )
 
     def centred(u: str, v: str) -> str:

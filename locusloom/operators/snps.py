@@ -13,7 +13,8 @@ ALLELE_KINDS = ("transition", "transversion", "insertion", "deletion", "substitu
 
 def explode_variant_ids(records: DataFrame) -> DataFrame:
     """One row per record and ID, which replaces the ``names`` array. Records without an ID vanish."""
-    return records.withColumn("names", F.explode("names"))
+    # A plain explode makes Spark add a filter that cuts the ID field twice more.
+    return records.withColumn("names", F.explode_outer("names")).where("names IS NOT NULL")
 
 
 def snp_table(records: DataFrame, *keep: str) -> DataFrame:

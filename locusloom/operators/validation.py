@@ -11,6 +11,7 @@ from locusloom.operators.ordering import with_earlier_max
 from locusloom.runtime import checkpoint, lookup_side
 from locusloom.sources import gff, vcf
 from locusloom.sources.genotype_files import GenotypeFiles
+from locusloom.sources.lines import with_tab_fields
 
 _LINE = ["file_name", "line_no"]
 
@@ -39,9 +40,7 @@ def vcf_problems(lines: DataFrame) -> DataFrame:
                         WHEN repeated THEN 'repeated'
                         WHEN pos < furthest THEN 'out_of_order' END"""
     facts = checkpoint(
-        lines.where("NOT startswith(line_text, '#')")
-        .selectExpr("*", r"split(line_text, '\t') AS field")
-        .selectExpr(
+        with_tab_fields(lines.where("NOT startswith(line_text, '#')")).selectExpr(
             *_LINE,
             f"{unreadable} AS problem",
             "size(field) AS n_written",

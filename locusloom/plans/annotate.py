@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from locusloom.functions.sql import identifier
 from locusloom.operators.lookup import drop_array_columns, lookup_join
 from locusloom.sources.csv_files import read_csv, write_csv, write_single_csv
 from locusloom.sources.tables import read_table
@@ -10,9 +11,9 @@ from locusloom.sources.tables import read_table
 def annotate_list(
     rows: DataFrame, table: DataFrame, by_x: str, by_y: str, save_path: str, single_file: bool = True
 ) -> DataFrame:
-    """``annotate_csv`` for a list and a table that are DataFrames already."""
+    """``annotate_csv`` for a list and a table that are DataFrames already. As in CSV, empty text is null."""
     write = write_single_csv if single_file else write_csv
-    return write(lookup_join(rows, drop_array_columns(table), by_x, by_y), save_path)
+    return write(lookup_join(rows.replace("", None, identifier(by_x)), drop_array_columns(table), by_x, by_y), save_path)
 
 
 def annotate_csv(

@@ -47,7 +47,7 @@ def conditional_scan(spark: SparkSession, data_dir: str, lead: str = "rs1001") -
 def ancestry_adjusted_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scan with two ancestry components as covariates, so population differences don't pass for effects."""
     study = Study(spark, data_dir)
-    components = ancestry.principal_components(study.dosages, study.files.subjects())
+    components = ancestry.principal_components(study.matrix)
     moments = subject_moments(study.visits.join(components, "PTID"), COGNITIVE_SCORE.adjusted_for("pc1", "pc2"))
     return coefficient_table(fit_snp_models(moments, study.dosages))
 
@@ -70,7 +70,7 @@ def time_interaction_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_slope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SNP's effect on the rate of change, with each subject's own correlated intercept and slope."""
     study = Study(spark, data_dir)
-    return random_slope.random_slope_scan(cohort.with_years(study.visits), COGNITIVE_SCORE, "years", study.dosages)
+    return random_slope.random_slope_scan(cohort.with_years(study.visits), COGNITIVE_SCORE, "years", study.matrix)
 
 
 def gene_burden_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def gene_burden_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnosis_logistic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One logistic model per SNP for ever being diagnosed with dementia, given age and education."""
     study, covariates = Study(spark, data_dir), ["AGE", "PTEDUCAT"]
-    return logistic.logistic_scan(cohort.case_status(study.visits, "dementia", covariates), covariates, study.dosages)
+    return logistic.logistic_scan(cohort.case_status(study.visits, "dementia", covariates), covariates, study.matrix)
 
 
 def adjusted_p_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def clump_scan_hits(spark: SparkSession, data_dir: str, max_p: float = 0.01) ->
     """The scan's hits as independent signals, with correlated neighbours assigned to the strongest SNP."""
     study = Study(spark, data_dir)
     hits = checkpoint(study.coefficients.where(f"p_value <= {max_p}D"))
-    pairs = linkage.linkage_pairs(study.dosages, study.blocks, study.places.join(hits, "SNP", "left_semi"))
+    pairs = linkage.linkage_pairs(study.matrix, study.places.join(hits, "SNP", "left_semi"))
     return linkage.clump(hits, pairs)
 
 
@@ -126,5 +126,5 @@ def permutation_threshold(spark: SparkSession, data_dir: str, n_permutations: in
     once_each = study.files.subjects().selectExpr("PTID", "1L AS copies")
     effects = mixed_model.subject_effects(study.moments, once_each, COGNITIVE_SCORE)
     n_terms = len(COGNITIVE_SCORE.covariates) + 2
-    minima = permutation.permutation_minima(study.dosages, study.blocks, effects, n_terms, n_permutations)
+    minima = permutation.permutation_minima(study.matrix, effects, n_terms, n_permutations)
     return permutation.family_threshold(minima, n_permutations)

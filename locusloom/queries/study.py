@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusloom.models import mixed_model
 from locusloom.models.moments import subject_moments
-from locusloom.operators import blocks, cohort, features, gene_mapping, genotypes, snps
+from locusloom.operators import cohort, features, gene_mapping, genotypes, snps
+from locusloom.operators.blocks import GenotypeMatrix
 from locusloom.operators.cohort import COGNITIVE_SCORE
 from locusloom.runtime import Measured, checkpoint
 from locusloom.sources import gff, vcf
 from locusloom.sources.genotype_files import GenotypeFiles
-from locusloom.sources.lines import LINES_SCHEMA, read_line_archive
+from locusloom.sources.lines import LINES_SCHEMA
 from locusloom.sources.snp_bank import BANK_SCHEMA, bank_records
 
 SCHEMAS = {
@@ -53,8 +54,6 @@ class Study:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        if SCHEMAS[name] == LINES_SCHEMA:
-            return read_line_archive(self.spark, self.path(name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     @cached_property
@@ -101,9 +100,8 @@ class Study:
         return genotypes.subject_dosages(self.files)
 
     @cached_property
-    def blocks(self) -> DataFrame:
-        """Blocks that hold each genotyped subject once."""
-        return blocks.assign_blocks(blocks.file_members(self.files, once=True))
+    def matrix(self) -> GenotypeMatrix:
+        return GenotypeMatrix.from_files(self.files)
 
     @cached_property
     def genotyped_snp_table(self) -> DataFrame:

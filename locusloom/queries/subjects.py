@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from locusloom.models import ancestry, imputation, prediction
-from locusloom.operators import blocks, cohort, findings, genotypes, linkage, relatedness, validation
+from locusloom.operators import cohort, findings, genotypes, linkage, relatedness, validation
 from locusloom.operators.cohort import COGNITIVE_SCORE
 from locusloom.plans import association
 from locusloom.queries.study import PANEL_SNPS, Study
@@ -73,7 +73,7 @@ def melt_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_dosages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean dosage per subject and SNP over all genotype files."""
-    return Study(spark, data_dir).dosages.drop("column_no")
+    return Study(spark, data_dir).dosages
 
 
 def snp_quality_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,42 +94,35 @@ def genotype_equilibrium_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def linkage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genotyped SNPs within 250,000 bases of each other with r² above 1/5."""
     study = Study(spark, data_dir)
-    return linkage.linkage_pairs(study.dosages, study.blocks, study.places)
+    return linkage.linkage_pairs(study.matrix, study.places)
 
 
 def linkage_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genotyped SNPs thinned until no neighbours have r² above 1/2, with a stand-in for each dropped one."""
     study = Study(spark, data_dir)
-    clashes = linkage.linkage_pairs(study.dosages, study.blocks, study.places, min_r2=Fraction(1, 2))
+    clashes = linkage.linkage_pairs(study.matrix, study.places, min_r2=Fraction(1, 2))
     return linkage.prune(study.places, clashes)
 
 
-def _relatives(study: Study) -> DataFrame:
-    per_file = blocks.assign_blocks(blocks.file_members(study.files, once=False))
-    return relatedness.kinship_pairs(study.dosages, per_file)
-
-
 def kinship_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close relatives among the subjects of each genotype file."""
-    return _relatives(Study(spark, data_dir))
+    return relatedness.kinship_pairs(Study(spark, data_dir).matrix)
 
 
 def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of related subjects, with one subject chosen from each for an unrelated cohort."""
     study = Study(spark, data_dir)
-    return relatedness.family_groups(study.dosages, _relatives(study))
+    return relatedness.family_groups(study.matrix, relatedness.kinship_pairs(study.matrix))
 
 
 def duplicate_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """People enrolled under two IDs anywhere in the cohort, found by their nearly identical genotypes."""
-    study = Study(spark, data_dir)
-    return relatedness.duplicate_subjects(study.dosages, blocks.file_members(study.files, once=False))
+    return relatedness.duplicate_subjects(Study(spark, data_dir).matrix)
 
 
 def ancestry_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject on the two leading principal components of the genotypes."""
-    study = Study(spark, data_dir)
-    return ancestry.principal_components(study.dosages, study.files.subjects())
+    return ancestry.principal_components(Study(spark, data_dir).matrix)
 
 
 def ancestry_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +133,8 @@ def ancestry_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated predictions of each subject's follow-up score from covariates and genotypes."""
     study = Study(spark, data_dir)
-    targets = prediction.follow_up_means(study.visits, COGNITIVE_SCORE).join(study.files.subjects(), "PTID", "left_semi")
-    return prediction.cross_validated_scores(targets, COGNITIVE_SCORE.covariates, study.dosages)
+    targets = prediction.follow_up_means(study.visits, COGNITIVE_SCORE)
+    return prediction.cross_validated_scores(targets, COGNITIVE_SCORE.covariates, study.matrix)
 
 
 def impute_dosages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +142,7 @@ def impute_dosages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A dosage is held out if its subject and SNP end in the same character.
     """
-    study = Study(spark, data_dir)
-    return imputation.impute_with_holdout(study.dosages, study.blocks, "right(PTID, 1) = right(SNP, 1)")
+    return imputation.impute(Study(spark, data_dir).matrix, holdout=imputation.same_last_character)
 
 
 def hit_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from locusloom.functions.sql import exprs, literal
+from locusloom.functions.sql import exprs, literal, once
 from locusloom.runtime import Measured, lookup_side, measure
-from locusloom.sources.lines import read_lines
+from locusloom.sources.lines import read_lines, spread
 
 
 class GenotypeFiles:
@@ -36,7 +36,7 @@ class GenotypeFiles:
 
     @cached_property
     def headers(self) -> Measured:
-        """One row per file. ``snp_names`` has one entry per column, null where that is no SNP."""
+        """One row per file. ``snp_names`` has one entry per column, null where that is no SNP; ``snp_header`` joins them."""
         return measure(
             self._lines.where("line_no = 1")
             .selectExpr("file_name", "split(line_text, ',') AS names")
@@ -49,18 +49,27 @@ class GenotypeFiles:
                 "size(array_distinct(snps)) < size(snps) AS repeats_a_snp",
                 f"int(array_position(names, {literal(self._subject)})) AS subject_column",
                 "snp_names",
+                "array_join(snp_names, ',', '') AS snp_header",
             )
         )
 
     @cached_property
     def subject_lines(self) -> DataFrame:
         """Every non-empty line below a header, with that header's columns and the line's ``PTID``."""
+        return self._with_headers(self._lines)
+
+    @cached_property
+    def lines_to_melt(self) -> DataFrame:
+        """``subject_lines``, spread over all cores if the input is small."""
+        return self._with_headers(spread(self._lines, in_runs=True))
+
+    def _with_headers(self, lines: DataFrame) -> DataFrame:
         padded = "concat(line_text, repeat(',', subject_column))"
         subject = f"nullif(substring_index(substring_index({padded}, ',', subject_column), ',', -1), '')"
         return (
-            self._lines.where("line_no > 1 AND line_text != ''")
+            lines.where("line_no > 1 AND line_text != ''")
             .join(self.headers.as_lookup(), "file_name")
-            .selectExpr("*", f"{subject} AS PTID")
+            .selectExpr("*", once(subject, "PTID"))
         )
 
     @cached_property
@@ -86,18 +95,20 @@ class GenotypeFiles:
 
     def cells(self) -> DataFrame:
         """The long form: one row per subject line and SNP column, with the cell as written."""
-        cells = melt(self.subject_lines, ["file_name", "line_no", "PTID"])
+        cells = melt(self.lines_to_melt, ["file_name", "line_no", "PTID"])
         return cells.select("file_name", "line_no", "column_no", "PTID", "SNP", "number")
 
-    def cells_by_repetition(self) -> tuple[DataFrame, DataFrame]:
-        """The cells of named subjects in two parts: where (PTID, SNP) is surely unique, and where it may repeat.
+    def by_repetition(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines of named subjects in two parts: where each (PTID, SNP) is surely unique, and where it may repeat.
 
-        The parts are told apart line by line, before melting. Nearly all subjects are typed once,
-        so nearly all cells can skip the shuffle that merging repeats takes.
+        Nearly all subjects are typed once, so nearly all cells can skip the shuffle that merging repeats takes.
         """
-        named = self.subject_lines.where("PTID IS NOT NULL")
-        once, retyped = (named.join(self._retyped_subjects, "PTID", how) for how in ("left_anti", "left_semi"))
-        return melt(once, ["PTID"]), melt(retyped, ["PTID"])
+        named = lines.where("PTID IS NOT NULL")
+        return tuple(named.join(self._retyped_subjects, "PTID", how) for how in ("left_anti", "left_semi"))
+
+    def cells_by_repetition(self) -> tuple[DataFrame, DataFrame]:
+        """The cells of the two parts of ``by_repetition``."""
+        return tuple(melt(lines, ["PTID"]) for lines in self.by_repetition(self.lines_to_melt))
 
 
 def melt(subject_lines: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -47,8 +47,9 @@ def attribute_keys(lines: DataFrame) -> list[str]:
 
 
 def _written_value(key: str) -> str:
-    at = f"instr(attributes, {literal(f';{key}=')})"
-    return f"CASE WHEN {at} > 0 THEN substring_index(substring(attributes, {at} + {len(key) + 2}), ';', 1) END"
+    search = f"attributes, {literal(f';{key}=')}"
+    value = f"substring_index(substring(attributes, instr({search}) + {len(key) + 2}), ';', 1)"
+    return f"CASE WHEN contains({search}) THEN {value} END"
 
 
 def _decoded_value(key: str, value: str) -> str:

@@ -4,29 +4,38 @@ A path may name text files (plain or ``.gz``) or, if it ends in ``.parquet``, an
 already holds one row per line.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from locusloom.functions.sql import exprs
+from locusloom.functions.sql import exprs, once
 from locusloom.runtime import checkpoint, lookup_side
 from locusloom.sources import folders
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
-# Below this many bytes per core, an archive may have too few row groups to keep every core busy.
-_SPREAD_BELOW_BYTES = 16 << 20
+# An input of at most this many files and bytes per core may have too few splits to keep every core busy.
+_FEW_FILES = 8
+_FEW_BYTES_PER_CORE = 16 << 20
 
 
 def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_line_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of lines. A small one is spread out first, as lines expand greatly when parsed."""
-    lines = spark.read.schema(LINES_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if folders.total_bytes(spark, path) < cores * _SPREAD_BELOW_BYTES:
-        return lines.repartition(cores, "file_name", "line_no")
-    return lines
+def spread(lines: DataFrame, in_runs: bool = False) -> DataFrame:
+    """Share the lines of a few small or unsplittable files among all cores, ahead of a costly parse.
+
+    With ``in_runs``, neighbouring lines stay together, which helps a following aggregation but takes a sampling pass.
+    """
+    spark = lines.sparkSession
+    files, cores = [] if lines.isStreaming else lines.inputFiles(), spark.sparkContext.defaultParallelism
+    if not 0 < len(files) <= _FEW_FILES:
+        return lines
+    splittable = sum(folders.total_bytes(spark, unquote(name)) for name in files if not name.endswith(".gz"))
+    if splittable > cores * _FEW_BYTES_PER_CORE:
+        return lines
+    return (lines.repartitionByRange if in_runs else lines.repartition)(cores, "file_name", "line_no")
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
@@ -37,7 +46,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     and ``line_no`` merely ascends within each split.
     """
     if is_parquet(path):
-        return read_line_archive(spark, path)
+        return spark.read.schema(LINES_SCHEMA).parquet(path)
     text = spark.read.text(path, recursiveFileLookup=True)
     if any(name.endswith(".bgz") for name in text.inputFiles()):
         raise ValueError("Spark would read .bgz files as raw bytes; rename them to .gz.")
@@ -65,9 +74,5 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
 
 
 def with_tab_fields(lines: DataFrame, limit: int = -1) -> DataFrame:
-    """Add ``field``, the line cut at tabs.
-
-    The cut sits in a generator because Spark would copy a plain projection into every later
-    filter and cut each line again for each field that the filter reads.
-    """
-    return lines.selectExpr("*", rf"explode(array(split(line_text, '\t', {limit}))) AS field")
+    """Add ``field``, the line cut at tabs into at most ``limit`` pieces."""
+    return spread(lines).selectExpr("*", once(rf"split(line_text, '\t', {limit})", "field"))
