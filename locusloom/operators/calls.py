@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from locusloom.functions import variants
 from locusloom.functions.sql import exprs
 from locusloom.functions.variants import is_called, is_carrier, is_heterozygous
-from locusloom.runtime import lookup_side
+from locusloom.runtime import salted_join
 from locusloom.sources import vcf
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -133,13 +133,13 @@ def call_quantiles(records: DataFrame, quantiles: Mapping[str, float] = QUANTILE
     )
 
 
-def record_dosages(named_records: DataFrame) -> DataFrame:
+def record_dosages(records: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per file and biallelic ``SNP``, with ``numbers``: each named sample's count of the alternate allele.
 
-    The records must carry ``sample_names``. A SNP is a record's first ID; if a file has it more than
-    once, the first line counts. A genotype with a missing or unknown allele has a null number.
+    The names come from the headers among ``lines``. A SNP is a record's first ID; if a file has it more
+    than once, the first line counts. A genotype with a missing or unknown allele has a null number.
     """
-    biallelic = named_records.where("size(alternateAlleles) = 1 AND size(names) > 0").selectExpr(
+    biallelic = records.where("size(alternateAlleles) = 1 AND size(names) > 0").selectExpr(
         "*", "get(names, 0) AS SNP"
     )
     repeated = (
@@ -147,12 +147,13 @@ def record_dosages(named_records: DataFrame) -> DataFrame:
         .agg(*exprs("min(line_no) AS first_line", "count(*) AS n_lines"))
         .where("n_lines > 1")
     )
-    chosen = biallelic.join(lookup_side(repeated), ["file_name", "SNP"], "left").where(
-        "line_no = coalesce(first_line, line_no) AND size(samples) > 0 AND size(sample_names) > 0"
+    chosen = salted_join(biallelic, repeated, ["file_name", "SNP"], "left", spread_by="line_no").where(
+        "line_no = coalesce(first_line, line_no) AND size(samples) > 0"
     )
+    named = vcf.with_sample_names(chosen, lines).where("size(sample_names) > 0")
     usable = f"{is_called('call.calls')} AND array_max(call.calls) <= 1"
     number = f"CASE WHEN {usable} THEN size(array_remove(call.calls, 0)) END"
-    return vcf.with_genotypes(chosen, only=["calls"]).selectExpr(
+    return vcf.with_genotypes(named, only=["calls"]).selectExpr(
         "file_name",
         "line_no",
         "SNP",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from locusloom.functions import text
 from locusloom.functions.sql import distinct_names, exprs, identifier
 from locusloom.operators.ordering import with_row_number
+from locusloom.runtime import salted_join
 from locusloom.sources.genotype_files import GenotypeFiles
 
 DAYS_PER_YEAR = 365.25
@@ -60,7 +61,7 @@ def prepare_phenotypes(cells: DataFrame, trait: Trait = COGNITIVE_SCORE) -> Data
 
 def join_phenotypes_genotypes(visits: DataFrame, genotypes: DataFrame, key: str = "PTID") -> DataFrame:
     """Repeat the genotype rows on each visit with the same ``key``. Whoever lacks either side is dropped."""
-    return visits.join(genotypes, key)
+    return salted_join(visits, genotypes, [key])
 
 
 def add_observation_id(df: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -117,7 +118,7 @@ def with_years(visits: DataFrame) -> DataFrame:
     dated = visits.selectExpr("*", f"{text.iso_date('exam_date')} AS day").where("day IS NOT NULL")
     first_days = dated.groupBy("PTID").agg(*exprs("min(day) AS first_day"))
     years = f"datediff(day, first_day) / {DAYS_PER_YEAR}D AS years"
-    return dated.join(first_days, "PTID").selectExpr("*", years).drop("day", "first_day")
+    return salted_join(dated, first_days, ["PTID"]).selectExpr("*", years).drop("day", "first_day")
 
 
 def score_trends(visits: DataFrame, outcome: str = COGNITIVE_SCORE.outcome) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from locusloom.functions.sql import exprs, literal
 from locusloom.operators import intervals
 from locusloom.operators.graphs import distances_to
-from locusloom.runtime import checkpoint
+from locusloom.runtime import checkpoint, measure, salted_join
 
 GENE_TABLE_COLUMNS = ("LID", "ID", "Name", "source", "type", "seqId", "start", "end", "strand", "Parent")
 
@@ -77,19 +77,16 @@ def gene_regions(table: DataFrame, flank: int = intervals.DEFAULT_FLANK) -> Data
 def gene_exon_lengths(features: DataFrame) -> DataFrame:
     """Per raw gene ID: its transcripts, their distinct exons, and the bases that those cover."""
     links = checkpoint(explode_parents(features.select("ID", "Parent", "type", "seqId", "start", "end")))
-    transcripts = (
+    transcripts = measure(
         links.where("ID IS NOT NULL AND startswith(Parent, 'gene:')")
         .selectExpr("Parent AS gene_id", "ID AS transcript")
         .distinct()
     )
-    exons = (
-        links.where("type = 'exon' AND seqId IS NOT NULL AND start < `end`")
-        .selectExpr("Parent AS transcript", "seqId AS CH", "start", "`end`")
-        .join(transcripts, "transcript")
-        .drop("transcript")
-        .distinct()
+    exon_lines = links.where("type = 'exon' AND seqId IS NOT NULL AND start < `end`").selectExpr(
+        "Parent AS transcript", "seqId AS CH", "start", "`end`"
     )
-    n_transcripts = transcripts.groupBy("gene_id").agg(*exprs("count(*) AS n_transcripts"))
+    exons = salted_join(exon_lines, transcripts, ["transcript"]).drop("transcript").distinct()
+    n_transcripts = transcripts.frame.groupBy("gene_id").agg(*exprs("count(*) AS n_transcripts"))
     return (
         links.where(_IS_GENE_ID)
         .selectExpr("ID AS gene_id")
@@ -112,7 +109,7 @@ def feature_genes(features: DataFrame) -> DataFrame:
         lines.where(_IS_GENE_ID).selectExpr("file_name", "line_no", "ID AS node", "0 AS step")
     )
     return (
-        first_steps.join(distances_to(genes, links), "node", "left")
+        salted_join(first_steps, distances_to(genes, links), ["node"], "left")
         .repartition("file_name", "line_no")
         .groupBy("file_name", "line_no", "target")
         .agg(*exprs("min(step + depth) AS depth"))

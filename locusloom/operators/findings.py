@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from locusloom.functions.sql import exprs
 from locusloom.operators.cohort import cast_numeric
-from locusloom.runtime import lookup_side
+from locusloom.runtime import checkpoint, lookup_side, with_group_totals
 
 
 def meta_analysis(hits: DataFrame) -> DataFrame:
@@ -13,17 +13,16 @@ def meta_analysis(hits: DataFrame) -> DataFrame:
     Each study counts once, by its most precise finding. Weights and effects are taken relative to
     the most precise study, which keeps the sums accurate however small the standard errors are.
     """
-    studies = (
+    studies = checkpoint(
         cast_numeric(hits, ["beta", "se"])
         .dropna(subset=["snp", "study", "trait", "beta"])
         .where("se > 0")
         .groupBy("trait", "snp", "study")
         .agg(*exprs("min(struct(se, beta)) AS own"))
     )
-    anchors = studies.groupBy("trait", "snp").agg(*exprs("min(own) AS anchor"))
     shift = "sum(weight * gap) / sum(weight)"
     return (
-        studies.join(anchors, ["trait", "snp"])
+        with_group_totals(studies, ["trait", "snp"], "min(own) AS anchor")
         .selectExpr("trait", "snp", "anchor.*", "pow(anchor.se / own.se, 2) AS weight", "own.beta - anchor.beta AS gap")
         .groupBy("trait", "snp")
         .agg(

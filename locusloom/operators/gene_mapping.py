@@ -16,7 +16,7 @@ from locusloom.operators.intervals import (
 )
 from locusloom.operators.ordering import with_earlier_max
 from locusloom.operators.snps import distinct_snps
-from locusloom.runtime import checkpoint, lookup_side
+from locusloom.runtime import checkpoint, salted_join
 
 _GENE_ATTRIBUTES = ("GID", "Name", "source", "type", "strand", "Parent")
 _SNP = ["ID", "CH", "POS", "Finish"]
@@ -83,7 +83,7 @@ def gene_snp_counts(snp_table: DataFrame, gene_table: DataFrame, flank: int = DE
             )
         )
     )
-    return genes.join(counts, _LOCUS, "left").selectExpr(
+    return salted_join(genes, counts, _LOCUS, "left").selectExpr(
         "GID",
         *_LOCUS,
         "strand",
@@ -150,7 +150,7 @@ def nearest_gene(snp_table: DataFrame, gene_table: DataFrame, bin_size: int = BI
     )
     candidates = touching.select(*cell, "gene").union(_closest_outside(cells, genes)).select(*cell, "gene.*")
     return (
-        snps.join(lookup_side(candidates), cell, "left")
+        salted_join(snps, candidates, cell, "left")
         .groupBy(_SNP)
         .agg(*exprs(f"min(struct({DIAMETER} AS diameter, GID)) FILTER (WHERE GID IS NOT NULL) AS best"))
         .select(*_SNP, "best.GID", "best.diameter")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from locusloom.functions.sql import exprs
-from locusloom.runtime import checkpoint, measure
+from locusloom.runtime import checkpoint, measure, salted_join
 
 # The most edges that one task works through in memory.
 EDGES_PER_TASK = 200_000
@@ -48,27 +48,24 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     merges = []
     while remaining.n_rows > edges_per_task:
         leader = f"least(struct(xxhash64({len(merges)}, a), a), struct(xxhash64({len(merges)}, b), b AS a))"
-        merged = checkpoint(
+        merged = measure(
             remaining.frame.selectExpr("explode(array(a, b)) AS node", f"{leader} AS leader")
             .groupBy("node")
             .agg(*exprs("min(leader).a AS component"))
         )
         merges.append(merged)
+        half_moved = salted_join(remaining.frame, merged.renamed("a", "new_a"), ["a"])
         remaining = measure(
-            remaining.frame.join(merged.toDF("a", "new_a").hint("merge"), "a")
-            .join(merged.toDF("b", "new_b").hint("merge"), "b")
+            salted_join(half_moved, merged.renamed("b", "new_b"), ["b"])
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
-    labels = checkpoint(remaining.frame.coalesce(1).mapInArrow(_union_find, "node string, component string"))
+    labels = measure(remaining.frame.coalesce(1).mapInArrow(_union_find, "node string, component string"))
     for merged in reversed(merges):
-        labels = checkpoint(
-            merged.join(labels.toDF("component", "final").hint("merge"), "component", "left").selectExpr(
-                "node", "coalesce(final, component) AS component"
-            )
-        )
-    return labels
+        relabelled = salted_join(merged.frame, labels.renamed("component", "final"), ["component"], "left")
+        labels = measure(relabelled.selectExpr("node", "coalesce(final, component) AS component"))
+    return labels.frame
 
 
 def _drop_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,18 +126,14 @@ def distances_to(targets: DataFrame, links: DataFrame) -> DataFrame:
     ``targets`` has a ``node`` column. Links are doubled in length with each pass, so a depth of d
     takes log d passes. The search ends when a pass reaches nothing new, which also ends cycles.
     """
-    reached = measure(targets.selectExpr("node", "node AS target", "0 AS depth"))
-    for length in (1 << power for power in itertools.count()):
-        further = links.join(reached.frame.withColumnRenamed("node", "parent"), "parent").selectExpr(
-            "node", "target", f"depth + {length} AS depth"
-        )
-        before = reached.n_rows
-        reached = measure(reached.frame.union(further).groupBy("node", "target").agg(*exprs("min(depth) AS depth")))
+    reached, jumps = measure(targets.selectExpr("node", "node AS target", "0 AS depth")), measure(links)
+    length = 1
+    while jumps.n_rows:
+        further = salted_join(jumps.frame, reached.renamed("parent", "target", "depth"), ["parent"])
+        paths, before = reached.frame.union(further.selectExpr("node", "target", f"depth + {length}")), reached.n_rows
+        reached = measure(paths.groupBy("node", "target").agg(*exprs("min(depth) AS depth")))
         if reached.n_rows == before:
             break
-        onward = links.selectExpr("node AS parent", "parent AS ancestor")
-        doubled = measure(links.join(onward, "parent").selectExpr("node", "ancestor AS parent").distinct())
-        if not doubled.n_rows:
-            break
-        links = doubled.frame
+        onward = salted_join(jumps.frame, jumps.renamed("parent", "ancestor"), ["parent"])
+        jumps, length = measure(onward.selectExpr("node", "ancestor AS parent").distinct()), 2 * length
     return reached.frame

@@ -5,11 +5,10 @@ equi-join on a bin of the contig instead.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from locusloom.functions.sql import exprs, floor_div
 from locusloom.operators.ordering import with_earlier_max
-from locusloom.runtime import checkpoint, measure
+from locusloom.runtime import checkpoint, measure, salted_join
 
 DEFAULT_FLANK = 10_000
 BIN_SIZE = 1 << 16
@@ -49,23 +48,19 @@ def point_join(
     low, high = between
     first, last = floor_div(low, bin_size), floor_div(high, bin_size)
     level = f"{_LEVEL_BITS} * int(log2(greatest({last} - {first}, 1)) / {_LEVEL_BITS})"
-    bins = f"sequence(shiftright({first}, _span_level), shiftright({last}, _span_level))"
     binned = measure(
         spans.where(f"CH IS NOT NULL AND {low} <= {high}")
-        .selectExpr("*", f"{level} AS _span_level")
-        .selectExpr("*", f"explode({bins}) AS _span_bin")
-        .withColumnRenamed("CH", "_span_contig"),
-        "collect_set(_span_level) AS levels",
+        .selectExpr("*", f"{level} AS _level")
+        .selectExpr("*", f"explode(sequence(shiftright({first}, _level), shiftright({last}, _level))) AS _bin"),
+        "collect_set(_level) AS levels",
     )
-    levels = ", ".join(str(level) for level in sorted(binned.figures["levels"] or [0]))
-    match = f"""CH = _span_contig AND _level = _span_level
-                AND shiftright({floor_div(at, bin_size)}, _level) = _span_bin
-                AND {at} >= {low} AND {at} <= {high} AND {condition}"""
-    return (
-        points.selectExpr("*", f"explode(array({levels})) AS _level")
-        .join(binned.as_lookup(), F.expr(match), "left" if outer else "inner")
-        .drop("_level", "_span_contig", "_span_level", "_span_bin")
+    levels = ", ".join(map(str, sorted(binned.figures["levels"] or [0])))
+    probes = points.selectExpr("*", f"explode(array({levels})) AS _level").selectExpr(
+        "*", f"shiftright({floor_div(at, bin_size)}, _level) AS _bin"
     )
+    match = f"{at} >= {low} AND {at} <= {high} AND {condition}"
+    pairs = salted_join(probes, binned, ["CH", "_level", "_bin"], "left" if outer else "inner", condition=match)
+    return pairs.drop("_level", "_bin")
 
 
 def containment_join(

@@ -12,7 +12,7 @@ from locusloom.functions.sql import compare_share, exprs
 from locusloom.operators.blocks import Block, GenotypeMatrix, hard_calls, stretches
 from locusloom.operators.graphs import greedy_cover
 from locusloom.operators.scan_results import STRENGTH
-from locusloom.runtime import checkpoint
+from locusloom.runtime import checkpoint, with_group_totals
 
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
 _COLUMNS_AT_ONCE = 512
@@ -120,5 +120,5 @@ def prune(places: DataFrame, clashes: DataFrame) -> DataFrame:
 def clump(hits: DataFrame, pairs: DataFrame) -> DataFrame:
     """Walk from the strongest hit down; each joins the first lead that it is linked to, or becomes a lead."""
     led = checkpoint(_with_cover(hits, pairs, f"struct({', '.join(STRENGTH)})", "lead_snp"))
-    sizes = led.groupBy("lead_snp").agg(*exprs("count(*) AS clump_size"))
-    return led.join(sizes, "lead_snp").select("SNP", "p_value", "lead_snp", "clump_size")
+    sized = with_group_totals(led, ["lead_snp"], "count(*) AS clump_size")
+    return sized.select("SNP", "p_value", "lead_snp", "clump_size")

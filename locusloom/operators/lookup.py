@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from locusloom.functions.sql import distinct_names, identifier
-from locusloom.runtime import lookup_side
+from locusloom.runtime import lookup_side, salted_join
 
 
 def drop_array_columns(df: DataFrame) -> DataFrame:
@@ -35,4 +35,4 @@ def lookup_join(left: DataFrame, table: DataFrame, by_x: str, by_y: str) -> Data
     asked = keyed(left, by_x, left.columns)
     wanted = lookup_side(asked.select(key).dropna().distinct())
     found = keyed(table, by_y, names).join(wanted, key, "left_semi")
-    return asked.join(found, key, "left").drop(key)
+    return salted_join(asked, found, [key], "left", spread_by="string(struct(*))").drop(key)

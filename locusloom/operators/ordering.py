@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from locusloom.functions.sql import exprs
-from locusloom.runtime import checkpoint
+from locusloom.runtime import checkpoint, with_group_totals
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -32,8 +32,8 @@ def with_row_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame
 def with_place_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``place`` (from 1) in its group and the ``group_size``. Null is a key like any other."""
     rows = with_row_number(df, [*keys, *order], "_row").selectExpr("*", f"struct({', '.join(keys)}) AS _group")
-    groups = rows.groupBy("_group").agg(*exprs("min(_row) AS _first", "count(*) AS group_size"))
-    return rows.join(groups, "_group").selectExpr("*", "_row - _first + 1 AS place").drop("_row", "_group", "_first")
+    grouped = with_group_totals(rows, ["_group"], "min(_row) AS _first", "count(*) AS group_size")
+    return grouped.selectExpr("*", "_row - _first + 1 AS place").drop("_row", "_group", "_first")
 
 
 def with_earlier_max(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from locusloom.functions import variants
 from locusloom.functions.sql import exprs, utc_date
 from locusloom.operators.graphs import connected_components
-from locusloom.runtime import checkpoint, lookup_side
+from locusloom.runtime import checkpoint, lookup_side, salted_join, with_group_totals
 
 ALLELE_KINDS = ("transition", "transversion", "insertion", "deletion", "substitution", "other")
 
@@ -78,11 +78,9 @@ def alias_groups(records: DataFrame) -> DataFrame:
         .selectExpr("a", "explode(ids) AS b")
         .distinct()
     )
-    members = connected_components(links)
-    groups = members.groupBy("component").agg(
-        *exprs("min(struct(length(node), node)).node AS canonical_id", "count(*) AS group_size")
-    )
-    return members.join(groups, "component").selectExpr("node AS ID", "canonical_id", "group_size")
+    totals = "min(struct(length(node), node)).node AS canonical_id", "count(*) AS group_size"
+    members = with_group_totals(connected_components(links), ["component"], *totals)
+    return members.selectExpr("node AS ID", "canonical_id", "group_size")
 
 
 def allele_kinds(records: DataFrame) -> DataFrame:
@@ -149,7 +147,7 @@ def recover_ids(records: DataFrame, bank: DataFrame) -> DataFrame:
         .agg(*exprs("collect_set(ID) AS ids"))
     )
     return (
-        unnamed.join(known, site, "left")
+        salted_join(unnamed, known, site, "left")
         .groupBy("file_name", "line_no", "contigName", "start")
         .agg(*exprs("sort_array(array_distinct(flatten(collect_list(ids)))) AS ids", "count(ids) = 0 AS novel"))
     )

@@ -8,7 +8,7 @@ from locusloom.functions import text, variants
 from locusloom.functions.sql import exprs, identifier
 from locusloom.operators.features import gene_rows
 from locusloom.operators.ordering import with_earlier_max
-from locusloom.runtime import checkpoint, lookup_side
+from locusloom.runtime import checkpoint, lookup_side, salted_join
 from locusloom.sources import gff, vcf
 from locusloom.sources.genotype_files import GenotypeFiles
 from locusloom.sources.lines import with_tab_fields
@@ -26,7 +26,8 @@ def _with_repeated(lines: DataFrame) -> DataFrame:
         .agg(*exprs("min(line_no) AS first_line", "count(*) AS n_copies"))
         .where("n_copies > 1")
     )
-    return lines.join(copied, ["file_name", "digest"], "left").selectExpr("*", "line_no > first_line AS repeated")
+    marked = salted_join(lines, copied, ["file_name", "digest"], "left", spread_by="line_no")
+    return marked.selectExpr("*", "line_no > first_line AS repeated")
 
 
 def vcf_problems(lines: DataFrame) -> DataFrame:
@@ -51,10 +52,9 @@ def vcf_problems(lines: DataFrame) -> DataFrame:
     )
     records = facts.where("problem IS NULL")
     ordered = with_earlier_max(records, ["file_name", "contig"], "line_no", "pos", "furthest")
+    marked = _with_repeated(records).join(ordered.where("pos < furthest").select(*_LINE, "furthest"), _LINE, "left")
     return (
-        _with_repeated(records)
-        .join(ordered.where("pos < furthest").select(*_LINE, "furthest"), _LINE, "left")
-        .join(vcf.column_headers(lines).drop("sample_names"), "file_name", "left")
+        salted_join(marked, vcf.column_headers(lines).drop("sample_names"), ["file_name"], "left", spread_by="line_no")
         .selectExpr(*_LINE, f"{misplaced} AS problem")
         .union(facts.select(*_LINE, "problem"))
         .where("problem IS NOT NULL")
@@ -64,10 +64,9 @@ def vcf_problems(lines: DataFrame) -> DataFrame:
 def gff_problems(lines: DataFrame) -> DataFrame:
     """One row per GFF3 line and ``problem``: malformed, reversed, repeated, orphan or outside_parent."""
     sequences = lines.where("line_text = '##FASTA'").groupBy("file_name").agg(*exprs("min(line_no) AS fasta_line"))
-    malformed = (
-        lines.where(f"line_text != '' AND NOT startswith(line_text, '#') AND NOT {gff.IS_FEATURE}")
-        .join(sequences, "file_name", "left")
-        .where("fasta_line IS NULL OR line_no < fasta_line")
+    unreadable = lines.where(f"line_text != '' AND NOT startswith(line_text, '#') AND NOT {gff.IS_FEATURE}")
+    malformed = salted_join(unreadable.select(_LINE), sequences, ["file_name"], "left").where(
+        "fasta_line IS NULL OR line_no < fasta_line"
     )
     features = checkpoint(
         gff.parse_features(lines.selectExpr("*", _DIGEST), keep=[*_LINE, "digest"]).select(
@@ -98,9 +97,9 @@ def _parent_problems(features: DataFrame) -> DataFrame:
     )
     problem = """CASE WHEN known IS NULL THEN 'orphan'
                       WHEN NOT coalesce(greatest(own_end, earlier_end) >= `end`, false) THEN 'outside_parent' END"""
+    linked = salted_join(children, parents.selectExpr("ID", "true AS known").distinct(), ["ID"], "left")
     return (
-        children.join(with_earlier_max(stops, ["ID", "contig"], "start", "own_end", "earlier_end"), place, "left")
-        .join(parents.selectExpr("ID", "true AS known").distinct(), "ID", "left")
+        salted_join(linked, with_earlier_max(stops, ["ID", "contig"], "start", "own_end", "earlier_end"), place, "left")
         .selectExpr(*_LINE, f"{problem} AS problem")
         .where("problem IS NOT NULL")
         .distinct()

@@ -30,6 +30,6 @@ def vcf_to_dosages(spark: SparkSession, vcf_path: str, save_path: str) -> DataFr
     Returns the dosages in long form.
     """
     lines = read_lines(spark, vcf_path)
-    dosages = checkpoint(calls.record_dosages(vcf.with_sample_names(vcf.parse_records(lines), lines)))
+    dosages = checkpoint(calls.record_dosages(vcf.parse_records(lines), lines))
     write_genotype_files(dosages, save_path)
     return calls.long_dosages(dosages)

@@ -1,12 +1,13 @@
 """Analyses of the study's VCF call sets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from locusloom.functions.sql import identifier
 from locusloom.operators import calls, genotypes, snps
 from locusloom.plans import quarantine, variants
 from locusloom.queries.study import Study
-from locusloom.runtime import scratch_path
+from locusloom.runtime import lookup_side, scratch_path
 from locusloom.sources import vcf
 
 
@@ -75,5 +76,6 @@ def approx_call_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_array_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each sequenced sample agrees with the same subject's array genotypes, to detect swaps."""
     study = Study(spark, data_dir)
-    sequenced = calls.record_dosages(vcf.with_sample_names(study.records, study.vcf_lines))
-    return genotypes.call_concordance(calls.long_dosages(sequenced.join(study.files.snps(), "SNP")), study.dosages)
+    on_arrays = study.records.join(lookup_side(study.files.snps()), F.expr("get(names, 0) = SNP"), "left_semi")
+    sequenced = calls.long_dosages(calls.record_dosages(on_arrays, study.vcf_lines))
+    return genotypes.call_concordance(sequenced, study.dosages)

@@ -9,7 +9,7 @@ from locusloom.models.moments import subject_moments
 from locusloom.operators import cohort, genotypes, linkage, scan_results
 from locusloom.operators.cohort import COGNITIVE_SCORE
 from locusloom.queries.study import Study
-from locusloom.runtime import checkpoint, measure
+from locusloom.runtime import checkpoint, measure, salted_join
 
 
 def base_mixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def conditional_scan(spark: SparkSession, data_dir: str, lead: str = "rs1001") -
     """The scan with a known lead SNP as a covariate, to find signals that are independent of it."""
     study = Study(spark, data_dir)
     leads = study.dosages.where(f"SNP = {literal(lead)}").selectExpr("PTID", "dosage AS lead_dosage")
-    moments = subject_moments(study.visits.join(leads, "PTID"), COGNITIVE_SCORE.adjusted_for("lead_dosage"))
+    moments = subject_moments(salted_join(study.visits, leads, ["PTID"]), COGNITIVE_SCORE.adjusted_for("lead_dosage"))
     return coefficient_table(fit_snp_models(moments, study.dosages.where(f"SNP != {literal(lead)}")))
 
 
@@ -48,7 +48,7 @@ def ancestry_adjusted_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scan with two ancestry components as covariates, so population differences don't pass for effects."""
     study = Study(spark, data_dir)
     components = ancestry.principal_components(study.matrix)
-    moments = subject_moments(study.visits.join(components, "PTID"), COGNITIVE_SCORE.adjusted_for("pc1", "pc2"))
+    moments = subject_moments(salted_join(study.visits, components, ["PTID"]), COGNITIVE_SCORE.adjusted_for("pc1", "pc2"))
     return coefficient_table(fit_snp_models(moments, study.dosages))
 
 

@@ -1,21 +1,26 @@
-"""Shared scratch space, lineage cuts that survive lost executors, and size-checked broadcasts."""
+"""Shared scratch space, lineage cuts that survive lost executors, and joins chosen by measured size."""
 
 import atexit
 import re
 import shutil
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusloom.functions.sql import exprs, identifier
 
 BROADCAST_BYTES = 64 << 20
 
+# A join key with more than this much data is spread over several tasks.
+BYTES_PER_SALT = 128 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -56,20 +61,23 @@ class Measured:
     n_bytes: int
     figures: dict[str, Any]
 
-    def as_lookup(self) -> DataFrame:
-        """The table as a join side: broadcast if small, otherwise sort-merged.
+    @property
+    def can_broadcast(self) -> bool:
+        switched_off = self.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return self.n_bytes <= BROADCAST_BYTES and not switched_off
 
-        In a sort-merge join, adaptive execution splits the partitions of hot keys.
-        """
-        allowed = not self.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return self.frame.hint("broadcast" if allowed and self.n_bytes <= BROADCAST_BYTES else "merge")
+    def renamed(self, *columns: str) -> "Measured":
+        return replace(self, frame=self.frame.toDF(*columns))
+
+    def as_lookup(self) -> DataFrame:
+        """The table as a join side: broadcast if small, otherwise sort-merged."""
+        return self.frame.hint("broadcast" if self.can_broadcast else "merge")
 
 
 def measure(df: DataFrame, *aggregates: str) -> Measured:
     """Checkpoint ``df``, taking its size and the named SQL ``aggregates`` in the same pass."""
-    row_bytes = " + ".join(_bytes_of(identifier(field.name), field.dataType) for field in df.schema)
     observation = Observation()
-    observed = exprs("count(*) AS n_rows", f"coalesce(sum({row_bytes}), 0) AS n_bytes", *aggregates)
+    observed = exprs("count(*) AS n_rows", f"coalesce(sum({_row_bytes(df)}), 0) AS n_bytes", *aggregates)
     frame = checkpoint(df.observe(observation, *observed))
     figures = dict(observation.get)
     return Measured(frame, figures.pop("n_rows"), figures.pop("n_bytes"), figures)
@@ -78,11 +86,53 @@ def measure(df: DataFrame, *aggregates: str) -> Measured:
 def lookup_side(df: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join, choosing the strategy from its measured size.
 
-    Spark's own estimates cannot be trusted for tables that come out of ``split`` and ``explode``.
+    Spark's own estimates cannot be trusted for tables that come out of ``split`` and ``explode``. Where
+    one key may dominate the other side, use ``salted_join``.
     """
     return measure(df).as_lookup()
 
 
+def salted_join(
+    rows: DataFrame,
+    side: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str = "*",
+    condition: str = "true",
+) -> DataFrame:
+    """An inner or left join in which a single key may hold any share of the ``rows``.
+
+    A ``side`` that is measured to be small is broadcast. Otherwise the rows are weighed per key, those of each
+    hot key are dealt out to as many salts as they need by a hash of the ``spread_by`` columns, and only the
+    side's rows for these keys are copied to every salt.
+    """
+    side = side if isinstance(side, Measured) else measure(side)
+    other, keys = side.as_lookup(), list(keys)
+    if not (side.can_broadcast or rows.isStreaming):
+        weighed = rows.groupBy(keys).agg(*exprs(f"ceil(sum({_row_bytes(rows)}) / {BYTES_PER_SALT}) AS _salts"))
+        hot = lookup_side(weighed.where("_salts > 1"))
+        # A null key matches nothing, so such rows may go anywhere.
+        unkeyed, mixed = " OR ".join(f"{identifier(key)} IS NULL" for key in keys), f"xxhash64({spread_by})"
+        own_salt = F.expr(f"if({unkeyed}, {mixed}, pmod({mixed}, coalesce(_salts, 1))) AS _salt")
+        every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")
+        rows = rows.join(hot, keys, "left").select(*map(identifier, rows.columns), own_salt)
+        other = side.frame.join(hot, keys, "left").select("*", every_salt).drop("_salts").hint("merge")
+        keys.append("_salt")
+    renamed = {key: f"_side_{key}" for key in keys}
+    equal = (f"{identifier(key)} = {identifier(twin)}" for key, twin in renamed.items())
+    match = F.expr(" AND ".join([*equal, f"({condition})"]))
+    return rows.join(other.withColumnsRenamed(renamed), match, how).drop("_salt", *renamed.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Add named SQL aggregates of its group to each row. Unlike a window, this never gathers a group in one task."""
+    return salted_join(rows, rows.groupBy(*keys).agg(*exprs(*aggregates)), keys)
+
+
+def _row_bytes(df: DataFrame) -> str:
+    return " + ".join(_bytes_of(identifier(field.name), field.dataType) for field in df.schema)
+
+
 def _bytes_of(value: str, data_type: T.DataType) -> str:
     """SQL for an upper bound on the bytes that a value takes in a row."""
     if isinstance(data_type, T.StringType | T.BinaryType):

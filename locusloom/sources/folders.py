@@ -19,9 +19,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+    """The size of all files at or under a path, which may be a glob pattern."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    found = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from locusloom.functions.sql import exprs, literal, once
-from locusloom.runtime import Measured, lookup_side, measure
+from locusloom.runtime import Measured, lookup_side, measure, salted_join
 from locusloom.sources.lines import read_lines, spread
 
 
@@ -66,11 +66,8 @@ class GenotypeFiles:
     def _with_headers(self, lines: DataFrame) -> DataFrame:
         padded = "concat(line_text, repeat(',', subject_column))"
         subject = f"nullif(substring_index(substring_index({padded}, ',', subject_column), ',', -1), '')"
-        return (
-            lines.where("line_no > 1 AND line_text != ''")
-            .join(self.headers.as_lookup(), "file_name")
-            .selectExpr("*", once(subject, "PTID"))
-        )
+        body = lines.where("line_no > 1 AND line_text != ''")
+        return salted_join(body, self.headers, ["file_name"], spread_by="line_no").selectExpr("*", once(subject, "PTID"))
 
     @cached_property
     def _retyped_subjects(self) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from locusloom.functions import text
-from locusloom.functions.sql import distinct_names, literal
+from locusloom.functions.sql import distinct_names, literal, once
 from locusloom.sources.lines import read_lines, with_tab_fields
 
 # The attributes that identify and link features; they are always columns.
@@ -66,13 +66,13 @@ def parse_features(
     Intervals are 0-based and half-open. The first of a repeated key counts. An attribute whose name
     clashes with an earlier column, case aside, gets a trailing underscore.
     """
-    written = [f"{_written_value(key)} AS value_{i}" for i, key in enumerate(attributes)]
-    decoded = [_decoded_value(key, f"value_{i}") for i, key in enumerate(attributes)]
+    written = once(f"array({', '.join(map(_written_value, attributes))})", "written")
+    decoded = [_decoded_value(key, f"written[{i}]") for i, key in enumerate(attributes)]
     leading = [*keep, *_FIXED_COLUMNS]
     return (
         with_tab_fields(lines.where(IS_FEATURE))
         .selectExpr(*keep, "field", "concat(';', field[8]) AS attributes")
-        .selectExpr(*keep, "field", *written)
+        .selectExpr(*keep, "field", written)
         .selectExpr(*keep, *_FIXED_COLUMNS.values(), *decoded)
         .toDF(*leading, *distinct_names(attributes, taken=leading))
     )

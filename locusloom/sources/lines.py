@@ -4,6 +4,7 @@ A path may name text files (plain or ``.gz``) or, if it ends in ``.parquet``, an
 already holds one row per line.
 """
 
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +24,26 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _share_out(lines: DataFrame, in_runs: bool) -> DataFrame:
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return (lines.repartitionByRange if in_runs else lines.repartition)(cores, "file_name", "line_no")
+
+
+def _is_small(spark: SparkSession, paths: Iterable[str]) -> bool:
+    n_bytes = sum(folders.total_bytes(spark, path) for path in paths)
+    return n_bytes <= spark.sparkContext.defaultParallelism * _FEW_BYTES_PER_CORE
+
+
 def spread(lines: DataFrame, in_runs: bool = False) -> DataFrame:
     """Share the lines of a few small or unsplittable files among all cores, ahead of a costly parse.
 
     With ``in_runs``, neighbouring lines stay together, which helps a following aggregation but takes a sampling pass.
     """
-    spark = lines.sparkSession
-    files, cores = [] if lines.isStreaming else lines.inputFiles(), spark.sparkContext.defaultParallelism
-    if not 0 < len(files) <= _FEW_FILES:
-        return lines
-    splittable = sum(folders.total_bytes(spark, unquote(name)) for name in files if not name.endswith(".gz"))
-    if splittable > cores * _FEW_BYTES_PER_CORE:
-        return lines
-    return (lines.repartitionByRange if in_runs else lines.repartition)(cores, "file_name", "line_no")
+    files = [] if lines.isStreaming else lines.inputFiles()
+    splittable = (unquote(name) for name in files if not name.endswith(".gz"))
+    if 0 < len(files) <= _FEW_FILES and _is_small(lines.sparkSession, splittable):
+        return _share_out(lines, in_runs)
+    return lines
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
@@ -56,6 +64,8 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
         "value AS line_text",
         "_metadata.file_block_start AS split_start",
     )
+    if _is_small(spark, [path]):
+        lines = _share_out(lines, in_runs=numbered)
     if not numbered:
         return lines.drop("split_start")
     lines = checkpoint(lines)

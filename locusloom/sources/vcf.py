@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusloom.functions import text, variants
 from locusloom.functions.sql import distinct_names, exprs, identifier, literal
-from locusloom.runtime import lookup_side
+from locusloom.runtime import salted_join
 from locusloom.sources.lines import read_lines, with_tab_fields
 
 SITE_COLUMNS = ("contigName", "start", "end", "names", "referenceAllele", "alternateAlleles", "qual", "filters")
@@ -148,7 +148,7 @@ def with_info(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def with_sample_names(records: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the ``sample_names`` of each record's file."""
-    return records.join(lookup_side(column_headers(lines).drop("n_fields")), "file_name", "left")
+    return salted_join(records, column_headers(lines).drop("n_fields"), ["file_name"], "left", spread_by="line_no")
 
 
 def _with_format_places(records: DataFrame, extra: Sequence[Field] = ()) -> DataFrame:

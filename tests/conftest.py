@@ -1,5 +1,6 @@
 import pytest
 
+from locusloom import runtime
 from locusloom.session import build_session
 from tests import studies
 
@@ -37,6 +38,13 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def as_if_large(settings, monkeypatch):
+    """Nothing may be broadcast, and a kilobyte of rows makes a key hot."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(runtime, "BYTES_PER_SALT", 1000)
+
+
 @pytest.fixture(scope="session")
 def odd_study(tmp_path_factory) -> str:
     return studies.write_odd_study(tmp_path_factory.mktemp("odd_study"))

@@ -16,9 +16,8 @@ def test_equals_its_definition(spark, odd_study, name):
     assert_same_table(QUERIES[name](spark, odd_study).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", ["snp_feature_context", "vcf_genotype_calls", "subject_quality_stats"])
-def test_equals_its_definition_when_nothing_may_be_broadcast(spark, settings, odd_study, name):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("name", STATED)
+def test_equals_its_definition_with_shuffled_and_salted_joins(spark, as_if_large, odd_study, name):
     result = QUERIES[name](spark, odd_study)
     assert_same_table(result.toArrow(), run_sql(definition(name), odd_study))
     assert "Broadcast" not in plan_of(result)

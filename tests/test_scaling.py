@@ -3,12 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from locusloom import runtime
 from locusloom.operators import gene_mapping, intervals
 from locusloom.queries import call_sets
 from locusloom.queries.study import Study
-from tests.helpers import plan_of
+from tests.helpers import plan_of, rows_of
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -31,19 +32,25 @@ def test_only_a_side_measured_to_be_small_is_broadcast(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan(10) and "Broadcast" not in plan(10_000)
 
 
-def test_a_crowded_bin_is_split_when_genes_cannot_be_broadcast(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        }
-    )
+def largest_share(df) -> float:
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_crowded_bin_is_split_when_genes_cannot_be_broadcast(spark, settings, as_if_large):
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
     variants = spark.range(60_000).selectExpr("'1' AS CH", "if(id % 3 = 0, id, id * 1000) AS POS")
     loci = spark.range(600).selectExpr("'1' AS CH", "id * 100000 AS start", "id * 100000 + 100000 AS end")
     pairs = intervals.containment_join(variants.selectExpr("*", "POS + 1 AS Finish"), loci, flank=0)
-    assert len(pairs.toArrow()) == 60_000 and "skew=true" in plan_of(pairs)
+    assert pairs.count() == 60_000 and largest_share(pairs) < 0.06
+
+
+def test_hot_and_null_keys_are_spread_without_changing_the_join(spark, settings, as_if_large):
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    side = spark.range(2000).selectExpr("id div 2 AS key", "id AS value")
+    joined = runtime.salted_join(rows, side, ["key"], "left")
+    assert rows_of(joined) == rows_of(rows.join(side, "key", "left")) and largest_share(joined) < 0.07
 
 
 def test_gene_mapping_is_an_equi_join_over_a_pruned_scan(spark, odd_study):
