@@ -41,6 +41,13 @@ JOBS = (
     query,
 )
 
+_OPTION_KINDS = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    int: {"type": int},
+    int | None: {"type": int},
+    Sequence[str]: {"nargs": "*"},
+}
+
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """One option per parameter of the job; those without a default are required."""
@@ -51,8 +58,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif default is parameter.empty:
             command.add_argument(flag, required=True)
         else:
-            by_type = {bool: {"action": argparse.BooleanOptionalAction}, int: {"type": int}, tuple: {"nargs": "*"}}
-            command.add_argument(flag, default=default, help="default: %(default)s", **by_type.get(type(default), {}))
+            kind = _OPTION_KINDS.get(parameter.annotation, {})
+            command.add_argument(flag, default=default, help="default: %(default)s", **kind)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

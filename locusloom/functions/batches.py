@@ -48,14 +48,6 @@ def map_groups(
     return df.repartition(partitions, *keys).groupBy(*keys).applyInArrow(run, struct)
 
 
-def encode(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values of a column, and each row's index among them."""
-    encoded = column.combine_chunks().dictionary_encode()
-    values = encoded.dictionary.to_numpy(zero_copy_only=False)
-    order = np.argsort(values)
-    return values[order], np.argsort(order)[encoded.indices.to_numpy()]
-
-
 def as_matrix(column: pa.ListArray) -> np.ndarray:
     """A column of equally long arrays as a matrix with one row each."""
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).copy()

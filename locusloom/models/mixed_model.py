@@ -131,7 +131,7 @@ def fit_snp_models(
     with data gets a row, whose ``status`` is ``ok``, ``too_few``, ``rank_deficient`` or ``no_fit``.
     """
     if "copies" not in dosages.columns:
-        dosages = dosages.selectExpr(*keys, "PTID", "dosage", *_ONE_CELL)
+        dosages = dosages.selectExpr(*keys, "PTID", "double(dosage)", *_ONE_CELL)
     last_covariate = len(moments.figures) - 2
     terms = _terms(moments, _Term(None, True), *[_Term(last_covariate, True)] * interaction)
     subjects = dosages.where("dosage IS NOT NULL").join(moments.as_lookup(), "PTID")

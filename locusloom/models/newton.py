@@ -8,12 +8,13 @@ arithmetic.
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from locusloom.functions.batches import Columns, as_matrix, map_batches, map_groups, padded_groups
 from locusloom.functions.distributions import normal_p
@@ -27,14 +28,19 @@ MAX_STEPS = 100
 # Rows worked on at once inside a task: enough for NumPy to pay off, few enough to stay in cache.
 _ROWS_AT_ONCE = 16_384
 
-_RESULT_SCHEMA = "SNP string, deviance double, Estimate double, std double, z_value double, p_value double"
+# With fewer subjects, a likelihood now and then has a second optimum.
+_FEW_SUBJECTS = 100
+
+_RESULT_SCHEMA = "SNP string, Estimate double, std double, z_value double, p_value double"
 _RUNNING, _CONVERGED, _FAILED = 0, 1, 2
 
 
 class Likelihood(Protocol):
     """A model whose deviance is a function of sums over subjects. All arrays are stacks of fits."""
 
+    # Where to start searching; all but the first are for doubtful fits only.
     starts: np.ndarray
+    # The search ends when a full step would lower the deviance by less than about this.
     tolerance: float
 
     def prepare(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -84,10 +90,23 @@ def _step(model: Likelihood, states: np.ndarray, sums: np.ndarray) -> np.ndarray
     return np.column_stack([status, np.where(accepted, deviance, least), np.where(converged[:, None], best, trial), best])
 
 
-def _results(model: Likelihood, snps: np.ndarray, states: np.ndarray, sums: np.ndarray) -> Columns:
-    estimate, std = model.effect(sums, _trial(states))
-    z = estimate / std
-    return dict(SNP=snps, deviance=states[:, 1], Estimate=estimate, std=std, z_value=z, p_value=normal_p(z))
+def _wald_tests(estimate: np.ndarray, std: np.ndarray) -> dict[str, np.ndarray]:
+    return {"Estimate": estimate, "std": std, "z_value": estimate / std, "p_value": normal_p(estimate / std)}
+
+
+def _search(model: Likelihood, data: Sequence[np.ndarray], fits: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """(deviance, estimate, std) of a stack of fits; the deviance is infinite but for those ``fits`` that converge."""
+    found, states = np.full((len(data[0]), 3), np.inf), _first_states(np.tile(start, (len(fits), 1)))
+    for _ in range(MAX_STEPS):
+        if not len(fits):
+            break
+        sums = model.sums(data if len(fits) == len(found) else [part[fits] for part in data], _trial(states))
+        states = _step(model, states, sums)
+        done, running = states[:, 0] == _CONVERGED, states[:, 0] == _RUNNING
+        if done.any():
+            found[fits[done]] = np.column_stack([states[done, 1], *model.effect(sums[done], _trial(states[done]))])
+        fits, states = fits[running], states[running]
+    return found
 
 
 def _assign_tasks(listed: DataFrame, snps: DataFrame, rows_per_piece: int) -> DataFrame:
@@ -134,64 +153,59 @@ def _by_snp(slices: pa.Table, n_features: int) -> tuple[np.ndarray, np.ndarray,
 
 def _fit_in_task(group: pa.Table, model: Likelihood, n_features: int) -> Iterator[Columns]:
     snps, rows, lengths = _by_snp(group, n_features)
-    with np.errstate(all="ignore"):
-        for chosen, stacked in padded_groups(rows, lengths, _ROWS_AT_ONCE):
-            prepared = model.prepare(stacked)
-            for start in model.starts:
-                names, data, states = snps[chosen], prepared, _first_states(np.tile(start, (len(chosen), 1)))
-                for _ in range(MAX_STEPS):
-                    sums = model.sums(data, _trial(states))
-                    states = _step(model, states, sums)
-                    done, running = states[:, 0] == _CONVERGED, states[:, 0] == _RUNNING
-                    if done.any():
-                        yield _results(model, names[done], states[done], sums[done])
-                    if not running.any():
-                        break
-                    if not running.all():
-                        names, data, states = names[running], [part[running] for part in data], states[running]
+    for chosen, stacked in padded_groups(rows, lengths, _ROWS_AT_ONCE):
+        with np.errstate(all="ignore"):
+            data = model.prepare(stacked)
+            best = _search(model, data, np.arange(len(chosen)), model.starts[0])
+            doubtful = np.flatnonzero((lengths[chosen] < _FEW_SUBJECTS) | np.isinf(best[:, 0]))
+            for start in model.starts[1:]:
+                other = _search(model, data, doubtful, start)
+                best = np.where(other[:, :1] < best[:, :1], other, best)
+        fitted = np.isfinite(best[:, 0])
+        yield _wald_tests(best[fitted, 1], best[fitted, 2]) | {"SNP": snps[chosen[fitted]]}
 
 
 def _fit_across_tasks(slices: DataFrame, model: Likelihood, n_features: int) -> DataFrame:
     def pack(group: pa.Table) -> Iterator[Columns]:
-        snps, matrix, _ = _by_snp(group, n_features)
-        yield {"SNP": snps, "matrix": [matrix.tobytes()]}
+        snps, rows, _ = _by_snp(group, n_features)
+        yield {"SNP": snps, "rows": [rows.tobytes()]}
 
     def piece_sums(batch: pa.RecordBatch) -> Iterator[Columns]:
         for piece in batch.to_pylist():
-            data = model.prepare(np.frombuffer(piece["matrix"]).reshape(1, -1, n_features + 1))
             with np.errstate(all="ignore"):
-                (sums,) = model.sums(data, _trial(np.array([piece["state"]])))
-            yield {"SNP": [piece["SNP"]], "start": [piece["start"]], "sums": [sums]}
+                data = model.prepare(np.frombuffer(piece["rows"]).reshape(1, -1, n_features + 1))
+                sums = model.sums(data, _trial(np.array([piece["state"]])))
+            yield {"SNP": [piece["SNP"]], "sums": list(sums)}
 
     def advance(batch: pa.RecordBatch) -> Iterator[Columns]:
         sums = as_matrix(batch["sums"])
         with np.errstate(all="ignore"):
             states = _step(model, as_matrix(batch["state"]), sums)
-            yield {**_results(model, batch["SNP"], states, sums), "start": batch["start"], "state": list(states)}
+            tests = _wald_tests(*model.effect(sums, _trial(states)))
+        yield tests | {"SNP": batch["SNP"], "state": list(states)}
 
-    pieces = checkpoint(map_groups(slices, ["task"], pack, "SNP string, matrix binary"))
-    first = ", ".join(f"array({', '.join(f'{x!r}D' for x in state)})" for state in _first_states(model.starts).tolist())
-    searches = pieces.select("SNP").distinct().selectExpr("SNP", f"posexplode(array({first})) AS (start, state)")
-    results = slices.sparkSession.createDataFrame([], _RESULT_SCHEMA)
+    pieces = checkpoint(map_groups(slices, ["task"], pack, "SNP string, rows binary"))
+    (first,) = _first_states(model.starts[:1]).tolist()
+    searches, results = pieces.select("SNP").distinct().withColumn("state", F.lit(first)), []
     for _ in range(MAX_STEPS):
-        running = lookup_side(searches.select("SNP", "start", "state"))
+        running = lookup_side(searches.select("SNP", "state"))
         totals = (
-            map_batches(pieces.join(running, "SNP"), piece_sums, "SNP string, start int, sums array<double>")
-            .selectExpr("SNP", "start", "posexplode(sums) AS (i, part)")
-            .groupBy("SNP", "start", "i")
+            map_batches(pieces.join(running, "SNP"), piece_sums, "SNP string, sums array<double>")
+            .selectExpr("SNP", "posexplode(sums) AS (i, part)")
+            .groupBy("SNP", "i")
             .agg(*exprs("sum(coalesce(part, double('nan'))) AS total"))
-            .groupBy("SNP", "start")
+            .groupBy("SNP")
             .agg(*exprs("sort_array(collect_list(struct(i, total))).total AS sums"))
         )
         stepped = measure(
-            map_batches(totals.join(running, ["SNP", "start"]), advance, f"{_RESULT_SCHEMA}, start int, state array<double>"),
+            map_batches(totals.join(running, "SNP"), advance, f"{_RESULT_SCHEMA}, state array<double>"),
             f"count_if(state[0] = {_RUNNING}) AS n_running",
         )
-        results = results.union(stepped.frame.where(f"state[0] = {_CONVERGED}").drop("start", "state"))
+        results.append(stepped.frame.where(f"state[0] = {_CONVERGED}").drop("state"))
         searches = stepped.frame.where(f"state[0] = {_RUNNING}")
         if not stepped.figures["n_running"]:
             break
-    return results
+    return reduce(DataFrame.union, results)
 
 
 def fit_each_snp(
@@ -224,5 +238,4 @@ def fit_each_snp(
     fits = map_groups(slices.where("whole"), ["task"], in_task, _RESULT_SCHEMA)
     if not snps.where(f"n > {rows_per_piece}").isEmpty():
         fits = fits.union(_fit_across_tasks(slices.where("NOT whole"), model, len(features)))
-    best = fits.groupBy("SNP").agg(*exprs("min_by(struct(Estimate, std, z_value, p_value), deviance) AS fit"))
-    return snps.drop("n").join(best, "SNP").selectExpr("*", "fit.*").drop("fit")
+    return snps.drop("n").join(fits, "SNP")

@@ -37,7 +37,7 @@ class RandomSlope:
     """
 
     tolerance = 1e-8
-    starts = np.array([[1.0, 0.0, 0.5]])
+    starts = np.array([[1.0, 0.3, 0.3], [1.0, 0.0, 1.0], [0.3, -0.3, 0.1]])
 
     def __init__(self, n_variables: int):
         self.n_variables = n_variables

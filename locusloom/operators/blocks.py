@@ -5,8 +5,8 @@ numbers. Subjects of one file share their SNPs, so blocks are formed within file
 large file is spread over as many blocks as it takes to keep each within the limits below.
 """
 
-import math
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,23 +14,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from locusloom.functions.batches import Columns, encode, map_batches, map_groups
+from locusloom.functions.batches import Columns, map_batches, map_groups
 from locusloom.functions.sql import exprs
 from locusloom.functions.text import DECIMAL
 from locusloom.operators.genotypes import merge_cells
-from locusloom.runtime import checkpoint, lookup_side
+from locusloom.runtime import checkpoint, salted_join, with_group_totals
 from locusloom.sources.genotype_files import GenotypeFiles, melt
 
 SUBJECTS_PER_BLOCK = 1024
 CELLS_PER_BLOCK = 2_000_000
 
 BLOCK = ["batch", "block"]
-ROW = ["PTID", "snp_header", "line_text"]
 
 
-def _dosage(cell: str) -> float:
-    return float(cell) if re.fullmatch(DECIMAL, cell) and 0 <= float(cell) <= 2 else math.nan
+def _parse_lines(lines: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All cells of the lines as valid dosages or NaN, and where each line starts. Each distinct text is read once."""
+    cells = pc.split_pattern(lines.combine_chunks(), ",")
+    texts = cells.flatten().dictionary_encode()
+    numbers = np.array([float(x) if re.fullmatch(DECIMAL, x) else np.nan for x in texts.dictionary.to_pylist()])
+    dosages = np.where((numbers >= 0) & (numbers <= 2), numbers, np.nan)
+    return dosages[texts.indices.to_numpy()], cells.offsets.to_numpy()
 
 
 def hard_calls(dosages: np.ndarray) -> np.ndarray:
@@ -46,32 +51,34 @@ def stretches(length: int, size: int) -> list[np.ndarray]:
 class Block:
     """Some rows of a ``GenotypeMatrix`` as numbers, held as one dense sheet per distinct header.
 
+    A subject's row has its ``snp_header``, or else a row without a PTID has that of the subject's file.
     ``rows`` and ``subjects`` are in PTID order, and ``snps`` in the column order of the commonest header.
     """
 
-    def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by("PTID")
+    def __init__(self, table: pa.Table):
+        self.rows = table.filter(table["PTID"].is_valid()).sort_by("PTID")
         self.subjects = self.rows["PTID"].to_numpy()
-        headers, header_of = encode(self.rows["snp_header"])
-        cells = pc.split_pattern(self.rows["line_text"].combine_chunks(), ",")
-        texts, offsets = cells.flatten().dictionary_encode(), cells.offsets.to_numpy()
-        values = np.array([*map(_dosage, texts.dictionary.to_pylist()), math.nan])
-        codes = np.append(texts.indices.to_numpy(), -1)
+        shared = table.filter(table["PTID"].is_null())
+        header_of = dict(zip(shared["file_name"].to_pylist(), shared["snp_header"].to_pylist()))
+        members = defaultdict(list)
+        for i, row in enumerate(self.rows.select(["file_name", "snp_header"]).to_pylist()):
+            members[row["snp_header"] or header_of[row["file_name"]]].append(i)
         self._columns: dict[str, int] = {}
         self._sheets = []
-        for header in np.argsort(-np.bincount(header_of), kind="stable"):
-            members, names = np.flatnonzero(header_of == header), headers[header].split(",")
-            columns = [self._columns.setdefault(name, len(self._columns)) for name in names if name]
-            places = offsets[members, None] + np.flatnonzero(list(map(bool, names)))
-            sheet = values[codes[np.where(places < offsets[members + 1, None], places, -1)]]
-            self._sheets.append((members, np.array(columns, int), sheet))
+        values, offsets = _parse_lines(self.rows["line_text"])
+        for header, rows in sorted(members.items(), key=lambda item: -len(item[1])):
+            names, rows = header.split(","), np.array(rows)
+            columns = np.array([self._columns.setdefault(name, len(self._columns)) for name in names if name])
+            places = offsets[rows, None] + np.flatnonzero(list(map(bool, names)))
+            sheet = np.where(places < offsets[rows + 1, None], values.take(places, mode="clip"), np.nan)
+            self._sheets.append((rows, columns, sheet))
         self.snps = np.array(list(self._columns), object)
 
     def columns_of(self, snps: Iterable[str]) -> np.ndarray:
         """The column of each SNP; those that the block lacks get -1, a column of absent cells."""
         return np.array([self._columns.get(name, -1) for name in snps], int)
 
-    def dense(self, columns: np.ndarray, absent: float = math.nan) -> np.ndarray:
+    def dense(self, columns: np.ndarray, absent: float = np.nan) -> np.ndarray:
         """The dosages of distinct columns: NaN where missing, and ``absent`` where the subject has no such cell."""
         place = np.full(len(self.snps) + 1, -1)
         place[columns] = np.arange(len(columns))
@@ -96,7 +103,8 @@ def blocks_of(batch: pa.RecordBatch, size: int = 256) -> Iterator[Block]:
 class GenotypeMatrix:
     """The dosages of ``genotypes.subject_dosages`` with one row per subject, still as comma-separated text.
 
-    ``rows`` has the ``ROW`` columns, the subject's ``width`` in SNPs and their ``file_names``, widest first.
+    ``rows`` has the ``PTID``, their ``line_text``, its ``width`` in SNPs and their ``file_names``, widest first.
+    Only a line that was merged from several has an ``snp_header`` of its own.
     """
 
     files: GenotypeFiles
@@ -115,7 +123,9 @@ class GenotypeMatrix:
         sources = retyped.groupBy("PTID").agg(
             *exprs("sort_array(collect_set(struct(-n_snp_columns, file_name))).file_name AS file_names")
         )
-        rows = unique.selectExpr(*ROW, "n_snp_columns AS width", "array(file_name) AS file_names").union(
+        rows = unique.selectExpr(
+            "PTID", "string(NULL) AS snp_header", "line_text", "n_snp_columns AS width", "array(file_name) AS file_names"
+        ).union(
             merged.join(sources, "PTID").selectExpr(
                 "PTID", "array_join(cells.SNP, ',')", "array_join(cells.cell, ',', '')", "size(cells)", "file_names"
             )
@@ -126,10 +136,21 @@ class GenotypeMatrix:
         """Only the subjects of a table with one row for each, whose columns are added to their rows."""
         return replace(self, rows=self.rows.join(subjects, on))
 
+    def rows_with_headers(self) -> DataFrame:
+        """The rows in a form that ``blocks_of`` can read wherever they lie."""
+        rows = self.rows.selectExpr("*", "file_names[0] AS file_name").drop("file_names")
+        headers = self.files.headers.select("file_name", "snp_header AS file_header")
+        joined = salted_join(rows, headers, ["file_name"], spread_by="PTID")
+        return joined.withColumn("snp_header", F.coalesce("snp_header", "file_header")).drop("file_header")
+
     def map_rows(self, work: Callable[[Block], Iterable[Columns]], schema: str) -> DataFrame:
         """Apply ``work`` to the rows where they lie, in blocks of no particular make-up."""
-        rows = self.rows.drop("file_names")
-        return map_batches(rows, lambda batch: (part for block in blocks_of(batch) for part in work(block)), schema)
+
+        def run(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for block in blocks_of(batch):
+                yield from work(block)
+
+        return map_batches(self.rows_with_headers(), run, schema)
 
     def snp_sums(self, summands: Callable[[Block, np.ndarray], Sequence[np.ndarray]], *names: str) -> DataFrame:
         """Per ``SNP``, the named totals over all subjects of what ``summands`` gives for a block and some columns."""
@@ -145,9 +166,8 @@ class GenotypeMatrix:
         """Cut the subjects into even blocks within each ``batch``, by default their widest file."""
         rows = self.rows.selectExpr("*", f"{batch} AS batch")
         load = f"greatest(count(*) / {self.subjects_per_block}, sum(width) / {CELLS_PER_BLOCK})"
-        sizes = rows.groupBy("batch").agg(*exprs(f"int(ceil({load})) AS n_blocks"))
-        numbered = rows.join(lookup_side(sizes), "batch").selectExpr("*", "int(pmod(xxhash64(PTID), n_blocks)) AS block")
-        return Blocks(self.files, numbered)
+        sized = with_group_totals(rows, ["batch"], f"int(ceil({load})) AS n_blocks")
+        return Blocks(self.files, sized.selectExpr("*", "int(pmod(xxhash64(PTID), n_blocks)) AS block"))
 
 
 @dataclass(frozen=True)
@@ -163,9 +183,16 @@ class Blocks:
         listed = in_use.join(self.files.headers.as_lookup(), "file_name")
         return listed.selectExpr(*BLOCK, "explode(snp_names) AS SNP").dropna().distinct()
 
+    def contents(self) -> DataFrame:
+        """What each ``Block`` is made from: its subjects' rows, and one copy of each header that they need."""
+        rows = self.rows.selectExpr("*", "file_names[0] AS file_name").drop("file_names")
+        needed = rows.where("snp_header IS NULL").select(*BLOCK, "n_blocks", "file_name").distinct()
+        headers = needed.join(self.files.headers.select("file_name", "snp_header").as_lookup(), "file_name")
+        return rows.unionByName(headers, allowMissingColumns=True)
+
     def map(self, work: Callable[[Block], Iterable[Columns]], schema: str) -> DataFrame:
         """Bring each block's rows together and apply ``work`` to it."""
-        return map_groups(self.rows.drop("file_names"), BLOCK, lambda group: work(Block(group)), schema)
+        return map_groups(self.contents(), BLOCK, lambda group: work(Block(group)), schema)
 
     def map_with_details(
         self, details: DataFrame, work: Callable[[Block, dict[str, np.ndarray]], Iterable[Columns]], schema: str
@@ -182,4 +209,4 @@ class Blocks:
                 block, arrays = Block(group.filter(group["SNP"].is_null())), {x: own[x].to_numpy() for x in names}
                 yield from work(block, arrays | {"column": block.columns_of(arrays["SNP"])})
 
-        return map_groups(self.rows.drop("file_names").unionByName(details, allowMissingColumns=True), BLOCK, run, schema)
+        return map_groups(self.contents().unionByName(details, allowMissingColumns=True), BLOCK, run, schema)

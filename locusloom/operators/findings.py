@@ -31,7 +31,7 @@ def meta_analysis(hits: DataFrame) -> DataFrame:
                 f"min(beta) + {shift} AS pooled_beta",
                 "min(se) / sqrt(sum(weight)) AS pooled_se",
                 f"(min(beta) + {shift}) / min(se) * sqrt(sum(weight)) AS z_value",
-                f"(sum(weight * gap * gap) - sum(weight * gap) * {shift}) / min(se) / min(se) AS heterogeneity_q",
+                f"greatest(0D, sum(weight * gap * gap) - sum(weight * gap) * {shift}) / min(se) / min(se) AS heterogeneity_q",
             )
         )
     )

@@ -11,7 +11,7 @@ from locusloom.functions import text
 from locusloom.functions.batches import map_batches
 from locusloom.functions.distributions import equilibrium_p
 from locusloom.functions.sql import compare_share, exprs, identifier, once
-from locusloom.runtime import lookup_side
+from locusloom.runtime import checkpoint, lookup_side, with_group_totals
 from locusloom.sources.genotype_files import GenotypeFiles
 
 # Copies of the rarer allele, and of both alleles, over the columns of ``snp_quality``.
@@ -44,6 +44,30 @@ def current_calls(calls: DataFrame) -> DataFrame:
     )
 
 
+def repeat_discordance(calls: DataFrame) -> DataFrame:
+    """Per panel SNP: how often calls fail, and how often a subject's successful calls disagree.
+
+    A call that was sent twice counts once. The disagreement between repeats estimates the assay's error.
+    """
+    return (
+        calls.where("ptid IS NOT NULL")
+        .select("snp", "ptid", "call_id", "dosage")
+        .distinct()
+        .groupBy("snp", "ptid")
+        .agg(*exprs("count(*) AS n", "count(dosage) AS n_called", "min(dosage) < max(dosage) AS disagree"))
+        .groupBy("snp")
+        .agg(
+            *exprs(
+                "sum(n) AS n_calls",
+                "sum(n - n_called) AS n_failed",
+                "count_if(n_called > 1) AS n_retyped",
+                "count_if(disagree) AS n_discordant",
+            )
+        )
+        .selectExpr("*", "try_divide(n_discordant, n_retyped) AS discordance")
+    )
+
+
 def spread_panel(calls: DataFrame, snps: Sequence[str]) -> DataFrame:
     """One row per subject with a panel call, and their current dosage for each of ``snps``."""
     dosages = (
@@ -153,6 +177,35 @@ def quality_filter(
     return remaining.join(lookup_side(good_snps.select("SNP")), "SNP", "left_semi")
 
 
+def batch_effects(files: GenotypeFiles) -> DataFrame:
+    """Compare each SNP's allele frequency in each file with that in all other files that have it.
+
+    A large ``z_value`` points to a failed probe, or to a file that counts the other allele. Merging such a
+    file would put a false signal into the scan.
+    """
+    per_file = checkpoint(
+        _with_valid_dosage(files.cells())
+        .where("dosage IS NOT NULL")
+        .groupBy("SNP", "file_name")
+        .agg(*exprs("count(*) AS n_called", "sum(dosage) AS alleles"))
+    )
+    totals = "sum(n_called) AS n_all", "sum(alleles) AS all_alleles", "sum(alleles) / sum(2 * n_called) AS pooled"
+    error = "sqrt(pooled * (1 - pooled) / 2 * (1 / n_called + 1 / (n_all - n_called)))"
+    own, other = "alleles / (2 * n_called)", "(all_alleles - alleles) / (2 * (n_all - n_called))"
+    return (
+        with_group_totals(per_file, ["SNP"], *totals)
+        .where("n_called < n_all")
+        .selectExpr(
+            "SNP",
+            "file_name",
+            "n_called",
+            f"{own} AS frequency",
+            f"{other} AS other_frequency",
+            f"try_divide({own} - {other}, {error}) AS z_value",
+        )
+    )
+
+
 def equilibrium_test(quality: DataFrame) -> DataFrame:
     """The exact Hardy-Weinberg p-value of each called SNP of ``snp_quality``."""
 

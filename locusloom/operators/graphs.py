@@ -54,16 +54,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .agg(*exprs("min(leader).a AS component"))
         )
         merges.append(merged)
-        half_moved = salted_join(remaining.frame, merged.renamed("a", "new_a"), ["a"])
+        half_moved = salted_join(remaining.frame, merged.select("node AS a", "component AS new_a"), ["a"])
         remaining = measure(
-            salted_join(half_moved, merged.renamed("b", "new_b"), ["b"])
+            salted_join(half_moved, merged.select("node AS b", "component AS new_b"), ["b"])
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
     labels = measure(remaining.frame.coalesce(1).mapInArrow(_union_find, "node string, component string"))
     for merged in reversed(merges):
-        relabelled = salted_join(merged.frame, labels.renamed("component", "final"), ["component"], "left")
+        finals = labels.select("node AS component", "component AS final")
+        relabelled = salted_join(merged.frame, finals, ["component"], "left")
         labels = measure(relabelled.selectExpr("node", "coalesce(final, component) AS component"))
     return labels.frame
 
@@ -129,11 +130,11 @@ def distances_to(targets: DataFrame, links: DataFrame) -> DataFrame:
     reached, jumps = measure(targets.selectExpr("node", "node AS target", "0 AS depth")), measure(links)
     length = 1
     while jumps.n_rows:
-        further = salted_join(jumps.frame, reached.renamed("parent", "target", "depth"), ["parent"])
+        further = salted_join(jumps.frame, reached.select("node AS parent", "target", "depth"), ["parent"])
         paths, before = reached.frame.union(further.selectExpr("node", "target", f"depth + {length}")), reached.n_rows
         reached = measure(paths.groupBy("node", "target").agg(*exprs("min(depth) AS depth")))
         if reached.n_rows == before:
             break
-        onward = salted_join(jumps.frame, jumps.renamed("parent", "ancestor"), ["parent"])
+        onward = salted_join(jumps.frame, jumps.select("node AS parent", "parent AS ancestor"), ["parent"])
         jumps, length = measure(onward.selectExpr("node", "ancestor AS parent").distinct()), 2 * length
     return reached.frame

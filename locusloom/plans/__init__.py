@@ -1 +1 @@
-"""End-to-end batch jobs from paths to paths. Each is also a command of ``python -m locusloom``."""
+"""End-to-end batch jobs, which read and write stored data. The main ones are commands of ``python -m locusloom``."""

@@ -36,6 +36,12 @@ def filtered_association_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(fit_snp_models(study.moments, genotypes.quality_filter(study.dosages)), "n_subjects")
 
 
+def panel_association_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scan on the laboratory's panel, whose calls come in long form and are corrected over time."""
+    study = Study(spark, data_dir)
+    return coefficient_table(fit_snp_models(study.moments, study.panel_dosages), "n_subjects")
+
+
 def conditional_scan(spark: SparkSession, data_dir: str, lead: str = "rs1001") -> DataFrame:
     """The scan with a known lead SNP as a covariate, to find signals that are independent of it."""
     study = Study(spark, data_dir)

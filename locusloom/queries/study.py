@@ -91,6 +91,11 @@ class Study:
         """The visits that have an outcome cell, typed."""
         return cohort.prepare_phenotypes(visit_cells(self.table("pheno_visits")))
 
+    @cached_property
+    def panel_dosages(self) -> DataFrame:
+        """The current (PTID, SNP, dosage) of the laboratory's calls."""
+        return genotypes.current_calls(self.table("panel_calls")).selectExpr("ptid AS PTID", "snp AS SNP", "dosage")
+
     @cached_property
     def files(self) -> GenotypeFiles:
         return GenotypeFiles(self.table("geno_lines"))

@@ -57,8 +57,12 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_by_genotype(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean score by panel SNP, dosage and visit."""
     study = Study(spark, data_dir)
-    calls = genotypes.current_calls(study.table("panel_calls").where(f"snp IN {PANEL_SNPS}"))
-    return cohort.score_by_genotype(study.visits, calls.selectExpr("ptid AS PTID", "snp AS SNP", "dosage"))
+    return cohort.score_by_genotype(study.visits, study.panel_dosages.where(f"SNP IN {PANEL_SNPS}"))
+
+
+def panel_call_discordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel SNP's failed calls, and how often repeated calls of one subject disagree."""
+    return genotypes.repeat_discordance(Study(spark, data_dir).table("panel_calls"))
 
 
 def genotype_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +95,11 @@ def genotype_equilibrium_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return genotypes.equilibrium_test(snp_quality_stats(spark, data_dir))
 
 
+def genotype_batch_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shared SNP's frequency in each genotype file against the other files, to catch flipped alleles."""
+    return genotypes.batch_effects(Study(spark, data_dir).files)
+
+
 def linkage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genotyped SNPs within 250,000 bases of each other with r² above 1/5."""
     study = Study(spark, data_dir)

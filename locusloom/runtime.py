@@ -66,8 +66,9 @@ class Measured:
         switched_off = self.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         return self.n_bytes <= BROADCAST_BYTES and not switched_off
 
-    def renamed(self, *columns: str) -> "Measured":
-        return replace(self, frame=self.frame.toDF(*columns))
+    def select(self, *columns: str) -> "Measured":
+        """Pick and rename columns. The measured size remains an upper bound."""
+        return replace(self, frame=self.frame.selectExpr(*columns))
 
     def as_lookup(self) -> DataFrame:
         """The table as a join side: broadcast if small, otherwise sort-merged."""

@@ -18,6 +18,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files at or under a path, which may be a glob pattern."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,6 @@
 """Text files as tables of lines, which is the form that all the format readers work on.
 
-A path may name text files (plain or ``.gz``) or, if it ends in ``.parquet``, an archive that
-already holds one row per line.
+A path may name text files (plain or ``.gz``) or a Parquet archive that already holds one row per line.
 """
 
 from collections.abc import Iterable
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locusloom.functions.sql import exprs, once
 from locusloom.runtime import checkpoint, lookup_side
 from locusloom.sources import folders
+from locusloom.sources.tables import is_parquet
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
@@ -20,10 +20,6 @@ _FEW_FILES = 8
 _FEW_BYTES_PER_CORE = 16 << 20
 
 
-def is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
 def _share_out(lines: DataFrame, in_runs: bool) -> DataFrame:
     cores = lines.sparkSession.sparkContext.defaultParallelism
     return (lines.repartitionByRange if in_runs else lines.repartition)(cores, "file_name", "line_no")
@@ -53,7 +49,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     lines of the splits before it. That costs a checkpoint. With ``numbered`` off there is none,
     and ``line_no`` merely ascends within each split.
     """
-    if is_parquet(path):
+    if is_parquet(spark, path):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
     text = spark.read.text(path, recursiveFileLookup=True)
     if any(name.endswith(".bgz") for name in text.inputFiles()):

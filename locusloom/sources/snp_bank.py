@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusloom.functions import text, variants
 from locusloom.sources import vcf
-from locusloom.sources.lines import is_parquet, read_lines
+from locusloom.sources.lines import read_lines
+from locusloom.sources.tables import is_parquet
 
 BANK_SCHEMA = (
     "chrom string, pos bigint, snp_ids string, ref_allele string, alt_alleles string, "
@@ -27,7 +28,7 @@ def bank_records(bank: DataFrame) -> DataFrame:
 
 
 def read_snp_bank(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a bank given as a ``.parquet`` table or as VCF files."""
-    if is_parquet(path):
+    """The records of a bank given as a Parquet table or as VCF files."""
+    if is_parquet(spark, path):
         return bank_records(spark.read.schema(BANK_SCHEMA).parquet(path))
     return vcf.parse_records(read_lines(spark, path, numbered=False))

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from locusloom.sources import folders
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a Parquet file or a folder of them."""
+    return path.rstrip("/").endswith(".parquet") or folders.exists(spark, f"{path}/*.parquet")
+
+
 def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Scan a stored table with its own schema."""
-    if format == "parquet" and folders.matching(spark, f"{path}/_delta_log"):
+    if format == "parquet" and folders.exists(spark, f"{path}/_delta_log"):
         raise ValueError(f"{path} is a Delta table; read as Parquet it would show superseded rows.")
     return spark.read.format(format).load(path)
 

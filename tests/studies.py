@@ -195,6 +195,11 @@ def write_simulated_study(folder: Path, n_subjects: int = 90) -> str:
         "geno_lines": numbered(files),
         "pheno_visits": [(row_id, *visit, None, at(2022, 1, 1)) for row_id, visit in enumerate(visits)],
         "gff_lines": numbered({"genes.gff3": genes}),
+        "panel_calls": [
+            (n_subjects * j + i, subject, f"rs{901 + j % 2}", int(calls[i, j]), at(2021 - j, 1, 1))
+            for i, subject in enumerate(subjects)
+            for j in range(i % 5)
+        ],
         "snp_bank": [(*place, "A", "G", None, None, None, at(2020, 1, 1)) for place in places],
     }
     return write_study(folder, rows)

@@ -137,6 +137,12 @@ def test_filtered_scan(run, known):
     assert_close(run(scans.filtered_association_scan), expected)
 
 
+def test_panel_scan_uses_the_current_calls(run, known):
+    rows = known.visits[known.visits.complete].merge(known.table("current_calls"))
+    expected = brute_force.scan(rows, PLAIN).assign(n_subjects=rows.groupby("SNP").PTID.nunique())
+    assert_close(run(scans.panel_association_scan), expected)
+
+
 def test_conditional_scan_skips_a_copy_of_the_lead(run, known):
     leads = known.dosages[known.dosages.SNP == "rs1001"].set_index("PTID").dosage.dropna().rename("lead")
     expected = brute_force.scan(known.clean.join(leads, "PTID", "inner"), [*COVARIATES, "lead", "dosage"])
