@@ -44,7 +44,7 @@ def map_groups(
 
     # A fixed number of partitions: judged by their few bytes, these costly groups would be lumped together.
     spark = df.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
     return df.repartition(partitions, *keys).groupBy(*keys).applyInArrow(run, struct)
 
 

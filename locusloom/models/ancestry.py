@@ -6,9 +6,9 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from locusloom.functions.batches import Columns, map_batches
+from locusloom.functions.batches import Columns
 from locusloom.functions.sql import exprs
 from locusloom.models import panel
 from locusloom.operators.blocks import Block, GenotypeMatrix
@@ -18,6 +18,7 @@ from locusloom.runtime import checkpoint, lookup_side, measure
 # Up to this many SNPs, their cross-product matrix (32 MB) is formed and decomposed directly.
 MAX_DIRECT_SNPS = 2048
 
+# Iterating on more directions than are wanted speeds up convergence.
 _SPARE_DIRECTIONS = 10
 _MAX_PASSES = 200
 _GRID_CELLS = 128
@@ -88,10 +89,12 @@ def _iterated_components(cells: DataFrame, names: list[str], tolerance: float =
         scores = times_cells(basis, "SNP", "PTID", new).drop("n_snps")
         both = checkpoint(basis.join(times_cells(scores, "PTID", "SNP", new), "SNP"))
         sums = panel.sum_over_rows(both.select(old + new), cross_products, (2 * k, 2 * k))
+        # Rayleigh-Ritz: the best components within the current basis, and how far they are from true ones.
         values, turn = _leading_axes(sums[:k, k:], len(names))
         squared_errors = np.einsum("ia,ij,ja->a", turn, sums[k:, k:], turn) - values**2
         if step and (squared_errors <= (tolerance * values[0]) ** 2).all():
             break
+        # The next basis is an orthonormal one of the current basis's image.
         lengths, axes = _leading_axes(sums[k:, k:], k)
         basis = both.selectExpr("SNP", *combined(new, axes / np.sqrt(np.where(lengths > 0, lengths, 1)), old))
     return times_cells(both.selectExpr("SNP", *combined(old, turn, names)), "SNP", "PTID", names)
@@ -122,41 +125,57 @@ def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, n_starts: int
 
 def _nearest(centres: list[list[float]]) -> str:
     """SQL for a struct of the squared ``gap`` to the nearest centre and that centre's ``number``."""
-    gaps = (f"struct(pow(pc1 - ({x!r}D), 2) + pow(pc2 - ({y!r}D), 2) AS gap, {i} AS number)" for i, (x, y) in enumerate(centres))
-    return f"array_min(array({', '.join(gaps)}))"
+    gaps = (f"pow(pc1 - ({x!r}D), 2) + pow(pc2 - ({y!r}D), 2)" for x, y in centres)
+    options = ", ".join(f"struct({gap} AS gap, {number} AS number)" for number, gap in enumerate(gaps))
+    return f"array_min(array({options}))"
+
+
+def _grid_summary(points: DataFrame, span: float) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the number of the points in each occupied cell of a grid of bounded size."""
+    side = 2.0 ** math.ceil(math.log2((span or 1) / _GRID_CELLS))
+    cells = points.groupBy(*exprs(f"round(pc1 / {side!r}D)", f"round(pc2 / {side!r}D)"))
+    summary = np.array(sorted(cells.agg(*exprs("avg(pc1)", "avg(pc2)", "count(*)")).collect()))
+    return summary[:, 2:4], summary[:, 4]
+
+
+def _lloyd_step(points: DataFrame, centres: list[list[float]], earlier: list[list[float]]) -> list[Row]:
+    """One row per centre that has points, with their mean and how many have ``moved`` since the earlier centres."""
+    facts = exprs(
+        "min(PTID) AS first",
+        "count(*) AS size",
+        "array(avg(pc1), avg(pc2)) AS mean",
+        "count_if(own.number != before) AS moved",
+        "max(array(own.gap, pc1, pc2)) AS furthest",
+    )
+    assigned = points.selectExpr("*", f"{_nearest(centres)} AS own", f"{_nearest(earlier)}.number AS before")
+    return sorted(assigned.groupBy("own.number").agg(*facts).collect())
 
 
 def clusters(components: DataFrame, k: int = 3) -> DataFrame:
     """(PTID, cluster, cluster_size) by k-means on (pc1, pc2), numbered in the order of each cluster's first PTID.
 
-    Starting centres are the best of many tries on a grid summary of bounded size. Lloyd's steps over
-    all subjects follow, until at most one subject in a thousand would still change cluster.
+    Starting centres are the best of many tries on a grid summary. Lloyd's steps over all subjects follow, until
+    at most one subject in a thousand would still change cluster.
     """
-    points = measure(components.select("PTID", "pc1", "pc2"), "greatest(max(pc1) - min(pc1), max(pc2) - min(pc2)) AS span")
+    span = "greatest(max(pc1) - min(pc1), max(pc2) - min(pc2)) AS span"
+    points = measure(components.select("PTID", "pc1", "pc2"), span)
     if not points.n_rows:
         return points.frame.selectExpr("PTID", "0 AS cluster", "0L AS cluster_size")
-    side = 2.0 ** math.ceil(math.log2((points.figures["span"] or 1) / _GRID_CELLS))
-    grid = points.frame.groupBy(*exprs(f"round(pc1 / {side!r}D)", f"round(pc2 / {side!r}D)"))
-    summary = np.array(sorted(grid.agg(*exprs("avg(pc1)", "avg(pc2)", "count(*)")).collect()))
-    centres = _seed_centres(summary[:, 2:4], summary[:, 4], k).tolist()
+    centres = _seed_centres(*_grid_summary(points.frame, points.figures["span"]), k).tolist()
     settled, groups = centres, []
     for _ in range(_MAX_PASSES):
-        latest = sorted(
-            points.frame.selectExpr("*", f"{_nearest(centres)} AS own", f"{_nearest(settled)}.number AS before")
-            .groupBy("own.number")
-            .agg(
-                *exprs("min(PTID) AS first", "count(*) AS size", "array(avg(pc1), avg(pc2)) AS mean"),
-                *exprs("count_if(own.number != before) AS moved", "max(array(own.gap, pc1, pc2)) AS furthest"),
-            )
-            .collect()
-        )
+        latest = _lloyd_step(points.frame, centres, settled)
         gap, *furthest = max(group.furthest for group in latest)
+        # A missing cluster starts afresh at the point that is served worst.
         refill = [furthest] if len(latest) < k and gap > 1e-18 else []
-        if len(groups) == len(latest) and not refill and 1000 * sum(group.moved for group in latest) <= points.n_rows:
+        stable = len(groups) == len(latest) and 1000 * sum(group.moved for group in latest) <= points.n_rows
+        if stable and not refill:
             break
-        settled, groups, centres = centres, latest, [group.mean for group in latest] + refill
+        settled, groups = centres, latest
+        centres = [group.mean for group in latest] + refill
     labels = " ".join(
         f"WHEN {group.number} THEN struct({label} AS cluster, {group.size}L AS cluster_size)"
         for label, group in enumerate(sorted(groups, key=lambda group: group.first))
     )
-    return points.frame.selectExpr("PTID", f"CASE {_nearest(settled)}.number {labels} END AS own").select("PTID", "own.*")
+    labelled = points.frame.selectExpr("PTID", f"CASE {_nearest(settled)}.number {labels} END AS own")
+    return labelled.select("PTID", "own.*")

@@ -18,7 +18,7 @@ from locusloom.functions.batches import Columns, map_batches, padded_groups, sym
 from locusloom.functions.distributions import student_p
 from locusloom.functions.sql import exprs, once
 from locusloom.models import variance_ratio
-from locusloom.models.moments import upper_triangle
+from locusloom.models.moments import centres_of, upper_triangle
 from locusloom.operators.cohort import Trait
 from locusloom.runtime import Measured
 from locusloom.sources.genotype_files import GenotypeFiles
@@ -40,8 +40,10 @@ class _Term(NamedTuple):
 
     @property
     def mean(self) -> str:
-        factors = ["dosage"] * self.dosed + [f"mean_{self.variable}"] * (self.variable is not None)
-        return f"({' * '.join(factors) or '1D'})"
+        """SQL for the term's mean over one subject's observations."""
+        if self.variable is None:
+            return "dosage" if self.dosed else "1D"
+        return f"(dosage * mean_{self.variable})" if self.dosed else f"mean_{self.variable}"
 
 
 def _within(a: _Term, b: _Term) -> str | None:
@@ -59,9 +61,9 @@ def _within(a: _Term, b: _Term) -> str | None:
     return " + ".join(parts) or None
 
 
-def _terms(moments: Measured, *tested: _Term) -> list[_Term]:
-    *covariates, outcome = map(_Term, range(len(moments.figures)))
-    return [_Term(None), *covariates, *tested, outcome]
+def _base_terms(moments: Measured) -> list[_Term]:
+    """The intercept, the covariates and the outcome."""
+    return [_Term(None), *map(_Term, range(len(centres_of(moments))))]
 
 
 def _stratum_sums(subjects: DataFrame, keys: Sequence[str], terms: list[_Term]) -> DataFrame:
@@ -90,7 +92,9 @@ def _with_p_value(tests: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return tests | {"p_value": student_p(tests["t_value"], tests["df"])}
 
 
-def _test_last_term(batch: pa.RecordBatch, keys: Sequence[str], n_columns: int, ratio: float | None) -> Iterator[Columns]:
+def _test_last_term(
+    batch: pa.RecordBatch, keys: Sequence[str], n_columns: int, ratio: float | None
+) -> Iterator[Columns]:
     for models, strata in _read_strata(batch, n_columns):
         with np.errstate(all="ignore"):
             fits = variance_ratio.fit(strata, ratio)
@@ -132,8 +136,11 @@ def fit_snp_models(
     """
     if "copies" not in dosages.columns:
         dosages = dosages.selectExpr(*keys, "PTID", "double(dosage)", *_ONE_CELL)
-    last_covariate = len(moments.figures) - 2
-    terms = _terms(moments, _Term(None, True), *[_Term(last_covariate, True)] * interaction)
+    *adjusted_for, outcome = _base_terms(moments)
+    tested = [_Term(None, dosed=True)]
+    if interaction:
+        tested.append(_Term(adjusted_for[-1].variable, dosed=True))
+    terms = [*adjusted_for, *tested, outcome]
     subjects = dosages.where("dosage IS NOT NULL").join(moments.as_lookup(), "PTID")
     return map_batches(
         _stratum_sums(subjects, keys, terms),
@@ -158,14 +165,15 @@ def fit_base_model(moments: Measured, copies: DataFrame, trait: Trait) -> DataFr
 
     ``copies`` is (PTID, copies): the subjects to use, and how often each of their visits counts.
     """
-    terms, names = _terms(moments), ["(Intercept)", *trait.covariates]
-    centres = np.array([moments.figures[f"mean_{i}"] for i in range(len(names))])
+    terms, centres = _base_terms(moments), np.array(centres_of(moments))
+    names = ["(Intercept)", *trait.covariates]
 
     def report(batch: pa.RecordBatch) -> Iterator[Columns]:
         for _, strata in _read_strata(batch, len(terms)):
             with np.errstate(all="ignore"):
                 fits = variance_ratio.fit(strata, centres=centres)
-            yield _with_p_value({name: np.resize(values, len(names)) for name, values in fits.items()}) | {"term": names}
+            per_term = {name: np.resize(values, len(names)) for name, values in fits.items()}
+            yield _with_p_value(per_term) | {"term": names}
 
     sums = _stratum_sums(moments.frame.join(copies, "PTID"), [], terms).where("size(strata) > 0")
     return map_batches(sums, report, f"term string, {_FIT_SCHEMA}").where("status = 'ok'").drop("status")
@@ -193,7 +201,7 @@ def subject_effects(moments: Measured, copies: DataFrame, trait: Trait) -> DataF
     """
     model = BaseModel.fit(moments, copies, trait)
     (intercept, *slopes), ratio = model or BaseModel([0.0] * len(trait.columns), 0.0)
-    *covariates, outcome = (f"(mean_{i} + {moments.figures[f'mean_{i}']!r}D)" for i in range(len(trait.columns)))
+    *covariates, outcome = (f"(mean_{i} + {centre!r}D)" for i, centre in enumerate(centres_of(moments)))
     expected = " + ".join([f"{intercept!r}D", *(f"{slope!r}D * {name}" for slope, name in zip(slopes, covariates))])
     effects = (
         moments.frame.join(copies, "PTID")

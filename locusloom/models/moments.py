@@ -56,3 +56,8 @@ def subject_moments(visits: DataFrame, trait: Trait, *extra: str) -> Measured:
         .agg(*exprs("count(*) AS n_visits", *means, *products, *extra))
     )
     return measure_centred(subjects, [f"mean_{i}" for i in range(len(names))])
+
+
+def centres_of(moments: Measured) -> list[float]:
+    """What ``subject_moments`` took off each variable's means, in the variables' order."""
+    return [moments.figures[f"mean_{i}"] for i in range(len(moments.figures))]

@@ -1,15 +1,13 @@
 """One likelihood fit per SNP, for models that need a fresh pass over the subjects at every step.
 
-A SNP's subjects are cut into pieces of bounded size. A SNP that is a single piece is fitted inside
-its task, together with others. A larger one is fitted across the cluster: at each step every piece
-gives its sums, Spark adds them up, and the step is taken from the totals. Both ways run the same
-arithmetic.
+A SNP's subjects are cut into pieces of bounded size. A SNP that is a single piece is fitted inside its task,
+together with others. A larger one is fitted across the cluster: at each step every piece gives its sums, Spark
+adds them up, and the step is taken from the totals. Both ways run the same arithmetic.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +17,8 @@ from pyspark.sql import functions as F
 from locusloom.functions.batches import Columns, as_matrix, map_batches, map_groups, padded_groups
 from locusloom.functions.distributions import normal_p
 from locusloom.functions.sql import exprs
-from locusloom.operators.blocks import BLOCK, Block, GenotypeMatrix
+from locusloom.operators import transpose
+from locusloom.operators.blocks import GenotypeMatrix
 from locusloom.runtime import checkpoint, lookup_side, measure
 
 ROWS_PER_PIECE = 250_000
@@ -67,27 +66,41 @@ def newton_direction(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
     return scale * np.einsum("sij,sj->si", axes, along)
 
 
-def _first_states(starts: np.ndarray) -> np.ndarray:
-    """A search's state is one vector: status, least deviance so far, the point to try, and the best point."""
-    return np.column_stack([np.full(len(starts), _RUNNING), np.full(len(starts), 1e300), starts, starts])
-
-
-def _trial(states: np.ndarray) -> np.ndarray:
-    return np.split(states[:, 2:], 2, axis=1)[0]
-
-
-def _step(model: Likelihood, states: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Move on from a trial point that did not raise the deviance; otherwise go half-way back."""
-    least, (trial, best) = states[:, 1], np.split(states[:, 2:], 2, axis=1)
-    deviance, gradient, hessian, hopeless = model.assess(sums, trial)
-    direction = np.nan_to_num(newton_direction(gradient, hessian))
-    accepted = np.isfinite(deviance) & (deviance <= least + 1e-11 * np.abs(least))
-    converged = accepted & (np.abs(np.einsum("si,si->s", gradient, direction)) < model.tolerance)
-    stretch = np.linalg.norm(direction, axis=1) / (1 + np.linalg.norm(trial, axis=1))
-    best = np.where(accepted[:, None], trial, best)
-    trial = np.where(accepted[:, None], trial + direction / np.maximum(stretch, 1)[:, None], (trial + best) / 2)
-    status = np.select([hopeless, converged], [_FAILED, _CONVERGED], _RUNNING)
-    return np.column_stack([status, np.where(accepted, deviance, least), np.where(converged[:, None], best, trial), best])
+class _Searches(NamedTuple):
+    """A stack of searches: the point to try next, and the best point so far with its deviance."""
+
+    status: np.ndarray
+    deviance: np.ndarray
+    trial: np.ndarray
+    best: np.ndarray
+
+    @classmethod
+    def begin(cls, start: np.ndarray, n: int) -> "_Searches":
+        points = np.tile(start, (n, 1))
+        return cls(np.full(n, _RUNNING), np.full(n, 1e300), points, points)
+
+    @classmethod
+    def unpack(cls, rows: np.ndarray) -> "_Searches":
+        return cls(rows[:, 0], rows[:, 1], *np.hsplit(rows[:, 2:], 2))
+
+    def pack(self) -> np.ndarray:
+        return np.column_stack(self)
+
+    def step(self, model: Likelihood, sums: np.ndarray) -> "_Searches":
+        """Move on from a trial point that did not raise the deviance; otherwise go half-way back."""
+        deviance, gradient, hessian, hopeless = model.assess(sums, self.trial)
+        direction = np.nan_to_num(newton_direction(gradient, hessian))
+        accepted = np.isfinite(deviance) & (deviance <= self.deviance + 1e-11 * np.abs(self.deviance))
+        converged = accepted & (np.abs(np.vecdot(gradient, direction)) < model.tolerance)
+        # Far from the optimum, no step may do much more than double the parameters.
+        excess = np.linalg.norm(direction, axis=1) / (1 + np.linalg.norm(self.trial, axis=1))
+        onward = self.trial + direction / np.maximum(excess, 1)[:, None]
+        return _Searches(
+            status=np.select([hopeless, converged], [_FAILED, _CONVERGED], _RUNNING),
+            deviance=np.where(accepted, deviance, self.deviance),
+            trial=np.where(accepted[:, None], onward, (self.trial + self.best) / 2),
+            best=np.where(accepted[:, None], self.trial, self.best),
+        )
 
 
 def _wald_tests(estimate: np.ndarray, std: np.ndarray) -> dict[str, np.ndarray]:
@@ -96,63 +109,24 @@ def _wald_tests(estimate: np.ndarray, std: np.ndarray) -> dict[str, np.ndarray]:
 
 def _search(model: Likelihood, data: Sequence[np.ndarray], fits: np.ndarray, start: np.ndarray) -> np.ndarray:
     """(deviance, estimate, std) of a stack of fits; the deviance is infinite but for those ``fits`` that converge."""
-    found, states = np.full((len(data[0]), 3), np.inf), _first_states(np.tile(start, (len(fits), 1)))
+    found = np.full((len(data[0]), 3), np.inf)
+    searches = _Searches.begin(start, len(fits))
     for _ in range(MAX_STEPS):
         if not len(fits):
             break
-        sums = model.sums(data if len(fits) == len(found) else [part[fits] for part in data], _trial(states))
-        states = _step(model, states, sums)
-        done, running = states[:, 0] == _CONVERGED, states[:, 0] == _RUNNING
+        own_data = data if len(fits) == len(found) else [part[fits] for part in data]
+        sums = model.sums(own_data, searches.trial)
+        searches = searches.step(model, sums)
+        done, running = searches.status == _CONVERGED, searches.status == _RUNNING
         if done.any():
-            found[fits[done]] = np.column_stack([states[done, 1], *model.effect(sums[done], _trial(states[done]))])
-        fits, states = fits[running], states[running]
+            estimate, std = model.effect(sums[done], searches.best[done])
+            found[fits[done]] = np.column_stack([searches.deviance[done], estimate, std])
+        fits, searches = fits[running], _Searches.unpack(searches.pack()[running])
     return found
 
 
-def _assign_tasks(listed: DataFrame, snps: DataFrame, rows_per_piece: int) -> DataFrame:
-    """Give each (batch, block, SNP) a ``task`` of about ``rows_per_piece`` rows, which has the ``whole`` SNP or a piece.
-
-    SNPs of the same batch share tasks where they fit, so their subjects' features are sent only once.
-    """
-    homes = listed.groupBy("SNP").agg(*exprs("min(xxhash64(batch)) AS home")).join(snps.select("SNP", "n"), "SNP")
-    loads = homes.groupBy("home").agg(*exprs(f"1 + sum(n) div {rows_per_piece} AS n_tasks"))
-    whole = f"n <= {rows_per_piece}"
-    shared = "xxhash64(home, pmod(xxhash64(SNP), n_tasks))"
-    piece = f"xxhash64(SNP, pmod(xxhash64(batch, block), 1 + n div {rows_per_piece}))"
-    return listed.join(homes.join(loads, "home"), "SNP").selectExpr(
-        *BLOCK, "SNP", f"{whole} AS whole", f"if({whole}, {shared}, {piece}) AS task"
-    )
-
-
-def _slices(block: Block, snps: dict[str, np.ndarray], features: Sequence[str]) -> Iterator[Columns]:
-    """Cut a block of subjects by the task that each SNP goes to; a slice takes its subjects' features along."""
-    table = np.column_stack([block.rows[name].to_numpy() for name in features]).astype(float)
-    for task in np.unique(snps["task"]):
-        own = snps["task"] == task
-        dosages = block.dense(snps["column"][own])
-        typed = (dosages >= 0).any(axis=1)
-        cells = np.hstack([table[typed], dosages[typed]]).tobytes()
-        if cells:
-            yield {"task": [task], "whole": snps["whole"][own][:1], "snps": [snps["SNP"][own]], "cells": [cells]}
-
-
-def _by_snp(slices: pa.Table, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A task's SNPs, their rows of features and dosage in that order, and how many rows each has."""
-    snps, codes = np.unique(slices["snps"].combine_chunks().flatten().to_numpy(False), return_inverse=True)
-    widths = slices["snps"].combine_chunks().value_lengths().to_numpy()
-    rows, owners = [], []
-    for cells, own in zip(slices["cells"].to_pylist(), np.split(codes, np.cumsum(widths))):
-        table = np.frombuffer(cells).reshape(-1, n_features + len(own))
-        column, subject = np.nonzero(table[:, n_features:].T >= 0)
-        rows.append(np.column_stack([table[subject, :n_features], table[subject, n_features + column]]))
-        owners.append(own[column])
-    owners = np.concatenate(owners)
-    lengths = np.bincount(owners, minlength=len(snps))
-    return snps[lengths > 0], np.vstack(rows)[np.argsort(owners, kind="stable")], lengths[lengths > 0]
-
-
-def _fit_in_task(group: pa.Table, model: Likelihood, n_features: int) -> Iterator[Columns]:
-    snps, rows, lengths = _by_snp(group, n_features)
+def _fit_in_task(slices: pa.Table, model: Likelihood, n_features: int) -> Iterator[Columns]:
+    snps, rows, lengths = transpose.gather(slices, n_features)
     for chosen, stacked in padded_groups(rows, lengths, _ROWS_AT_ONCE):
         with np.errstate(all="ignore"):
             data = model.prepare(stacked)
@@ -166,29 +140,31 @@ def _fit_in_task(group: pa.Table, model: Likelihood, n_features: int) -> Iterato
 
 
 def _fit_across_tasks(slices: DataFrame, model: Likelihood, n_features: int) -> DataFrame:
-    def pack(group: pa.Table) -> Iterator[Columns]:
-        snps, rows, _ = _by_snp(group, n_features)
+    def pack(piece: pa.Table) -> Iterator[Columns]:
+        snps, rows, _ = transpose.gather(piece, n_features)
         yield {"SNP": snps, "rows": [rows.tobytes()]}
 
     def piece_sums(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for piece in batch.to_pylist():
+        trials = _Searches.unpack(as_matrix(batch["search"])).trial
+        for snp, rows, trial in zip(batch["SNP"].to_pylist(), batch["rows"].to_pylist(), trials):
             with np.errstate(all="ignore"):
-                data = model.prepare(np.frombuffer(piece["rows"]).reshape(1, -1, n_features + 1))
-                sums = model.sums(data, _trial(np.array([piece["state"]])))
-            yield {"SNP": [piece["SNP"]], "sums": list(sums)}
+                data = model.prepare(np.frombuffer(rows).reshape(1, -1, n_features + 1))
+                sums = model.sums(data, trial[None])
+            yield {"SNP": [snp], "sums": list(sums)}
 
     def advance(batch: pa.RecordBatch) -> Iterator[Columns]:
         sums = as_matrix(batch["sums"])
         with np.errstate(all="ignore"):
-            states = _step(model, as_matrix(batch["state"]), sums)
-            tests = _wald_tests(*model.effect(sums, _trial(states)))
-        yield tests | {"SNP": batch["SNP"], "state": list(states)}
+            searches = _Searches.unpack(as_matrix(batch["search"])).step(model, sums)
+            tests = _wald_tests(*model.effect(sums, searches.best))
+        yield tests | {"SNP": batch["SNP"], "search": list(searches.pack())}
 
     pieces = checkpoint(map_groups(slices, ["task"], pack, "SNP string, rows binary"))
-    (first,) = _first_states(model.starts[:1]).tolist()
-    searches, results = pieces.select("SNP").distinct().withColumn("state", F.lit(first)), []
+    (first,) = _Searches.begin(model.starts[0], 1).pack().tolist()
+    unfinished = pieces.select("SNP").distinct().withColumn("search", F.lit(first))
+    results = []
     for _ in range(MAX_STEPS):
-        running = lookup_side(searches.select("SNP", "state"))
+        running = lookup_side(unfinished.select("SNP", "search"))
         totals = (
             map_batches(pieces.join(running, "SNP"), piece_sums, "SNP string, sums array<double>")
             .selectExpr("SNP", "posexplode(sums) AS (i, part)")
@@ -198,11 +174,11 @@ def _fit_across_tasks(slices: DataFrame, model: Likelihood, n_features: int) ->
             .agg(*exprs("sort_array(collect_list(struct(i, total))).total AS sums"))
         )
         stepped = measure(
-            map_batches(totals.join(running, "SNP"), advance, f"{_RESULT_SCHEMA}, state array<double>"),
-            f"count_if(state[0] = {_RUNNING}) AS n_running",
+            map_batches(totals.join(running, "SNP"), advance, f"{_RESULT_SCHEMA}, search array<double>"),
+            f"count_if(search[0] = {_RUNNING}) AS n_running",
         )
-        results.append(stepped.frame.where(f"state[0] = {_CONVERGED}").drop("state"))
-        searches = stepped.frame.where(f"state[0] = {_RUNNING}")
+        results.append(stepped.frame.where(f"search[0] = {_CONVERGED}").drop("search"))
+        unfinished = stepped.frame.where(f"search[0] = {_RUNNING}")
         if not stepped.figures["n_running"]:
             break
     return reduce(DataFrame.union, results)
@@ -220,22 +196,11 @@ def fit_each_snp(
     ``least`` names true-or-false columns of the rows, and how many such subjects a SNP needs to be fitted.
     Returns, for each SNP with an optimum, those counts as ``n_<column>`` and the Wald test at the best optimum.
     """
-
-    def tally(block: Block, columns: np.ndarray) -> np.ndarray:
-        kinds = [np.ones(len(block.subjects)), *(block.rows[name].to_numpy() for name in least)]
-        return np.array(kinds, float) @ (block.dense(columns) >= 0)
-
-    counts = ["n", *(f"n_{name}" for name in least)]
-    eligible = " AND ".join(f"n_{name} >= {count}" for name, count in least.items())
-    snps = checkpoint(matrix.snp_sums(tally, *counts).where(eligible).selectExpr("SNP", *(f"bigint({x})" for x in counts)))
-    blocks = matrix.in_blocks()
-    slices = blocks.map_with_details(
-        _assign_tasks(checkpoint(blocks.snps()), snps, rows_per_piece),
-        partial(_slices, features=features),
-        "task bigint, whole boolean, snps array<string>, cells binary",
-    )
+    eligible = " AND ".join(f"n_{kind} >= {count}" for kind, count in least.items())
+    snps = measure(transpose.count_subjects(matrix, list(least)).where(eligible), "coalesce(max(n), 0) AS largest")
+    slices = transpose.slices_by_snp(matrix, snps.frame, features, rows_per_piece)
     in_task = partial(_fit_in_task, model=model, n_features=len(features))
     fits = map_groups(slices.where("whole"), ["task"], in_task, _RESULT_SCHEMA)
-    if not snps.where(f"n > {rows_per_piece}").isEmpty():
+    if snps.figures["largest"] > rows_per_piece:
         fits = fits.union(_fit_across_tasks(slices.where("NOT whole"), model, len(features)))
-    return snps.drop("n").join(fits, "SNP")
+    return snps.as_lookup().drop("n").join(fits, "SNP")

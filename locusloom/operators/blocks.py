@@ -28,6 +28,9 @@ CELLS_PER_BLOCK = 2_000_000
 
 BLOCK = ["batch", "block"]
 
+# Facts about some SNPs of a block: equally long arrays by name, among them each SNP's ``column`` in the block.
+SnpDetails = dict[str, np.ndarray]
+
 
 def _parse_lines(lines: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All cells of the lines as valid dosages or NaN, and where each line starts. Each distinct text is read once."""
@@ -52,20 +55,20 @@ class Block:
     """Some rows of a ``GenotypeMatrix`` as numbers, held as one dense sheet per distinct header.
 
     A subject's row has its ``snp_header``, or else a row without a PTID has that of the subject's file.
-    ``rows`` and ``subjects`` are in PTID order, and ``snps`` in the column order of the commonest header.
+    ``subjects`` are in PTID order, and ``snps`` in the column order of the commonest header.
     """
 
     def __init__(self, table: pa.Table):
-        self.rows = table.filter(table["PTID"].is_valid()).sort_by("PTID")
-        self.subjects = self.rows["PTID"].to_numpy()
+        self._rows = table.filter(table["PTID"].is_valid()).sort_by("PTID")
+        self.subjects = self.feature("PTID")
         shared = table.filter(table["PTID"].is_null())
         header_of = dict(zip(shared["file_name"].to_pylist(), shared["snp_header"].to_pylist()))
         members = defaultdict(list)
-        for i, row in enumerate(self.rows.select(["file_name", "snp_header"]).to_pylist()):
+        for i, row in enumerate(self._rows.select(["file_name", "snp_header"]).to_pylist()):
             members[row["snp_header"] or header_of[row["file_name"]]].append(i)
         self._columns: dict[str, int] = {}
         self._sheets = []
-        values, offsets = _parse_lines(self.rows["line_text"])
+        values, offsets = _parse_lines(self._rows["line_text"])
         for header, rows in sorted(members.items(), key=lambda item: -len(item[1])):
             names, rows = header.split(","), np.array(rows)
             columns = np.array([self._columns.setdefault(name, len(self._columns)) for name in names if name])
@@ -74,6 +77,14 @@ class Block:
             self._sheets.append((rows, columns, sheet))
         self.snps = np.array(list(self._columns), object)
 
+    def feature(self, name: str) -> np.ndarray:
+        """A further column of the subjects' rows."""
+        return self._rows[name].to_numpy()
+
+    def column_runs(self, size: int = 1024) -> list[np.ndarray]:
+        """All columns, in runs that are small enough to make dense."""
+        return stretches(len(self.snps), size)
+
     def columns_of(self, snps: Iterable[str]) -> np.ndarray:
         """The column of each SNP; those that the block lacks get -1, a column of absent cells."""
         return np.array([self._columns.get(name, -1) for name in snps], int)
@@ -123,14 +134,21 @@ class GenotypeMatrix:
         sources = retyped.groupBy("PTID").agg(
             *exprs("sort_array(collect_set(struct(-n_snp_columns, file_name))).file_name AS file_names")
         )
-        rows = unique.selectExpr(
-            "PTID", "string(NULL) AS snp_header", "line_text", "n_snp_columns AS width", "array(file_name) AS file_names"
-        ).union(
-            merged.join(sources, "PTID").selectExpr(
-                "PTID", "array_join(cells.SNP, ',')", "array_join(cells.cell, ',', '')", "size(cells)", "file_names"
-            )
+        as_written = unique.selectExpr(
+            "PTID",
+            "string(NULL) AS snp_header",
+            "line_text",
+            "n_snp_columns AS width",
+            "array(file_name) AS file_names",
+        )
+        rewritten = merged.join(sources, "PTID").selectExpr(
+            "PTID",
+            "array_join(cells.SNP, ',') AS snp_header",
+            "array_join(cells.cell, ',', '') AS line_text",
+            "size(cells) AS width",
+            "file_names",
         )
-        return cls(files, checkpoint(rows), subjects_per_block)
+        return cls(files, checkpoint(as_written.union(rewritten)), subjects_per_block)
 
     def with_subjects(self, subjects: DataFrame, on: str = "PTID") -> "GenotypeMatrix":
         """Only the subjects of a table with one row for each, whose columns are added to their rows."""
@@ -156,7 +174,7 @@ class GenotypeMatrix:
         """Per ``SNP``, the named totals over all subjects of what ``summands`` gives for a block and some columns."""
 
         def work(block: Block) -> Iterator[Columns]:
-            for columns in stretches(len(block.snps), 1024):
+            for columns in block.column_runs():
                 yield dict(zip(names, np.array(summands(block, columns), float)), SNP=block.snps[columns])
 
         parts = self.map_rows(work, ", ".join(["SNP string", *(f"{name} double" for name in names)]))
@@ -195,18 +213,19 @@ class Blocks:
         return map_groups(self.contents(), BLOCK, lambda group: work(Block(group)), schema)
 
     def map_with_details(
-        self, details: DataFrame, work: Callable[[Block, dict[str, np.ndarray]], Iterable[Columns]], schema: str
+        self, details: DataFrame, work: Callable[[Block, SnpDetails], Iterable[Columns]], schema: str
     ) -> DataFrame:
         """Like ``map``, handing ``work`` also the block's rows of ``details``, which extends some rows of ``snps``.
 
-        The details come as arrays by name, with each SNP's ``column``. A block without any is skipped.
+        A block without any is skipped.
         """
         names = [name for name in details.columns if name not in BLOCK]
 
         def run(group: pa.Table) -> Iterator[Columns]:
             own = group.filter(group["SNP"].is_valid())
             if len(own):
-                block, arrays = Block(group.filter(group["SNP"].is_null())), {x: own[x].to_numpy() for x in names}
-                yield from work(block, arrays | {"column": block.columns_of(arrays["SNP"])})
+                block = Block(group.filter(group["SNP"].is_null()))
+                snps = {name: own[name].to_numpy() for name in names}
+                yield from work(block, snps | {"column": block.columns_of(snps["SNP"])})
 
         return map_groups(self.contents().unionByName(details, allowMissingColumns=True), BLOCK, run, schema)

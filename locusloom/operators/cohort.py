@@ -160,7 +160,7 @@ def score_by_genotype(visits: DataFrame, dosages: DataFrame, outcome: str = COGN
 
 
 def case_status(visits: DataFrame, diagnosis: str, covariates: Sequence[str]) -> DataFrame:
-    """One row per subject with a diagnosis and all covariates: their least values, and ``is_case`` if ever diagnosed."""
+    """Per subject with a diagnosis and all covariates: their least values, and ``is_case`` if ever so diagnosed."""
     return (
         visits.groupBy("PTID")
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusloom.functions.sql import exprs, literal
+from locusloom.functions.sql import exprs, literal, once
 from locusloom.operators import intervals
 from locusloom.operators.graphs import distances_to
 from locusloom.runtime import checkpoint, measure, salted_join
@@ -29,7 +29,8 @@ def explode_parents(features: DataFrame) -> DataFrame:
 def classify_features(features: DataFrame) -> DataFrame:
     """Replace ``type`` by a class: that of ``CLASS_OF_TYPE``, or else the raw ID's prefix, such as ``gene``."""
     known = " ".join(f"WHEN '{gff_type}' THEN '{name}'" for gff_type, name in CLASS_OF_TYPE.items())
-    return features.withColumn("type", F.expr(f"CASE type {known} ELSE substring_index(ID, ':', 1) END"))
+    classified = features.selectExpr("*", once(f"CASE type {known} ELSE substring_index(ID, ':', 1) END", "_class"))
+    return classified.withColumn("type", F.col("_class")).drop("_class")
 
 
 def resolve_feature_ids(features: DataFrame) -> DataFrame:

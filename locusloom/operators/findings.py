@@ -21,6 +21,7 @@ def meta_analysis(hits: DataFrame) -> DataFrame:
         .agg(*exprs("min(struct(se, beta)) AS own"))
     )
     shift = "sum(weight * gap) / sum(weight)"
+    scatter = f"greatest(0D, sum(weight * gap * gap) - sum(weight * gap) * {shift})"
     return (
         with_group_totals(studies, ["trait", "snp"], "min(own) AS anchor")
         .selectExpr("trait", "snp", "anchor.*", "pow(anchor.se / own.se, 2) AS weight", "own.beta - anchor.beta AS gap")
@@ -31,7 +32,7 @@ def meta_analysis(hits: DataFrame) -> DataFrame:
                 f"min(beta) + {shift} AS pooled_beta",
                 "min(se) / sqrt(sum(weight)) AS pooled_se",
                 f"(min(beta) + {shift}) / min(se) * sqrt(sum(weight)) AS z_value",
-                f"greatest(0D, sum(weight * gap * gap) - sum(weight * gap) * {shift}) / min(se) / min(se) AS heterogeneity_q",
+                f"{scatter} / min(se) / min(se) AS heterogeneity_q",
             )
         )
     )

@@ -212,7 +212,9 @@ def flank_sweep(
         .groupBy("CH")
         .agg(*per_flank("sum(if(diameter <= {flank}, n_genes, 0)) AS hit_{i}"))
     )
-    rows = ", ".join(f"{flank}L, CH, pairs_{i}, mapped_{i}, n_snps - mapped_{i}, hit_{i}" for i, flank in enumerate(flanks))
+    rows = ", ".join(
+        f"{flank}L, CH, pairs_{i}, mapped_{i}, n_snps - mapped_{i}, hit_{i}" for i, flank in enumerate(flanks)
+    )
     names = "flank, CH, n_pairs, n_mapped_snps, n_unmapped_snps, n_genes_hit"
     return by_snp.join(by_gene, "CH").selectExpr(f"stack({len(flanks)}, {rows}) AS ({names})")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from locusloom.functions.batches import Columns
 from locusloom.functions.sql import compare_share, exprs
-from locusloom.operators.blocks import Block, GenotypeMatrix, hard_calls, stretches
+from locusloom.operators.blocks import Block, GenotypeMatrix, SnpDetails, hard_calls, stretches
 from locusloom.operators.graphs import greedy_cover
 from locusloom.operators.scan_results import STRENGTH
 from locusloom.runtime import checkpoint, with_group_totals
@@ -18,7 +18,7 @@ _SUMS = ("n", "x", "y", "xx", "yy", "xy")
 _COLUMNS_AT_ONCE = 512
 
 
-def _pair_sums(block: Block, snps: dict[str, np.ndarray], window: int, min_subjects: int, min_r2: float) -> Iterator[Columns]:
+def _pair_sums(block: Block, snps: SnpDetails, window: int, min_subjects: int, min_r2: float) -> Iterator[Columns]:
     """One block's share of the sums behind the correlation of each pair of nearby SNPs.
 
     Where no other block has one of the two SNPs, the sums are final and weak pairs end here.
@@ -71,7 +71,8 @@ def linkage_pairs(
     """
     blocks = matrix.in_blocks()
     listed = blocks.snps()
-    facts = listed.groupBy("SNP").agg(*exprs("count(*) = 1 AS only_here")).join(places.select("SNP", "CH", "POS"), "SNP")
+    confined = listed.groupBy("SNP").agg(*exprs("count(*) = 1 AS only_here"))
+    facts = confined.join(places.select("SNP", "CH", "POS"), "SNP")
     partial_sums = blocks.map_with_details(
         listed.join(facts, "SNP"),
         partial(_pair_sums, window=window, min_subjects=min_subjects, min_r2=float(min_r2)),
@@ -105,7 +106,9 @@ def _with_cover(snps: DataFrame, pairs: DataFrame, rank: str, name: str) -> Data
     """Add the first kept SNP, in ``rank`` order, that each SNP is paired with; a kept SNP gets itself."""
     ranks = snps.selectExpr("SNP", rank)
     edges = (
-        pairs.selectExpr("snp_a AS a", "snp_b AS b").join(ranks.toDF("a", "rank_a"), "a").join(ranks.toDF("b", "rank_b"), "b")
+        pairs.selectExpr("snp_a AS a", "snp_b AS b")
+        .join(ranks.toDF("a", "rank_a"), "a")
+        .join(ranks.toDF("b", "rank_b"), "b")
     )
     covers = greedy_cover(edges).withColumnRenamed("node", "SNP")
     return snps.join(covers, "SNP", "left").selectExpr("*", f"coalesce(cover, SNP) AS {name}")

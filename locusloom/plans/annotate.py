@@ -12,8 +12,8 @@ def annotate_list(
     rows: DataFrame, table: DataFrame, by_x: str, by_y: str, save_path: str, single_file: bool = True
 ) -> DataFrame:
     """``annotate_csv`` for a list and a table that are DataFrames already. As in CSV, empty text is null."""
-    write = write_single_csv if single_file else write_csv
-    return write(lookup_join(rows.replace("", None, identifier(by_x)), drop_array_columns(table), by_x, by_y), save_path)
+    annotated = lookup_join(rows.replace("", None, identifier(by_x)), drop_array_columns(table), by_x, by_y)
+    return write_single_csv(annotated, save_path) if single_file else write_csv(annotated, save_path)
 
 
 def annotate_csv(

@@ -53,8 +53,8 @@ def conditional_scan(spark: SparkSession, data_dir: str, lead: str = "rs1001") -
 def ancestry_adjusted_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scan with two ancestry components as covariates, so population differences don't pass for effects."""
     study = Study(spark, data_dir)
-    components = ancestry.principal_components(study.matrix)
-    moments = subject_moments(salted_join(study.visits, components, ["PTID"]), COGNITIVE_SCORE.adjusted_for("pc1", "pc2"))
+    visits = salted_join(study.visits, ancestry.principal_components(study.matrix), ["PTID"])
+    moments = subject_moments(visits, COGNITIVE_SCORE.adjusted_for("pc1", "pc2"))
     return coefficient_table(fit_snp_models(moments, study.dosages))
 
 
@@ -129,8 +129,5 @@ def clump_scan_hits(spark: SparkSession, data_dir: str, max_p: float = 0.01) ->
 def permutation_threshold(spark: SparkSession, data_dir: str, n_permutations: int = 200) -> DataFrame:
     """The p-value below which 5% of scans with shuffled subjects find anything at all."""
     study = Study(spark, data_dir)
-    once_each = study.files.subjects().selectExpr("PTID", "1L AS copies")
-    effects = mixed_model.subject_effects(study.moments, once_each, COGNITIVE_SCORE)
-    n_terms = len(COGNITIVE_SCORE.covariates) + 2
-    minima = permutation.permutation_minima(study.matrix, effects, n_terms, n_permutations)
+    minima = permutation.permutation_minima(study.matrix, study.moments, COGNITIVE_SCORE, n_permutations)
     return permutation.family_threshold(minima, n_permutations)

@@ -36,7 +36,10 @@ class GenotypeFiles:
 
     @cached_property
     def headers(self) -> Measured:
-        """One row per file. ``snp_names`` has one entry per column, null where that is no SNP; ``snp_header`` joins them."""
+        """One row per file.
+
+        ``snp_names`` has one entry per column, null where that is no SNP, and ``snp_header`` is the same as text.
+        """
         return measure(
             self._lines.where("line_no = 1")
             .selectExpr("file_name", "split(line_text, ',') AS names")
@@ -67,7 +70,8 @@ class GenotypeFiles:
         padded = "concat(line_text, repeat(',', subject_column))"
         subject = f"nullif(substring_index(substring_index({padded}, ',', subject_column), ',', -1), '')"
         body = lines.where("line_no > 1 AND line_text != ''")
-        return salted_join(body, self.headers, ["file_name"], spread_by="line_no").selectExpr("*", once(subject, "PTID"))
+        headed = salted_join(body, self.headers, ["file_name"], spread_by="line_no")
+        return headed.selectExpr("*", once(subject, "PTID"))
 
     @cached_property
     def _retyped_subjects(self) -> DataFrame:
@@ -118,8 +122,31 @@ def melt(subject_lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def read_genotype_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The (ID, SNP, number) rows of stored shards, each with the name of its ``shard`` file.
+
+    No genotype cell holds a comma, so the lines are cut directly, which is much faster than the CSV parser.
+    """
+
+    def unquoted(cell: str) -> str:
+        inner = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
+        return f"""if(startswith({cell}, '"'), {inner}, nullif({cell}, '')) AS {cell}"""
+
+    return (
+        spark.read.text(paths)
+        .where("NOT startswith(value, 'ID')")
+        .selectExpr(
+            "bigint(substring_index(value, ',', 1)) AS ID",
+            "substring_index(substring_index(value, ',', -2), ',', 1) AS SNP",
+            "substring_index(value, ',', -1) AS number",
+            "_metadata.file_name AS shard",
+        )
+        .selectExpr("ID", unquoted("SNP"), unquoted("number"), "shard")
+    )
+
+
 def write_genotype_files(dosages: DataFrame, path: str, stretch: int = 4096) -> None:
-    """Write one wide CSV per ``file_name``, in a subfolder of that name, with ``NA`` for missing dosages.
+    """Write one wide CSV per ``file_name``, in a subfolder named after it, with ``NA`` for missing dosages.
 
     ``dosages`` has one row per SNP of a file: ``file_name``, ``line_no`` (the column order), ``SNP``,
     and the arrays ``sample_names`` and ``numbers``. Lines are put together from stretches of
@@ -132,10 +159,12 @@ def write_genotype_files(dosages: DataFrame, path: str, stretch: int = 4096) ->
     def joined(order: str) -> str:
         return f"array_join(sort_array(collect_list(struct({order}, cells))).cells, ',') AS cells"
 
+    short_name = "concat(substring_index(file_name, '/', -1), '-', hex(xxhash64(file_name)))"
+    folder = f"if(contains(file_name, '/'), {short_name}, file_name) AS file_name"
     labels = f"concat(array('PTID'), transform(sample_names, name -> {quoted('name')})) AS label"
     column = f"concat(array({quoted('SNP')}), cast(numbers AS array<string>)) AS cell"
     lines = (
-        dosages.selectExpr("file_name", "line_no", labels, column)
+        dosages.selectExpr(folder, "line_no", labels, column)
         .selectExpr("file_name", "line_no", "posexplode(arrays_zip(label, cell)) AS (row_no, pair)")
         .selectExpr("*", "pair.label", "coalesce(pair.cell, 'NA') AS cells", f"line_no div {stretch} AS stretch")
         .groupBy("file_name", "row_no", "label", "stretch")

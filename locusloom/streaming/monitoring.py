@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from locusloom.functions.sql import exprs, identifier, utc_date
 from locusloom.operators.cohort import COGNITIVE_SCORE, Trait
+from locusloom.runtime import lookup_side
 from locusloom.sources.tables import VersionedTable
 
 # What a current call with the given dosage adds to each stored count.
@@ -42,7 +43,8 @@ def update_panel_counts(calls: DataFrame, batch_id: int, path: str) -> None:
     arrived = calls.dropna(subset=["ptid", "dosage"]).selectExpr(
         *key, "struct(called_at, call_id, dosage) AS call", "true AS is_new"
     )
-    known = log.read_all(before=batch_id).join(arrived, key, "left_semi").selectExpr(*key, "call", "false")
+    touched = lookup_side(arrived.select(key))
+    known = log.read_all(before=batch_id).join(touched, key, "left_semi").selectExpr(*key, "call", "false")
     changes = log.write(
         arrived.union(known)
         .groupBy(key)
@@ -68,11 +70,13 @@ def track_panel_frequencies(calls: DataFrame, path: str) -> DataStreamWriter:
 def read_panel_frequencies(spark: SparkSession, path: str) -> DataFrame:
     """The latest genotype counts and allele frequency of each SNP."""
     frequency = "dosage_sum / (2 * n_subjects) AS frequency"
-    return _panel_counts(spark, path).read().selectExpr("snp", "n_subjects", "n_0", "n_1", "n_2", frequency, "last_called_at")
+    counts = _panel_counts(spark, path).read()
+    return counts.selectExpr("snp", "n_subjects", "n_0", "n_1", "n_2", frequency, "last_called_at")
 
 
 def _weeks(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, "site string, week_start date, n_visits bigint, n_complete bigint, mean_score double")
+    schema = "site string, week_start date, n_visits bigint, n_complete bigint, mean_score double"
+    return VersionedTable(spark, path, schema)
 
 
 def track_weekly_visits(visits: DataFrame, path: str, trait: Trait = COGNITIVE_SCORE) -> DataStreamWriter:

@@ -36,8 +36,8 @@ ODD_VCF = tabbed(r"""
     ##FORMAT=<ID=XX,Number=1,Type=Integer>
     #CHROM POS ID REF ALT QUAL FILTER INFO FORMAT A B A
     #CHROM POS ID REF ALT QUAL FILTER INFO FORMAT late
-    Z    500 rs7;rs7 ACGT   ACT,acgT,*,<DEL>,A 1e2   a;b  END=600;END=700;AF=.,1e-3,x, GT:AD:DP 0|1:1,2:7 1/2/3:1,.:x ./1
-    Z    500 rs7;rs7 ACGT   ACT,acgT,*,<DEL>,A 1e2   a;b  END=600;END=700;AF=.,1e-3,x, GT:AD:DP 0|1:1,2:7 1/2/3:1,.:x ./1
+    Z 500 rs7;rs7 ACGT ACT,acgT,*,<DEL>,A 1e2 a;b END=600;END=700;AF=.,1e-3,x, GT:AD:DP 0|1:1,2:7 1/2/3:1,.:x ./1
+    Z 500 rs7;rs7 ACGT ACT,acgT,*,<DEL>,A 1e2 a;b END=600;END=700;AF=.,1e-3,x, GT:AD:DP 0|1:1,2:7 1/2/3:1,.:x ./1
     Z    400 rs8     a      g                  NaN   .    END;END=900;DB=0;DP=1.0      DP:GT:GT 3:1:0 4 5:/ 6:1/1
     Z    450 rs8     A      G                  1e999 PASS CIEND=-5,+5;TAGS=a,,.;MQ=-.5 GT       1/1 0/2
     chrZ 500 .       acgt   a,C                .     .    END=499;SVTYPE=a=b           GQ       1234567890 007 .

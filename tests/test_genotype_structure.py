@@ -127,7 +127,8 @@ def test_three_distinct_points_give_three_clusters(spark):
 def test_genotypes_improve_held_out_predictions(spark, sample):
     found = subjects.score_prediction(spark, sample.folder).toPandas().set_index("PTID").sort_index()
     visits = run_sql(definition("typed_visits"), sample.folder).to_pandas().dropna(subset="visit_code")
-    later = visits[visits.complete & (visits.visit_code != "bl") & visits.PTID.isin(wide(sample.folder, "dosage").index)]
+    genotyped = visits.PTID.isin(wide(sample.folder, "dosage").index)
+    later = visits[visits.complete & (visits.visit_code != "bl") & genotyped]
     means = later.groupby("PTID")[COGNITIVE_SCORE.columns].mean()
     assert found.observed.to_dict() == pytest.approx(means.MMSE.to_dict())
     design, plain_error = means.assign(MMSE=1), 0
@@ -159,7 +160,8 @@ def test_imputation_beats_the_mean_on_hidden_dosages(spark, sample):
     expected = dosages[(hidden | dosages.dosage.isna()) & dosages.SNP.isin(means.index)][["PTID", "SNP", "dosage"]]
     assert sorted(found.iloc[:, :3].fillna(-1).to_numpy().tolist()) == sorted(expected.fillna(-1).to_numpy().tolist())
     assert found.imputed.between(0, 2).all()
-    model_error, mean_error = (((guess - found.hidden_dosage) ** 2).mean() for guess in (found.imputed, found.SNP.map(means)))
+    model_error = ((found.imputed - found.hidden_dosage) ** 2).mean()
+    mean_error = ((found.SNP.map(means) - found.hidden_dosage) ** 2).mean()
     assert model_error < 0.6 * mean_error
 
 

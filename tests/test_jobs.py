@@ -70,7 +70,8 @@ def test_refreshing_the_map_is_idempotent(spark, tmp_path):
     genes = features.gene_table(gff.parse_features(lines_of(spark, genes=examples.GFF)))
     table = annotation_db.entry_table(spark, str(tmp_path))
     table.write(spark.createDataFrame([(name, "G1", 0) for name in ("moves", "shifts", "stays")], table.schema))
-    places = spark.createDataFrame([("moves", "3", 1500, 1501), ("shifts", "1", 99990, 99991)], ["ID", "CH", "POS", "TAIL"])
+    moved = [("moves", "3", 1500, 1501), ("shifts", "1", 99990, 99991)]
+    places = spark.createDataFrame(moved, ["ID", "CH", "POS", "TAIL"])
     changes = annotation_db.refresh_snp_gene_map(places, genes, table.path)
     assert rows_of(changes, "change_kind") == [("delete",), ("insert",), ("update",)]
     assert annotation_db.refresh_snp_gene_map(places, genes, table.path).isEmpty()

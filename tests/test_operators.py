@@ -114,7 +114,8 @@ def test_spreading_undoes_melting(spark):
     phenotypes, dosages = cohort.split_observations(wide, ["MMSE"], ["rs1", "years"])
     long = genotypes.melt_columns(dosages, ["ID"])
     assert long.count() == 4
-    assert rows_of(cohort.join_phenotypes_genotypes(phenotypes, genotypes.spread_columns(long, "ID"), "ID")) == rows_of(wide)
+    frame = cohort.join_phenotypes_genotypes(phenotypes, genotypes.spread_columns(long, "ID"), "ID")
+    assert rows_of(frame) == rows_of(wide)
 
 
 def test_matrix_blocks_hold_exactly_the_subject_dosages(spark, odd_study):

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from locusloom.models import logistic, mixed_model, random_slope
+from locusloom.models import logistic, mixed_model, permutation, random_slope
 from locusloom.models.moments import subject_moments
 from locusloom.operators import cohort
 from locusloom.operators.cohort import COGNITIVE_SCORE, Trait
@@ -16,7 +17,7 @@ from locusloom.queries.definitions import definition
 from locusloom.queries.study import Study
 from tests import brute_force
 from tests.brute_force import DenseModel
-from tests.helpers import run_sql
+from tests.helpers import assert_same_table, run_sql
 
 COVARIATES = list(COGNITIVE_SCORE.covariates)
 PLAIN = [*COVARIATES, "dosage"]
@@ -89,7 +90,8 @@ def test_fits_at_the_edges_of_the_model(spark):
         "no_residuals": level,
         "perfect": 2 * rows.dosage,
     }
-    cases = {name: rows.assign(MMSE=score, SNP=name, PTID=name + rows.subject.astype(str)) for name, score in scores.items()}
+    labels = rows.subject.astype(str)
+    cases = {name: rows.assign(MMSE=score, SNP=name, PTID=name + labels) for name, score in scores.items()}
     visits = spark.createDataFrame(pd.concat(cases.values()))
     moments = subject_moments(visits, Trait("MMSE", ("AGE",)))
     fits = mixed_model.fit_snp_models(moments, visits.select("SNP", "PTID", "dosage").distinct())
@@ -98,8 +100,8 @@ def test_fits_at_the_edges_of_the_model(spark):
     assert found.subject_variance.iloc[0] == 0
     # Least squares on all 24 rows, and on the 12 subject means of a balanced design.
     assert list(found.df[:2]) == pytest.approx([24 - 3, 12 - 3])
-    centred = cases["tiny_residuals"].assign(AGE=rows.AGE - 1e6)
-    beta, std, _ = DenseModel(centred.groupby("PTID").mean(numeric_only=True).reset_index(), ["AGE", "dosage"]).effects(0)
+    means = cases["tiny_residuals"].assign(AGE=rows.AGE - 1e6).groupby("PTID").mean(numeric_only=True)
+    beta, std, _ = DenseModel(means.reset_index(), ["AGE", "dosage"]).effects(0)
     assert list(found.loc["tiny_residuals", ["Estimate", "std"]]) == pytest.approx([beta[-1], std[-1]])
 
 
@@ -214,8 +216,12 @@ def test_adjusted_p_values(run, known):
 
 def test_genomic_inflation(run, known):
     p = known.scan.p_value
-    groups = {("all", "none"): p} | {("contig", x): g for x, g in p.groupby(known.places.CH.reindex(p.index, fill_value="none"))}
-    expected = {key: (len(g), g.median(), NormalDist().inv_cdf(g.median() / 2) ** 2 / 0.4549364) for key, g in groups.items()}
+    contigs = known.places.CH.reindex(p.index, fill_value="none")
+    groups = {("all", "none"): p} | {("contig", contig): own for contig, own in p.groupby(contigs)}
+    expected = {
+        key: (len(own), own.median(), NormalDist().inv_cdf(own.median() / 2) ** 2 / 0.4549364)
+        for key, own in groups.items()
+    }
     found = run(scans.genomic_inflation).fillna({"CH": "none"}).set_index("CH", append=True)
     assert_close(found, pd.DataFrame(expected, found.columns).T)
 
@@ -242,23 +248,34 @@ def test_clumps(run, known):
     assert found.clump_size.to_dict() == leads.map(leads.value_counts()).to_dict()
 
 
-def test_permutation_threshold_holds_false_positives_near_five_percent(spark, simulated_study, known):
-    (found,) = scans.permutation_threshold(spark, simulated_study, n_permutations=2000).collect()
+@pytest.fixture(scope="module")
+def rescanned_minima(spark, simulated_study, known) -> pd.Series:
+    """The least p-values of 1,500 real scans in which the genotypes are dealt to the subjects at random."""
+    dosages = known.dosages[known.dosages.PTID.isin(known.clean.PTID)].dropna()[["PTID", "SNP", "dosage"]]
+    codes, subjects = pd.factorize(dosages.PTID, sort=True)
+    random = np.random.default_rng(0)
+    dealt = pd.concat(dosages.assign(PTID=random.permutation(subjects)[codes], shuffle=i) for i in range(1500))
+    moments = Study(spark, simulated_study).moments
+    fits = mixed_model.fit_snp_models(moments, spark.createDataFrame(pa.table(dealt)), ["SNP", "shuffle"])
+    return fits.toPandas().groupby("shuffle").p_value.min()
+
+
+@pytest.mark.parametrize("refit_below", [0, permutation.REFIT_BELOW, 1000])
+def test_permutation_threshold_lets_five_percent_of_real_rescans_through(
+    spark, simulated_study, known, rescanned_minima, refit_below
+):
+    study = Study(spark, simulated_study)
+    minima = permutation.permutation_minima(study.matrix, study.moments, COGNITIVE_SCORE, 3000, refit_below=refit_below)
+    (found,) = permutation.family_threshold(minima, 3000).collect()
     assert found.p_threshold_low <= found.p_threshold <= found.p_threshold_high
-    dosages = known.dosages.pivot(index="PTID", columns="SNP", values="dosage")
-    tested = dosages.loc[:, (dosages.count() > 5) & (dosages.nunique() > 1)].dropna(how="all")
-    assert (found.n_snps, found.n_permutations) == (tested.shape[1], 2000)
-    visits = known.visits[known.visits.complete]
-    ratio, random, false_alarms = DenseModel(visits, COVARIATES).best_ratio(), np.random.default_rng(0), 0
-    means = visits.groupby("PTID")[[*COVARIATES, "MMSE"]].mean().assign(one=1).reindex(tested.index)
-    scale = ((ratio + 1 / visits.groupby("PTID").size()) ** -0.5).reindex(tested.index).to_numpy()[:, None]
-    for _ in range(600):
-        p_values = []
-        for dosage in random.permutation(tested.to_numpy()).T:
-            table = np.column_stack([dosage, means]) * scale
-            table = table[~np.isnan(table).any(axis=1)]
-            precision = np.linalg.inv(table.T @ table)
-            r2, df = precision[0, -2] ** 2 / precision[0, 0] / precision[-2, -2], len(table) - 5
-            p_values.append(brute_force.student_p(np.sqrt(df * r2 / (1 - r2)), df))
-        false_alarms += min(p_values) <= found.p_threshold
-    assert 0.025 < false_alarms / 600 < 0.08
+    n_tested = sum(DenseModel(rows, PLAIN).status() == "ok" for _, rows in known.clean.groupby("SNP"))
+    assert (found.n_snps, found.n_permutations) == (n_tested, 3000)
+    assert 0.03 < (rescanned_minima <= found.p_threshold).mean() < 0.07
+
+
+def test_skipping_hopeless_refits_changes_no_minimum(spark, odd_study, monkeypatch):
+    study = Study(spark, odd_study)
+    skipping = permutation.permutation_minima(study.matrix, study.moments, COGNITIVE_SCORE, 40).toArrow()
+    monkeypatch.setattr(permutation, "_MARGIN", np.inf)
+    complete = permutation.permutation_minima(study.matrix, study.moments, COGNITIVE_SCORE, 40).toArrow()
+    assert_same_table(skipping, complete)

@@ -43,13 +43,15 @@ def run_interrupted(study, tmp_path):
 def test_variant_ingest(spark, study, run_interrupted, tmp_path):
     fields, path = vcf.declared_fields(study.vcf_lines), str(tmp_path / "variants")
     run_interrupted("vcf_lines", lambda lines: variants.ingest_variants(lines, fields, path))
-    assert rows_of(spark.read.parquet(path)) == rows_of(snps.explode_variant_ids(vcf.variant_rows(study.records, fields)))
+    expected = snps.explode_variant_ids(vcf.variant_rows(study.records, fields))
+    assert rows_of(spark.read.parquet(path)) == rows_of(expected)
 
 
 def test_gene_mapping(spark, study, run_interrupted, tmp_path):
     path = str(tmp_path / "map")
     run_interrupted("snp_bank", lambda bank: variants.map_snps_to_genes(bank, study.gene_table, path))
-    assert rows_of(spark.read.parquet(path)) == rows_of(gene_mapping.map_snps_to_genes(study.snp_table, study.gene_table))
+    expected = gene_mapping.map_snps_to_genes(study.snp_table, study.gene_table)
+    assert rows_of(spark.read.parquet(path)) == rows_of(expected)
 
 
 def test_hit_annotation(spark, study, run_interrupted, tmp_path):
