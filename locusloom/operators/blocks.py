@@ -110,6 +110,12 @@ def blocks_of(batch: pa.RecordBatch, size: int = 256) -> Iterator[Block]:
         yield Block(pa.Table.from_batches([batch.slice(start, size)]))
 
 
+def _as_written(subject_lines: DataFrame) -> DataFrame:
+    return subject_lines.selectExpr(
+        "PTID", "string(NULL) AS snp_header", "line_text", "n_snp_columns AS width", "array(file_name) AS file_names"
+    )
+
+
 @dataclass(frozen=True)
 class GenotypeMatrix:
     """The dosages of ``genotypes.subject_dosages`` with one row per subject, still as comma-separated text.
@@ -134,13 +140,6 @@ class GenotypeMatrix:
         sources = retyped.groupBy("PTID").agg(
             *exprs("sort_array(collect_set(struct(-n_snp_columns, file_name))).file_name AS file_names")
         )
-        as_written = unique.selectExpr(
-            "PTID",
-            "string(NULL) AS snp_header",
-            "line_text",
-            "n_snp_columns AS width",
-            "array(file_name) AS file_names",
-        )
         rewritten = merged.join(sources, "PTID").selectExpr(
             "PTID",
             "array_join(cells.SNP, ',') AS snp_header",
@@ -148,7 +147,15 @@ class GenotypeMatrix:
             "size(cells) AS width",
             "file_names",
         )
-        return cls(files, checkpoint(as_written.union(rewritten)), subjects_per_block)
+        return cls(files, checkpoint(_as_written(unique).union(rewritten)), subjects_per_block)
+
+    def unmerged(self) -> "GenotypeMatrix":
+        """The same files with one row per line, so that a subject who was typed twice comes twice."""
+        return replace(self, rows=_as_written(self.files.subject_lines.where("PTID IS NOT NULL AND n_snp_columns > 0")))
+
+    def with_columns(self, *expressions: str) -> "GenotypeMatrix":
+        """Add named SQL expressions to the rows."""
+        return replace(self, rows=self.rows.selectExpr("*", *expressions))
 
     def with_subjects(self, subjects: DataFrame, on: str = "PTID") -> "GenotypeMatrix":
         """Only the subjects of a table with one row for each, whose columns are added to their rows."""

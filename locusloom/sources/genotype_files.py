@@ -135,11 +135,12 @@ def read_genotype_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
     return (
         spark.read.text(paths)
         .where("NOT startswith(value, 'ID')")
+        .selectExpr("value", "_metadata.file_name AS shard", once("bigint(substring_index(value, ',', 1))", "ID"))
         .selectExpr(
-            "bigint(substring_index(value, ',', 1)) AS ID",
+            "ID",
             "substring_index(substring_index(value, ',', -2), ',', 1) AS SNP",
             "substring_index(value, ',', -1) AS number",
-            "_metadata.file_name AS shard",
+            "shard",
         )
         .selectExpr("ID", unquoted("SNP"), unquoted("number"), "shard")
     )
