@@ -24,13 +24,10 @@ def upper_triangle(size: int) -> list[tuple[int, int]]:
 def measure_centred(subjects: DataFrame, columns: Sequence[str]) -> Measured:
     """Measure a table and centre some columns, so that sums of their products keep their digits.
 
-    Each column's centre is in the result's figures, under its name.
+    The centre is the median, which a wild entry cannot drag away from everybody else. It is in the result's
+    figures, under the column's name.
     """
-    # A column that varies by rounding only is left alone: centred, that noise would pass for variation.
-    centres = (
-        f"if(max({name}) - min({name}) > 1e-12 * abs(avg({name})), avg({name}), 0D) AS {name}"
-        for name in map(identifier, columns)
-    )
+    centres = (f"coalesce(approx_percentile({name}, 0.5, 100), 0D) AS {name}" for name in map(identifier, columns))
     table = measure(subjects, *centres)
     shifted = {name: F.expr(f"{identifier(name)} - ({table.figures[name]!r}D)") for name in columns}
     return replace(table, frame=table.frame.withColumns(shifted))
@@ -43,12 +40,16 @@ def subject_moments(visits: DataFrame, trait: Trait, *extra: str) -> Measured:
     products of their deviations from the subject's own means. ``extra`` are further named SQL aggregates.
     """
     names = [f"double({identifier(name)})" for name in (*trait.covariates, trait.outcome)]
-    means = [f"sum({name}) / count(*) AS mean_{i}" for i, name in enumerate(names)]
+
+    # A variable that is constant within a subject is kept exact, or rounding noise could pass for variation.
+    def mean(a: str) -> str:
+        return f"if(min({a}) < max({a}), sum({a}) / count(*), min({a}))"
 
     def within(a: str, b: str) -> str:
         varies = f"min({a}) < max({a}) AND min({b}) < max({b})"
         return f"if({varies}, sum({a} * {b}) - sum({a}) * sum({b}) / count(*), 0D)"
 
+    means = [f"{mean(name)} AS mean_{i}" for i, name in enumerate(names)]
     products = [f"{within(names[i], names[j])} AS within_{i}_{j}" for i, j in upper_triangle(len(names))]
     subjects = (
         visits.where(f"PTID IS NOT NULL AND {trait.is_complete}")

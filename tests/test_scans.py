@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from locusloom.models import logistic, mixed_model, permutation, random_slope
 from locusloom.models.moments import subject_moments
@@ -105,6 +106,16 @@ def test_fits_at_the_edges_of_the_model(spark):
     assert list(found.loc["tiny_residuals", ["Estimate", "std"]]) == pytest.approx([beta[-1], std[-1]])
 
 
+def test_a_wild_entry_of_an_untyped_subject_changes_no_fit(run, known):
+    def with_wild_age(spark, folder):
+        study = Study(spark, folder)
+        visits = study.visits.withColumn("AGE", F.expr("if(PTID = 'untyped', 7e30, AGE)"))
+        moments = subject_moments(visits, COGNITIVE_SCORE)
+        return mixed_model.coefficient_table(mixed_model.fit_snp_models(moments, mixed_model.file_dosages(study.files)))
+
+    assert_close(run(with_wild_age), known.scan)
+
+
 def test_base_model_and_subject_effects(run, known):
     terms = DenseModel(known.base, COVARIATES).tests().set_axis(["(Intercept)", *COVARIATES])
     sizes = {"n_observations": len(known.base), "n_subjects": known.base.PTID.nunique()}
