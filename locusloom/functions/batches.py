@@ -1,10 +1,13 @@
 """Moving between Arrow batches and NumPy arrays inside tasks."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,17 +21,41 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that turns one batch into any number of named column sets."""
+def _map_partitions(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
+    return df.mapInArrow(lambda batches: (record_batch(columns, arrow_schema) for columns in work(batches)), struct)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in work(batch):
-                yield record_batch(columns, arrow_schema)
 
-    return df.mapInArrow(run, struct)
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that turns one batch into any number of named column sets."""
+    return _map_partitions(df, lambda batches: chain.from_iterable(map(work, batches)), schema)
+
+
+def map_small_groups(
+    df: DataFrame, keys: Sequence[str], work: Callable[[pa.Table, np.ndarray], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Hand ``work`` thousands of whole groups at a time: their rows, one group after another, and their sizes.
+
+    This spares a Python call per group. The keys must not be null, and the caller must have bounded the groups.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        unfinished = []
+        for batch in filter(len, batches):
+            rows = pa.Table.from_batches([*unfinished, batch])
+            changes = (pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy() for key in keys)
+            starts = np.flatnonzero(np.concatenate([[True], reduce(np.logical_or, changes)]))
+            unfinished = rows[starts[-1] :].to_batches()
+            if len(starts) > 1:
+                yield from work(rows[: starts[-1]], np.diff(starts))
+        if unfinished:
+            rows = pa.Table.from_batches(unfinished)
+            yield from work(rows, np.array([len(rows)]))
+
+    return _map_partitions(df.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
 def map_groups(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from locusloom.functions import text
-from locusloom.functions.batches import Columns, map_batches, padded_groups, symmetric
+from locusloom.functions.batches import Columns, as_matrix, map_small_groups, padded_groups, symmetric
 from locusloom.functions.distributions import student_p
 from locusloom.functions.sql import exprs, once
 from locusloom.models import variance_ratio
@@ -67,7 +67,7 @@ def _base_terms(moments: Measured) -> list[_Term]:
 
 
 def _stratum_sums(subjects: DataFrame, keys: Sequence[str], terms: list[_Term]) -> DataFrame:
-    """Per key, ``strata``: for each number of observations, that number and the upper triangles of B and W."""
+    """Per key and number of observations, a ``stratum``: that number and the upper triangles of B and W."""
     pairs = [(terms[i], terms[j]) for i, j in upper_triangle(len(terms))]
     between = [f"sum({a.mean} * {b.mean})" for a, b in pairs]
     within = [f"sum({product})" if (product := _within(a, b)) else "0D" for a, b in pairs]
@@ -75,15 +75,11 @@ def _stratum_sums(subjects: DataFrame, keys: Sequence[str], terms: list[_Term])
         subjects.selectExpr("*", "n_visits * copies AS size")
         .groupBy(*keys, "size")
         .agg(*exprs(f"array(double(size), {', '.join(between + within)}) AS stratum"))
-        .groupBy(*keys)
-        .agg(*exprs("flatten(collect_list(stratum)) AS strata"))
     )
 
 
-def _read_strata(batch: pa.RecordBatch, n_columns: int) -> Iterator[tuple[np.ndarray, variance_ratio.Strata]]:
-    width = 1 + n_columns * (n_columns + 1)
-    rows = batch["strata"].flatten().to_numpy().reshape(-1, width)
-    for models, sums in padded_groups(rows, batch["strata"].value_lengths().to_numpy() // width, budget=8192):
+def _read_strata(rows: pa.Table, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, variance_ratio.Strata]]:
+    for models, sums in padded_groups(as_matrix(rows["stratum"].combine_chunks()), sizes, budget=8192):
         between, within = np.split(sums[:, :, 1:], 2, axis=-1)
         yield models, variance_ratio.Strata(sums[:, :, 0], symmetric(between), symmetric(within.sum(axis=1)))
 
@@ -92,14 +88,13 @@ def _with_p_value(tests: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return tests | {"p_value": student_p(tests["t_value"], tests["df"])}
 
 
-def _test_last_term(
-    batch: pa.RecordBatch, keys: Sequence[str], n_columns: int, ratio: float | None
-) -> Iterator[Columns]:
-    for models, strata in _read_strata(batch, n_columns):
+def _test_last_term(rows: pa.Table, sizes: np.ndarray, keys: Sequence[str], ratio: float | None) -> Iterator[Columns]:
+    labels = rows.select(keys).take(np.cumsum(sizes) - 1)
+    for models, strata in _read_strata(rows, sizes):
         with np.errstate(all="ignore"):
             fits = variance_ratio.fit(strata, ratio)
         tested = {name: values[:, -1] if values.ndim > 1 else values for name, values in fits.items()}
-        yield _with_p_value(tested) | {key: batch[key].take(models) for key in keys}
+        yield _with_p_value(tested) | {key: labels[key].to_numpy()[models] for key in keys}
 
 
 def cell_dosages(cells: DataFrame, keys: Sequence[str] = ("SNP",), unique: bool = False) -> DataFrame:
@@ -142,9 +137,10 @@ def fit_snp_models(
         tested.append(_Term(adjusted_for[-1].variable, dosed=True))
     terms = [*adjusted_for, *tested, outcome]
     subjects = dosages.where("dosage IS NOT NULL").join(moments.as_lookup(), "PTID")
-    return map_batches(
+    return map_small_groups(
         _stratum_sums(subjects, keys, terms),
-        partial(_test_last_term, keys=keys, n_columns=len(terms), ratio=ratio),
+        keys,
+        partial(_test_last_term, keys=keys, ratio=ratio),
         f"{dosages.select(*keys).schema.toDDL()}, {_FIT_SCHEMA}",
     )
 
@@ -168,15 +164,16 @@ def fit_base_model(moments: Measured, copies: DataFrame, trait: Trait) -> DataFr
     terms, centres = _base_terms(moments), np.array(centres_of(moments))
     names = ["(Intercept)", *trait.covariates]
 
-    def report(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for _, strata in _read_strata(batch, len(terms)):
+    def report(rows: pa.Table, sizes: np.ndarray) -> Iterator[Columns]:
+        for _, strata in _read_strata(rows, sizes):
             with np.errstate(all="ignore"):
                 fits = variance_ratio.fit(strata, centres=centres)
             per_term = {name: np.resize(values, len(names)) for name, values in fits.items()}
             yield _with_p_value(per_term) | {"term": names}
 
-    sums = _stratum_sums(moments.frame.join(copies, "PTID"), [], terms).where("size(strata) > 0")
-    return map_batches(sums, report, f"term string, {_FIT_SCHEMA}").where("status = 'ok'").drop("status")
+    sums = _stratum_sums(moments.frame.join(copies, "PTID"), [], terms).selectExpr("*", "'base' AS model")
+    fitted = map_small_groups(sums, ["model"], report, f"term string, {_FIT_SCHEMA}")
+    return fitted.where("status = 'ok'").drop("status")
 
 
 class BaseModel(NamedTuple):

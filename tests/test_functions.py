@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from locusloom.functions import distributions, sql, text, variants
-from locusloom.functions.batches import padded_groups
+from locusloom.functions.batches import map_small_groups, padded_groups
 from tests import brute_force
 
 
@@ -67,6 +67,16 @@ def test_equilibrium_p_for_a_billion_subjects():
     assert distributions.equilibrium_p(500_000_000, 0, 500_000_000) == 0
 
 
+def test_small_groups_stay_whole_across_arrow_batches(spark, settings):
+    def sizes_by_key(rows, sizes):
+        yield {"key": rows["key"].to_numpy()[np.cumsum(sizes) - 1], "size": sizes}
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = spark.range(400).selectExpr("bigint(sqrt(id)) AS key")
+    found = map_small_groups(rows, ["key"], sizes_by_key, "key bigint, size bigint")
+    assert sorted(found.collect()) == [(key, 2 * key + 1) for key in range(20)]
+
+
 @given(st.lists(st.integers(1, 9), min_size=1, max_size=12))
 def test_padded_groups_hold_every_run_once(lengths):
     rows = np.repeat(np.arange(1.0, len(lengths) + 1), lengths)[:, None]
