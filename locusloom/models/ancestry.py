@@ -1,6 +1,7 @@
 """Ancestry from genotypes: principal components, and clusters of subjects in their plane."""
 
 import math
+import warnings
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -97,6 +98,8 @@ def _iterated_components(cells: DataFrame, names: list[str], tolerance: float =
         # The next basis is an orthonormal one of the current basis's image.
         lengths, axes = _leading_axes(sums[k:, k:], k)
         basis = both.selectExpr("SNP", *combined(new, axes / np.sqrt(np.where(lengths > 0, lengths, 1)), old))
+    else:
+        warnings.warn("The leading components are nearly tied with later ones and did not converge.", stacklevel=3)
     return times_cells(both.selectExpr("SNP", *combined(old, turn, names)), "SNP", "PTID", names)
 
 

@@ -28,6 +28,9 @@ CELLS_PER_BLOCK = 2_000_000
 
 BLOCK = ["batch", "block"]
 
+# A subject line as a matrix row, but for its PTID.
+_AS_WRITTEN = ("string(NULL) AS snp_header", "line_text", "n_snp_columns AS width", "array(file_name) AS file_names")
+
 # Facts about some SNPs of a block: equally long arrays by name, among them each SNP's ``column`` in the block.
 SnpDetails = dict[str, np.ndarray]
 
@@ -110,12 +113,6 @@ def blocks_of(batch: pa.RecordBatch, size: int = 256) -> Iterator[Block]:
         yield Block(pa.Table.from_batches([batch.slice(start, size)]))
 
 
-def _as_written(subject_lines: DataFrame) -> DataFrame:
-    return subject_lines.selectExpr(
-        "PTID", "string(NULL) AS snp_header", "line_text", "n_snp_columns AS width", "array(file_name) AS file_names"
-    )
-
-
 @dataclass(frozen=True)
 class GenotypeMatrix:
     """The dosages of ``genotypes.subject_dosages`` with one row per subject, still as comma-separated text.
@@ -147,11 +144,13 @@ class GenotypeMatrix:
             "size(cells) AS width",
             "file_names",
         )
-        return cls(files, checkpoint(_as_written(unique).union(rewritten)), subjects_per_block)
+        return cls(files, checkpoint(unique.selectExpr("PTID", *_AS_WRITTEN).union(rewritten)), subjects_per_block)
 
     def unmerged(self) -> "GenotypeMatrix":
-        """The same files with one row per line, so that a subject who was typed twice comes twice."""
-        return replace(self, rows=_as_written(self.files.subject_lines.where("PTID IS NOT NULL AND n_snp_columns > 0")))
+        """The same files with each line as a subject of its own; ``owner`` is the line's real PTID."""
+        lines = self.files.subject_lines.where("PTID IS NOT NULL AND n_snp_columns > 0")
+        label = "concat(file_name, ':', line_no) AS PTID"
+        return replace(self, rows=lines.selectExpr(label, *_AS_WRITTEN, "PTID AS owner"))
 
     def with_columns(self, *expressions: str) -> "GenotypeMatrix":
         """Add named SQL expressions to the rows."""

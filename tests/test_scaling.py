@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusloom import runtime
+from locusloom.models import panel
 from locusloom.operators import gene_mapping, intervals
+from locusloom.operators.blocks import GenotypeMatrix
 from locusloom.queries import call_sets
 from locusloom.queries.study import Study
-from tests.helpers import plan_of, rows_of
+from locusloom.sources.genotype_files import GenotypeFiles
+from tests.helpers import lines_of, plan_of, rows_of
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -53,6 +56,20 @@ def test_hot_and_null_keys_are_spread_without_changing_the_join(spark, settings,
     assert rows_of(joined) == rows_of(rows.join(side, "key", "left")) and largest_share(joined) < 0.07
 
 
+def test_blocks_stay_small_when_one_subject_fills_a_file(spark):
+    lines = lines_of(spark, plate=["PTID,rs1", *["CONTROL,1"] * 300, *(f"P{i},0" for i in range(300))])
+    matrix = GenotypeMatrix.from_files(GenotypeFiles(lines), subjects_per_block=30)
+    for rows in matrix.in_blocks().rows, matrix.unmerged().in_blocks().rows:
+        assert max(size for _, size in rows.groupBy("block").count().collect()) < 60
+
+
+def test_partial_sums_that_are_too_large_to_collect_are_merged_first(spark, monkeypatch):
+    monkeypatch.setattr(panel, "_COLLECTED_BYTES", 1)
+    monkeypatch.setattr(panel, "_FAN_IN", 3)
+    total = panel.sum_over_rows(spark.range(0, 100, 1, 7), lambda batch: batch["id"].to_numpy().sum(), (1,))
+    assert total.tolist() == [4950]
+
+
 def test_gene_mapping_is_an_equi_join_over_a_pruned_scan(spark, odd_study):
     study = Study(spark, odd_study)
     plan = plan_of(gene_mapping.map_snps_to_genes(study.snp_table, study.gene_table))
