@@ -58,6 +58,12 @@ def map_small_groups(
     return _map_partitions(df.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
+def task_count(df: DataFrame) -> int:
+    """A fixed number of partitions for costly rows, which Spark would lump together if judged by their few bytes."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+
+
 def map_groups(
     df: DataFrame, keys: list[str], work: Callable[[pa.Table], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -69,10 +75,7 @@ def map_groups(
         for columns in work(pa.Table.from_batches(group)):
             yield record_batch(columns, arrow_schema)
 
-    # A fixed number of partitions: judged by their few bytes, these costly groups would be lumped together.
-    spark = df.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    return df.repartition(partitions, *keys).groupBy(*keys).applyInArrow(run, struct)
+    return df.repartition(task_count(df), *keys).groupBy(*keys).applyInArrow(run, struct)
 
 
 def as_matrix(column: pa.ListArray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Graph steps over edge tables with text nodes. Each pass of a loop is checkpointed."""
+"""Graph steps over edge tables. Each pass of a loop is checkpointed."""
 
 import itertools
 import math
@@ -14,6 +14,8 @@ from locusloom.runtime import checkpoint, measure, salted_join
 # The most edges that one task works through in memory.
 EDGES_PER_TASK = 200_000
 
+Node = str | int
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
@@ -21,9 +23,9 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
+    parents: dict[Node, Node] = {}
 
-    def root(node: str) -> str:
+    def root(node: Node) -> Node:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = parents[parent]
             node = parents[node]
@@ -39,6 +41,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label the linked nodes of (a, b) edges: (node, component), the label being one of the component's nodes.
 
+    Nodes are strings or longs.
     Each pass merges every node into its neighbour with the least hash. With a fresh hash per pass,
     any graph shrinks by a constant factor, so even long chains take logarithmically many passes
     (Bögeholz, Brand and Todor 2020). Hubs are no burden, as the choice is a plain aggregate. Once at
@@ -61,7 +64,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
-    labels = measure(remaining.frame.coalesce(1).mapInArrow(_union_find, "node string, component string"))
+    kind = dict(edges.dtypes)["a"]
+    labels = measure(remaining.frame.coalesce(1).mapInArrow(_union_find, f"node {kind}, component {kind}"))
     for merged in reversed(merges):
         finals = labels.select("node AS component", "component AS final")
         relabelled = salted_join(merged.frame, finals, ["component"], "left")

@@ -1,6 +1,7 @@
 """Numbering and running aggregates that never put a whole table or a whole group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -10,25 +11,44 @@ from locusloom.runtime import checkpoint, with_group_totals
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+def _sorted_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    return checkpoint(
+        df.orderBy(*exprs(*order)).selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
+        )
+    )
+
+
+def _of_range(values: Mapping[int, int]) -> str:
+    """SQL that looks up the value of a row's range."""
+    listed = ", ".join(f"{values.get(index, 0)}L" for index in range(max(values, default=0) + 1))
+    return f"array({listed})[_range]"
+
+
 def with_row_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort by the SQL expressions ``order`` and number the rows from 1. The result stays in that order.
 
     Each range of the sort numbers its own rows; only one count per partition is collected.
     """
-    ranges = checkpoint(
-        df.orderBy(*exprs(*order)).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
-        )
-    )
+    ranges = _sorted_ranges(df, order)
     sizes = sorted(ranges.groupBy("_range").agg(*exprs("count(*)", "max(_serial)")).collect())
-    shifts, total = [0] * (sizes[-1][0] + 1 if sizes else 1), 0
-    for index, n_rows, last_serial in sizes:
-        total += n_rows
-        shifts[index] = total - last_serial
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
+    totals = accumulate(n_rows for _, n_rows, _ in sizes)
+    shift = _of_range({index: total - last_serial for (index, _, last_serial), total in zip(sizes, totals)})
     return ranges.selectExpr(f"_serial + {shift} AS {name}", "*").drop("_range", "_serial")
 
 
+def with_earlier_total(df: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of the whole number ``value`` over all rows that come earlier in ``order``.
+
+    Each range of the sort adds up its own rows; only one sum per partition is collected.
+    """
+    ranges = _sorted_ranges(df, order)
+    sums = dict(sorted(ranges.groupBy("_range").agg(*exprs(f"sum({value})")).collect()))
+    carried = _of_range(dict(zip(sums, accumulate(sums.values(), initial=0))))
+    within = f"coalesce(sum({value}) OVER (PARTITION BY _range ORDER BY _serial {_EARLIER_ROWS}), 0)"
+    return ranges.selectExpr("*", f"{carried} + {within} AS {name}").drop("_range", "_serial")
+
+
 def with_place_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``place`` (from 1) in its group and the ``group_size``. Null is a key like any other."""
     rows = with_row_number(df, [*keys, *order], "_row").selectExpr("*", f"struct({', '.join(keys)}) AS _group")

@@ -5,7 +5,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 from urllib.parse import urlparse
@@ -18,9 +18,14 @@ from locusloom.functions.sql import exprs, identifier
 
 BROADCAST_BYTES = 64 << 20
 
+# What a broadcast hash table spends on each row beyond its values.
+ROW_OVERHEAD_BYTES = 48
+
 # A join key with more than this much data is spread over several tasks.
 BYTES_PER_SALT = 128 << 20
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -52,6 +57,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into a Parquet table in the shared folder, and free the shuffles that led to it.
+
+    This suits wide or large tables better than ``checkpoint``, as later steps read only the columns they need.
+    """
+    spark = df.sparkSession
+    path, earlier = scratch_path(spark, "table"), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.option("parquet.block.size", 32 << 20).parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table with its true size and any other figures observed while it was written."""
@@ -64,22 +84,26 @@ class Measured:
     @property
     def can_broadcast(self) -> bool:
         switched_off = self.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return self.n_bytes <= BROADCAST_BYTES and not switched_off
+        return self.n_bytes + ROW_OVERHEAD_BYTES * self.n_rows <= BROADCAST_BYTES and not switched_off
 
     def select(self, *columns: str) -> "Measured":
         """Pick and rename columns. The measured size remains an upper bound."""
         return replace(self, frame=self.frame.selectExpr(*columns))
 
+    def where(self, condition: str) -> "Measured":
+        """Filter the rows. The measured size remains an upper bound."""
+        return replace(self, frame=self.frame.where(condition))
+
     def as_lookup(self) -> DataFrame:
         """The table as a join side: broadcast if small, otherwise sort-merged."""
         return self.frame.hint("broadcast" if self.can_broadcast else "merge")
 
 
-def measure(df: DataFrame, *aggregates: str) -> Measured:
-    """Checkpoint ``df``, taking its size and the named SQL ``aggregates`` in the same pass."""
+def measure(df: DataFrame, *aggregates: str, keep: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+    """Checkpoint or ``stage`` ``df``, taking its size and the named SQL ``aggregates`` in the same pass."""
     observation = Observation()
     observed = exprs("count(*) AS n_rows", f"coalesce(sum({_row_bytes(df)}), 0) AS n_bytes", *aggregates)
-    frame = checkpoint(df.observe(observation, *observed))
+    frame = keep(df.observe(observation, *observed))
     figures = dict(observation.get)
     return Measured(frame, figures.pop("n_rows"), figures.pop("n_bytes"), figures)
 
@@ -140,6 +164,8 @@ def _bytes_of(value: str, data_type: T.DataType) -> str:
         return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, T.ArrayType):
         item = _bytes_of("item", data_type.elementType)
+        if isinstance(data_type.elementType, T.NumericType):
+            return f"24L + {item} * coalesce(array_size({value}), 0)"
         return f"24L + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
     if isinstance(data_type, T.MapType):
         entry = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)

@@ -40,3 +40,10 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 def finished(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match a glob pattern and hold the success marker."""
     return [path.removesuffix(f"/{SUCCESS}") for path in matching(spark, f"{pattern}/{SUCCESS}")]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, spark._jvm.org.apache.hadoop.fs.Path(new_path)):
+        raise OSError(f"Could not rename {path} to {new_path}.")

@@ -11,7 +11,10 @@ def spark(tmp_path_factory):
         "locusloom tests",
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # The tests run many tiny jobs, which start faster without the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

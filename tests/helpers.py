@@ -10,19 +10,20 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from locusloom.queries.study import SCHEMAS
 from locusloom.sources.lines import LINES_SCHEMA
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def run_sql(query: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL over a study folder."""
+    """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
 
 
