@@ -100,9 +100,9 @@ def _test_last_term(rows: pa.Table, sizes: np.ndarray, keys: Sequence[str], rati
 def cell_dosages(cells: DataFrame, keys: Sequence[str] = ("SNP",), unique: bool = False) -> DataFrame:
     """Model input from raw (PTID, keys..., number) cells, where every numeric cell counts, repeats included.
 
-    Gives (PTID, keys..., dosage, copies, spread). Cells known to be ``unique`` need no shuffle.
+    Gives (PTID, keys..., dosage, copies, spread). Cells known to be ``unique`` need no shuffle, and keep their columns.
     """
-    numbers = cells.selectExpr("PTID", *keys, once(text.dosage_number("number"), "dosage"))
+    numbers = cells.selectExpr("*", once(text.dosage_number("number"), "dosage"))
     if unique:
         return numbers.selectExpr("*", *_ONE_CELL)
     return numbers.groupBy("PTID", *keys).agg(
@@ -110,10 +110,11 @@ def cell_dosages(cells: DataFrame, keys: Sequence[str] = ("SNP",), unique: bool
     )
 
 
-def file_dosages(files: GenotypeFiles) -> DataFrame:
-    """``cell_dosages`` of all cells of the genotype files."""
-    unique, retyped = files.cells_by_repetition()
-    return cell_dosages(unique, unique=True).union(cell_dosages(retyped))
+def scan_files(moments: Measured, files: GenotypeFiles, ratio: float | None = None) -> DataFrame:
+    """``fit_snp_models`` on all cells of the files. Those of subjects typed once go straight into the partial sums."""
+    unique, retyped = files.cells_by_repetition(moments)
+    merged = cell_dosages(retyped).join(moments.as_lookup(), "PTID")
+    return fit_snp_models(moments, cell_dosages(unique, unique=True).select(merged.columns).union(merged), ratio=ratio)
 
 
 def fit_snp_models(
@@ -128,17 +129,20 @@ def fit_snp_models(
     With ``interaction``, the dosage times the last covariate is added and tested instead. With a
     ``ratio`` of subject to residual variance, that is used rather than estimated per model. Every key
     with data gets a row, whose ``status`` is ``ok``, ``too_few``, ``rank_deficient`` or ``no_fit``.
+
+    Dosages that already carry their subject's moments are not joined with them again.
     """
     if "copies" not in dosages.columns:
-        dosages = dosages.selectExpr(*keys, "PTID", "double(dosage)", *_ONE_CELL)
+        dosages = dosages.withColumn("dosage", dosages["dosage"].cast("double")).selectExpr("*", *_ONE_CELL)
+    if "n_visits" not in dosages.columns:
+        dosages = dosages.join(moments.as_lookup(), "PTID")
     *adjusted_for, outcome = _base_terms(moments)
     tested = [_Term(None, dosed=True)]
     if interaction:
         tested.append(_Term(adjusted_for[-1].variable, dosed=True))
     terms = [*adjusted_for, *tested, outcome]
-    subjects = dosages.where("dosage IS NOT NULL").join(moments.as_lookup(), "PTID")
     return map_small_groups(
-        _stratum_sums(subjects, keys, terms),
+        _stratum_sums(dosages.where("dosage IS NOT NULL"), keys, terms),
         keys,
         partial(_test_last_term, keys=keys, ratio=ratio),
         f"{dosages.select(*keys).schema.toDDL()}, {_FIT_SCHEMA}",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from locusloom.functions.sql import exprs
 from locusloom.operators.cohort import cast_numeric
-from locusloom.runtime import checkpoint, lookup_side, with_group_totals
+from locusloom.runtime import checkpoint, salted_join, with_group_totals
 
 
 def meta_analysis(hits: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def polygenic_scores(dosages: DataFrame, pooled: DataFrame) -> DataFrame:
     means = dosages.groupBy("SNP").agg(*exprs("avg(dosage) AS mean_dosage")).dropna()
     weights = pooled.selectExpr("snp AS SNP", "trait", "pooled_beta").join(means, "SNP")
     return (
-        dosages.join(lookup_side(weights), "SNP")
+        salted_join(dosages, weights, ["SNP"], spread_by="PTID")
         .groupBy("PTID", "trait")
         .agg(
             *exprs(

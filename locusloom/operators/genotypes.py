@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from locusloom.functions import text
 from locusloom.functions.batches import map_batches
 from locusloom.functions.distributions import equilibrium_p
 from locusloom.functions.sql import compare_share, exprs, identifier, once
-from locusloom.runtime import checkpoint, lookup_side, with_group_totals
+from locusloom.runtime import Measured, checkpoint, lookup_side, measure, salted_join, with_group_totals
 from locusloom.sources.genotype_files import GenotypeFiles
 
 # Copies of the rarer allele, and of both alleles, over the columns of ``snp_quality``.
@@ -47,21 +48,22 @@ def current_calls(calls: DataFrame) -> DataFrame:
 def repeat_discordance(calls: DataFrame) -> DataFrame:
     """Per panel SNP: how often calls fail, and how often a subject's successful calls disagree.
 
-    A call that was sent twice counts once. The disagreement between repeats estimates the assay's error.
+    A call that was sent twice counts once, and one without a subject is nobody's repeat. The disagreement between
+    repeats estimates the assay's error.
     """
+    repeats = "ptid IS NOT NULL AND count(dosage) > 1 AS retyped", "min(dosage) < max(dosage) AS disagree"
     return (
-        calls.where("ptid IS NOT NULL")
-        .select("snp", "ptid", "call_id", "dosage")
+        calls.select("snp", "ptid", "call_id", "dosage")
         .distinct()
         .groupBy("snp", "ptid")
-        .agg(*exprs("count(*) AS n", "count(dosage) AS n_called", "min(dosage) < max(dosage) AS disagree"))
+        .agg(*exprs("count(*) AS n", "count(dosage) AS n_called", *repeats))
         .groupBy("snp")
         .agg(
             *exprs(
                 "sum(n) AS n_calls",
                 "sum(n - n_called) AS n_failed",
-                "count_if(n_called > 1) AS n_retyped",
-                "count_if(disagree) AS n_discordant",
+                "count_if(retyped) AS n_retyped",
+                "count_if(retyped AND disagree) AS n_discordant",
             )
         )
         .selectExpr("*", "try_divide(n_discordant, n_retyped) AS discordance")
@@ -83,11 +85,11 @@ def _with_valid_dosage(cells: DataFrame) -> DataFrame:
     return numbers.selectExpr("*", "CASE WHEN value >= 0 AND value <= 2 THEN value END AS dosage")
 
 
-def merge_cells(cells: DataFrame) -> DataFrame:
-    """Settle the cells of each (PTID, SNP): ``n_cells``, ``dosage``, ``conflict`` and the least ``column_no``."""
+def merge_cells(cells: DataFrame, *within: str) -> DataFrame:
+    """Settle the cells of each (within..., PTID, SNP): ``n_cells``, ``dosage``, ``conflict``, least ``column_no``."""
     return (
         _with_valid_dosage(cells)
-        .groupBy("PTID", "SNP")
+        .groupBy(*within, "PTID", "SNP")
         .agg(
             *exprs(
                 "count(*) AS n_cells",
@@ -99,19 +101,25 @@ def merge_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def subject_dosages(files: GenotypeFiles) -> DataFrame:
+def subject_dosages(files: GenotypeFiles, subjects: Measured | None = None) -> DataFrame:
     """One row per subject and SNP over all files, with ``n_cells``, ``dosage``, ``hard_call`` and ``conflict``.
 
     A cell is valid if it is a number from 0 to 2. The dosage is null if no cell is valid or if valid
     cells differ, which is a conflict. The hard call is the dosage rounded, halves up.
+
+    Given a table of ``subjects``, only those get rows, with its columns. That spares a join of all cells.
     """
-    unique, retyped = files.cells_by_repetition()
+    unique, retyped = files.cells_by_repetition(subjects)
+    merged = merge_cells(retyped).drop("column_no")
+    further = subjects.frame.drop("PTID").columns if subjects else []
+    if subjects:
+        merged = merged.join(subjects.as_lookup(), "PTID")
     hard_call = "int(dosage >= 0.5D) + int(dosage >= 1.5D) AS hard_call"
     return (
         _with_valid_dosage(unique)
-        .selectExpr("PTID", "SNP", "1L AS n_cells", "dosage", "false AS conflict")
-        .union(merge_cells(retyped).drop("column_no"))
-        .selectExpr("PTID", "SNP", "n_cells", "dosage", hard_call, "conflict")
+        .selectExpr("PTID", "SNP", "1L AS n_cells", "dosage", "false AS conflict", *further)
+        .union(merged)
+        .selectExpr("PTID", "SNP", "n_cells", "dosage", hard_call, "conflict", *further)
     )
 
 
@@ -140,7 +148,7 @@ def subject_quality(dosages: DataFrame) -> DataFrame:
     """Each subject's call rate, and their heterozygous calls against what the SNPs' frequencies predict."""
     chances = snp_quality(dosages).selectExpr("SNP", "2 * frequency * (1 - frequency) AS chance")
     return (
-        dosages.join(lookup_side(chances), "SNP")
+        salted_join(dosages, chances, ["SNP"], spread_by="PTID")
         .groupBy("PTID")
         .agg(
             *exprs(
@@ -157,34 +165,39 @@ def subject_quality(dosages: DataFrame) -> DataFrame:
 
 
 def quality_filter(
-    dosages: DataFrame,
+    files: GenotypeFiles,
     subject_call_rate: Fraction = Fraction(90, 100),
     snp_call_rate: Fraction = Fraction(95, 100),
     minor_frequency: Fraction = Fraction(1, 100),
-) -> DataFrame:
-    """Drop poorly called subjects and then, judged among the rest, poorly called or very rare SNPs."""
-    poor_subjects = (
-        dosages.groupBy("PTID")
+) -> tuple[Measured, DataFrame]:
+    """The well-called subjects and, judged among them, the SNPs that are well called and not very rare."""
+    subjects = measure(
+        subject_dosages(files)
+        .groupBy("PTID")
         .agg(*exprs("count(dosage) AS n_called", "count(*) AS n_snps"))
-        .where(compare_share("n_called", "n_snps", "<", subject_call_rate))
+        .where(compare_share("n_called", "n_snps", ">=", subject_call_rate))
+        .select("PTID")
     )
-    remaining = dosages.join(lookup_side(poor_subjects.select("PTID")), "PTID", "left_anti")
-    good_snps = (
-        snp_quality(remaining)
+    snps = (
+        snp_quality(subject_dosages(files, subjects))
         .where(compare_share("n_called", "n_subjects", ">=", snp_call_rate))
         .where(compare_share(MINOR_ALLELES, ALLELES, ">=", minor_frequency))
     )
-    return remaining.join(lookup_side(good_snps.select("SNP")), "SNP", "left_semi")
+    return subjects, snps.select("SNP")
 
 
 def batch_effects(files: GenotypeFiles) -> DataFrame:
     """Compare each SNP's allele frequency in each file with that in all other files that have it.
 
     A large ``z_value`` points to a failed probe, or to a file that counts the other allele. Merging such a
-    file would put a false signal into the scan.
+    file would put a false signal into the scan. A subject counts once per file, and lines without one not at all.
     """
+    unique, retyped = files.cells_by_repetition()
+    columns = "SNP", "file_name", "dosage"
     per_file = checkpoint(
-        _with_valid_dosage(files.cells())
+        _with_valid_dosage(unique)
+        .select(*columns)
+        .union(merge_cells(retyped, "file_name").select(*columns))
         .where("dosage IS NOT NULL")
         .groupBy("SNP", "file_name")
         .agg(*exprs("count(*) AS n_called", "sum(dosage) AS alleles"))
@@ -210,8 +223,9 @@ def equilibrium_test(quality: DataFrame) -> DataFrame:
     """The exact Hardy-Weinberg p-value of each called SNP of ``snp_quality``."""
 
     def test(batch: pa.RecordBatch):
-        columns = batch.to_pydict()
-        yield columns | {"p_value": list(map(equilibrium_p, columns["n_0"], columns["n_1"], columns["n_2"]))}
+        columns = dict(zip(batch.column_names, batch.columns))
+        distinct, places = np.unique(np.column_stack(batch.columns[1:]), axis=0, return_inverse=True)
+        yield columns | {"p_value": np.array([equilibrium_p(*counts) for counts in distinct.tolist()])[places]}
 
     counts = quality.where("n_called > 0").select("SNP", "n_0", "n_1", "n_2")
     return map_batches(counts, test, "SNP string, n_0 bigint, n_1 bigint, n_2 bigint, p_value double")
@@ -244,11 +258,10 @@ def rare_snps(quality: DataFrame, below: Fraction = Fraction(1, 20)) -> DataFram
     return rare.selectExpr("SNP", "n_2 > n_0 AS flipped")
 
 
-def gene_burdens(dosages: DataFrame, gene_snps: DataFrame) -> DataFrame:
+def gene_burdens(dosages: DataFrame, gene_snps: Measured) -> DataFrame:
     """(GID, PTID, dosage): the rare alleles that a subject carries over a gene's (GID, SNP, flipped)."""
     return (
-        dosages.where("hard_call IS NOT NULL")
-        .join(gene_snps, "SNP")
+        salted_join(dosages.where("hard_call IS NOT NULL"), gene_snps, ["SNP"], spread_by="PTID")
         .groupBy("GID", "PTID")
         .agg(*exprs("double(sum(if(flipped, 2 - hard_call, hard_call))) AS dosage"))
     )

@@ -25,11 +25,13 @@ def annotate_csv(
     save_path: str,
     format: str = "parquet",
     single_file: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Add a stored table's non-array columns to every row of a CSV list and write one CSV file.
 
     The list's ``by_x`` is matched with the table's ``by_y``. For a result too large for one file,
-    turn ``single_file`` off. Returns the written rows.
+    turn ``single_file`` off. Saying whether any cell holds a line break, by ``multiline``, saves a pass
+    over the list. Returns the written rows.
     """
     table = read_table(spark, table_path, format)
-    return annotate_list(read_csv(spark, csv_path), table, by_x, by_y, save_path, single_file)
+    return annotate_list(read_csv(spark, csv_path, multiline=multiline), table, by_x, by_y, save_path, single_file)

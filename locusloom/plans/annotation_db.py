@@ -50,13 +50,17 @@ def build_annotation_db(
     gene_table_path: str,
     snp_table_path: str,
     format: str = "parquet",
+    snp_partitions: int | None = None,
 ) -> AnnotationDatabase:
-    """Replace the stored gene bank, gene table and SNP table, from GFF3 files and the SNP bank."""
+    """Replace the stored gene bank, gene table and SNP table, from GFF3 files and the SNP bank.
+
+    ``snp_partitions`` spreads the SNP table evenly over that many files, at the cost of a shuffle.
+    """
     gene_bank = store_gene_bank(spark, gff_path, gene_bank_path, format)
     return AnnotationDatabase(
         gene_bank,
         write_table(features.gene_table(gene_bank), gene_table_path, format),
-        write_table(snps.snp_table(read_snp_bank(spark, snp_bank_path)), snp_table_path, format),
+        write_table(snps.snp_table(read_snp_bank(spark, snp_bank_path)), snp_table_path, format, snp_partitions),
     )
 
 
@@ -71,6 +75,7 @@ def map_snps_to_genes(
     snp_bank_path: str | None = None,
     gene_bank_path: str | None = None,
     format: str = "parquet",
+    snp_partitions: int | None = None,
 ) -> DataFrame:
     """Pair every SNP with each gene that it lies in or within ``flank`` bases of, and store the map.
 
@@ -81,7 +86,7 @@ def map_snps_to_genes(
         gene_table, snp_table = (read_table(spark, path, format) for path in (gene_table_path, snp_table_path))
     elif gff_path and snp_bank_path and gene_bank_path:
         _, gene_table, snp_table = build_annotation_db(
-            spark, gff_path, snp_bank_path, gene_bank_path, gene_table_path, snp_table_path, format
+            spark, gff_path, snp_bank_path, gene_bank_path, gene_table_path, snp_table_path, format, snp_partitions
         )
     else:
         raise ValueError("Building the database needs gff_path, snp_bank_path and gene_bank_path.")

@@ -1,6 +1,9 @@
 -- uses: numeric_cells
-WITH files AS (
-    SELECT SNP, file_name, count(*) AS n, sum(value) AS total FROM numeric_cells WHERE value BETWEEN 0 AND 2 GROUP BY ALL
+WITH settled AS (
+    SELECT SNP, file_name, min(value) AS dosage FROM numeric_cells WHERE PTID IS NOT NULL AND value BETWEEN 0 AND 2
+    GROUP BY SNP, file_name, PTID HAVING min(value) = max(value)
+), files AS (
+    SELECT SNP, file_name, count(*) AS n, sum(dosage) AS total FROM settled GROUP BY ALL
 ), compared AS (
     SELECT a.*, sum(b.n) AS other_n, sum(b.total) AS other_total, (a.total + other_total) / (a.n + other_n) / 2 AS p
     FROM files AS a JOIN files AS b ON a.SNP = b.SNP AND a.file_name <> b.file_name GROUP BY 1, 2, 3, 4

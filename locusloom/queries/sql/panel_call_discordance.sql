@@ -4,6 +4,6 @@ SELECT snp, count(DISTINCT call_id) AS n_calls, count(DISTINCT call_id) FILTER (
 FROM (
     SELECT *, count(DISTINCT call_id) FILTER (dosage IS NOT NULL) OVER own AS successes,
            count(DISTINCT dosage) OVER own AS readings
-    FROM panel_calls WHERE ptid IS NOT NULL WINDOW own AS (PARTITION BY snp, ptid)
+    FROM panel_calls WINDOW own AS (PARTITION BY snp, ptid)
 )
 GROUP BY snp

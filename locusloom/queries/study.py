@@ -135,7 +135,7 @@ class Study:
     @cached_property
     def fits(self) -> DataFrame:
         """The fits of the plain association scan, failed ones included."""
-        return mixed_model.fit_snp_models(self.moments, mixed_model.file_dosages(self.files))
+        return mixed_model.scan_files(self.moments, self.files)
 
     @cached_property
     def coefficients(self) -> DataFrame:

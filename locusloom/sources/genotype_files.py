@@ -4,6 +4,7 @@ The files are never read as one Spark column per SNP. Each line stays text until
 its file's header and exploded, so files may be of any width and may differ in their columns.
 """
 
+import warnings
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -11,19 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locusloom.functions.sql import exprs, literal, once
 from locusloom.runtime import Measured, lookup_side, measure, salted_join
-from locusloom.sources.lines import read_lines, spread
+from locusloom.sources.lines import FOLDER_NAME, read_lines, spread
+
+# Stands for the commas inside quoted cells while a line is cut at the others: the ASCII unit separator.
+_INNER_COMMA = r"'\u001F'"
+
+
+def _unquoted(lines: DataFrame) -> DataFrame:
+    """The lines with the quotes taken off their cells."""
+    cells = """regexp_extract_all(concat(line_text, ','), '("(?:[^"]++|"")*+"|[^,]*+),')"""
+    inner = f"""replace(replace(substr(cell, 2, length(cell) - 2), '""', '"'), ',', {_INNER_COMMA})"""
+    plain = f"""array_join(transform({cells}, cell -> if(cell LIKE '"%"', {inner}, cell)), ',')"""
+    return lines.selectExpr("file_name", "line_no", once(plain, "line_text"))
 
 
 class GenotypeFiles:
     """Views of a set of genotype files, given as a table of numbered lines.
 
     SNP columns are those named in ``snp_columns``, or by default those whose name contains ``rs``.
-    Whatever the ``subject`` column is called in the files, it comes out as ``PTID``.
+    Whatever the ``subject`` column is called in the files, it comes out as ``PTID``. If ``quoted``, any cell may
+    stand in double quotes, and may then hold commas and doubled quotes.
     """
 
-    def __init__(self, lines: DataFrame, subject: str = "PTID", snp_columns: Sequence[str] | None = None):
+    def __init__(
+        self, lines: DataFrame, subject: str = "PTID", snp_columns: Sequence[str] | None = None, quoted: bool = False
+    ):
         self._lines = lines
         self._subject = subject
+        self._quoted = quoted
         self._is_snp = (
             "contains(name, 'rs')"
             if snp_columns is None
@@ -40,9 +56,9 @@ class GenotypeFiles:
 
         ``snp_names`` has one entry per column, null where that is no SNP, and ``snp_header`` is the same as text.
         """
-        return measure(
-            self._lines.where("line_no = 1")
-            .selectExpr("file_name", "split(line_text, ',') AS names")
+        headers = measure(
+            self._plain(self._lines.where("line_no = 1"))
+            .selectExpr("file_name", f"transform(split(line_text, ','), name -> {self._value('name')}) AS names")
             .selectExpr("*", f"transform(names, name -> CASE WHEN {self._is_snp} THEN name END) AS snp_names")
             .selectExpr("*", "array_compact(snp_names) AS snps")
             .selectExpr(
@@ -52,26 +68,44 @@ class GenotypeFiles:
                 "size(array_distinct(snps)) < size(snps) AS repeats_a_snp",
                 f"int(array_position(names, {literal(self._subject)})) AS subject_column",
                 "snp_names",
-                "array_join(snp_names, ',', '') AS snp_header",
-            )
+                f"array_join(transform(snp_names, name -> replace(name, ',', {_INNER_COMMA})), ',', '') AS snp_header",
+            ),
+            "max(subject_column) AS last_subject_column",
         )
+        if headers.figures["last_subject_column"] == 0:
+            warnings.warn(f"No genotype file has the column {self._subject}. Are the headers quoted?", stacklevel=3)
+        return headers
+
+    def _plain(self, lines: DataFrame) -> DataFrame:
+        return _unquoted(lines) if self._quoted else lines
+
+    def _value(self, cell: str) -> str:
+        return f"replace({cell}, {_INNER_COMMA}, ',')" if self._quoted else cell
 
     @cached_property
     def subject_lines(self) -> DataFrame:
         """Every non-empty line below a header, with that header's columns and the line's ``PTID``."""
-        return self._with_headers(self._lines)
+        return self._with_subject(self._lines, self.headers)
+
+    @cached_property
+    def _bare_lines(self) -> DataFrame:
+        """The lines with only their ``PTID``, and spread over all cores if the input is small."""
+        return self._with_subject(spread(self._lines, in_runs=True), self.headers.select("file_name", "subject_column"))
 
     @cached_property
     def lines_to_melt(self) -> DataFrame:
-        """``subject_lines``, spread over all cores if the input is small."""
-        return self._with_headers(spread(self._lines, in_runs=True))
+        """The subject lines with what ``melt`` needs."""
+        return self._with_snp_names(self._bare_lines)
 
-    def _with_headers(self, lines: DataFrame) -> DataFrame:
+    def _with_subject(self, lines: DataFrame, headers: Measured) -> DataFrame:
         padded = "concat(line_text, repeat(',', subject_column))"
         subject = f"nullif(substring_index(substring_index({padded}, ',', subject_column), ',', -1), '')"
-        body = lines.where("line_no > 1 AND line_text != ''")
-        headed = salted_join(body, self.headers, ["file_name"], spread_by="line_no")
-        return headed.selectExpr("*", once(subject, "PTID"))
+        body = self._plain(lines.where("line_no > 1 AND line_text != ''"))
+        headed = salted_join(body, headers, ["file_name"], spread_by="line_no")
+        return headed.selectExpr("*", once(self._value(subject), "PTID"))
+
+    def _with_snp_names(self, lines: DataFrame) -> DataFrame:
+        return salted_join(lines, self.headers.select("file_name", "snp_names"), ["file_name"], spread_by="line_no")
 
     @cached_property
     def _retyped_subjects(self) -> DataFrame:
@@ -97,7 +131,7 @@ class GenotypeFiles:
     def cells(self) -> DataFrame:
         """The long form: one row per subject line and SNP column, with the cell as written."""
         cells = melt(self.lines_to_melt, ["file_name", "line_no", "PTID"])
-        return cells.select("file_name", "line_no", "column_no", "PTID", "SNP", "number")
+        return cells.selectExpr("file_name", "line_no", "column_no", "PTID", "SNP", f"{self._value('number')} number")
 
     def by_repetition(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The lines of named subjects in two parts: where each (PTID, SNP) is surely unique, and where it may repeat.
@@ -107,9 +141,20 @@ class GenotypeFiles:
         named = lines.where("PTID IS NOT NULL")
         return tuple(named.join(self._retyped_subjects, "PTID", how) for how in ("left_anti", "left_semi"))
 
-    def cells_by_repetition(self) -> tuple[DataFrame, DataFrame]:
-        """The cells of the two parts of ``by_repetition``."""
-        return tuple(melt(lines, ["PTID"]) for lines in self.by_repetition(self.lines_to_melt))
+    def cells_by_repetition(self, subjects: Measured | None = None) -> tuple[DataFrame, DataFrame]:
+        """The cells of the two parts of ``by_repetition``, with their ``file_name``.
+
+        Given a table with one row per PTID, the first part has only those ``subjects``, and their columns. They
+        are joined to whole lines, before headers are attached, so neither cells nor headers are shuffled for it.
+        """
+        unique, retyped = self.by_repetition(self._bare_lines)
+        keep = subjects.frame.columns if subjects else ["PTID"]
+        if subjects:
+            unique = unique.join(subjects.as_lookup(), "PTID")
+        return (
+            melt(self._with_snp_names(unique), ["file_name", *keep]),
+            melt(self._with_snp_names(retyped), ["file_name", "PTID"]),
+        )
 
 
 def melt(subject_lines: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -125,24 +170,20 @@ def melt(subject_lines: DataFrame, keep: Sequence[str]) -> DataFrame:
 def read_genotype_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The (ID, SNP, number) rows of stored shards, each with the name of its ``shard`` file.
 
-    No genotype cell holds a comma, so the lines are cut directly, which is much faster than the CSV parser.
+    Only the rare lines with a quote go through the CSV parser; cutting the others directly is much faster.
     """
-
-    def unquoted(cell: str) -> str:
-        inner = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
-        return f"""if(startswith({cell}, '"'), {inner}, nullif({cell}, '')) AS {cell}"""
-
+    parsed = """from_csv(value, 'ID string, SNP string, number string', map('escape', '"'))"""
     return (
         spark.read.text(paths)
         .where("NOT startswith(value, 'ID')")
         .selectExpr("value", "_metadata.file_name AS shard", once("bigint(substring_index(value, ',', 1))", "ID"))
+        .selectExpr("*", """contains(value, '"') AS is_quoted""")
         .selectExpr(
             "ID",
-            "substring_index(substring_index(value, ',', -2), ',', 1) AS SNP",
-            "substring_index(value, ',', -1) AS number",
+            f"if(is_quoted, {parsed}.SNP, substring_index(substring_index(value, ',', -2), ',', 1)) AS SNP",
+            f"if(is_quoted, {parsed}.number, nullif(substring_index(value, ',', -1), '')) AS number",
             "shard",
         )
-        .selectExpr("ID", unquoted("SNP"), unquoted("number"), "shard")
     )
 
 
@@ -160,12 +201,10 @@ def write_genotype_files(dosages: DataFrame, path: str, stretch: int = 4096) ->
     def joined(order: str) -> str:
         return f"array_join(sort_array(collect_list(struct({order}, cells))).cells, ',') AS cells"
 
-    short_name = "concat(substring_index(file_name, '/', -1), '-', hex(xxhash64(file_name)))"
-    folder = f"if(contains(file_name, '/'), {short_name}, file_name) AS file_name"
     labels = f"concat(array('PTID'), transform(sample_names, name -> {quoted('name')})) AS label"
     column = f"concat(array({quoted('SNP')}), cast(numbers AS array<string>)) AS cell"
     lines = (
-        dosages.selectExpr(folder, "line_no", labels, column)
+        dosages.selectExpr(FOLDER_NAME, "line_no", labels, column)
         .selectExpr("file_name", "line_no", "posexplode(arrays_zip(label, cell)) AS (row_no, pair)")
         .selectExpr("*", "pair.label", "coalesce(pair.cell, 'NA') AS cells", f"line_no div {stretch} AS stretch")
         .groupBy("file_name", "row_no", "label", "stretch")

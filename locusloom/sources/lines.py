@@ -9,20 +9,25 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from locusloom.functions.sql import exprs, once
+from locusloom.functions.text import percent_decoded
 from locusloom.runtime import checkpoint, lookup_side
 from locusloom.sources import folders
 from locusloom.sources.tables import is_parquet
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
-# An input of at most this many files and bytes per core may have too few splits to keep every core busy.
+# Names an output folder after ``file_name``. A path gives its last part, and a hash that keeps namesakes apart.
+FOLDER_NAME = """if(contains(file_name, '/'),
+    concat(substring_index(file_name, '/', -1), '-', hex(xxhash64(file_name))), file_name) AS file_name"""
+
+# Splittable input of at most this many files and bytes per core may have too few splits to keep every core busy.
 _FEW_FILES = 8
 _FEW_BYTES_PER_CORE = 16 << 20
 
+# About what unpacks to one task's share of text.
+_PACKED_BYTES_PER_TASK = 16 << 20
 
-def _share_out(lines: DataFrame, in_runs: bool) -> DataFrame:
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return (lines.repartitionByRange if in_runs else lines.repartition)(cores, "file_name", "line_no")
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def _is_small(spark: SparkSession, paths: Iterable[str]) -> bool:
@@ -30,29 +35,37 @@ def _is_small(spark: SparkSession, paths: Iterable[str]) -> bool:
     return n_bytes <= spark.sparkContext.defaultParallelism * _FEW_BYTES_PER_CORE
 
 
+def _is_packed(files: Iterable[str]) -> bool:
+    return any(name.endswith(".gz") for name in files)
+
+
 def spread(lines: DataFrame, in_runs: bool = False) -> DataFrame:
-    """Share the lines of a few small or unsplittable files among all cores, ahead of a costly parse.
+    """Share out the lines of unsplittable files, or of a few small ones, ahead of a costly parse.
 
     With ``in_runs``, neighbouring lines stay together, which helps a following aggregation but takes a sampling pass.
     """
-    files = [] if lines.isStreaming else lines.inputFiles()
-    splittable = (unquote(name) for name in files if not name.endswith(".gz"))
-    if 0 < len(files) <= _FEW_FILES and _is_small(lines.sparkSession, splittable):
-        return _share_out(lines, in_runs)
-    return lines
+    spark, files = lines.sparkSession, [] if lines.isStreaming else list(map(unquote, lines.inputFiles()))
+    n_tasks = spark.sparkContext.defaultParallelism
+    if _is_packed(files):
+        (n_bytes,) = spark.read.load(files, "binaryFile").selectExpr("nvl(sum(length), 0)").first()
+        n_tasks = max(n_tasks, n_bytes // _PACKED_BYTES_PER_TASK)
+    elif not (0 < len(files) <= _FEW_FILES and _is_small(spark, files)):
+        return lines
+    return (lines.repartitionByRange if in_runs else lines.repartition)(n_tasks, "file_name", "line_no")
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """One row per line: ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
-    Large files stay split over tasks: each split numbers its own lines and is then shifted by the
-    lines of the splits before it. That costs a checkpoint. With ``numbered`` off there is none,
-    and ``line_no`` merely ascends within each split.
+    Large files stay split over tasks: each split numbers its own lines and is then shifted by the lines of the
+    splits before it, which one pass counts. Only ``.gz`` files are stored for that, so as to unpack them once.
+    With ``numbered`` off there is no such pass, and ``line_no`` merely ascends within each split.
     """
     if is_parquet(spark, path):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
     text = spark.read.text(path, recursiveFileLookup=True)
-    if any(name.endswith(".bgz") for name in text.inputFiles()):
+    files, cores = text.inputFiles(), spark.sparkContext.defaultParallelism
+    if any(name.endswith(".bgz") for name in files):
         raise ValueError("Spark would read .bgz files as raw bytes; rename them to .gz.")
     lines = text.selectExpr(
         "_metadata.file_path AS file_name",
@@ -60,25 +73,38 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
         "value AS line_text",
         "_metadata.file_block_start AS split_start",
     )
-    if _is_small(spark, [path]):
-        lines = _share_out(lines, in_runs=numbered)
     if not numbered:
-        return lines.drop("split_start")
-    lines = checkpoint(lines)
+        is_uneven = len(files) > _FEW_FILES and not _is_packed(files) and _is_small(spark, [path])
+        return (lines.repartition(cores, "file_name", "line_no") if is_uneven else lines).drop("split_start")
+    if _is_packed(files):
+        lines = checkpoint(spread(lines))
+    # Every pass must cut the files alike, which by default depends on how many executors are alive just then.
+    spark.conf.set(_LEAST_SPLITS, spark.conf.get(_LEAST_SPLITS, None) or cores)
     shifts = (
         lines.groupBy("file_name", "split_start")
-        .agg(*exprs("count(*) AS n_lines", "max(line_no) AS last_no"))
-        .selectExpr(
-            "file_name",
-            "split_start",
-            "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_no AS shift",
-        )
+        .agg(*exprs("count(*) AS n_lines", "min(line_no) AS first_no", "max(line_no) AS last_no"))
+        .selectExpr("*", "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_no AS shift")
     )
-    return lines.join(lookup_side(shifts), ["file_name", "split_start"]).selectExpr(
-        "file_name", "line_no + shift AS line_no", "line_text"
+    changed = "raise_error(concat(file_name, ' or its splits changed while it was being read.'))"
+    return lines.join(lookup_side(shifts), ["file_name", "split_start"], "left").selectExpr(
+        "file_name", f"if(line_no BETWEEN first_no AND last_no, line_no + shift, {changed}) AS line_no", "line_text"
     )
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Replace a folder with one text file per ``file_name``, each in a subfolder named after it."""
+    ordered = lines.selectExpr(FOLDER_NAME, "line_no", "line_text").repartition("file_name")
+    writer = ordered.sortWithinPartitions("file_name", "line_no").drop("line_no").write.partitionBy("file_name")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
+
+
+def read_named_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines``, with the files that ``write_lines`` wrote under the names that it was given."""
+    folder = "nullif(regexp_extract(file_name, '/file_name(?:=|%3D)([^/]+)/part-[^/]+$'), '')"
+    name = f"nvl({percent_decoded(percent_decoded('folder'))}, file_name) AS file_name"
+    return read_lines(spark, path).selectExpr("*", once(folder, "folder")).selectExpr(name, "line_no", "line_text")
+
+
 def with_tab_fields(lines: DataFrame, limit: int = -1) -> DataFrame:
     """Add ``field``, the line cut at tabs into at most ``limit`` pieces."""
     return spread(lines).selectExpr("*", once(rf"split(line_text, '\t', {limit})", "field"))

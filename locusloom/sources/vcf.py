@@ -103,10 +103,10 @@ def column_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per record: its line, the ``SITE_COLUMNS``, and ``info``, ``format`` and ``samples`` as written.
 
-    Intervals are 0-based and half-open. Lines that are not records are skipped.
+    Intervals are 0-based and half-open. Lines that are not records are skipped. ``keep`` names further columns.
     """
     return (
         with_tab_fields(lines.where(IS_RECORD), limit=10)
@@ -126,6 +126,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
             "info",
             "split(get(field, 8), ':') AS format",
             r"coalesce(split(get(field, 9), '\t'), array()) AS samples",
+            *keep,
         )
     )
 

@@ -1,13 +1,15 @@
 """Properties of the plans that matter only on large data."""
 
+import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from locusloom import runtime
-from locusloom.models import panel
-from locusloom.operators import gene_mapping, intervals
+from locusloom.models import mixed_model, panel
+from locusloom.operators import findings, gene_mapping, genotypes, intervals
 from locusloom.operators.blocks import GenotypeMatrix
 from locusloom.queries import call_sets
 from locusloom.queries.study import Study
@@ -80,3 +82,24 @@ def test_gene_mapping_is_an_equi_join_over_a_pruned_scan(spark, odd_study):
 def test_readers_stay_in_the_jvm_and_cut_each_line_once(spark, odd_study):
     plan = plan_of(call_sets.vcf_genotype_calls(spark, odd_study).where("depth > 10"))
     assert "Python" not in plan and "Arrow" not in plan and plan.count("split(line_text") == 1
+
+
+def test_cells_reach_the_partial_sums_without_a_shuffle_when_moments_are_large(spark, simulated_study):
+    study = Study(spark, simulated_study)
+    fits = mixed_model.scan_files(replace(study.moments, n_bytes=1 << 40), study.files)
+    steps = re.findall(r"[-*] (\w+)", plan_of(fits).split("\n\n")[0])
+    above_melt = steps[steps.index("Union") : steps.index("BroadcastHashJoin")]
+    assert "Generate" in above_melt and not {"Exchange", "SortMergeJoin"} & set(above_melt)
+    assert "SortMergeJoin" in steps and "HashAggregate" in steps[steps.index("Union") - 2 :][:2]
+
+
+@pytest.mark.parametrize("analysis", ["subject_quality", "gene_burdens", "polygenic_scores"])
+def test_a_snp_that_everybody_has_is_split_over_tasks(spark, settings, as_if_large, monkeypatch, analysis):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    joins, module = [], findings if analysis == "polygenic_scores" else genotypes
+    monkeypatch.setattr(module, "salted_join", lambda *a, **k: joins.append(runtime.salted_join(*a, **k)) or joins[-1])
+    calls = "if(id % 3 = 0, 0, id % 500) AS SNP", "1D AS dosage", "1 AS hard_call", "false AS conflict"
+    snps = spark.range(500).selectExpr("id AS SNP", "'G' AS GID", "true AS flipped", "'t' AS trait", "1D pooled_beta")
+    others = {"subject_quality": [], "gene_burdens": [runtime.measure(snps)], "polygenic_scores": [snps]}[analysis]
+    getattr(module, analysis)(spark.range(9000).selectExpr("id AS PTID", *calls), *others)
+    assert largest_share(joins[0]) < 0.15

@@ -6,7 +6,7 @@ import pytest
 from locusloom.operators import features, snps
 from locusloom.sources import csv_files, gff, vcf
 from locusloom.sources.genotype_files import GenotypeFiles, write_genotype_files
-from locusloom.sources.lines import read_lines
+from locusloom.sources.lines import read_lines, with_tab_fields
 from locusloom.sources.tables import VersionedTable, read_table, write_table
 from tests import examples
 from tests.examples import write_lines
@@ -131,3 +131,26 @@ def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     assert table.read().count() == 2
     table.write(spark.range(3))
     assert (table.versions(), table.read().count(), table.read(before=1).count()) == ([0, 1], 3, 2)
+
+
+def test_many_compressed_files_are_spread_by_their_size(spark, tmp_path, monkeypatch):
+    packed = gzip.compress("\n".join(examples.VCF).encode())
+    for number in range(24):
+        (tmp_path / f"{number}.vcf.gz").write_bytes(packed)
+    monkeypatch.setattr("locusloom.sources.lines._PACKED_BYTES_PER_TASK", len(packed) // 2)
+    assert with_tab_fields(read_lines(spark, str(tmp_path), numbered=False)).rdd.getNumPartitions() == 48
+
+
+def test_a_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    lines = ["snp,note", *(f'rs{number},"a ""b"", c"' for number in range(200))]
+    plain = csv_files.read_csv(spark, write_lines(tmp_path / "plain.csv", lines))
+    assert plain.rdd.getNumPartitions() > 3 and rows_of(plain, "note") == [('a "b", c',)] * 200
+    broken = csv_files.read_csv(spark, write_lines(tmp_path / "broken.csv", [*lines, 'last,"two', 'lines"']))
+    assert rows_of(broken) == [("last", "two\nlines"), *rows_of(plain)]
+
+
+def test_quoted_genotype_cells_keep_their_values(spark):
+    files = GenotypeFiles(lines_of(spark, f=['"rs1,a",PTID,"rs2",rs3', '"1,5","P ""1"", x","",2']), quoted=True)
+    expected = [('P "1", x', snp, cell) for snp, cell in (("rs1,a", "1,5"), ("rs2", None), ("rs3", "2"))]
+    assert rows_of(files.cells(), "PTID", "SNP", "number") == expected
