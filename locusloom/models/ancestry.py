@@ -1,27 +1,23 @@
 """Ancestry from genotypes: principal components, and clusters of subjects in their plane."""
 
 import math
-import warnings
 from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from locusloom.functions.batches import Columns
 from locusloom.functions.sql import exprs
 from locusloom.models import panel
 from locusloom.operators.blocks import Block, GenotypeMatrix
-from locusloom.operators.genotypes import subject_dosages
-from locusloom.runtime import checkpoint, lookup_side, measure
+from locusloom.runtime import measure
 
-# Up to this many SNPs, their cross-product matrix (32 MB) is formed and decomposed directly.
-MAX_DIRECT_SNPS = 2048
-
-# Iterating on more directions than are wanted speeds up convergence.
+# A pass multiplies as many directions as have this many entries together, and at least a few more than are wanted.
+DIRECTION_ENTRIES = 1 << 19
 _SPARE_DIRECTIONS = 10
-_MAX_PASSES = 200
+
+_TOLERANCE = 1e-9
 _GRID_CELLS = 128
 
 
@@ -29,37 +25,17 @@ def principal_components(
     matrix: GenotypeMatrix,
     n_components: int = 2,
     min_share: Fraction = Fraction(4, 5),
-    max_direct_snps: int = MAX_DIRECT_SNPS,
+    direction_entries: int = DIRECTION_ENTRIES,
 ) -> DataFrame:
     """(PTID, n_snps, pc1, pc2, ...): each subject's place on the leading components of the standardised dosages.
 
-    SNPs are used if ``min_share`` of the subjects have them. Missing dosages count as the SNP's mean, and a
-    component that the matrix doesn't have is 0.
+    SNPs are used if ``min_share`` of the subjects have them, so there are hardly more than one subject has.
+    Missing dosages count as the SNP's mean, and a component that the matrix doesn't have is 0.
     """
-    snps = panel.common_snps(matrix, min_share)
+    used = panel.Panel.of(panel.common_snps(matrix, min_share))
     names = [f"pc{i + 1}" for i in range(n_components)]
-    if snps.n_rows <= max_direct_snps:
-        return _direct_components(matrix, panel.Panel.of(snps.frame.collect()), names)
-    known = subject_dosages(matrix.files).where("dosage IS NOT NULL").join(snps.as_lookup(), "SNP")
-    cells = checkpoint(known.selectExpr("PTID", "SNP", "(dosage - mean) / sd AS z"))
-    return matrix.rows.select("PTID").join(_iterated_components(cells, names), "PTID", "left").fillna(0)
-
-
-def _leading_axes(products: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``n`` greatest eigenvalues and their vectors, largest entry positive; zeros beyond the matrix's rank."""
-    values, vectors = np.linalg.eigh(np.pad(products, (0, n)))
-    values, vectors = values[::-1][:n], vectors[:, ::-1][:, :n]
-    real = values > 1e-12 * values[0]
-    signs = np.sign(vectors[np.abs(vectors).round(9).argmax(axis=0), np.arange(n)])
-    return values * real, (vectors * signs * real)[: len(products)]
-
-
-def _direct_components(matrix: GenotypeMatrix, used: panel.Panel, names: list[str]) -> DataFrame:
-    def cross_products(block: Block) -> np.ndarray:
-        values = used.standardised(block)
-        return values.T @ values
-
-    _, axes = _leading_axes(panel.sum_over_blocks(matrix, cross_products, (len(used.snps),) * 2), len(names))
+    n_directions = max(n_components + _SPARE_DIRECTIONS, direction_entries // max(len(used.snps), 1))
+    axes = _principal_axes(matrix, used, n_components, n_directions)
 
     def project(block: Block) -> Iterator[Columns]:
         n_snps = (block.dense(block.columns_of(used.snps)) >= 0).sum(axis=1)
@@ -68,39 +44,33 @@ def _direct_components(matrix: GenotypeMatrix, used: panel.Panel, names: list[st
     return matrix.map_rows(project, ", ".join(["PTID string", "n_snps bigint", *(f"{name} double" for name in names)]))
 
 
-def _iterated_components(cells: DataFrame, names: list[str], tolerance: float = 1e-6) -> DataFrame:
-    """Subspace iteration for any number of SNPs: both factors stay tables, and only k x k sums are collected."""
-    k = len(names) + _SPARE_DIRECTIONS
-    old, new = [f"old_{i}" for i in range(k)], [f"new_{i}" for i in range(k)]
-
-    def combined(columns: list[str], weights: np.ndarray, results: list[str]) -> list[str]:
-        sums = (" + ".join(f"{w!r}D * {name}" for w, name in zip(row, columns)) for row in weights.T.tolist())
-        return [f"{total} AS {name}" for total, name in zip(sums, results)]
-
-    def times_cells(factor: DataFrame, on: str, by: str, results: list[str]) -> DataFrame:
-        sums = (f"sum(z * {column}) AS {name}" for column, name in zip(factor.columns[1:], results))
-        return cells.join(lookup_side(factor), on).groupBy(by).agg(*exprs("count(*) AS n_snps", *sums))
-
-    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = np.array([column.to_numpy() for column in batch.columns])
-        return matrix @ matrix.T
-
-    basis = cells.select("SNP").distinct().selectExpr("SNP", *(f"hash(SNP, {i}) / 2e9 AS old_{i}" for i in range(k)))
-    for step in range(_MAX_PASSES):
-        scores = times_cells(basis, "SNP", "PTID", new).drop("n_snps")
-        both = checkpoint(basis.join(times_cells(scores, "PTID", "SNP", new), "SNP"))
-        sums = panel.sum_over_rows(both.select(old + new), cross_products, (2 * k, 2 * k))
-        # Rayleigh-Ritz: the best components within the current basis, and how far they are from true ones.
-        values, turn = _leading_axes(sums[:k, k:], len(names))
-        squared_errors = np.einsum("ia,ij,ja->a", turn, sums[k:, k:], turn) - values**2
-        if step and (squared_errors <= (tolerance * values[0]) ** 2).all():
+def _principal_axes(matrix: GenotypeMatrix, used: panel.Panel, n_wanted: int, n_directions: int) -> np.ndarray:
+    """The leading eigenvectors of the SNPs' cross-products, by block Lanczos with thick restarts (Wu and Simon 2000).
+
+    Each step is one pass over the subjects' rows, where they lie. It ends only when the wanted axes have converged.
+    """
+
+    def multiply(directions: np.ndarray) -> np.ndarray:
+        def share(block: Block) -> np.ndarray:
+            values = used.standardised(block)
+            return values.T @ (values @ directions)
+
+        return panel.sum_over_blocks(matrix, share, directions.shape)
+
+    if not len(used.snps):
+        return np.zeros((0, n_wanted))
+    basis = images = np.zeros((len(used.snps), 0))
+    fresh = np.random.default_rng(0).normal(size=(len(basis), min(n_directions, len(basis))))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, fresh]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+        values, turn = (part[..., : -3 * n_directions - 1 : -1] for part in np.linalg.eigh(basis.T @ images))
+        basis, images = basis @ turn.copy(), images @ turn.copy()
+        fresh = (images - basis * values)[:, :n_directions]
+        if np.linalg.norm(fresh[:, :n_wanted]) <= _TOLERANCE * values[0]:
             break
-        # The next basis is an orthonormal one of the current basis's image.
-        lengths, axes = _leading_axes(sums[k:, k:], k)
-        basis = both.selectExpr("SNP", *combined(new, axes / np.sqrt(np.where(lengths > 0, lengths, 1)), old))
-    else:
-        warnings.warn("The leading components are nearly tied with later ones and did not converge.", stacklevel=3)
-    return times_cells(both.selectExpr("SNP", *combined(old, turn, names)), "SNP", "PTID", names)
+    axes = np.pad(basis * (values > 1e-12 * values[0]), ((0, 0), (0, n_wanted)))[:, :n_wanted]
+    return axes * np.sign(axes[np.abs(axes).round(9).argmax(axis=0), np.arange(n_wanted)])
 
 
 def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, n_starts: int = 30) -> np.ndarray:
@@ -166,7 +136,7 @@ def clusters(components: DataFrame, k: int = 3) -> DataFrame:
         return points.frame.selectExpr("PTID", "0 AS cluster", "0L AS cluster_size")
     centres = _seed_centres(*_grid_summary(points.frame, points.figures["span"]), k).tolist()
     settled, groups = centres, []
-    for _ in range(_MAX_PASSES):
+    while True:
         latest = _lloyd_step(points.frame, centres, settled)
         gap, *furthest = max(group.furthest for group in latest)
         # A missing cluster starts afresh at the point that is served worst.

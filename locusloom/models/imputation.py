@@ -1,8 +1,8 @@
 """Filling missing dosages from correlated SNPs.
 
-Within each block of subjects, a SNP's predictors are the few SNPs that correlate most with it among the
-surrounding columns of its file. A missing dosage becomes its best linear prediction from those of
-them that the subject does have, so no map of SNP positions and no haplotype panel is needed.
+The correlation of each two SNPs that stand near each other in a file is learned from all blocks of subjects
+together. A missing dosage becomes its best linear prediction from those of its SNP's strongest partners that the
+subject does have, so no map of SNP positions and no haplotype panel is needed.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,44 +12,24 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from locusloom.functions.batches import Columns
-from locusloom.operators.blocks import Block, GenotypeMatrix, stretches
-from locusloom.runtime import lookup_side
+from locusloom.functions.sql import exprs
+from locusloom.operators.blocks import Block, Blocks, GenotypeMatrix, SnpDetails, stretches
+from locusloom.runtime import salted_join
 
 # Given subjects and SNPs, tells which of their cells to hide from the model.
 Holdout = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 N_PREDICTORS = 6
 
-_TARGETS_AT_ONCE = 512
-_SURROUNDING_COLUMNS = 256
+# How many partners of a SNP are remembered, so that the correlations among its predictors are known too.
+_N_PARTNERS = 24
+_TARGETS_AT_ONCE = 256
 
 # A correlation must be this many standard errors from 0 to be believed.
 _MIN_EVIDENCE = 3.5
 _RIDGE = 0.1
 
-
-def _predict(dosage: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Predictions for the given missing cells of a (subject, SNP) matrix; NaN in a column without any dosage."""
-    known = 1.0 - np.isnan(dosage)
-    means = np.nansum(dosage, axis=0) / np.where(known.any(axis=0), known.sum(axis=0), np.nan)
-    centred = np.nan_to_num(dosage - means)
-    squares = (centred**2).T @ known
-    correlation = centred.T @ centred / np.sqrt(squares * squares.T + 1e-6)
-    evidence = np.abs(correlation) * np.sqrt(known.T @ known)
-    np.fill_diagonal(evidence, 0)
-    predictors = np.argsort(-evidence, axis=1, kind="stable")[:, :N_PREDICTORS]
-    believed = np.take_along_axis(evidence, predictors, axis=1) > _MIN_EVIDENCE
-    # Correlations over different subjects need not fit together, so negative eigenvalues are cut off.
-    values, axes = np.linalg.eigh(correlation[predictors[:, :, None], predictors[:, None, :]])
-    among = axes * np.maximum(values, 0)[:, None, :] @ axes.mT
-    sd = np.sqrt(np.diag(squares) / np.maximum(known.sum(axis=0), 1)) + 1e-9
-
-    sources = predictors[columns]
-    usable = believed[columns] * known[rows[:, None], sources]
-    system = among[columns] * usable[:, :, None] * usable[:, None, :] + _RIDGE * np.eye(sources.shape[1])
-    weights = np.linalg.solve(system, (correlation[columns[:, None], sources] * usable)[:, :, None])[:, :, 0]
-    deviation = (weights * centred[rows[:, None], sources] / sd[sources]).sum(axis=1)
-    return np.clip(means[columns] + sd[columns] * deviation, 0, 2)
+_SUMS = ("n", "x", "y", "xx", "yy", "xy")
 
 
 def same_last_character(subjects: np.ndarray, snps: np.ndarray) -> np.ndarray:
@@ -62,34 +42,105 @@ def _visible(block: Block, columns: np.ndarray, holdout: Holdout | None) -> np.n
     return np.where(hidden, np.nan, block.dense(columns))
 
 
-def _fill_block(block: Block, holdout: Holdout | None) -> Iterator[Columns]:
-    for targets in stretches(len(block.snps), _TARGETS_AT_ONCE):
-        first = max(targets[0] - _SURROUNDING_COLUMNS, 0)
-        visible = _visible(block, np.arange(len(block.snps))[first : targets[-1] + 1 + _SURROUNDING_COLUMNS], holdout)
-        written = block.dense(targets, absent=-1.0)
-        typed = np.flatnonzero((written != -1).any(axis=1))
-        rows, at = np.nonzero((np.isnan(visible[:, targets - first]) & (written != -1))[typed])
+def _pair_sums(block: Block, window: int, holdout: Holdout | None) -> Iterator[Columns]:
+    """One block's share of the sums behind the correlation of each two SNPs within ``window`` columns."""
+    for run in stretches(len(block.snps), _TARGETS_AT_ONCE):
+        columns = np.arange(run[0], min(run[-1] + 1 + window, len(block.snps)))
+        visible = _visible(block, columns, holdout)
+        visible = visible[(visible >= 0).any(axis=1)]
+        has, x = 1.0 - np.isnan(visible), np.nan_to_num(visible)
+        n, totals, squares, names = has.T @ has, x.T @ has, (x * x).T @ has, block.snps[columns]
+        i, j = np.nonzero(np.tril(np.triu(n, 1), window)[: len(run)])
+        i, j = np.where(names[i] < names[j], (i, j), (j, i))
+        sums = n[i, j], totals[i, j], totals[j, i], squares[i, j], squares[j, i], (x.T @ x)[i, j]
+        yield dict(zip(_SUMS, sums), a=names[i], b=names[j])
+
+
+def _partners(blocks: Blocks, window: int, holdout: Holdout | None) -> DataFrame:
+    """Per SNP, its ``partners`` from the strongest down, and its ``correlations`` with them."""
+    schema = ", ".join(["a string", "b string", *(f"{name} double" for name in _SUMS)])
+    varies = "n * xx - x * x > 1e-9 AND n * yy - y * y > 1e-9"
+    correlation = f"if({varies}, round((n * xy - x * y) / sqrt((n * xx - x * x) * (n * yy - y * y)), 9), 0)"
+    return (
+        blocks.map(partial(_pair_sums, window=window, holdout=holdout), schema)
+        .groupBy("a", "b")
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in _SUMS)))
+        .selectExpr("a", "b", "n", f"{correlation} AS r")
+        .where(f"abs(r) * sqrt(n) > {_MIN_EVIDENCE}")
+        .selectExpr("n", "r", "stack(2, a, b, b, a) AS (SNP, partner)")
+        .selectExpr("*", "row_number() OVER (PARTITION BY SNP ORDER BY r * r * n DESC, partner) AS place")
+        .where(f"place <= {_N_PARTNERS}")
+        .groupBy("SNP")
+        .agg(*exprs("sort_array(collect_list(struct(place, partner, r))) AS best"))
+        .selectExpr("SNP", "best.partner AS partners", "best.r AS correlations")
+    )
+
+
+def _deviations(values: np.ndarray, correlation: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Predictions for some missing cells of a (subject, SNP) matrix in standard units."""
+    strength = np.abs(correlation) - np.eye(len(correlation))
+    predictors = np.argsort(-strength, axis=1, kind="stable")[:, :N_PREDICTORS]
+    # Correlations over different subjects need not fit together, so negative eigenvalues are cut off.
+    spreads, axes = np.linalg.eigh(correlation[predictors[:, :, None], predictors[:, None, :]])
+    among = axes * np.maximum(spreads, 0)[:, None, :] @ axes.mT
+    sources = predictors[columns]
+    given = values[rows[:, None], sources]
+    usable = (strength[columns[:, None], sources] > 0) & ~np.isnan(given)
+    system = among[columns] * usable[:, :, None] * usable[:, None, :] + _RIDGE * np.eye(sources.shape[1])
+    weights = np.linalg.solve(system, (correlation[columns[:, None], sources] * usable)[:, :, None])[:, :, 0]
+    return np.nansum(weights * given, axis=1)
+
+
+def _fill_block(block: Block, snps: SnpDetails, holdout: Holdout | None) -> Iterator[Columns]:
+    number, in_order = {name: i for i, name in enumerate(snps["SNP"])}, np.argsort(snps["column"])
+    owners = np.repeat(np.arange(len(number)), list(map(len, snps["partners"])))
+    partners = np.array([number.get(name, -1) for name in np.concatenate(snps["partners"])], int)
+    correlations = np.concatenate(snps["correlations"])
+    for targets in (in_order[run] for run in stretches(len(in_order), _TARGETS_AT_ONCE)):
+        used = in_order[np.isin(in_order, np.append(targets, partners[np.isin(owners, targets)]))]
+        place = np.full(len(number) + 1, -1)
+        place[used] = np.arange(len(used))
+        known, correlation = (place[owners] >= 0) & (place[partners] >= 0), np.eye(len(used))
+        correlation[place[owners[known]], place[partners[known]]] = correlations[known]
+        correlation[place[partners[known]], place[owners[known]]] = correlations[known]
+        values = (_visible(block, snps["column"][used], holdout) - snps["mean"][used]) / snps["sd"][used]
+        written = block.dense(snps["column"][targets], absent=-1.0)
+        rows, at = np.nonzero(np.isnan(values[:, place[targets]]) & (written != -1))
+        deviations = _deviations(values, correlation, rows, place[targets[at]])
         yield {
-            "PTID": block.subjects[typed[rows]],
-            "SNP": block.snps[targets[at]],
-            "hidden_dosage": written[typed[rows], at],
-            "imputed": _predict(visible[typed], rows, targets[at] - first),
+            "PTID": block.subjects[rows],
+            "SNP": snps["SNP"][targets[at]],
+            "hidden_dosage": written[rows, at],
+            "imputed": np.clip(snps["mean"][targets[at]] + snps["sd"][targets[at]] * deviations, 0, 2),
         }
 
 
-def impute(matrix: GenotypeMatrix, holdout: Holdout | None = None) -> DataFrame:
+def impute(matrix: GenotypeMatrix, holdout: Holdout | None = None, window: int = 48) -> DataFrame:
     """(PTID, SNP, hidden_dosage, imputed) for each missing or held-out dosage whose SNP is visible for somebody.
 
+    Predictors are sought within ``window`` columns of a SNP; widen it for files that are not in genome order.
     The model never sees the held-out values; they come back beside its predictions, to measure its accuracy.
     """
 
     def visible_sums(block: Block, columns: np.ndarray) -> list[np.ndarray]:
         visible = _visible(block, columns, holdout)
-        return [(visible >= 0).sum(axis=0), np.nansum(visible, axis=0)]
-
-    means = matrix.snp_sums(visible_sums, "n", "total").where("n > 0").selectExpr("SNP", "round(total / n, 9) AS mean")
-    schema = "PTID string, SNP string, hidden_dosage double, imputed double"
-    filled = matrix.in_blocks().map(partial(_fill_block, holdout=holdout), schema)
-    return filled.join(lookup_side(means), "SNP").selectExpr(
-        "PTID", "SNP", "hidden_dosage", "coalesce(imputed, mean) AS imputed"
+        return [(visible >= 0).sum(axis=0), np.nansum(visible, axis=0), np.nansum(visible**2, axis=0)]
+
+    blocks = matrix.in_blocks()
+    models = (
+        matrix.snp_sums(visible_sums, "n", "total", "squares")
+        .where("n > 0")
+        .join(_partners(blocks, window, holdout), "SNP", "left")
+        .selectExpr(
+            "SNP",
+            "round(total / n, 9) AS mean",
+            "round(sqrt(abs(n * squares - total * total)) / n, 6) + 1e-6 AS sd",
+            "nvl(partners, array()) AS partners",
+            "nvl(correlations, array()) AS correlations",
+        )
+    )
+    return blocks.map_with_details(
+        salted_join(blocks.snps(), models, ["SNP"]),
+        partial(_fill_block, holdout=holdout),
+        "PTID string, SNP string, hidden_dosage double, imputed double",
     )

@@ -19,17 +19,16 @@ from locusloom.functions.distributions import normal_p
 from locusloom.functions.sql import exprs
 from locusloom.operators import transpose
 from locusloom.operators.blocks import GenotypeMatrix
-from locusloom.runtime import checkpoint, lookup_side, measure
+from locusloom.runtime import checkpoint, measure, salted_join
 
 ROWS_PER_PIECE = 250_000
-MAX_STEPS = 100
+
+# Far more steps than a fit takes. A SNP whose search has not ended by then is reported with null results.
+MAX_STEPS = 1000
 
 # Rows worked on at once inside a task: enough for NumPy to pay off, few enough to stay in cache.
 _ROWS_AT_ONCE = 16_384
 
-# With fewer subjects, a likelihood now and then has a second optimum.
-_FEW_SUBJECTS = 100
-
 _RESULT_SCHEMA = "SNP string, Estimate double, std double, z_value double, p_value double"
 _RUNNING, _CONVERGED, _FAILED = 0, 1, 2
 
@@ -37,7 +36,7 @@ _RUNNING, _CONVERGED, _FAILED = 0, 1, 2
 class Likelihood(Protocol):
     """A model whose deviance is a function of sums over subjects. All arrays are stacks of fits."""
 
-    # Where to start searching; all but the first are for doubtful fits only.
+    # Where to start searching. Every SNP is searched from each, and the best optimum wins.
     starts: np.ndarray
     # The search ends when a full step would lower the deviance by less than about this.
     tolerance: float
@@ -107,9 +106,9 @@ def _wald_tests(estimate: np.ndarray, std: np.ndarray) -> dict[str, np.ndarray]:
     return {"Estimate": estimate, "std": std, "z_value": estimate / std, "p_value": normal_p(estimate / std)}
 
 
-def _search(model: Likelihood, data: Sequence[np.ndarray], fits: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """(deviance, estimate, std) of a stack of fits; the deviance is infinite but for those ``fits`` that converge."""
-    found = np.full((len(data[0]), 3), np.inf)
+def _search(model: Likelihood, data: Sequence[np.ndarray], start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(deviance, estimate, std) of a stack of fits, NaN unless they converge, and which fits are still running."""
+    found, fits = np.full((len(data[0]), 3), np.nan), np.arange(len(data[0]))
     searches = _Searches.begin(start, len(fits))
     for _ in range(MAX_STEPS):
         if not len(fits):
@@ -122,7 +121,7 @@ def _search(model: Likelihood, data: Sequence[np.ndarray], fits: np.ndarray, sta
             estimate, std = model.effect(sums[done], searches.best[done])
             found[fits[done]] = np.column_stack([searches.deviance[done], estimate, std])
         fits, searches = fits[running], _Searches.unpack(searches.pack()[running])
-    return found
+    return found, np.isin(np.arange(len(found)), fits)
 
 
 def _fit_in_task(slices: pa.Table, model: Likelihood, n_features: int) -> Iterator[Columns]:
@@ -130,13 +129,10 @@ def _fit_in_task(slices: pa.Table, model: Likelihood, n_features: int) -> Iterat
     for chosen, stacked in padded_groups(rows, lengths, _ROWS_AT_ONCE):
         with np.errstate(all="ignore"):
             data = model.prepare(stacked)
-            best = _search(model, data, np.arange(len(chosen)), model.starts[0])
-            doubtful = np.flatnonzero((lengths[chosen] < _FEW_SUBJECTS) | np.isinf(best[:, 0]))
-            for start in model.starts[1:]:
-                other = _search(model, data, doubtful, start)
-                best = np.where(other[:, :1] < best[:, :1], other, best)
-        fitted = np.isfinite(best[:, 0])
-        yield _wald_tests(best[fitted, 1], best[fitted, 2]) | {"SNP": snps[chosen[fitted]]}
+            found, running = map(np.array, zip(*(_search(model, data, start) for start in model.starts)))
+        best = found[np.nan_to_num(found[:, :, 0], nan=np.inf).argmin(axis=0), np.arange(len(chosen))]
+        reported = np.isfinite(best[:, 0]) | running.any(axis=0)
+        yield _wald_tests(best[reported, 1], best[reported, 2]) | {"SNP": snps[chosen[reported]]}
 
 
 def _fit_across_tasks(slices: DataFrame, model: Likelihood, n_features: int) -> DataFrame:
@@ -145,43 +141,45 @@ def _fit_across_tasks(slices: DataFrame, model: Likelihood, n_features: int) ->
         yield {"SNP": snps, "rows": [rows.tobytes()]}
 
     def piece_sums(batch: pa.RecordBatch) -> Iterator[Columns]:
-        trials = _Searches.unpack(as_matrix(batch["search"])).trial
-        for snp, rows, trial in zip(batch["SNP"].to_pylist(), batch["rows"].to_pylist(), trials):
+        for i, trial in enumerate(_Searches.unpack(as_matrix(batch["search"])).trial):
             with np.errstate(all="ignore"):
-                data = model.prepare(np.frombuffer(rows).reshape(1, -1, n_features + 1))
+                data = model.prepare(np.frombuffer(batch["rows"][i].as_py()).reshape(1, -1, n_features + 1))
                 sums = model.sums(data, trial[None])
-            yield {"SNP": [snp], "sums": list(sums)}
+            yield {"SNP": [batch["SNP"][i]], "start": [batch["start"][i]], "sums": list(sums)}
 
     def advance(batch: pa.RecordBatch) -> Iterator[Columns]:
         sums = as_matrix(batch["sums"])
         with np.errstate(all="ignore"):
             searches = _Searches.unpack(as_matrix(batch["search"])).step(model, sums)
-            tests = _wald_tests(*model.effect(sums, searches.best))
-        yield tests | {"SNP": batch["SNP"], "search": list(searches.pack())}
+            tests = _wald_tests(*np.where(searches.status == _CONVERGED, model.effect(sums, searches.best), np.nan))
+        yield tests | {"SNP": batch["SNP"], "start": batch["start"], "search": list(searches.pack())}
 
     pieces = checkpoint(map_groups(slices, ["task"], pack, "SNP string, rows binary"))
-    (first,) = _Searches.begin(model.starts[0], 1).pack().tolist()
-    unfinished = pieces.select("SNP").distinct().withColumn("search", F.lit(first))
-    results = []
+    starts = F.array(*(F.lit(_Searches.begin(start, 1).pack()[0].tolist()) for start in model.starts))
+    unfinished = pieces.select("SNP").distinct().select("SNP", F.posexplode(starts).alias("start", "search"))
+    results, search = [], ["SNP", "start"]
     for _ in range(MAX_STEPS):
-        running = lookup_side(unfinished.select("SNP", "search"))
+        running = measure(unfinished.select(*search, "search"))
+        trials = salted_join(pieces, running, ["SNP"])
         totals = (
-            map_batches(pieces.join(running, "SNP"), piece_sums, "SNP string, sums array<double>")
-            .selectExpr("SNP", "posexplode(sums) AS (i, part)")
-            .groupBy("SNP", "i")
+            map_batches(trials, piece_sums, "SNP string, start int, sums array<double>")
+            .selectExpr(*search, "posexplode(sums) AS (i, part)")
+            .groupBy(*search, "i")
             .agg(*exprs("sum(coalesce(part, double('nan'))) AS total"))
-            .groupBy("SNP")
+            .groupBy(search)
             .agg(*exprs("sort_array(collect_list(struct(i, total))).total AS sums"))
+            .join(running.as_lookup(), search)
         )
         stepped = measure(
-            map_batches(totals.join(running, "SNP"), advance, f"{_RESULT_SCHEMA}, search array<double>"),
+            map_batches(totals, advance, f"{_RESULT_SCHEMA}, start int, search array<double>"),
             f"count_if(search[0] = {_RUNNING}) AS n_running",
         )
-        results.append(stepped.frame.where(f"search[0] = {_CONVERGED}").drop("search"))
+        results.append(stepped.frame.where(f"search[0] = {_CONVERGED}"))
         unfinished = stepped.frame.where(f"search[0] = {_RUNNING}")
         if not stepped.figures["n_running"]:
             break
-    return reduce(DataFrame.union, results)
+    best = "min_by(struct(Estimate, std, z_value, p_value), struct(Estimate IS NULL, search[1], start)) AS best"
+    return reduce(DataFrame.union, results, unfinished).groupBy("SNP").agg(*exprs(best)).select("SNP", "best.*")
 
 
 def fit_each_snp(

@@ -1,173 +1,92 @@
 """The significance threshold of a whole scan, found by rescanning with shuffled subjects.
 
-A SNP with few subjects is refitted in full for each shuffle. Its variances are so uncertain that it now and then
-gives a wildly small p-value, and these events decide the threshold.
-
-With more subjects the variances hardly move, and a shortcut serves. The base model's residuals, scaled to equal
-variance, are exchangeable between subjects if no SNP has an effect (Abney 2015). They are shuffled within blocks
-of a genotyping batch, which keeps linkage, missingness and batch effects as they are, and all shuffles of a
-block are scanned by three matrix products.
+Each shuffle deals whole records of visits out to other subjects' genotypes, which keeps linkage and missingness
+as they are. It is then scanned like ``fixed_variance_scan`` scans, on the clean dosages: every SNP gets its own
+generalised least-squares fit of all terms, at the base model's variance ratio.
 """
 
 import math
-import zlib
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from locusloom.functions.batches import Columns, map_batches, map_groups, padded_groups, symmetric
-from locusloom.functions.distributions import normal_p, student_p
+from locusloom.functions.batches import Columns, map_batches, symmetric
+from locusloom.functions.distributions import student_p
 from locusloom.functions.sql import exprs
-from locusloom.models import least_squares, mixed_model, panel, variance_ratio
-from locusloom.operators import transpose
-from locusloom.operators.blocks import Block, GenotypeMatrix
+from locusloom.models import least_squares, mixed_model
+from locusloom.models.tiles import SnpTiles, read_tiles
+from locusloom.operators.blocks import GenotypeMatrix
 from locusloom.operators.cohort import Trait
-from locusloom.runtime import Measured, checkpoint, lookup_side, measure
-
-REFIT_BELOW = 60
-
-# Sums of a weighted regression of the residual e on the dosage g: those that no shuffle changes, and the rest.
-_FIXED = ("n", "w", "g", "gg")
-_SHUFFLED = ("e", "ge", "ee")
-
-# A refit is skipped if even its greatest |t| over these variance ratios, plus a margin, could not win its shuffle.
-_TRIAL_RATIOS = np.array([0, 0.03, 0.15, 0.7, 5])
-_MARGIN = 1.1
-
-_REFIT_ROWS_PER_TASK = 4000
-_SHUFFLED_ROWS_AT_ONCE = 100_000
-
-
-def _shuffled_sums(block: Block, n_permutations: int, seed: int) -> Iterator[Columns]:
-    weight = block.feature("weight")
-    scale = np.sqrt(weight)[:, None]
-    generator = np.random.default_rng([seed, zlib.crc32(block.subjects[0].encode())])
-    residuals = generator.permuted(np.tile(block.feature("mean_residual")[:, None] * scale, n_permutations), axis=0)
-    for columns in block.column_runs():
-        dosage = block.dense(columns).T
-        typed, dosage = 1.0 - np.isnan(dosage), np.nan_to_num(dosage)
-        yield {
-            "SNP": block.snps[columns],
-            "n": typed.sum(axis=1),
-            "w": typed @ weight,
-            "g": dosage @ weight,
-            "gg": dosage**2 @ weight,
-            "e": list(typed @ (scale * residuals)),
-            "ge": list(dosage @ (scale * residuals)),
-            "ee": list(typed @ residuals**2),
-        }
-
-
-def _shortcut_minima(matrix: GenotypeMatrix, snps: DataFrame, n_permutations: int, seed: int) -> DataFrame:
-    def test(batch: pa.RecordBatch) -> Iterator[Columns]:
-        df, r2 = batch["n"].to_numpy() - 2, np.clip(batch["r2"].to_numpy(), 0, 1 - 1e-15)
-        yield {"permutation": batch["permutation"], "min_p": student_p(np.sqrt(df * r2 / (1 - r2)), df)}
-
-    fields = ["SNP string", *(f"{name} double" for name in _FIXED), *(f"{name} array<double>" for name in _SHUFFLED)]
-    sums = matrix.in_blocks().map(partial(_shuffled_sums, n_permutations=n_permutations, seed=seed), ", ".join(fields))
-    r2 = "try_divide(pow(ge - g * e / w, 2), (gg - g * g / w) * (ee - e * e / w))"
-    strongest = (
-        sums.join(lookup_side(snps.select("SNP")), "SNP", "left_semi")
-        .selectExpr("SNP", *_FIXED, f"posexplode(arrays_zip({', '.join(_SHUFFLED)})) AS (permutation, shuffled)")
-        .select("*", "shuffled.*")
-        .groupBy("SNP", "permutation")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in _FIXED + _SHUFFLED)))
-        # Among SNPs with equally many subjects, the greatest r² has the least p-value.
-        .groupBy("permutation", "n")
-        .agg(*exprs(f"coalesce(max({r2}), 0) AS r2"))
-    )
-    return _least_per_permutation(map_batches(strongest, test, "permutation int, min_p double"))
-
-
-def _refit_shuffles(slices: pa.Table, n_variables: int, least: np.ndarray, seed: int) -> Iterator[Columns]:
-    """Lower each shuffle's ``least`` p-value by refits of a task's SNPs, whose rows are a sort key and the moments."""
-    n_features = 2 + n_variables + n_variables * (n_variables + 1) // 2
-    _, rows, lengths = transpose.gather(slices, n_features)
-    rows = rows[np.lexsort((rows[:, 0], np.repeat(np.arange(len(lengths)), lengths)))]
-    draws = np.random.default_rng(seed).random((lengths.max(), len(least))).T
-    least = least.copy()
-    for _, stacked in padded_groups(rows[:, 1:], lengths, _SHUFFLED_ROWS_AT_ONCE // len(least)):
-        sizes, means, within = _shuffled_models(stacked, draws, n_variables)
-        with np.errstate(all="ignore"):
-            optimistic = normal_p(_MARGIN * _greatest_t(sizes, means, within).ravel())
-            snp, shuffle = np.nonzero(optimistic.reshape(len(stacked), -1) < least)
-            if len(snp):
-                hopeful = means[snp, shuffle]
-                between = hopeful[..., :, None] * hopeful[..., None, :]
-                fits = variance_ratio.fit(variance_ratio.Strata(sizes[snp], between, within[snp]))
-                np.fmin.at(least, shuffle, student_p(fits["t_value"][:, -1], fits["df"][:, -1]))
-    yield {"permutation": np.arange(len(least), dtype=np.int32), "min_p": least}
-
-
-def _shuffled_models(stacked: np.ndarray, draws: np.ndarray, n_variables: int) -> tuple[np.ndarray, ...]:
-    """Visits by (SNP, subject), means by (SNP, shuffle, subject, model column), and within products by SNP."""
-    sizes, dosages = stacked[:, :, 0], stacked[:, :, -1]
-    order = np.argsort(np.where(sizes[:, None] > 0, draws[:, : sizes.shape[1]], np.inf), axis=-1)
-    variables = np.r_[1:n_variables, n_variables + 1]
-    means = np.empty((*order.shape, n_variables + 2))
-    means[..., 0] = sizes[:, None] > 0
-    means[..., variables] = stacked[:, None, :, 1 : 1 + n_variables]
-    means[..., -2] = np.take_along_axis(dosages[:, None], order, axis=-1)
-    within = np.zeros((len(stacked), n_variables + 2, n_variables + 2))
-    within[:, variables[:, None], variables] = symmetric(stacked[:, :, 1 + n_variables : -1].sum(axis=1))
-    return sizes, means, within
-
-
-def _greatest_t(sizes: np.ndarray, means: np.ndarray, within: np.ndarray) -> np.ndarray:
-    """By (SNP, shuffle), the dosage's greatest |t| over the trial ratios."""
-    greatest = np.zeros(means.shape[:2])
-    residual_df = np.repeat(sizes.sum(axis=1) - (means.shape[-1] - 1), means.shape[1])
-    for ratio in _TRIAL_RATIOS:
-        weights = (sizes / (1 + sizes * ratio))[:, None, :, None]
-        products = within[:, None] + (weights * means).mT @ means
-        fit = least_squares.solve(products.reshape(-1, *within.shape[1:]))
-        t_value = fit.coefficients[:, -1] / fit.standard_errors(residual_df)[:, -1]
-        greatest = np.fmax(greatest, np.abs(t_value).reshape(greatest.shape))
-    return greatest
-
-
-def _least_per_permutation(minima: DataFrame) -> DataFrame:
-    return minima.groupBy("permutation").agg(*exprs("min(min_p) AS min_p"))
+from locusloom.runtime import Measured
 
 
-def permutation_minima(
-    matrix: GenotypeMatrix,
-    moments: Measured,
-    trait: Trait,
-    n_permutations: int = 200,
-    seed: int = 0,
-    refit_below: int = REFIT_BELOW,
-) -> DataFrame:
-    """(permutation, min_p, n_snps): the least p-value of each shuffled scan.
+def shuffle(n_subjects: int, permutation: int, seed: int = 0) -> np.ndarray:
+    """For each subject in PTID order, the place of the subject whose visits their genotypes are paired with."""
+    return np.random.default_rng([seed, permutation]).permutation(n_subjects)
 
-    As in the real scan, a SNP is tested if it varies and has more subjects than the model has terms.
-    """
-    effects = mixed_model.subject_effects(moments, matrix.rows.selectExpr("PTID", "1L AS copies"), trait)
-    subjects = moments.frame.join(effects.select("PTID", "weight", "mean_residual"), "PTID")
-    cohort = matrix.with_subjects(lookup_side(subjects.selectExpr("*", "xxhash64(PTID) AS sort_key")))
-    snps = measure(panel.varying_snps(cohort).where(f"n > {len(trait.covariates) + 2}"))
 
-    common = checkpoint(_shortcut_minima(cohort, snps.frame.where(f"n >= {refit_below}"), n_permutations, seed))
-    to_beat = np.ones(n_permutations)
-    for permutation, min_p in common.collect():
-        to_beat[permutation] = min_p
+def _subject_products(moments: np.ndarray, n_variables: int, ratio: float) -> np.ndarray:
+    """Each subject's generalised cross-products of the intercept, the covariates and the outcome."""
+    sizes, means, within = np.split(moments, [1, 1 + n_variables], axis=1)
+    means = np.column_stack([np.ones(len(means)), means])
+    products = (sizes / (1 + sizes * ratio) * means)[:, :, None] * means[:, None, :]
+    products[:, 1:, 1:] += symmetric(within)
+    return products
 
-    features = ["sort_key", *moments.frame.drop("PTID").columns]
-    rows_per_task = max(_REFIT_ROWS_PER_TASK, refit_below)
-    slices = transpose.slices_by_snp(cohort, snps.frame.where(f"n < {refit_below}"), features, rows_per_task)
-    refit = partial(_refit_shuffles, n_variables=len(trait.columns), least=to_beat, seed=seed)
-    refitted = map_groups(slices, ["task"], refit, "permutation int, min_p double")
-    return _least_per_permutation(common.union(refitted)).selectExpr("*", f"{snps.n_rows}L AS n_snps")
+
+def _tests(typed: np.ndarray, dosages: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The |t| and degrees of freedom of those SNPs of a (SNP, subject) tile whose model can be fitted."""
+    n_terms = own.shape[1]
+    others, products = np.r_[: n_terms - 1, n_terms], np.empty((len(typed), n_terms + 1, n_terms + 1))
+    products[:, others[:, None], others] = np.tensordot(typed, own, 1)
+    products[:, -2, others] = products[:, others, -2] = dosages @ own[:, 0]
+    products[:, -2, -2] = dosages**2 @ own[:, 0, 0]
+    n_subjects, n_observations = typed.sum(axis=1), typed @ sizes
+    with np.errstate(all="ignore"):
+        fit, df = least_squares.solve(products), n_observations - n_terms
+        t_values = np.abs(fit.coefficients / fit.standard_errors(df))[:, -1]
+        independent = least_squares.independent_columns(products).all(axis=1)
+    return np.array([t_values, df])[:, independent & (n_subjects > n_terms) & (n_observations > n_subjects)]
+
+
+def permutation_minima(
+    matrix: GenotypeMatrix, moments: Measured, trait: Trait, n_permutations: int = 200, seed: int = 0
+) -> DataFrame:
+    """(permutation, min_p, n_snps): the least p-value of each shuffled scan, and how many SNPs it could test."""
+    base = mixed_model.BaseModel.fit(moments, matrix.rows.selectExpr("PTID", "1L AS copies"), trait)
+    cohort = SnpTiles.of(matrix, moments.frame if base else moments.frame.limit(0))
+    table = cohort.subject_columns(moments.frame.drop("PTID").columns)
+
+    def rescan(batch: pa.RecordBatch) -> Iterator[Columns]:
+        tiles = [(places, 1.0 - np.isnan(dosages.T), np.nan_to_num(dosages.T)) for places, dosages in read_tiles(batch)]
+        contenders, n_snps = [], []
+        for permutation in range(n_permutations):
+            donors, tests = shuffle(len(table), permutation, seed), [np.array([[0.0], [1.0]])]
+            for places, typed, dosages in tiles:
+                dealt = table[donors[places]]
+                products = _subject_products(dealt, len(trait.columns), base.ratio)
+                tests.append(_tests(typed, dosages, dealt[:, 0], products))
+            tests = np.hstack(tests)
+            t_values, df = tests[:, np.argsort(-tests[0])]
+            # A test cannot have the least p-value if another has a greater |t| and no fewer degrees of freedom.
+            can_win = np.diff(np.maximum.accumulate(df), prepend=0) > 0
+            contenders.append([t_values[can_win], df[can_win], np.full(can_win.sum(), permutation)])
+            n_snps.append(len(df) - 1)
+        t_values, df, owners = np.hstack(contenders)
+        least = np.ones(n_permutations)
+        np.minimum.at(least, owners.astype(int), student_p(t_values, df))
+        yield {"permutation": np.arange(n_permutations), "min_p": least, "n_snps": n_snps}
+
+    minima = map_batches(cohort.tiles, rescan, "permutation bigint, min_p double, n_snps bigint")
+    return minima.groupBy("permutation").agg(*exprs("min(min_p) AS min_p", "sum(n_snps) AS n_snps"))
 
 
 def family_threshold(minima: DataFrame, n_permutations: int = 200, alpha: float = 0.05) -> DataFrame:
     """One row with the ``p_threshold`` that a share ``alpha`` of the shuffled scans reach.
 
-    It comes with a 95% confidence interval from order statistics, Bonferroni's threshold for
-    comparison, and the number of independent tests that it amounts to.
+    It comes with a 95% confidence interval from order statistics, and with Bonferroni's threshold for comparison.
     """
     expected, error = alpha * (n_permutations + 1), 1.96 * math.sqrt(n_permutations * alpha * (1 - alpha))
 
@@ -185,6 +104,5 @@ def family_threshold(minima: DataFrame, n_permutations: int = 200, alpha: float
             f"{nth(expected - error)} AS p_threshold_low",
             f"{nth(expected + error + 1)} AS p_threshold_high",
             f"{alpha}D / n_snps AS p_bonferroni",
-            f"try_divide({alpha}D, {nth(expected)}) AS effective_tests",
         )
     )

@@ -125,3 +125,25 @@ def clump(hits: DataFrame, pairs: DataFrame) -> DataFrame:
     led = checkpoint(_with_cover(hits, pairs, f"struct({', '.join(STRENGTH)})", "lead_snp"))
     sized = with_group_totals(led, ["lead_snp"], "count(*) AS clump_size")
     return sized.select("SNP", "p_value", "lead_snp", "clump_size")
+
+
+def credible_sets(
+    leads: DataFrame, pairs: DataFrame, coefficients: DataFrame, prior_variance: float = 0.25, coverage: float = 0.95
+) -> DataFrame:
+    """Each ``lead_snp`` with itself and its linked SNPs, one of which is taken to be causal.
+
+    ``posterior`` comes from approximate Bayes factors (Wakefield 2009), handled as logarithms so that no signal is
+    too strong. ``in_set`` marks the likeliest SNPs until they reach the ``coverage``; ties enter together.
+    """
+    linked = pairs.selectExpr("stack(2, snp_a, snp_b, snp_b, snp_a) AS (lead_snp, SNP)").join(leads, "lead_snp")
+    total_variance = f"({prior_variance}D + std * std)"
+    evidence = f"ln(std) - ln({total_variance}) / 2 + {prior_variance}D / {total_variance} * t_value * t_value / 2"
+    through_ties = "sum(posterior) OVER (PARTITION BY lead_snp ORDER BY posterior DESC)"
+    ties = "sum(posterior) OVER (PARTITION BY lead_snp, posterior)"
+    return (
+        linked.union(leads.select("lead_snp", "lead_snp"))
+        .join(coefficients.selectExpr("SNP", f"round({evidence}, 6) AS evidence"), "SNP")
+        .selectExpr("*", "exp(evidence - max(evidence) OVER (PARTITION BY lead_snp)) AS odds")
+        .selectExpr("lead_snp", "SNP", "odds / sum(odds) OVER (PARTITION BY lead_snp) AS posterior")
+        .selectExpr("*", f"{through_ties} - {ties} < {coverage}D AS in_set")
+    )

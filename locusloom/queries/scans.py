@@ -8,6 +8,7 @@ from locusloom.models.mixed_model import coefficient_table, fit_snp_models
 from locusloom.models.moments import subject_moments
 from locusloom.operators import cohort, genotypes, linkage, scan_results
 from locusloom.operators.cohort import COGNITIVE_SCORE
+from locusloom.operators.genotypes import subject_dosages
 from locusloom.queries.study import Study
 from locusloom.runtime import checkpoint, measure, salted_join
 
@@ -33,7 +34,10 @@ def snp_fit_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_association_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scan on clean dosages, without poorly called subjects and poorly called or very rare SNPs."""
     study = Study(spark, data_dir)
-    return coefficient_table(fit_snp_models(study.moments, genotypes.quality_filter(study.dosages)), "n_subjects")
+    subjects, snps = genotypes.quality_filter(study.files)
+    moments = subject_moments(salted_join(study.visits, subjects, ["PTID"]), COGNITIVE_SCORE)
+    fits = fit_snp_models(moments, subject_dosages(study.files, moments))
+    return coefficient_table(fits, "n_subjects").join(snps, "SNP")
 
 
 def panel_association_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,8 @@ def conditional_scan(spark: SparkSession, data_dir: str, lead: str = "rs1001") -
     study = Study(spark, data_dir)
     leads = study.dosages.where(f"SNP = {literal(lead)}").selectExpr("PTID", "dosage AS lead_dosage")
     moments = subject_moments(salted_join(study.visits, leads, ["PTID"]), COGNITIVE_SCORE.adjusted_for("lead_dosage"))
-    return coefficient_table(fit_snp_models(moments, study.dosages.where(f"SNP != {literal(lead)}")))
+    others = subject_dosages(study.files, moments).where(f"SNP != {literal(lead)}")
+    return coefficient_table(fit_snp_models(moments, others))
 
 
 def ancestry_adjusted_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +60,14 @@ def ancestry_adjusted_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     visits = salted_join(study.visits, ancestry.principal_components(study.matrix), ["PTID"])
     moments = subject_moments(visits, COGNITIVE_SCORE.adjusted_for("pc1", "pc2"))
-    return coefficient_table(fit_snp_models(moments, study.dosages))
+    return coefficient_table(fit_snp_models(moments, subject_dosages(study.files, moments)))
 
 
 def fixed_variance_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheaper scan that reuses the base model's variance ratio for every SNP; empty without that model."""
     study = Study(spark, data_dir)
     base = mixed_model.BaseModel.fit(study.moments, study.copies, COGNITIVE_SCORE)
-    fits = fit_snp_models(study.moments, mixed_model.file_dosages(study.files), ratio=base.ratio if base else None)
+    fits = mixed_model.scan_files(study.moments, study.files, ratio=base.ratio if base else None)
     return coefficient_table(fits if base else fits.limit(0)).drop("df", "p_value")
 
 
@@ -70,7 +75,7 @@ def time_interaction_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SNP's effect on how fast the score changes per year, with a random intercept per subject."""
     study = Study(spark, data_dir)
     moments = subject_moments(cohort.with_years(study.visits), COGNITIVE_SCORE.adjusted_for("years"))
-    return coefficient_table(fit_snp_models(moments, study.dosages, interaction=True))
+    return coefficient_table(fit_snp_models(moments, subject_dosages(study.files, moments), interaction=True))
 
 
 def random_slope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +89,7 @@ def gene_burden_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     rare = genotypes.rare_snps(genotypes.snp_quality(study.dosages))
     gene_snps = measure(study.gene_entries.selectExpr("GID", "ID AS SNP").join(rare, "SNP"))
-    fits = fit_snp_models(study.moments, genotypes.gene_burdens(study.dosages, gene_snps.as_lookup()), ["GID"])
+    fits = fit_snp_models(study.moments, genotypes.gene_burdens(study.dosages, gene_snps), ["GID"])
     return gene_snps.frame.groupBy("GID").agg(*exprs("count(*) AS n_snps")).join(coefficient_table(fits), "GID")
 
 
@@ -126,6 +131,15 @@ def clump_scan_hits(spark: SparkSession, data_dir: str, max_p: float = 0.01) ->
     return linkage.clump(hits, pairs)
 
 
+def credible_sets(spark: SparkSession, data_dir: str, max_p: float = 0.01) -> DataFrame:
+    """For each independent signal of the scan, the fewest SNPs that hold its causal variant with 95% probability."""
+    study = Study(spark, data_dir)
+    tested = checkpoint(study.coefficients)
+    pairs = checkpoint(linkage.linkage_pairs(study.matrix, study.places.join(tested, "SNP", "left_semi")))
+    leads = linkage.clump(tested.where(f"p_value <= {max_p}D"), pairs).select("lead_snp").distinct()
+    return linkage.credible_sets(leads, pairs, tested)
+
+
 def permutation_threshold(spark: SparkSession, data_dir: str, n_permutations: int = 200) -> DataFrame:
     """The p-value below which 5% of scans with shuffled subjects find anything at all."""
     study = Study(spark, data_dir)

@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from locusloom.models import ancestry, imputation, prediction
+from locusloom.models import ancestry, heritability, imputation, prediction
 from locusloom.operators import cohort, findings, genotypes, linkage, relatedness, validation
 from locusloom.operators.cohort import COGNITIVE_SCORE
 from locusloom.plans import association
@@ -146,6 +146,13 @@ def score_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.cross_validated_scores(targets, COGNITIVE_SCORE.covariates, study.matrix)
 
 
+def snp_heritability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the differences in follow-up score that all genotyped SNPs explain together."""
+    study = Study(spark, data_dir)
+    targets = prediction.follow_up_means(study.visits, COGNITIVE_SCORE)
+    return heritability.snp_heritability(targets, COGNITIVE_SCORE.covariates, study.matrix)
+
+
 def impute_dosages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing dosages filled from correlated SNPs, along with a held-out tenth that shows the accuracy.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from locusloom.models import ancestry, imputation, prediction
+from locusloom.models import ancestry, heritability, imputation, prediction
 from locusloom.operators import linkage, relatedness
 from locusloom.operators.blocks import GenotypeMatrix
 from locusloom.operators.cohort import COGNITIVE_SCORE
@@ -79,6 +79,16 @@ def test_duplicates_near_the_threshold_across_files_and_in_a_crowd(spark):
     assert len(true) - len(found) <= 0.05 * len(across)
 
 
+def test_duplicates_in_files_that_share_only_snps_which_most_subjects_lack(spark):
+    random = np.random.default_rng(6)
+    calls = random.binomial(2, random.uniform(0.1, 0.6, 400), (1000, 400))
+    calls[900:940] = (calls[800:840] + (random.random((40, 400)) < 0.01)) % 3
+    table = pd.DataFrame(calls).add_prefix("rs").rename("P{:03}".format)
+    matrix = matrix_of(spark, a=table.iloc[:800, :160], b=table.iloc[800:900, :310], c=table.iloc[900:, 160:])
+    expected = [(f"P{800 + i}", f"P{900 + i}", 150) for i in range(40)]
+    assert rows_of(relatedness.duplicate_subjects(matrix), "ptid_a", "ptid_b", "n_snps") == expected
+
+
 def assert_components(found: pd.DataFrame, folder: str):
     n_snps, expected = brute_force.principal_components(wide(folder, "dosage"))
     found = found.set_index("PTID").sort_index()
@@ -91,8 +101,17 @@ def test_components_equal_a_dense_decomposition(spark, simulated_study):
     assert_components(subjects.ancestry_components(spark, simulated_study).toPandas(), simulated_study)
 
 
-def test_components_by_iteration(sample):
-    assert_components(ancestry.principal_components(sample.matrix, max_direct_snps=0).toPandas(), sample.folder)
+def test_components_from_few_directions_at_a_time(sample):
+    assert_components(ancestry.principal_components(sample.matrix, direction_entries=0).toPandas(), sample.folder)
+
+
+def test_a_nearly_tied_component_of_a_wide_matrix(spark):
+    random = np.random.default_rng(3)
+    frequencies = random.uniform(0.2, 0.8, 3000) + random.uniform(-0.1, 0.1, (2, 3000))
+    table = pd.DataFrame(random.binomial(2, frequencies.repeat(200, axis=0))).add_prefix("rs").rename("P{:03}".format)
+    _, expected = brute_force.principal_components(table)
+    found = np.array([row[2:] for row in rows_of(ancestry.principal_components(matrix_of(spark, f=table)))])
+    assert (np.abs(found * np.sign((found * expected).sum(axis=0)) - expected) < 1e-3 * expected.std(axis=0)).all()
 
 
 def test_components_that_the_matrix_lacks_are_zero(spark):
@@ -138,12 +157,47 @@ def test_genotypes_improve_held_out_predictions(spark, sample):
     assert ((found.predicted - found.observed) ** 2).sum() < 0.92**2 * plain_error
 
 
-@pytest.mark.parametrize("max_snps", [prediction.MAX_MODEL_SNPS, 100])
-def test_a_fold_is_predicted_without_its_own_scores(sample, max_snps):
+def polygenic_cohort(n_subjects: int, n_snps: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Genotypes, and scores of which all SNPs together explain half."""
+    random = np.random.default_rng(5)
+    table = pd.DataFrame(random.binomial(2, 0.5, (n_subjects, n_snps))).add_prefix("rs").rename("P{:04}".format)
+    observed = (table - 1) @ random.normal(0, (2 / n_snps) ** 0.5, n_snps) + random.normal(size=n_subjects)
+    targets = pd.DataFrame({"AGE": random.normal(70, 5, n_subjects), "fold": np.arange(n_subjects) % 5}, table.index)
+    return table, targets.assign(observed=observed + 0.1 * targets.AGE).reset_index(names="PTID")
+
+
+def test_every_snp_of_a_polygenic_score_helps_the_prediction(spark):
+    table, targets = polygenic_cohort(4000, 1100)
+    found = prediction.cross_validated_scores(spark.createDataFrame(targets), ["AGE"], matrix_of(spark, f=table))
+    errors = [row.predicted - row.observed for row in found.collect()]
+    assert np.mean(np.square(errors)) < 0.9**2 * (targets.observed - 0.1 * targets.AGE).var()
+
+
+@pytest.mark.parametrize("n_subjects, n_snps", [(12, 40), (500, 300)])
+def test_heritability_reaches_the_optimum_of_a_dense_likelihood(spark, n_subjects, n_snps):
+    table, targets = polygenic_cohort(n_subjects, n_snps)
+    files = {"one": table.iloc[::2, :-10], "two": table.iloc[1::2, 10:].assign(rs_constant=1)}
+    found = heritability.snp_heritability(spark.createDataFrame(targets), ["AGE"], matrix_of(spark, **files)).first()
+    known = pd.concat(files.values()).sort_index().loc[:, lambda calls: calls.nunique() > 1]
+    values = ((known - known.mean()) / known.std(ddof=0)).fillna(0).to_numpy()
+    contrasts = np.linalg.svd(np.column_stack([np.ones(n_subjects), targets.AGE]))[0][:, 2:]
+    spectrum, axes = np.linalg.eigh(contrasts.T @ values @ values.T @ contrasts * n_subjects / (values**2).sum())
+    squares = (targets.observed @ contrasts @ axes) ** 2
+
+    def likelihood(variances: np.ndarray) -> float:
+        return -(np.log(variances) + squares / variances).sum() / 2
+
+    shapes = 1 + np.linspace(0, 0.9999, 2000)[:, None] * (spectrum - 1)
+    best = max(likelihood(shape * (squares / shape).mean()) for shape in shapes)
+    assert likelihood(found.genetic_variance * spectrum + found.residual_variance) > best - 0.1
+    assert (found.n_subjects, found.n_snps) == known.shape
+
+
+def test_a_fold_is_predicted_without_its_own_scores(sample):
     targets = prediction.follow_up_means(sample.visits, COGNITIVE_SCORE)
     spoiled = targets.withColumn("observed", targets.observed + 50 * (targets.fold == 2).cast("int") * targets.AGE)
     honest, cheated = (
-        prediction.cross_validated_scores(scores, COGNITIVE_SCORE.covariates, sample.matrix, max_snps=max_snps)
+        prediction.cross_validated_scores(scores, COGNITIVE_SCORE.covariates, sample.matrix)
         .toPandas()
         .set_index("PTID")
         .sort_index()
@@ -152,8 +206,16 @@ def test_a_fold_is_predicted_without_its_own_scores(sample, max_snps):
     assert (((honest.predicted - cheated.predicted).abs() < 1e-5) == (honest.fold == 2)).all()
 
 
-def test_imputation_beats_the_mean_on_hidden_dosages(spark, sample):
-    found = subjects.impute_dosages(spark, sample.folder).toPandas()
+@pytest.mark.parametrize("subjects_per_file", [100_000, 12])
+def test_imputation_beats_the_mean_on_hidden_dosages(spark, sample, subjects_per_file):
+    lines = run_sql("SELECT * FROM geno_lines ORDER BY line_no", sample.folder).to_pandas()
+    files = {
+        f"{name}.{start}": [header, *body[start : start + subjects_per_file]]
+        for name, (header, *body) in lines.groupby("file_name").line_text
+        for start in range(0, len(body), subjects_per_file)
+    }
+    matrix = GenotypeMatrix.from_files(GenotypeFiles(lines_of(spark, **files)))
+    found = imputation.impute(matrix, imputation.same_last_character).toPandas()
     dosages = run_sql(definition("subject_dosages"), sample.folder).to_pandas()
     hidden = dosages.PTID.str[-1] == dosages.SNP.str[-1]
     means = dosages[~hidden].groupby("SNP").dosage.mean().dropna()

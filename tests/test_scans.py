@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from locusloom.models import logistic, mixed_model, permutation, random_slope
+from locusloom.models import logistic, mixed_model, newton, permutation, random_slope
 from locusloom.models.moments import subject_moments
 from locusloom.operators import cohort
 from locusloom.operators.cohort import COGNITIVE_SCORE, Trait
@@ -18,7 +18,7 @@ from locusloom.queries.definitions import definition
 from locusloom.queries.study import Study
 from tests import brute_force
 from tests.brute_force import DenseModel
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import run_sql
 
 COVARIATES = list(COGNITIVE_SCORE.covariates)
 PLAIN = [*COVARIATES, "dosage"]
@@ -111,7 +111,7 @@ def test_a_wild_entry_of_an_untyped_subject_changes_no_fit(run, known):
         study = Study(spark, folder)
         visits = study.visits.withColumn("AGE", F.expr("if(PTID = 'untyped', 7e30, AGE)"))
         moments = subject_moments(visits, COGNITIVE_SCORE)
-        return mixed_model.coefficient_table(mixed_model.fit_snp_models(moments, mixed_model.file_dosages(study.files)))
+        return mixed_model.coefficient_table(mixed_model.scan_files(moments, study.files))
 
     assert_close(run(with_wild_age), known.scan)
 
@@ -259,34 +259,37 @@ def test_clumps(run, known):
     assert found.clump_size.to_dict() == leads.map(leads.value_counts()).to_dict()
 
 
-@pytest.fixture(scope="module")
-def rescanned_minima(spark, simulated_study, known) -> pd.Series:
-    """The least p-values of 1,500 real scans in which the genotypes are dealt to the subjects at random."""
-    dosages = known.dosages[known.dosages.PTID.isin(known.clean.PTID)].dropna()[["PTID", "SNP", "dosage"]]
+def test_credible_sets(run, known):
+    pairs = known.table("linkage_pairs")[["snp_a", "snp_b"]].to_numpy()
+    hits = known.scan[known.scan.p_value <= 0.01].sort_values("p_value")
+    shrinkage, expected = 0.25 / (0.25 + known.scan["std"] ** 2), {}
+    factors = (1 - shrinkage) ** 0.5 * np.exp(shrinkage * known.scan.t_value**2 / 2)
+    for lead in set(brute_force.greedy_cover(hits.index, pairs).values()):
+        own = factors[factors.index.isin([lead, *pairs[(pairs == lead).any(axis=1)].ravel()])]
+        for snp, factor in own.items():
+            in_set = own[own > factor * 1.000001].sum() < 0.95 * own.sum()
+            expected[lead, snp] = pytest.approx(factor / own.sum(), abs=1e-3), in_set
+    assert {row[:2]: row[2:] for row in run(scans.credible_sets).itertuples()} == expected
+    assert {in_set for _, in_set in expected.values()} == {True, False}
+
+
+def test_each_permutation_is_a_real_rescan_of_one_shuffle(spark, simulated_study, known):
+    study, n_shuffles = Study(spark, simulated_study), 40
+    dosages = known.dosages[known.dosages.PTID.isin(known.base.PTID)][["PTID", "SNP", "dosage"]]
     codes, subjects = pd.factorize(dosages.PTID, sort=True)
-    random = np.random.default_rng(0)
-    dealt = pd.concat(dosages.assign(PTID=random.permutation(subjects)[codes], shuffle=i) for i in range(1500))
-    moments = Study(spark, simulated_study).moments
-    fits = mixed_model.fit_snp_models(moments, spark.createDataFrame(pa.table(dealt)), ["SNP", "shuffle"])
-    return fits.toPandas().groupby("shuffle").p_value.min()
-
-
-@pytest.mark.parametrize("refit_below", [0, permutation.REFIT_BELOW, 1000])
-def test_permutation_threshold_lets_five_percent_of_real_rescans_through(
-    spark, simulated_study, known, rescanned_minima, refit_below
-):
-    study = Study(spark, simulated_study)
-    minima = permutation.permutation_minima(study.matrix, study.moments, COGNITIVE_SCORE, 3000, refit_below=refit_below)
-    (found,) = permutation.family_threshold(minima, 3000).collect()
-    assert found.p_threshold_low <= found.p_threshold <= found.p_threshold_high
-    n_tested = sum(DenseModel(rows, PLAIN).status() == "ok" for _, rows in known.clean.groupby("SNP"))
-    assert (found.n_snps, found.n_permutations) == (n_tested, 3000)
-    assert 0.03 < (rescanned_minima <= found.p_threshold).mean() < 0.07
-
-
-def test_skipping_hopeless_refits_changes_no_minimum(spark, odd_study, monkeypatch):
-    study = Study(spark, odd_study)
-    skipping = permutation.permutation_minima(study.matrix, study.moments, COGNITIVE_SCORE, 40).toArrow()
-    monkeypatch.setattr(permutation, "_MARGIN", np.inf)
-    complete = permutation.permutation_minima(study.matrix, study.moments, COGNITIVE_SCORE, 40).toArrow()
-    assert_same_table(skipping, complete)
+    donors = (subjects[permutation.shuffle(len(subjects), i)] for i in range(n_shuffles))
+    dealt = pd.concat(dosages.assign(PTID=own[codes], shuffle=i) for i, own in enumerate(donors))
+    ratio = DenseModel(known.base.drop_duplicates("row_id"), COVARIATES).best_ratio()
+    cells = spark.createDataFrame(pa.table(dealt.dropna()))
+    rescans = mixed_model.fit_snp_models(study.moments, cells, ["SNP", "shuffle"], ratio=float(ratio)).toPandas()
+    expected = rescans.groupby("shuffle").p_value.agg(min_p="min", n_snps="count")
+    minima = permutation.permutation_minima(study.matrix, study.moments, COGNITIVE_SCORE, n_shuffles)
+    assert_close(minima.toPandas().set_index("permutation"), expected)
+    (found,) = permutation.family_threshold(minima, n_shuffles).collect()
+    assert found.p_threshold == pytest.approx(sorted(expected.min_p)[1], rel=5e-3)
+
+
+def test_a_search_that_does_not_end_is_reported(run, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
+    found = run(scans.diagnosis_logistic_scan)
+    assert "rs1001" in found.index and found.Estimate.isna().all()
