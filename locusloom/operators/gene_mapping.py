@@ -196,27 +196,25 @@ def flank_sweep(
     def per_flank(template: str) -> list:
         return exprs(*(template.format(flank=flank, i=i) for i, flank in enumerate(flanks)))
 
-    by_snp = (
-        pairs.groupBy("CH", "POS", "Finish", "n_snps")
-        .agg(*per_flank("sum(if(diameter <= {flank}, n_genes, 0)) AS genes_{i}"))
+    span, locus = ["CH", "POS", "Finish", "n_snps"], [*_LOCUS, "n_genes"]
+    totals = (
+        pairs.selectExpr("*", "n_genes AS weight")
+        .groupingSets([span, locus], *span, *locus[1:])
+        .agg(*per_flank("sum(if(diameter <= {flank}, weight, 0)) AS genes_{i}"))
+        # Each row is now a SNP span or a locus, and has a null for the other's count.
         .groupBy("CH")
         .agg(
             *exprs("sum(n_snps) AS n_snps"),
             *per_flank("sum(n_snps * genes_{i}) AS pairs_{i}"),
             *per_flank("sum(if(genes_{i} > 0, n_snps, 0)) AS mapped_{i}"),
+            *per_flank("sum(if(genes_{i} > 0, n_genes, 0)) AS hit_{i}"),
         )
     )
-    by_gene = (
-        pairs.groupBy(*_LOCUS, "n_genes")
-        .agg(*exprs("min(diameter) AS diameter"))
-        .groupBy("CH")
-        .agg(*per_flank("sum(if(diameter <= {flank}, n_genes, 0)) AS hit_{i}"))
-    )
     rows = ", ".join(
         f"{flank}L, CH, pairs_{i}, mapped_{i}, n_snps - mapped_{i}, hit_{i}" for i, flank in enumerate(flanks)
     )
     names = "flank, CH, n_pairs, n_mapped_snps, n_unmapped_snps, n_genes_hit"
-    return by_snp.join(by_gene, "CH").selectExpr(f"stack({len(flanks)}, {rows}) AS ({names})")
+    return totals.selectExpr(f"stack({len(flanks)}, {rows}) AS ({names})")
 
 
 def bin_density(

@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from locusloom.operators import gene_mapping, snps
 from locusloom.operators.intervals import DEFAULT_FLANK
 from locusloom.operators.lookup import lookup_join
+from locusloom.runtime import checkpoint
 from locusloom.sources import vcf
 from locusloom.sources.snp_bank import bank_records
 from locusloom.sources.tables import VersionedTable
 
+_MAP_SCHEMA = (
+    "CH string, ID string, POS bigint, Finish bigint, start bigint, `end` bigint, GID string, Name string, "
+    "source string, type string, strand string, Parent string, diameter bigint"
+)
+
 
 def _append(rows: DataFrame, path: str) -> DataStreamWriter:
     """Spark's file sink logs each batch's files, so readers of the folder see every row exactly once."""
@@ -26,11 +32,23 @@ def ingest_variants(lines: DataFrame, info_fields: Sequence[vcf.Field], table_pa
 def map_snps_to_genes(
     bank: DataFrame, gene_table: DataFrame, map_path: str, flank: int = DEFAULT_FLANK
 ) -> DataStreamWriter:
-    """Append the gene pairs of arriving bank rows to a map.
+    """Add the gene pairs of arriving bank rows to a map, which ``read_gene_map`` reads.
 
-    The state remembers every SNP row without a watermark, since a record may be sent again years later.
+    The state remembers every SNP row without a watermark, since a record may be sent again years later. New rows
+    are mapped as a batch, in which crowded bins can be split, and stored under the batch's number.
     """
-    return _append(gene_mapping.map_snps_to_genes(snps.snp_table(bank_records(bank)), gene_table, flank), map_path)
+    genes = checkpoint(gene_table.where("type = 'gene'"))
+
+    def add_pairs(batch: DataFrame, batch_id: int) -> None:
+        pairs = gene_mapping.map_snps_to_genes(checkpoint(batch), genes, flank)
+        VersionedTable(batch.sparkSession, map_path, _MAP_SCHEMA).write(pairs, batch_id)
+
+    return snps.snp_table(bank_records(bank)).distinct().writeStream.foreachBatch(add_pairs)
+
+
+def read_gene_map(spark: SparkSession, map_path: str) -> DataFrame:
+    """The pairs of all batches that ``map_snps_to_genes`` has finished."""
+    return VersionedTable(spark, map_path, _MAP_SCHEMA).read_all()
 
 
 def annotate_hits(hits: DataFrame, places: DataFrame, output: VersionedTable, by: str = "snp") -> DataStreamWriter:

@@ -47,11 +47,11 @@ def test_variant_ingest(spark, study, run_interrupted, tmp_path):
     assert rows_of(spark.read.parquet(path)) == rows_of(expected)
 
 
-def test_gene_mapping(spark, study, run_interrupted, tmp_path):
+def test_gene_mapping_with_salted_bins(spark, study, run_interrupted, tmp_path, as_if_large):
     path = str(tmp_path / "map")
     run_interrupted("snp_bank", lambda bank: variants.map_snps_to_genes(bank, study.gene_table, path))
     expected = gene_mapping.map_snps_to_genes(study.snp_table, study.gene_table)
-    assert rows_of(spark.read.parquet(path)) == rows_of(expected)
+    assert rows_of(variants.read_gene_map(spark, path)) == rows_of(expected)
 
 
 def test_hit_annotation(spark, study, run_interrupted, tmp_path):
