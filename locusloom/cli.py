@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from locusloom.plans import annotate, annotation_db, association, quarantine, variants
+from locusloom.plans import annotate, annotation_db, association, quarantine, report, variants
 from locusloom.queries import call_sets, genome, scans, subjects
 from locusloom.session import build_session
 from locusloom.sources.tables import preview, write_table
@@ -31,11 +31,14 @@ def query(spark: SparkSession, name: str, data_dir: str, save_path: str | None =
 JOBS = (
     variants.ingest_variants,
     variants.vcf_to_dosages,
+    variants.merge_call_sets,
+    variants.filter_call_sets,
     annotate.annotate_csv,
     annotation_db.build_annotation_db,
     annotation_db.map_snps_to_genes,
     association.association_scan,
     association.fit_shards,
+    report.annotated_scan_report,
     quarantine.quarantine_vcf,
     quarantine.quarantine_gff,
     query,
@@ -43,6 +46,7 @@ JOBS = (
 
 _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
+    bool | None: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     int | None: {"type": int},
     Sequence[str]: {"nargs": "*"},

@@ -13,11 +13,11 @@ from locusloom.sources import vcf
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
-def split_multiallelic(records: DataFrame) -> DataFrame:
+def split_multiallelic(records: DataFrame, *keep: str) -> DataFrame:
     """One variant per alternate allele in its shortest form, with that allele's frequency.
 
     Plain bases are upper-cased and lose their equal last, then their equal first bases. Symbolic
-    alleles such as ``*`` or ``<DEL>`` stay as written.
+    alleles such as ``*`` or ``<DEL>`` stay as written. ``keep`` names further columns of the records.
     """
     is_plain = r"concat(referenceAllele, '>', allele) RLIKE r'^[ACGTNacgtn]+>[ACGTNacgtn]+\z'"
     return (
@@ -41,6 +41,7 @@ def split_multiallelic(records: DataFrame) -> DataFrame:
             "substring(ref_head, n_first + 1) AS referenceAllele",
             "substring(alt_head, n_first + 1) AS alternateAllele",
             "get(INFO_AF, i) AS frequency",
+            *keep,
         )
     )
 

@@ -2,23 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from locusloom.operators import calls
+from locusloom.operators import call_sets, calls
 from locusloom.operators.snps import explode_variant_ids
 from locusloom.runtime import checkpoint
 from locusloom.sources import vcf
 from locusloom.sources.genotype_files import write_genotype_files
-from locusloom.sources.lines import read_lines
+from locusloom.sources.lines import read_lines, read_named_lines, write_lines
 from locusloom.sources.tables import preview, write_table
 
 
 def ingest_variants(
-    spark: SparkSession, vcf_path: str, save_path: str, format: str = "parquet", show: bool = True
+    spark: SparkSession,
+    vcf_path: str,
+    save_path: str,
+    format: str = "parquet",
+    show: bool = True,
+    all_format_fields: bool = False,
 ) -> DataFrame:
     """Load VCF files into a table with one row per variant ID, typed INFO columns and genotypes.
 
-    The table is replaced as a whole, so a rerun leaves no stale rows. Returns it as stored.
+    Genotypes hold GT, DP, GQ and AD, and with ``all_format_fields`` every key that a header declares, such as
+    imputed dosages. The table is replaced as a whole, so a rerun leaves no stale rows. Returns it as stored.
     """
-    stored = write_table(explode_variant_ids(vcf.read_vcf(spark, vcf_path)), save_path, format)
+    records = vcf.read_vcf(spark, vcf_path, all_format_fields=all_format_fields)
+    stored = write_table(explode_variant_ids(records), save_path, format)
     if show:
         preview(stored)
     return stored
@@ -33,3 +40,25 @@ def vcf_to_dosages(spark: SparkSession, vcf_path: str, save_path: str) -> DataFr
     dosages = checkpoint(calls.record_dosages(vcf.parse_records(lines), lines))
     write_genotype_files(dosages, save_path)
     return calls.long_dosages(dosages)
+
+
+def merge_call_sets(spark: SparkSession, vcf_path: str, variant_path: str, genotype_path: str) -> DataFrame:
+    """Merge VCF files into one stored call set, with each variant once and each sample once per variant.
+
+    A sample that no file calls at a variant stays unknown there. Returns the variants with their cohort-wide counts.
+    """
+    lines = read_named_lines(spark, vcf_path)
+    genotypes = write_table(call_sets.merged_genotypes(lines), genotype_path)
+    return write_table(call_sets.merged_variants(lines, genotypes), variant_path)
+
+
+def filter_call_sets(
+    spark: SparkSession, vcf_path: str, save_path: str, min_depth: int = 10, min_quality: int = 20
+) -> DataFrame:
+    """Blank weak calls, drop failed and poorly called sites, and write each VCF file back clean and sorted.
+
+    Returns the written lines.
+    """
+    lines = call_sets.filtered_lines(read_named_lines(spark, vcf_path), min_depth, min_quality)
+    write_lines(lines, save_path)
+    return lines

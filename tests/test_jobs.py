@@ -12,7 +12,7 @@ from locusloom.sources import gff
 from locusloom.sources.genotype_files import GenotypeFiles
 from tests import examples
 from tests.examples import write_lines
-from tests.helpers import lines_of, rows_of
+from tests.helpers import lines_of, rows_of, tabbed
 
 
 def assert_coefficients(table, design: str):
@@ -122,3 +122,75 @@ def test_scan_resumes_from_its_shards(spark, tmp_path):
     assert after_first.items() <= after_second.items()
     assert_coefficients(association.fit_shards(spark, base_path, shard_path, result_path), "unbalanced")
     assert written() == after_second
+
+    run_scan(spark, tmp_path, "unbalanced", shard_path=shard_path)
+    with pytest.raises(ValueError, match="other shards"):
+        association.fit_shards(spark, *paths)
+    assert written() == after_second
+
+
+def test_a_whole_study_from_quoted_files_to_one_report(spark, tmp_path):
+    header, *body = examples.GENOTYPES
+    quoted = ['"a ""note""","' + header.replace(",", '","') + '"']
+    quoted += ['"x, y","' + line.replace(",", '",', 1) for line in body]
+    paths = {
+        "pheno": write_lines(tmp_path / "pheno.csv", examples.phenotypes("balanced")),
+        "geno": write_lines(tmp_path / "geno.csv", quoted),
+        "snp-bank": write_lines(tmp_path / "bank.vcf", examples.VCF),
+        "gff": write_lines(tmp_path / "genes.gff3", examples.GFF),
+        "database": tmp_path / "database",
+        "report": tmp_path / "report",
+    }
+    options = [f"--{name}-path={path}" for name, path in paths.items()]
+    cli.main(["annotated-scan-report", *options, "--snp-partitions=3"])
+    (written,) = (tmp_path / "report").glob("*.csv")
+    found = {(row["SNP"], row["GID"]): float(row["Estimate"]) for row in csv.DictReader(written.open())}
+    assert found == {
+        (snp, gene): pytest.approx(values[0], abs=1e-4)
+        for snp, values in examples.COEFFICIENTS["balanced"].items()
+        for gene in [pair[1] for pair in examples.SNP_GENE_PAIRS if pair[0] == snp] or [""]
+    }
+    assert len(list((tmp_path / "database" / "snp_table").glob("*.parquet"))) == 3
+    with pytest.warns(UserWarning, match="quoted"):
+        assert GenotypeFiles.read(spark, paths["geno"]).subjects().isEmpty()
+
+
+def test_ingest_can_keep_every_declared_format_field(spark, tmp_path):
+    lines = tabbed("""
+        ##FORMAT=<ID=DS,Number=1,Type=Float>
+        ##FORMAT=<ID=PL,Number=G,Type=Integer>
+        1 5 rs1 A G . . . GT:DS:PL 0/1:0.9:.,0,7 ./.
+    """)
+    paths = f"--vcf-path={write_lines(tmp_path / 'a.vcf', lines)}", f"--save-path={tmp_path}/table"
+    cli.main(["ingest-variants", *paths, "--all-format-fields", "--no-show"])
+    stored = spark.read.parquet(f"{tmp_path}/table")
+    assert rows_of(stored, "genotypes.DS", "genotypes.PL") == [([0.9, None], [[None, 0, 7], None])]
+
+
+def test_merging_keeps_each_sample_s_best_call(spark, tmp_path):
+    columns = "#CHROM POS ID REF ALT QUAL FILTER INFO FORMAT"
+    write_lines(tmp_path / "in" / "a.vcf", tabbed(f"{columns} S1 S2 \n chr1 5 . AT GT,A . . . GT:GQ 1/2:30 ./1:99"))
+    write_lines(tmp_path / "in" / "b.vcf", tabbed(f"{columns} S3 S1 \n 1 5 . A G . . . GT:GQ 0 1/1:40"))
+    merged = variants.merge_call_sets(spark, *(f"{tmp_path}/{name}" for name in ("in", "variants", "genotypes")))
+    assert rows_of(merged) == [("1", 4, 5, "A", "G", 2, 2, 3, 2, 1, 2 / 3), ("1", 4, 6, "AT", "A", 1, 1, 2, 1, 1, 0.5)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/genotypes"), "sampleId") == [("S1",), ("S1",), ("S3",)]
+
+
+def test_filtering_writes_clean_files_that_a_second_run_leaves_alone(spark, tmp_path):
+    good = " ".join(["0/1:10"] * 8)
+    header = f"#CHROM POS ID REF ALT QUAL FILTER INFO FORMAT {' '.join('ABCDEFGHIJ')}"
+    lines = tabbed(f"""{header}
+        2  7 . A G . PASS . GT:DP {good} 1/1 0|1:9
+        2  7 . A G . PASS . GT:DP {good} 1/1 1|1:9
+        10 9 . A G . .    . GT:DP {good} 1/1 0/0
+        2  1 . A G . q10  . GT:DP {good} 1/1 0/0
+        2  2 . A G . PASS . GT:DP {good} ./1 0/0:3
+        2  3 . A G . PASS . GT:DP {good}""")
+    expected = [lines[0], lines[3], lines[1].replace("0|1", ".|.")]
+    source = write_lines(tmp_path / "my calls.vcf", lines)
+    for folder in tmp_path / "once", tmp_path / "twice":
+        found = variants.filter_call_sets(spark, source, str(folder))
+        assert rows_of(found, "line_no", "line_text") == list(enumerate(expected, 1))
+        (written,), source = folder.glob("*/*.txt"), str(folder)
+        assert written.read_text().splitlines() == expected
+    assert (tmp_path / "once" / written.parent.name).exists()
