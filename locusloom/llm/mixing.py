@@ -63,12 +63,14 @@ class Mixture:
             .groupBy("key", "epoch", "skipped")
             .agg(*exprs("int(min(start)) AS start", "int(sum(length)) AS length"))
             .join(self.documents.select("key", "size"), "key")
-            .selectExpr("key", "start", "length", "length = size AS is_whole")
+            .groupBy("key", "size")
+            .agg(*exprs("collect_list(struct(start, length)) AS stretches", "any(length < size) AS is_cut"))
         )
-        words = r"regexp_extract_all(row.text, r'[^\x20\x09-\x0D]+[\x20\x09-\x0D]*', 0)"
-        cut = rf"trim(TRAILING ' \t\n\u000B\u000C\r' FROM array_join(slice({words}, start + 1, length), ''))"
+        words = r"array(if(is_cut, regexp_extract_all(row.text, r'[^\x20\x09-\x0D]+[\x20\x09-\x0D]*', 0), NULL))"
+        cut = r"trim(TRAILING ' \t\n\u000B\u000C\r' FROM array_join(slice(words, s.start + 1, s.length), ''))"
+        texts = f"transform({words}, words -> transform(stretches, s -> if(s.length < size, {cut}, row.text)))[0]"
         taken = self.rows.join(lookup_side(stretches), "key")
-        return unwrapped(taken.selectExpr("row", f"if(is_whole, row.text, {cut}) AS text"), "text")
+        return unwrapped(taken.selectExpr("row", f"explode({texts}) AS text"), "text")
 
 
 def mix_sources(
