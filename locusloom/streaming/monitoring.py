@@ -4,12 +4,15 @@ Batch N reads only stored versions below N and writes version N. A batch that is
 stop therefore computes the same version again and counts nothing twice.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from locusloom.functions.sql import exprs, identifier, utc_date
 from locusloom.operators.cohort import COGNITIVE_SCORE, Trait
-from locusloom.runtime import lookup_side
 from locusloom.sources.tables import VersionedTable
 
 # What a current call with the given dosage adds to each stored count.
@@ -20,11 +23,8 @@ _TALLIES = {
     "n_2": "int({} <=> 2)",
     "dosage_sum": "coalesce({}, 0)",
 }
-_CALL = "struct<called_at: timestamp, call_id: bigint, dosage: int>"
-
-
-def _call_changes(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, f"{path}/changes", f"ptid string, snp string, call {_CALL}, replaced {_CALL}")
+_CHANGES = "snp string, micros bigint, dosage int, replaced int"
+_CURRENT_CALLS = "snps array<string>, micros array<bigint>, call_ids array<bigint>, dosages array<int>"
 
 
 def _panel_counts(spark: SparkSession, path: str) -> VersionedTable:
@@ -32,39 +32,45 @@ def _panel_counts(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, f"{path}/counts", f"snp string, {counts}, last_called_at timestamp")
 
 
-def update_panel_counts(calls: DataFrame, batch_id: int, path: str) -> None:
-    """Apply one batch of panel calls to the stored counts.
-
-    The calls that become current are logged with those that they replace, and the counts move by the
-    difference. So a batch shuffles and writes only as much as it changes.
-    """
-    log, counts = _call_changes(calls.sparkSession, path), _panel_counts(calls.sparkSession, path)
-    key = ["ptid", "snp"]
-    arrived = calls.dropna(subset=["ptid", "dosage"]).selectExpr(
-        *key, "struct(called_at, call_id, dosage) AS call", "true AS is_new"
-    )
-    touched = lookup_side(arrived.select(key))
-    known = log.read_all(before=batch_id).join(touched, key, "left_semi").selectExpr(*key, "call", "false")
-    changes = log.write(
-        arrived.union(known)
-        .groupBy(key)
-        .agg(*exprs("max(call) AS call", "max(call) FILTER (WHERE NOT is_new) AS replaced"))
-        .where("call IS DISTINCT FROM replaced"),
-        batch_id,
-    )
-    moves = (f"{tally.format('call.dosage')} - {tally.format('replaced.dosage')}" for tally in _TALLIES.values())
-    counts.write(
-        counts.read(before=batch_id)
-        .union(changes.selectExpr("snp", *moves, "call.called_at"))
-        .groupBy("snp")
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in _TALLIES), "max(last_called_at) AS last_called_at")),
-        batch_id,
-    )
+def _replace_calls(subject: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update one subject's current call per SNP, and give each new one with the dosage that it replaces."""
+    before = {snp: call for snp, *call in zip(*state.get)} if state.exists else {}
+    current = dict(before)
+    for rows in arrivals:
+        for snp, *call in zip(*(rows[name].tolist() for name in ("snp", "micros", "call_id", "dosage"))):
+            current[snp] = max(call, current.get(snp, call))
+    changed = {snp: call for snp, call in current.items() if call != before.get(snp)}
+    if changed:
+        state.update((list(current), *map(list, zip(*current.values()))))
+        changes = [(snp, micros, dosage, before.get(snp, [None])[-1]) for snp, (micros, _, dosage) in changed.items()]
+        yield pd.DataFrame(changes, columns=["snp", "micros", "dosage", "replaced"], dtype=object)
 
 
 def track_panel_frequencies(calls: DataFrame, path: str) -> DataStreamWriter:
-    """Keep genotype counts per SNP current. A subject's latest call counts, whenever it arrives."""
-    return calls.writeStream.foreachBatch(lambda batch, batch_id: update_panel_counts(batch, batch_id, path))
+    """Keep genotype counts per SNP current. A subject's latest call counts, whenever it arrives.
+
+    Spark's state store holds the current calls, and the stored counts move by the difference that a batch makes.
+    So a batch costs only as much as it brings.
+    """
+
+    def update_counts(changes: DataFrame, batch_id: int) -> None:
+        counts = _panel_counts(changes.sparkSession, path)
+        moves = (f"{tally.format('dosage')} - {tally.format('replaced')}" for tally in _TALLIES.values())
+        counts.write(
+            counts.read(before=batch_id)
+            .union(changes.selectExpr("snp", *moves, "timestamp_micros(micros)"))
+            .groupBy("snp")
+            .agg(*exprs(*(f"sum({name}) AS {name}" for name in _TALLIES), "max(last_called_at) AS last_called_at")),
+            batch_id,
+        )
+
+    return (
+        calls.dropna(subset=["ptid", "dosage"])
+        .selectExpr("ptid", "snp", "unix_micros(called_at) AS micros", "call_id", "dosage")
+        .groupBy("ptid")
+        .applyInPandasWithState(_replace_calls, _CHANGES, _CURRENT_CALLS, "append", "NoTimeout")
+        .writeStream.foreachBatch(update_counts)
+    )
 
 
 def read_panel_frequencies(spark: SparkSession, path: str) -> DataFrame:
