@@ -12,25 +12,34 @@ from locusloom.llm.queries import END_ID, PIECE_COLUMNS, SOURCE_WEIGHTS, default
 from locusloom.runtime import stage
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Executors keep the largest Arrow buffers of every stage outside their heap; whole texts would fill 64 MB."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules, or a model trained on the corpus's labels, reject."""
+    _use_small_batches(spark)
     model = quality.train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return quality.drop_low_quality(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
+    _use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights. A document is left out, cut to an excerpt, or repeated under its ID."""
+    _use_small_batches(spark)
     excerpts = mixing.mix_sources(docs, SOURCE_WEIGHTS).excerpts()
     return excerpts.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else excerpts
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the mix, and give each piece of it, with its token IDs and their checksum, a place in a sequence."""
+    _use_small_batches(spark)
     return packing.pack_documents(docs, default_tokenizer(), END_ID).selectExpr(*PIECE_COLUMNS, "ids")
 
 
