@@ -43,7 +43,8 @@ def test_counts_and_base_scores_are_exact_beyond_the_lexicon(spark, rows, counts
         own = [counts[token] for token in [*words_of(text, lower=True), None]]
         base = sum(math.log10((count + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for count in own)
         expected.append((doc_id, len(own), sum(map(bool, own)), round(base, 4)))
-    assert in_order((*row[:3], round(row[3], 4)) for row in score_documents(docs, model).collect()) == in_order(expected)
+    found = score_documents(docs, model).collect()
+    assert in_order((*row[:3], round(row[3], 4)) for row in found) == in_order(expected)
     assert model.n_tokens == counts.total() and 0 < len(model.lexicon.tokens) <= 200 < model.rare_tokens.n_rows
 
 
