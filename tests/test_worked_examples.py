@@ -16,7 +16,8 @@ def test_a_control_that_is_listed_many_times_counts_once_in_a_batch(spark):
 
 
 def test_calls_without_a_subject_count_but_are_no_repeats(spark):
-    rows = [(1, "A", 0), (1, "A", 0), (2, "A", 1), (3, "B", 2), (4, "B", 2), (5, None, 0), (6, None, 1), (7, None, None)]
+    rows = [(1, "A", 0), (1, "A", 0), (2, "A", 1), (3, "B", 2), (4, "B", 2)]
+    rows += [(5, None, 0), (6, None, 1), (7, None, None)]
     panel = spark.createDataFrame(rows, "call_id long, ptid string, dosage int").selectExpr("*", "'rs1' AS snp")
     assert rows_of(genotypes.repeat_discordance(panel)) == [("rs1", 7, 1, 2, 1, 0.5)]
 
@@ -41,8 +42,8 @@ def test_a_burden_adds_the_rare_alleles_of_all_snps_of_a_gene(spark):
 
 
 def test_only_the_hundred_strongest_hits_are_reported(spark):
-    tests = spark.range(250).selectExpr("string(id) AS SNP", "1D AS Estimate", "1D AS t_value", "1 / (id + 1) AS p_value")
-    expected = [(rank, str(250 - rank)) for rank in range(1, 101)]
+    tests = spark.range(1, 251).selectExpr("string(id) AS SNP", "1D AS Estimate", "1D AS t_value", "1 / id AS p_value")
+    expected = [(rank, str(251 - rank)) for rank in range(1, 101)]
     assert rows_of(scan_results.top_hits(tests), "hit_rank", "SNP") == expected
 
 
