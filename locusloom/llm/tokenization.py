@@ -79,6 +79,8 @@ class Encoder:
         bounds = _word_bounds(data)
         words = Ragged(data.values, bounds).to_bytes().dictionary_encode()
         ids = Ragged.from_bytes(self._look_up(words.dictionary).take(words.indices), np.uint32)
+        # Arrow would keep this batch's hash tables for the worker's lifetime, where no later NumPy step can reuse them.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, data.offsets)])
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
