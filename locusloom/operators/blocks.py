@@ -31,6 +31,13 @@ BLOCK = ["batch", "block"]
 # A subject line as a matrix row, but for its PTID.
 _AS_WRITTEN = ("string(NULL) AS snp_header", "line_text", "n_snp_columns AS width", "array(file_name) AS file_names")
 
+# An array of (SNP, cell) called ``cells`` as a matrix row with a header of its own.
+JOINED_CELLS = (
+    "array_join(cells.SNP, ',') AS snp_header",
+    "array_join(cells.cell, ',', '') AS line_text",
+    "size(cells) AS width",
+)
+
 # Facts about some SNPs of a block: equally long arrays by name, among them each SNP's ``column`` in the block.
 SnpDetails = dict[str, np.ndarray]
 
@@ -137,13 +144,7 @@ class GenotypeMatrix:
         sources = retyped.groupBy("PTID").agg(
             *exprs("sort_array(collect_set(struct(-n_snp_columns, file_name))).file_name AS file_names")
         )
-        rewritten = merged.join(sources, "PTID").selectExpr(
-            "PTID",
-            "array_join(cells.SNP, ',') AS snp_header",
-            "array_join(cells.cell, ',', '') AS line_text",
-            "size(cells) AS width",
-            "file_names",
-        )
+        rewritten = merged.join(sources, "PTID").selectExpr("PTID", *JOINED_CELLS, "file_names")
         return cls(files, checkpoint(unique.selectExpr("PTID", *_AS_WRITTEN).union(rewritten)), subjects_per_block)
 
     def unmerged(self) -> "GenotypeMatrix":

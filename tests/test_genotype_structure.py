@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,37 @@ def test_pairs_do_not_depend_on_the_block_size(spark, odd_study):
     assert_same_table(pairs.toArrow(), run_sql(definition("linkage_pairs"), odd_study))
 
 
+def plates(n_plates: int) -> dict[str, pd.DataFrame]:
+    """Plates with 120 SNPs of their own and twin controls; a third twin is on the first two plates only."""
+    random, files = np.random.default_rng(7), {}
+    for plate in range(n_plates):
+        calls = random.integers(3, size=(3, 120))[[0, 0, 0 if plate < 2 else 1, 2]]
+        names = ["CONTROL1", "CONTROL2", "TWIN" if plate < 2 else f"A{plate}", f"B{plate}"]
+        files[f"plate{plate}"] = pd.DataFrame(calls, names).add_prefix(f"rs{plate}_")
+    files["plate3"] = files["plate3"].drop("CONTROL2")
+    return files
+
+
+def test_controls_on_every_plate_are_compared_exactly_and_sent_in_linear_size(spark):
+    files = plates(10)
+    matrix, calls = matrix_of(spark, **files), pd.concat(files.values(), axis=1)
+    expected = []
+    for pair in combinations(["CONTROL1", "CONTROL2", "TWIN"], 2):
+        shared = calls.loc[list(pair)].dropna(axis=1).iloc[0]
+        expected.append((*pair, len(shared), (shared == 1).sum(), 0, 0.5))
+    assert rows_of(relatedness.kinship_pairs(replace(matrix, subjects_per_block=2))) == expected
+
+    def cells_sent(subjects: GenotypeMatrix) -> int:
+        return relatedness.file_batches(subjects).rows.where("PTID = 'CONTROL1'").selectExpr("sum(width)").first()[0]
+
+    assert cells_sent(matrix_of(spark, **plates(20))) <= 2 * cells_sent(matrix)
+
+
+def test_files_with_the_same_subjects_are_compared_once(spark):
+    files = {f"chr{n}": pd.DataFrame({f"rs{n}": [0, 1]}, ["A", "B"]) for n in range(5)}
+    assert rows_of(relatedness.file_batches(matrix_of(spark, **files)).rows, "PTID", "width") == [("A", 5), ("B", 5)]
+
+
 def test_linkage_in_a_window_with_over_a_thousand_snps(spark):
     calls = pd.DataFrame(np.random.default_rng(0).integers(3, size=(40, 1300))).add_prefix("rs").rename("P{}".format)
     places = spark.createDataFrame([(name, "1", 200 * i) for i, name in enumerate(calls)], ["SNP", "CH", "POS"])
