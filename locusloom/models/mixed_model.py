@@ -5,7 +5,7 @@ observations. Spark forms those sums with map-side aggregation, so a SNP typed i
 hot key, and what reaches the solver per SNP is one short row per distinct number of observations.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from locusloom.functions.sql import exprs, once
 from locusloom.models import variance_ratio
 from locusloom.models.moments import centres_of, upper_triangle
 from locusloom.operators.cohort import Trait
-from locusloom.runtime import Measured
+from locusloom.runtime import Measured, stage
 from locusloom.sources.genotype_files import GenotypeFiles
 
 TEST_COLUMNS = ("Estimate", "std", "df", "t_value", "p_value")
@@ -66,15 +66,27 @@ def _base_terms(moments: Measured) -> list[_Term]:
     return [_Term(None), *map(_Term, range(len(centres_of(moments))))]
 
 
-def _stratum_sums(subjects: DataFrame, keys: Sequence[str], terms: list[_Term]) -> DataFrame:
-    """Per key and number of observations, a ``stratum``: that number and the upper triangles of B and W."""
+def _snp_terms(moments: Measured, interaction: bool = False) -> list[_Term]:
+    """The base terms with the dosage, and with ``interaction`` also its product with the last covariate."""
+    *adjusted_for, outcome = _base_terms(moments)
+    tested = [_Term(None, dosed=True)]
+    if interaction:
+        tested.append(_Term(adjusted_for[-1].variable, dosed=True))
+    return [*adjusted_for, *tested, outcome]
+
+
+def _stratum_sums(subjects: DataFrame, keys: Sequence[str], terms: list[_Term], *further: str) -> DataFrame:
+    """Per key and number of observations, a ``stratum``: that number and the upper triangles of B and W.
+
+    Any ``further`` named SQL aggregates are taken over the same rows.
+    """
     pairs = [(terms[i], terms[j]) for i, j in upper_triangle(len(terms))]
     between = [f"sum({a.mean} * {b.mean})" for a, b in pairs]
     within = [f"sum({product})" if (product := _within(a, b)) else "0D" for a, b in pairs]
     return (
         subjects.selectExpr("*", "n_visits * copies AS size")
         .groupBy(*keys, "size")
-        .agg(*exprs(f"array(double(size), {', '.join(between + within)}) AS stratum"))
+        .agg(*exprs(f"array(double(size), {', '.join(between + within)}) AS stratum", *further))
     )
 
 
@@ -97,6 +109,11 @@ def _test_last_term(rows: pa.Table, sizes: np.ndarray, keys: Sequence[str], rati
         yield _with_p_value(tested) | {key: labels[key].to_numpy()[models] for key in keys}
 
 
+def _fit_strata(sums: DataFrame, keys: Sequence[str], ratio: float | None = None) -> DataFrame:
+    schema = f"{sums.select(*keys).schema.toDDL()}, {_FIT_SCHEMA}"
+    return map_small_groups(sums, keys, partial(_test_last_term, keys=keys, ratio=ratio), schema)
+
+
 def cell_dosages(cells: DataFrame, keys: Sequence[str] = ("SNP",), unique: bool = False) -> DataFrame:
     """Model input from raw (PTID, keys..., number) cells, where every numeric cell counts, repeats included.
 
@@ -136,17 +153,21 @@ def fit_snp_models(
         dosages = dosages.withColumn("dosage", dosages["dosage"].cast("double")).selectExpr("*", *_ONE_CELL)
     if "n_visits" not in dosages.columns:
         dosages = dosages.join(moments.as_lookup(), "PTID")
-    *adjusted_for, outcome = _base_terms(moments)
-    tested = [_Term(None, dosed=True)]
-    if interaction:
-        tested.append(_Term(adjusted_for[-1].variable, dosed=True))
-    terms = [*adjusted_for, *tested, outcome]
-    return map_small_groups(
-        _stratum_sums(dosages.where("dosage IS NOT NULL"), keys, terms),
-        keys,
-        partial(_test_last_term, keys=keys, ratio=ratio),
-        f"{dosages.select(*keys).schema.toDDL()}, {_FIT_SCHEMA}",
-    )
+    sums = _stratum_sums(dosages.where("dosage IS NOT NULL"), keys, _snp_terms(moments, interaction))
+    return _fit_strata(sums, keys, ratio)
+
+
+def fit_screened_snps(moments: Measured, dosages: DataFrame, counts: Mapping[str, str], condition: str) -> DataFrame:
+    """``fit_snp_models`` for the SNPs whose named SQL ``counts`` meet a ``condition``, in one pass over the cells.
+
+    The (SNP, dosage) rows carry their subject's moments. Where those or the dosage are null, a row is only counted.
+    """
+    cells = dosages.selectExpr("*", "nvl2(dosage, 1L, NULL) AS copies", "0D AS spread")
+    named = (f"{count} AS {name}" for name, count in counts.items())
+    sums = stage(_stratum_sums(cells, ["SNP"], _snp_terms(moments), *named))
+    passed = sums.groupBy("SNP").agg(*exprs(*(f"sum({name}) AS {name}" for name in counts))).where(condition)
+    usable = sums.where("size IS NOT NULL").drop(*counts)
+    return _fit_strata(usable.join(passed.hint("merge"), "SNP", "left_semi"), ["SNP"])
 
 
 def coefficient_table(fits: DataFrame, *extra: str) -> DataFrame:

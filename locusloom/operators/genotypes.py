@@ -15,7 +15,14 @@ from locusloom.functions.sql import compare_share, exprs, identifier, once
 from locusloom.runtime import Measured, checkpoint, lookup_side, measure, salted_join, with_group_totals
 from locusloom.sources.genotype_files import GenotypeFiles
 
-# Copies of the rarer allele, and of both alleles, over the columns of ``snp_quality``.
+# What quality control counts among a SNP's rows of ``subject_dosages``.
+CALL_COUNTS = {
+    "n_subjects": "count(*)",
+    "n_called": "count(hard_call)",
+    **{f"n_{call}": f"count_if(hard_call = {call})" for call in range(3)},
+}
+
+# Copies of the rarer allele, and of both alleles, over those counts.
 MINOR_ALLELES = "n_1 + 2 * least(n_0, n_2)"
 ALLELES = "2 * n_called"
 
@@ -128,10 +135,7 @@ def snp_quality(dosages: DataFrame) -> DataFrame:
     genotypes = [f"n_{call}" for call in range(3)]
     return (
         dosages.groupBy("SNP")
-        .agg(
-            *exprs("count(*) AS n_subjects", "count(hard_call) AS n_called"),
-            *exprs(*(f"count_if(hard_call = {call}) AS {name}" for call, name in enumerate(genotypes))),
-        )
+        .agg(*exprs(*(f"{count} AS {name}" for name, count in CALL_COUNTS.items())))
         .selectExpr(
             "SNP",
             "n_subjects",
@@ -164,26 +168,21 @@ def subject_quality(dosages: DataFrame) -> DataFrame:
     )
 
 
-def quality_filter(
-    files: GenotypeFiles,
-    subject_call_rate: Fraction = Fraction(90, 100),
-    snp_call_rate: Fraction = Fraction(95, 100),
-    minor_frequency: Fraction = Fraction(1, 100),
-) -> tuple[Measured, DataFrame]:
-    """The well-called subjects and, judged among them, the SNPs that are well called and not very rare."""
-    subjects = measure(
+def well_called_subjects(files: GenotypeFiles, call_rate: Fraction = Fraction(90, 100)) -> Measured:
+    """The ``PTID`` of each subject who has a dosage for at least ``call_rate`` of their SNPs."""
+    return measure(
         subject_dosages(files)
         .groupBy("PTID")
         .agg(*exprs("count(dosage) AS n_called", "count(*) AS n_snps"))
-        .where(compare_share("n_called", "n_snps", ">=", subject_call_rate))
+        .where(compare_share("n_called", "n_snps", ">=", call_rate))
         .select("PTID")
     )
-    snps = (
-        snp_quality(subject_dosages(files, subjects))
-        .where(compare_share("n_called", "n_subjects", ">=", snp_call_rate))
-        .where(compare_share(MINOR_ALLELES, ALLELES, ">=", minor_frequency))
-    )
-    return subjects, snps.select("SNP")
+
+
+def is_sound_snp(call_rate: Fraction = Fraction(95, 100), minor_frequency: Fraction = Fraction(1, 100)) -> str:
+    """SQL over a SNP's ``CALL_COUNTS`` for whether it is well called and not very rare."""
+    well_called = compare_share("n_called", "n_subjects", ">=", call_rate)
+    return f"{well_called} AND {compare_share(MINOR_ALLELES, ALLELES, '>=', minor_frequency)}"
 
 
 def batch_effects(files: GenotypeFiles) -> DataFrame:

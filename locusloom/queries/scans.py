@@ -34,10 +34,11 @@ def snp_fit_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_association_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scan on clean dosages, without poorly called subjects and poorly called or very rare SNPs."""
     study = Study(spark, data_dir)
-    subjects, snps = genotypes.quality_filter(study.files)
+    subjects = genotypes.well_called_subjects(study.files)
     moments = subject_moments(salted_join(study.visits, subjects, ["PTID"]), COGNITIVE_SCORE)
-    fits = fit_snp_models(moments, subject_dosages(study.files, moments))
-    return coefficient_table(fits, "n_subjects").join(snps, "SNP")
+    dosages = subject_dosages(study.files, measure(subjects.frame.join(moments.as_lookup(), "PTID", "left")))
+    fits = mixed_model.fit_screened_snps(moments, dosages, genotypes.CALL_COUNTS, genotypes.is_sound_snp())
+    return coefficient_table(fits, "n_subjects")
 
 
 def panel_association_scan(spark: SparkSession, data_dir: str) -> DataFrame:
