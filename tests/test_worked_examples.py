@@ -2,10 +2,11 @@
 
 import pytest
 
-from locusloom.operators import calls, findings, genotypes, scan_results
+from locusloom.operators import calls, features, findings, gene_mapping, genotypes, scan_results, snps, validation
 from locusloom.runtime import measure
-from locusloom.sources import vcf
+from locusloom.sources import gff, vcf
 from locusloom.sources.genotype_files import GenotypeFiles
+from locusloom.sources.snp_bank import BANK_SCHEMA, bank_records
 from tests.helpers import lines_of, rows_of, tabbed
 
 
@@ -51,3 +52,76 @@ def test_alleles_are_split_and_shortened(spark):
     records = vcf.parse_records(lines_of(spark, f=tabbed("1 10 . gcat GTAT,GT,<DEL> . . AF=0.1,0.2")))
     expected = [(1, "1", 10, "C", "T", 0.1), (2, "1", 9, "GCA", "G", 0.2), (3, "1", 9, "gcat", "<DEL>", None)]
     assert rows_of(calls.split_multiallelic(records).drop("file_name", "line_no")) == expected
+
+
+def test_ids_are_recovered_by_place_and_a_shared_allele(spark):
+    known = [("1", 10, "rs2;rs1", "a", "C,G"), ("chr1", 10, "rs1", "A", "G"), ("1", 10, "rs3", "A", "T")]
+    known += [("1", 20, ".", "A", "G"), ("1", 30, "rs4", "C", "G")]
+    bank = bank_records(spark.createDataFrame([(*row, None, None, None, None) for row in known], BANK_SCHEMA))
+    lines = """
+        chr1 10 .   A g . . .
+        1    20 .   A G . . .
+        1    30 .   A G . . .
+        1    10 rs9 A G . . .
+    """
+    found = snps.recover_ids(vcf.parse_records(lines_of(spark, f=tabbed(lines))), bank)
+    assert rows_of(found, "line_no", "ids", "novel") == [(1, ["rs1", "rs2"], False), (2, [], False), (3, [], True)]
+
+
+def test_each_fault_of_an_annotation_is_named(spark):
+    # The faults are made up for the test.
+    lines = """
+        1 lab gene 100 200 . + . ID=gene:A
+        1 lab mRNA 100 200 . + . ID=transcript:T;Parent=gene:A
+        1 lab exon 150 201 . + . Parent=transcript:T
+        1 lab exon 150 201 . + . Parent=transcript:T
+        1 lab exon 180 170 . + . Parent=transcript:U
+        1 lab exon
+        ##FASTA
+        ACGT
+    """
+    found = rows_of(validation.gff_problems(lines_of(spark, f=tabbed(lines))), "line_no", "problem")
+    assert found[:3] == [(3, "outside_parent"), (4, "outside_parent"), (4, "repeated")]
+    assert found[3:] == [(5, "orphan"), (5, "reversed"), (6, "malformed")]
+
+
+@pytest.fixture
+def small_genome(spark):
+    """SNPs in a UTR, an exon and an intron of gene A, then 501 and 48,001 bases behind it, and on another contig."""
+    lines = """
+        1 lab gene           1001   2000   . + . ID=gene:A
+        1 lab mRNA           1001   2000   . + . ID=transcript:T;Parent=gene:A
+        1 lab mRNA           1001   1300   . + . ID=transcript:U;Parent=gene:A
+        1 lab exon           1001   1200   . + . Parent=transcript:T
+        1 lab five_prime_UTR 1001   1100   . + . Parent=transcript:T
+        1 lab gene           300001 301000 . + . ID=gene:B
+    """
+    places = [("1", 1000), ("1", 1100), ("1", 1999), ("1", 2500), ("1", 50_000), ("2", 1500)]
+    rows = [(f"rs{number}", contig, start, start + 1) for number, (contig, start) in enumerate(places)]
+    gene_table = features.gene_table(gff.parse_features(lines_of(spark, f=tabbed(lines))))
+    return spark.createDataFrame(rows, ["ID", "CH", "POS", "TAIL"]), gene_table
+
+
+def test_a_snp_gets_its_most_specific_context(small_genome):
+    found = rows_of(gene_mapping.feature_context(*small_genome), "ID", "context", "n_transcripts")
+    expected = [("UTR", 2), ("exon", 2), ("gene", 1), ("near_gene", 0), ("intergenic", 0), ("intergenic", 0)]
+    assert [row[1:] for row in found] == expected
+
+
+def test_wider_flanks_map_more_snps_and_genes(small_genome):
+    swept = gene_mapping.flank_sweep(*small_genome, flanks=(500, 501, 500_000))
+    found = rows_of(swept, "CH", "flank", "n_pairs", "n_mapped_snps", "n_unmapped_snps", "n_genes_hit")
+    assert found[:3] == [("1", 500, 3, 3, 2, 1), ("1", 501, 4, 4, 1, 1), ("1", 500_000, 10, 5, 0, 2)]
+    assert found[3:] == [("2", flank, 0, 0, 1, 0) for flank in (500, 501, 500_000)]
+
+
+def test_a_variant_is_private_if_no_other_sample_is_called_with_it(spark):
+    listing = """
+        #CHROM POS ID REF ALT QUAL FILTER INFO FORMAT A      B
+        1      10  .  A   G   .    .      .    GT:DP  0/1:10 0/0:.
+        1      20  .  A   G   .    .      .    GT:DP  1|1:20 ./1:7
+        1      30  .  A   G,T .    .      .    GT     1/2    0/1
+    """
+    lines = lines_of(spark, f=tabbed(listing))
+    found = calls.sample_call_stats(vcf.parse_records(lines), vcf.column_headers(lines))
+    assert rows_of(found) == [("A", 1, 3, 3, 2, 2, 1, 15), ("B", 1, 3, 2, 1, 0, 2 / 3, 7)]
