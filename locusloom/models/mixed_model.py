@@ -127,11 +127,18 @@ def cell_dosages(cells: DataFrame, keys: Sequence[str] = ("SNP",), unique: bool
     )
 
 
+def scan_cells(
+    moments: Measured, unique: DataFrame, retyped: DataFrame, keys: Sequence[str] = ("SNP",), ratio: float | None = None
+) -> DataFrame:
+    """``fit_snp_models`` on raw cells. The ``unique`` ones carry their moments and go straight into partial sums."""
+    merged = cell_dosages(retyped, keys).join(moments.as_lookup(), "PTID")
+    dosages = cell_dosages(unique, unique=True).select(merged.columns).union(merged)
+    return fit_snp_models(moments, dosages, keys, ratio=ratio)
+
+
 def scan_files(moments: Measured, files: GenotypeFiles, ratio: float | None = None) -> DataFrame:
-    """``fit_snp_models`` on all cells of the files. Those of subjects typed once go straight into the partial sums."""
-    unique, retyped = files.cells_by_repetition(moments)
-    merged = cell_dosages(retyped).join(moments.as_lookup(), "PTID")
-    return fit_snp_models(moments, cell_dosages(unique, unique=True).select(merged.columns).union(merged), ratio=ratio)
+    """``scan_cells`` on all cells of the files."""
+    return scan_cells(moments, *files.cells_by_repetition(moments), ratio=ratio)
 
 
 def fit_snp_models(

@@ -78,10 +78,12 @@ def add_observation_id(df: DataFrame, order_by: Sequence[str] | None = None) ->
 def base_observations(phenotypes: DataFrame, files: GenotypeFiles) -> DataFrame:
     """One numbered observation per visit and genotype line of its subject.
 
-    The observations of one genotype line get consecutive IDs.
+    The observations of one genotype line get consecutive IDs. ``repeats_a_snp`` says whether that line has two
+    cells for some SNP, so that later steps know which cells need merging without looking at the files again.
     """
-    joined = join_phenotypes_genotypes(phenotypes, files.subject_lines.select("PTID", "file_name", "line_no"))
-    return add_observation_id(joined.select("file_name", "line_no", *map(identifier, phenotypes.columns)))
+    line = "file_name", "line_no", "repeats_a_snp"
+    joined = join_phenotypes_genotypes(phenotypes, files.subject_lines.select("PTID", *line))
+    return add_observation_id(joined.select(*line, *map(identifier, phenotypes.columns)))
 
 
 def split_observations(
