@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 Columns = Mapping[str, object]
 
+# A stage with more numbered groups than this gives each task several, as scheduling would cost more than it gains.
+MAX_TASKS = 100_000
+
 
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """A batch from named arrays or lists; NaN becomes null."""
@@ -65,9 +68,16 @@ def task_count(df: DataFrame) -> int:
 
 
 def map_groups(
-    df: DataFrame, keys: list[str], work: Callable[[pa.Table], Iterable[Columns]], schema: str
+    df: DataFrame,
+    keys: list[str],
+    work: Callable[[pa.Table], Iterable[Columns]],
+    schema: str,
+    n_groups: int | None = None,
 ) -> DataFrame:
-    """``applyInArrow`` in the style of ``map_batches``. The caller must have bounded the groups."""
+    """``applyInArrow`` in the style of ``map_batches``. The caller must have bounded the groups.
+
+    If the only key is an int below ``n_groups``, each group gets a task of its own, which hashing would not give it.
+    """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -75,7 +85,8 @@ def map_groups(
         for columns in work(pa.Table.from_batches(group)):
             yield record_batch(columns, arrow_schema)
 
-    return df.repartition(task_count(df), *keys).groupBy(*keys).applyInArrow(run, struct)
+    dealt = df.repartitionById(min(n_groups, MAX_TASKS), *keys) if n_groups else df.repartition(task_count(df), *keys)
+    return dealt.groupBy(*keys).applyInArrow(run, struct)
 
 
 def as_matrix(column: pa.ListArray) -> np.ndarray:

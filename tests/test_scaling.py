@@ -5,9 +5,11 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from locusloom import runtime
+from locusloom.functions.batches import map_groups
 from locusloom.models import mixed_model, panel
 from locusloom.operators import findings, gene_mapping, genotypes, intervals
 from locusloom.operators.blocks import GenotypeMatrix
@@ -58,6 +60,15 @@ def test_hot_and_null_keys_are_spread_without_changing_the_join(spark, settings,
     assert rows_of(joined) == rows_of(rows.join(side, "key", "left")) and largest_share(joined) < 0.07
 
 
+def test_numbered_groups_get_a_task_each(spark):
+    def report(group):
+        yield {"key": [group["key"][0].as_py()], "size": [len(group)], "task": [TaskContext.get().partitionId()]}
+
+    rows = spark.range(60).selectExpr("int(id % 6) AS key")
+    tasks = map_groups(rows, ["key"], report, "key int, size int, task int", n_groups=6)
+    assert rows_of(tasks) == [(key, 10, key) for key in range(6)]
+
+
 def test_blocks_stay_small_when_one_subject_fills_a_file(spark):
     lines = lines_of(spark, plate=["PTID,rs1", *["CONTROL,1"] * 300, *(f"P{i},0" for i in range(300))])
     matrix = GenotypeMatrix.from_files(GenotypeFiles(lines), subjects_per_block=30)
