@@ -22,21 +22,23 @@ def train_and_average(
     """The mean of the flat weight vectors that ``train`` returns for each shard, or None if there are no rows.
 
     A hash column called ``order`` decides each row's shard and its place there, so the result does not depend on
-    partitions or retries. The caller must have chosen ``n_shards`` so that a shard fits into memory.
+    partitions or retries. The caller must have chosen ``n_shards`` so that a shard fits into memory. Each shard is
+    one task, so a larger corpus means more tasks rather than longer ones, and a lost executor costs little.
     """
     schema = "shard long, part long, n_shards long, total binary"
 
     def train_shard(shard: pa.Table) -> Iterator[Columns]:
         parts = np.array_split(train(shard.sort_by("order")).astype(np.float32, copy=False), PARTS)
-        totals = [part.tobytes() for part in parts]
-        yield {"shard": [shard["shard"][0]] * PARTS, "part": range(PARTS), "n_shards": [1] * PARTS, "total": totals}
+        number, totals = shard["shard"][0].as_py(), [part.tobytes() for part in parts]
+        yield {"shard": [number] * PARTS, "part": range(PARTS), "n_shards": [1] * PARTS, "total": totals}
 
     def add_up(group: pa.Table) -> Iterator[Columns]:
         total = Ragged.from_bytes(group.sort_by("shard")["total"], np.float32).values.reshape(len(group), -1).sum(0)
         parent, part, count = group["parent"][0], group["part"][0], group["n_shards"].to_numpy().sum()
         yield {"shard": [parent], "part": [part], "n_shards": [count], "total": [total.tobytes()]}
 
-    sums = map_groups(rows.selectExpr("*", f"pmod(order, {n_shards}) AS shard"), ["shard"], train_shard, schema)
+    sharded = rows.selectExpr("*", f"int(pmod(order, {n_shards})) AS shard")
+    sums = map_groups(sharded, ["shard"], train_shard, schema, n_groups=n_shards)
     while n_shards > 1:
         sums = map_groups(sums.selectExpr("*", f"shard div {fan_in} AS parent"), ["parent", "part"], add_up, schema)
         n_shards = math.ceil(n_shards / fan_in)
