@@ -129,6 +129,14 @@ def test_scan_resumes_from_its_shards(spark, tmp_path):
     assert written() == after_second
 
 
+def test_stored_shards_merge_the_cells_of_a_repeated_snp_column(spark, tmp_path):
+    base_path, shard_path, _ = paths = [f"{tmp_path}/{name}" for name in ("base", "shards", "resumed")]
+    pheno_path = write_lines(tmp_path / "pheno.csv", examples.phenotypes("unbalanced"))
+    geno_path = write_lines(tmp_path / "geno.csv", [f"{line},{line}" for line in examples.GENOTYPES])
+    scanned = association.association_scan(spark, pheno_path, geno_path, base_path, f"{tmp_path}/results", shard_path)
+    assert rows_of(association.fit_shards(spark, *paths)) == [pytest.approx(row) for row in rows_of(scanned)] != []
+
+
 def test_a_whole_study_from_quoted_files_to_one_report(spark, tmp_path):
     header, *body = examples.GENOTYPES
     quoted = ['"a ""note""","' + header.replace(",", '","') + '"']
