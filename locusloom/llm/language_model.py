@@ -76,11 +76,10 @@ def _count_tokens(batch: pa.RecordBatch) -> Columns:
 
 def _train_step(texts: DataFrame, n_shards: int, lexicon: Lexicon, state: np.ndarray) -> np.ndarray:
     def train(shard: pa.Table) -> np.ndarray:
-        own = state.copy()
-        network = Network(lexicon, own)
+        network = Network(lexicon, state)
         for part in text_slices(shard["text"]):
             network.learn(tokens_of(shard["text"][part]))
-        return own - state
+        return network.state - state
 
     change = train_and_average(texts, n_shards, train)
     return state if change is None else state + change
@@ -96,7 +95,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is scored as its end token. Each row is scored by itself, whatever its ID, so repeated
     rows get equal scores. Other columns are ignored, and no rows give no rows.
     """
-    lexicon, state = model.lexicon, model.state
+    lexicon, network = model.lexicon, Network(model.lexicon, model.state)
 
     def score(texts: pa.Array) -> Columns:
         tokens = tokens_of(texts)
@@ -105,7 +104,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return {
             "n_tokens": tokens.lengths,
             "as_if_unknown": tokens.totals(np.log10((counts + SMOOTHING) / lexicon.total_mass)),
-            "lift": tokens.totals(Network(lexicon, state).lifts(tokens, places)),
+            "lift": tokens.totals(network.lifts(tokens, places)),
             "n_rare": rare.lengths,
             "rare": pa.ListArray.from_arrays(rare.offsets, rare.values.view(np.int64)),
         }

@@ -33,6 +33,9 @@ END, BEFORE_START = np.uint64(1), np.uint64(2)
 
 _ONES = np.ones(WIDTH, np.float32)
 
+# A whole row of weights as one item. It is as long as a cache line.
+_ROW = np.dtype((np.void, 4 * WIDTH))
+
 
 def tokens_of(texts: pa.Array) -> Ragged:
     """The hashes of each text's lower-cased words, followed by ``END``."""
@@ -89,17 +92,45 @@ def _contexts(tokens: Ragged) -> np.ndarray:
     return hashes
 
 
+def _aligned_copy(values: np.ndarray) -> np.ndarray:
+    """A copy in which no row straddles two cache lines, so that reading a row at random costs one miss."""
+    room = np.empty(len(values) + WIDTH, np.float32)
+    copy = room[-room.ctypes.data % _ROW.itemsize // room.itemsize :][: len(values)]
+    copy[:] = values
+    return copy
+
+
+def _tilts(weights: np.ndarray) -> np.ndarray:
+    """The factor by which the (feature, choice, column) ``weights`` change each outcome's prior."""
+    logits = weights.sum(0)
+    return np.exp(logits.clip(-30, 30, out=logits), out=logits)
+
+
 class Network:
-    """The table of weights and each row's use count, as views of one flat ``state`` that can be averaged."""
+    """The table of weights and each row's use count, as views of one flat ``state`` that can be averaged.
+
+    It works on its own copy of the given state, which is made on first use, and so only once it has reached a task.
+    """
 
     def __init__(self, lexicon: Lexicon, state: np.ndarray):
-        self.lexicon, self.n_rows = lexicon, len(state) // (WIDTH + 1)
-        self.weights, self.uses = state[: -self.n_rows].reshape(-1, WIDTH), state[-self.n_rows :]
+        self.lexicon, self.n_rows, self._given = lexicon, len(state) // (WIDTH + 1), state
 
     @staticmethod
     def initial_state(table_bits: int) -> np.ndarray:
         return np.zeros((WIDTH + 1) << table_bits, np.float32)
 
+    @cached_property
+    def state(self) -> np.ndarray:
+        return _aligned_copy(self._given)
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.state[: -self.n_rows].reshape(-1, WIDTH)
+
+    @property
+    def uses(self) -> np.ndarray:
+        return self.state[-self.n_rows :]
+
     def _choices(self, tokens: Ragged, places: np.ndarray):
         """Batches of two choices per token, of class and of column: their features' rows, priors and outcomes."""
         contexts = _contexts(tokens).view(np.int64)
@@ -111,26 +142,38 @@ class Network:
             outcomes = WIDTH * np.arange(len(softmaxes)) + np.concatenate([classes[batch], columns[batch]])
             yield rows, self.lexicon.priors.take(softmaxes, 0), outcomes
 
-    def _tilts(self, rows: np.ndarray) -> np.ndarray:
-        return np.exp(self.weights.take(rows, 0).sum(0).clip(-30, 30))
-
     def learn(self, tokens: Ragged) -> None:
         """One pass of mini-batch gradient ascent on the log-likelihood."""
-        # Viewed as complex numbers, two columns are updated by each step of the scatter.
-        pairs, within_row = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
+        last_turns = np.empty(self.n_rows, np.min_scalar_type(2 * len(FEATURES) * BATCH_TOKENS))
         for rows, priors, outcomes in self._choices(tokens, self.lexicon.find(tokens.values)):
-            gradients = priors * self._tilts(rows)
+            weights = self.weights.take(rows, 0)
+            gradients = _tilts(weights)
+            gradients *= priors
             gradients /= -(gradients @ _ONES)[:, None]
             gradients.ravel()[outcomes] += 1
             np.add.at(self.uses, rows.ravel(), np.float32(1))
-            for own in rows:
-                steps = gradients * (RATE / (DAMPING + self.uses[own]))[:, None]
-                np.add.at(pairs, (own[:, None] * (WIDTH // 2) + within_row).ravel(), steps.view(np.complex64).ravel())
+            steps = np.einsum("fi,ij->fij", RATE / (DAMPING + self.uses.take(rows)), gradients)
+            self._add_steps(rows.ravel(), weights.reshape(-1, WIDTH), steps.reshape(-1, WIDTH), last_turns)
+
+    def _add_steps(self, rows: np.ndarray, weights: np.ndarray, steps: np.ndarray, last_turns: np.ndarray) -> None:
+        """Add the ``steps`` to their ``rows``, whose current ``weights`` are given; ``last_turns`` is scratch space.
+
+        Writing whole rows is fast but keeps only each row's last step, so its earlier ones are added one by one.
+        """
+        turns = np.arange(len(rows), dtype=last_turns.dtype)
+        weights += steps
+        self.weights.view(_ROW).put(rows, weights.view(_ROW))
+        last_turns.put(rows, turns)
+        earlier = np.flatnonzero(last_turns.take(rows) != turns)
+        # Viewed as complex numbers, two columns are updated by each step of the scatter.
+        pairs = np.add.outer(np.arange(WIDTH // 2), rows.take(earlier) * (WIDTH // 2))
+        missed = steps.take(earlier, 0).view(np.complex64).T
+        np.add.at(self.weights.view(np.complex64).ravel(), pairs.ravel(), missed.ravel())
 
     def lifts(self, tokens: Ragged, places: np.ndarray) -> np.ndarray:
         """For each token, log10 of its probability in its context over its unigram probability."""
         found = []
         for rows, priors, outcomes in self._choices(tokens, places):
-            tilts = self._tilts(rows)
+            tilts = _tilts(self.weights.take(rows, 0))
             found.append(np.log10(tilts.take(outcomes) / np.einsum("ij,ij->i", priors, tilts)).reshape(2, -1).sum(0))
         return np.concatenate(found).astype(float)

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from locusloom.llm import maxent
 from locusloom.llm.averaging import train_and_average
 from locusloom.llm.language_model import score_documents, train_language_model
-from locusloom.llm.maxent import Network, tokens_of
+from locusloom.llm.maxent import Lexicon, Network, tokens_of
 from tests.llm.corpus import DOCUMENTS, in_order, odd_documents, with_clashing_columns, words_of
 
 
@@ -78,3 +79,25 @@ def test_weights_are_averaged_over_several_levels(spark):
     rows = spark.range(20).selectExpr("id AS order")
     mean = train_and_average(rows, 5, lambda shard: np.arange(40) * shard["order"][0].as_py(), fan_in=2)
     assert mean.tolist() == (2 * np.arange(40)).tolist()
+
+
+@pytest.mark.parametrize("table_bits", [4, 16])
+def test_every_step_arrives_however_often_a_batch_uses_its_row(table_bits):
+    rng = random.Random(20)
+    tokens = tokens_of(pa.array([*(patterned(rng) for _ in range(18)), "same " * 200, None]))
+    distinct, counts = np.unique(tokens.values, return_counts=True)
+    order = np.argsort(-counts)
+    lexicon = Lexicon(distinct[order], counts[order], counts.sum() + 0.1 * (len(counts) + 1))
+    start = Network.initial_state(table_bits)
+    network = Network(lexicon, start)
+    network.learn(tokens)
+
+    weights, uses = np.zeros(network.weights.shape), np.zeros(network.n_rows)
+    for rows, priors, outcomes in network._choices(tokens, lexicon.find(tokens.values)):
+        tilted = priors * np.exp(weights[rows].sum(0))
+        gradients = np.eye(maxent.WIDTH)[outcomes % maxent.WIDTH] - tilted / tilted.sum(1, keepdims=True)
+        uses += np.bincount(rows.ravel(), minlength=len(uses))
+        for (_, choice), row in np.ndenumerate(rows):
+            weights[row] += gradients[choice] * maxent.RATE / (maxent.DAMPING + uses[row])
+    assert np.allclose(network.weights, weights, atol=1e-5) and np.array_equal(network.uses, uses)
+    assert weights.any() and not start.any()
