@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from locusloom import runtime
 from locusloom.functions.batches import map_groups
-from locusloom.models import mixed_model, panel
+from locusloom.models import imputation, mixed_model, panel
 from locusloom.operators import findings, gene_mapping, genotypes, intervals
 from locusloom.operators.blocks import GenotypeMatrix
 from locusloom.queries import call_sets
 from locusloom.queries.study import Study
 from locusloom.sources.genotype_files import GenotypeFiles
+from locusloom.sources.snp_bank import BANK_SCHEMA
+from locusloom.streaming.arrivals import catch_up, read_arrivals
+from locusloom.streaming.variants import map_snps_to_genes, read_gene_map
 from tests.helpers import lines_of, plan_of, rows_of
 
 
@@ -44,6 +47,13 @@ def largest_share(df) -> float:
     return max(sizes) / sum(sizes)
 
 
+def recorded_joins(monkeypatch, module) -> list:
+    """A list that fills with the results of the module's salted joins."""
+    joins = []
+    monkeypatch.setattr(module, "salted_join", lambda *a, **k: joins.append(runtime.salted_join(*a, **k)) or joins[-1])
+    return joins
+
+
 def test_a_crowded_bin_is_split_when_genes_cannot_be_broadcast(spark, settings, as_if_large):
     settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
     variants = spark.range(60_000).selectExpr("'1' AS CH", "if(id % 3 = 0, id, id * 1000) AS POS")
@@ -107,10 +117,33 @@ def test_cells_reach_the_partial_sums_without_a_shuffle_when_moments_are_large(s
 @pytest.mark.parametrize("analysis", ["subject_quality", "gene_burdens", "polygenic_scores"])
 def test_a_snp_that_everybody_has_is_split_over_tasks(spark, settings, as_if_large, monkeypatch, analysis):
     settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
-    joins, module = [], findings if analysis == "polygenic_scores" else genotypes
-    monkeypatch.setattr(module, "salted_join", lambda *a, **k: joins.append(runtime.salted_join(*a, **k)) or joins[-1])
+    module = findings if analysis == "polygenic_scores" else genotypes
+    joins = recorded_joins(monkeypatch, module)
     calls = "if(id % 3 = 0, 0, id % 500) AS SNP", "1D AS dosage", "1 AS hard_call", "false AS conflict"
     snps = spark.range(500).selectExpr("id AS SNP", "'G' AS GID", "true AS flipped", "'t' AS trait", "1D pooled_beta")
     others = {"subject_quality": [], "gene_burdens": [runtime.measure(snps)], "polygenic_scores": [snps]}[analysis]
     getattr(module, analysis)(spark.range(9000).selectExpr("id AS PTID", *calls), *others)
     assert largest_share(joins[0]) < 0.15
+
+
+def test_imputation_splits_a_snp_that_is_in_every_file(spark, settings, as_if_large, monkeypatch):
+    files = {f"plate{i}": [f"PTID,rs0,rs{2 * i + 1},rs{2 * i + 2}", f"P{i},{i % 3},1,2"] for i in range(900)}
+    matrix = GenotypeMatrix.from_files(GenotypeFiles(lines_of(spark, **files)))
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    joins = recorded_joins(monkeypatch, imputation)
+    imputation.impute(matrix)
+    assert largest_share(joins[0]) < 0.15
+
+
+def test_a_crowded_bin_of_a_stream_is_split_over_tasks(spark, settings, as_if_large, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    inbox, path, progress = (str(tmp_path / name) for name in ("inbox", "map", "progress"))
+    spark.range(9000).selectExpr(
+        "'1' AS chrom", "1 + if(id % 3 = 0, id, id * 1000) AS pos", "concat('rs', id) AS snp_ids", "'A' AS ref_allele"
+    ).write.parquet(inbox)
+    labels = (f"'gene' AS {name}" for name in ("ID", "LID", "Name", "Parent", "source", "strand", "type"))
+    genes = spark.range(90).selectExpr("'1' AS seqId", "id * 100000 AS start", "id * 100000 + 100000 AS end", *labels)
+    catch_up(map_snps_to_genes(read_arrivals(spark, inbox, BANK_SCHEMA), genes, path, flank=0), progress)
+    # Each task of the join writes one file.
+    sizes = [size for _, size in read_gene_map(spark, path).groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 0.15 * 9000
