@@ -1,21 +1,26 @@
 """Training a hashed maximum-entropy language model on a whole corpus, and scoring documents with it.
 
-The vocabulary stays a Spark table. Tasks hold only the weights and a lexicon of the frequent tokens, both of
-fixed size; the counts of all rarer tokens are joined in, so no frequent word is ever a join key.
+The vocabulary stays a Spark table. Tasks hold only the weights and a lexicon of the frequent tokens; the counts
+and places of all rarer tokens are joined in, so no frequent word is ever a join key.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from locusloom.functions.batches import Columns
+from locusloom.functions.batches import Columns, map_batches
 from locusloom.functions.sql import exprs
 from locusloom.llm.averaging import train_and_average
-from locusloom.llm.maxent import SMOOTHING, Lexicon, Network, tokens_of
-from locusloom.llm.text import map_texts, text_columns, text_slices
+from locusloom.llm.maxent import FEATURES, SMOOTHING, Lexicon, Network, contexts_of, tokens_of
+from locusloom.llm.ragged import Ragged, slices_of
+from locusloom.llm.text import SLICE_BYTES, map_texts, text_columns, text_slices
+from locusloom.operators.ordering import with_row_number
 from locusloom.runtime import Measured, measure, salted_join, stage
 
 # Tokens are counted over this much text before Spark sees them.
@@ -26,7 +31,7 @@ COUNTING_BYTES = 32 << 20
 class LanguageModel:
     n_tokens: int
     lexicon: Lexicon
-    # The training tokens outside the lexicon, as (token, count).
+    # The training tokens outside the lexicon, as (token, count, place).
     rare_tokens: Measured
     state: np.ndarray
 
@@ -41,8 +46,8 @@ def train_language_model(
     """Learn from every token of the documents (doc_id, text): their words with A to Z in lower case, and an end.
 
     The documents are dealt out to ``n_steps`` steps. In each, shards of about ``shard_tokens`` run gradient ascent
-    from the current weights, and their results are averaged. The model has 2^``table_bits`` rows of weights, and
-    tells at most ``lexicon_size`` tokens apart as outcomes; rarer ones differ by their counts alone.
+    from the current weights, and their results are averaged. The model has 2^``table_bits`` rows of weights. Every
+    token is an outcome of its own; tasks look up the ``lexicon_size`` commonest, and Spark joins in the others.
 
     A null text is empty and gives just the end token. IDs only order the training, so they may be null or
     repeated; a repeated row counts twice. Other columns are ignored. With no rows, every token is unknown.
@@ -59,13 +64,21 @@ def train_language_model(
     frequent = vocabulary.where(f"count > {rare_up_to}").toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     total_mass = n_tokens + SMOOTHING * (n_distinct + 1)
-    lexicon = Lexicon(frequent["token"].to_numpy().view(np.uint64), frequent["count"].to_numpy(), total_mass)
+    rare = vocabulary.where(f"count <= {rare_up_to}")
+    rare_runs = sorted(map(tuple, rare.groupBy("count").agg(*exprs("count(*) AS size")).collect()), reverse=True)
+    lexicon = Lexicon(
+        frequent["token"].to_numpy().view(np.uint64), frequent["count"].to_numpy(), total_mass, tuple(rare_runs)
+    )
+    ranked = with_row_number(rare.selectExpr("token", "-count AS rarity"), ["rarity", "token"], "number")
+    placed = ranked.selectExpr("token", "-rarity AS count", f"number - 1 + {len(frequent)}L AS place")
+    rare_tokens = measure(placed, keep=stage)
 
     state, n_shards = Network.initial_state(table_bits), max(1, math.ceil(n_tokens / n_steps / shard_tokens))
+    dealt = texts.selectExpr(f"pmod(hash(doc_id), {n_steps}) AS step", "xxhash64(doc_id, text) AS order", "text")
+    rows = dealt.unionByName(_glossaries(dealt, n_shards, lexicon, rare_tokens), allowMissingColumns=True)
     for step in range(n_steps):
-        share = texts.where(f"pmod(hash(doc_id), {n_steps}) = {step}")
-        state = _train_step(share.selectExpr("xxhash64(doc_id, text) AS order", "text"), n_shards, lexicon, state)
-    return LanguageModel(n_tokens, lexicon, measure(vocabulary.where(f"count <= {rare_up_to}"), keep=stage), state)
+        state = _train_step(rows.where(f"step = {step}").drop("step"), n_shards, lexicon, state)
+    return LanguageModel(n_tokens, lexicon, rare_tokens, state)
 
 
 def _count_tokens(batch: pa.RecordBatch) -> Columns:
@@ -74,14 +87,32 @@ def _count_tokens(batch: pa.RecordBatch) -> Columns:
     return {"token": tokens, "count": counts}
 
 
-def _train_step(texts: DataFrame, n_shards: int, lexicon: Lexicon, state: np.ndarray) -> np.ndarray:
-    def train(shard: pa.Table) -> np.ndarray:
-        network = Network(lexicon, state)
-        for part in text_slices(shard["text"]):
-            network.learn(tokens_of(shard["text"][part]))
-        return network.state - state
+def _glossaries(dealt: DataFrame, n_shards: int, lexicon: Lexicon, rare_tokens: Measured) -> DataFrame:
+    """(step, order, token, place) for the rare tokens of each shard, with an ``order`` that leads to that shard."""
+
+    def rare_uses(batch: pa.RecordBatch) -> Columns:
+        tokens = tokens_of(batch["text"])
+        rare = tokens.pick(np.flatnonzero(lexicon.find(tokens.values) < 0))
+        steps, shards = batch["step"].to_numpy(), batch["order"].to_numpy() % n_shards
+        return {"step": rare.spread(steps), "order": rare.spread(shards), "token": rare.values.view(np.int64)}
+
+    uses = map_texts(dealt, rare_uses, "step int, order long, token long")
+    return stage(uses.join(rare_tokens.select("token", "place").as_lookup(), "token"))
 
-    change = train_and_average(texts, n_shards, train)
+
+def _train_step(rows: DataFrame, n_shards: int, lexicon: Lexicon, state: np.ndarray) -> np.ndarray:
+    def train(shard: pa.Table) -> np.ndarray:
+        network, texts = Network(lexicon, state), np.flatnonzero(shard["token"].is_null())
+        rare, firsts = np.unique(shard["token"].drop_null().to_numpy().view(np.uint64), return_index=True)
+        glossary, rare_places = pd.Index(rare), shard["place"].drop_null().to_numpy()[firsts]
+        for part in slices_of(pc.binary_length(shard["text"]).fill_null(0).to_numpy()[texts], SLICE_BYTES):
+            tokens = tokens_of(shard["text"].take(texts[part]))
+            places = lexicon.find(tokens.values)
+            places[places < 0] = rare_places[glossary.get_indexer(tokens.values[places < 0])]
+            network.learn(tokens, places)
+        return np.subtract(network.state, state, out=network.state)
+
+    change = train_and_average(rows, n_shards, train)
     return state if change is None else state + change
 
 
@@ -101,26 +132,35 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         tokens = tokens_of(texts)
         places = lexicon.find(tokens.values)
         rare, counts = tokens.pick(np.flatnonzero(places < 0)), np.append(lexicon.counts, 0)[places]
+        contexts = contexts_of(tokens).T[places < 0]
+        packed = Ragged(contexts.ravel(), contexts.shape[1] * np.arange(len(contexts) + 1)).to_bytes()
         return {
             "n_tokens": tokens.lengths,
             "as_if_unknown": tokens.totals(np.log10((counts + SMOOTHING) / lexicon.total_mass)),
             "lift": tokens.totals(network.lifts(tokens, places)),
             "n_rare": rare.lengths,
             "rare": pa.ListArray.from_arrays(rare.offsets, rare.values.view(np.int64)),
+            "contexts": pa.ListArray.from_arrays(rare.offsets, packed),
         }
 
-    schema = "n_tokens long, as_if_unknown double, lift double, n_rare long, rare array<long>"
+    def score_rare(uses: pa.RecordBatch) -> Iterator[Columns]:
+        contexts = Ragged.from_bytes(uses["context"], np.uint32).values.reshape(-1, len(FEATURES)).T.copy()
+        lifts = network.lifts_in_class(contexts, uses["place"].fill_null(lexicon.unknown_place).to_numpy())
+        yield {"key": uses["key"], "count": uses["count"], "lift": lifts}
+
+    schema = "n_tokens long, as_if_unknown double, lift double, n_rare long, rare array<long>, contexts array<binary>"
     figures = docs.select("doc_id", text_columns("text", score, schema))
     scored = stage(figures.selectExpr("*", "monotonically_increasing_id() AS key"))
-    uses = scored.selectExpr("key", "explode(rare) AS token")
+    uses = scored.selectExpr("key", "inline(arrays_zip(rare, contexts)) AS (token, context)")
+    placed = salted_join(uses, model.rare_tokens, ["token"], "left").drop("token")
     corrections = (
-        salted_join(uses, model.rare_tokens, ["token"])
+        map_batches(placed, score_rare, "key long, count long, lift double")
         .groupBy("key")
-        .agg(*exprs("count(*) AS n_found", f"sum(log10(1 + count / {SMOOTHING}D)) AS gain"))
+        .agg(*exprs("count(count) AS n_found", f"sum(log10(1 + count / {SMOOTHING}D)) AS gain", "sum(lift) AS rest"))
     )
     return (
         scored.join(corrections, "key", "left")
         .selectExpr("*", "n_tokens - n_rare + nvl(n_found, 0) AS n_known", "as_if_unknown + nvl(gain, 0) AS base_score")
-        .selectExpr("doc_id", "n_tokens", "n_known", "base_score", "base_score + lift AS score")
+        .selectExpr("doc_id", "n_tokens", "n_known", "base_score", "base_score + lift + nvl(rest, 0) AS score")
         .selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
     )

@@ -1,30 +1,32 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax, on batches of tokens.
 
 P(word | context) = P(class | context) * P(word | class, context), with classes of equal frequency mass (Goodman
-2001; Mikolov et al. 2011). Both factors start from the unigram distribution and are tilted by the summed weights
-of the context's features. Features are hashed to rows of one table. The words of a class take turns on its
-columns, so the second softmax needs only one term per column to be exact over a vocabulary of any size.
+2001; Mikolov et al. 2011). The second factor is a tree of softmaxes (Morin and Bengio 2005) with as many levels as
+it takes to give every word of the class a leaf of its own. Each softmax starts from the unigram distribution and
+is tilted by the summed weights of the context's features. Each (feature, node) is hashed to a row of one table.
 """
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from locusloom.llm.ragged import Ragged
+from locusloom.llm.ragged import Ragged, offsets_of
 from locusloom.llm.text import GOLDEN, lower_case, scramble, word_hashes
 
-# The number of classes, which is also the number of columns.
-WIDTH = 16
+# The number of classes, which is also the number of branches at each node within a class.
+_DIGIT_BITS = 4
+WIDTH = 1 << _DIGIT_BITS
 
 # How far back the words of each feature lie: a bigram, a trigram and two skip bigrams.
 FEATURES = (1,), (1, 2), (2,), (3,)
 
 # A row's step is RATE / (DAMPING + the times it has been used), so rare contexts stay near the unigram model.
 RATE, DAMPING = 4.0, 60.0
-BATCH_TOKENS = 2048
+BATCH_CHOICES = 4096
 
 SMOOTHING = 0.1
 
@@ -43,14 +45,61 @@ def tokens_of(texts: pa.Array) -> Ragged:
     return Ragged(np.insert(words.values, words.offsets[1:], END), words.offsets + np.arange(len(words) + 1))
 
 
+def _node(classes: np.ndarray | int, levels: np.ndarray | int, offsets: np.ndarray) -> np.ndarray:
+    """The number of the node that chooses a digit of a word's offset in its class. The root, 0, chooses the class."""
+    return ((offsets >> _DIGIT_BITS * (levels + 1)) * WIDTH + levels) * WIDTH + classes + 1
+
+
+class WordTree:
+    """A leaf for each place in a vocabulary, which is given as runs of ``sizes`` words with equal ``counts``.
+
+    The words after the first ``n_frequent`` make up the last class. A node within one run has even priors and is
+    not stored, so the tree grows with the number of distinct counts rather than with the number of words.
+    """
+
+    def __init__(self, counts: np.ndarray, sizes: np.ndarray, n_frequent: int):
+        runs, masses = offsets_of(sizes), np.append(0, np.cumsum(sizes * (counts + SMOOTHING)))
+        before = np.interp(np.arange(n_frequent + 1), runs, masses)
+        self._classes = np.append((before[:-1] * (WIDTH - 1) / before[-1]).astype(int), WIDTH - 1)
+        self._starts = np.append(np.searchsorted(self._classes, np.arange(WIDTH)), runs[-1])
+        self._depths = np.searchsorted(WIDTH ** np.arange(WIDTH), np.diff(self._starts))
+        nodes, edges = [[0]], [self._starts]
+        for number, (start, stop) in enumerate(pairwise(self._starts)):
+            last_of_runs = np.append(runs[(runs > start) & (runs < stop)], stop) - 1 - start
+            for level in range(self._depths[number]):
+                firsts = np.unique(last_of_runs - last_of_runs % WIDTH ** (level + 1))
+                nodes.append(_node(number, level, firsts))
+                edges.append(np.minimum(start + firsts[:, None] + WIDTH**level * np.arange(WIDTH + 1), stop))
+        shares = np.vstack([np.diff(np.interp(np.vstack(edges), runs, masses)), _ONES])
+        self._stored = pd.Index(np.concatenate(nodes))
+        self._priors = (shares / shares.sum(1, keepdims=True)).astype(np.float32)
+
+    def priors(self, nodes: np.ndarray) -> np.ndarray:
+        """The unigram model's distribution over the branches of each node."""
+        return self._priors.take(self._stored.get_indexer(nodes), 0)
+
+    def paths(self, places: np.ndarray, from_root: bool = True) -> tuple[Ragged, np.ndarray]:
+        """The nodes on the way to each place, and the branches taken there. The way to -1 ends at the last class."""
+        classes = self._classes[np.minimum(places, len(self._classes) - 1)]
+        levels = Ragged.ranges(0, np.where(places < 0, 0, self._depths[classes]) + from_root)
+        offsets = levels.spread(places - self._starts[classes])
+        nodes = _node(levels.spread(classes), levels.values, offsets)
+        branches = (offsets >> _DIGIT_BITS * levels.values) & (WIDTH - 1)
+        if from_root:
+            nodes[levels.offsets[1:] - 1], branches[levels.offsets[1:] - 1] = 0, classes
+        return levels.holding(nodes), branches
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent tokens, commonest first. All others, unknown ones too, share the last column of the last class."""
+    """The frequent tokens, commonest first. The rare ones take the places after them, and the unknown one the last."""
 
     tokens: np.ndarray
     counts: np.ndarray
     # The smoothed counts of the whole vocabulary and of one unknown token, added up.
     total_mass: float
+    # Each count of the rare tokens, from the greatest down, and how many of them have it.
+    rare_runs: tuple[tuple[int, int], ...] = ()
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -60,35 +109,28 @@ class Lexicon:
         """Each token's place in the lexicon, or -1."""
         return self._index.get_indexer(tokens)
 
-    @cached_property
-    def cells(self) -> np.ndarray:
-        """``class * WIDTH + column`` for each place in the lexicon, -1 included."""
-        masses = self.counts + SMOOTHING
-        classes = ((np.cumsum(masses) - masses) * WIDTH / self.total_mass).astype(int)
-        columns = np.arange(len(masses)) % np.where(classes == WIDTH - 1, WIDTH - 1, WIDTH)
-        return np.append(classes * WIDTH + columns, WIDTH * WIDTH - 1)
+    @property
+    def unknown_place(self) -> int:
+        return len(self.tokens) + sum(size for _, size in self.rare_runs)
 
     @cached_property
-    def priors(self) -> np.ndarray:
-        """The unigram model's distribution over the columns of each class and, in the last row, over the classes."""
-        masses = self.counts + SMOOTHING
-        grid = np.bincount(self.cells, np.append(masses, self.total_mass - masses.sum())).reshape(WIDTH, WIDTH)
-        grid = np.vstack([grid, grid.sum(1)])
-        return (grid / np.maximum(grid.sum(1, keepdims=True), SMOOTHING / 2)).astype(np.float32)
+    def tree(self) -> WordTree:
+        frequent_runs = np.column_stack(np.unique(self.counts, return_counts=True))[::-1]
+        return WordTree(*np.vstack([frequent_runs, *self.rare_runs, (0, 1)]).T, len(self.tokens))
 
 
-def _contexts(tokens: Ragged) -> np.ndarray:
+def contexts_of(tokens: Ragged) -> np.ndarray:
     """A hash for each feature and token."""
     earlier, places = {0: tokens.values}, tokens.offsets[:-1]
     for back in range(1, max(map(max, FEATURES)) + 1):
         earlier[back] = np.roll(earlier[back - 1], 1)
         earlier[back][places] = BEFORE_START
-    hashes = np.empty((len(FEATURES), len(tokens.values)), np.uint64)
+    hashes = np.empty((len(FEATURES), len(tokens.values)), np.uint32)
     for number, feature in enumerate(FEATURES):
         rolled = np.full(len(tokens.values), number + 1, np.uint64)
         for back in feature:
             rolled = rolled * GOLDEN + earlier[back]
-        hashes[number] = scramble(rolled)
+        hashes[number] = scramble(rolled) >> 32
     return hashes
 
 
@@ -131,21 +173,24 @@ class Network:
     def uses(self) -> np.ndarray:
         return self.state[-self.n_rows :]
 
+    def _batches(self, contexts: np.ndarray, nodes: Ragged, branches: np.ndarray):
+        """Batches of the choices along some paths: their features' rows, their priors and their outcomes."""
+        owners, spare_bits = nodes.owners, 33 - self.n_rows.bit_length()
+        for start in range(0, len(branches), BATCH_CHOICES):
+            batch = slice(start, start + BATCH_CHOICES)
+            multipliers = scramble(nodes.values[batch].view(np.uint64)).astype(np.uint32) | 1
+            rows = (contexts.take(owners[batch], 1) * multipliers >> spare_bits).astype(np.intp)
+            outcomes = WIDTH * np.arange(len(multipliers)) + branches[batch]
+            yield rows, self.lexicon.tree.priors(nodes.values[batch]), outcomes
+
     def _choices(self, tokens: Ragged, places: np.ndarray):
-        """Batches of two choices per token, of class and of column: their features' rows, priors and outcomes."""
-        contexts = _contexts(tokens).view(np.int64)
-        classes, columns = np.divmod(self.lexicon.cells[places], WIDTH)
-        for start in range(0, len(places), BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            softmaxes = np.concatenate([np.full_like(classes[batch], WIDTH), classes[batch]])
-            rows = (np.tile(contexts[:, batch], 2) + softmaxes) & (self.n_rows - 1)
-            outcomes = WIDTH * np.arange(len(softmaxes)) + np.concatenate([classes[batch], columns[batch]])
-            yield rows, self.lexicon.priors.take(softmaxes, 0), outcomes
-
-    def learn(self, tokens: Ragged) -> None:
-        """One pass of mini-batch gradient ascent on the log-likelihood."""
-        last_turns = np.empty(self.n_rows, np.min_scalar_type(2 * len(FEATURES) * BATCH_TOKENS))
-        for rows, priors, outcomes in self._choices(tokens, self.lexicon.find(tokens.values)):
+        return self._batches(contexts_of(tokens), *self.lexicon.tree.paths(places))
+
+    def learn(self, tokens: Ragged, places: np.ndarray | None = None) -> None:
+        """One pass of mini-batch gradient ascent on the log-likelihood; by default, the lexicon gives the places."""
+        places = self.lexicon.find(tokens.values) if places is None else places
+        last_turns = np.empty(self.n_rows, np.min_scalar_type(len(FEATURES) * BATCH_CHOICES))
+        for rows, priors, outcomes in self._choices(tokens, places):
             weights = self.weights.take(rows, 0)
             gradients = _tilts(weights)
             gradients *= priors
@@ -171,9 +216,19 @@ class Network:
         np.add.at(self.weights.view(np.complex64).ravel(), pairs.ravel(), missed.ravel())
 
     def lifts(self, tokens: Ragged, places: np.ndarray) -> np.ndarray:
-        """For each token, log10 of its probability in its context over its unigram probability."""
-        found = []
-        for rows, priors, outcomes in self._choices(tokens, places):
+        """For each token, log10 of its probability in its context over its unigram probability.
+
+        At place -1 this is the lift of the class of rare tokens, to which ``lifts_in_class`` adds the rest.
+        """
+        return self._lifts(contexts_of(tokens), *self.lexicon.tree.paths(places))
+
+    def lifts_in_class(self, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The part of each token's lift that comes from the choices within its class."""
+        return self._lifts(contexts, *self.lexicon.tree.paths(places, from_root=False))
+
+    def _lifts(self, contexts: np.ndarray, nodes: Ragged, branches: np.ndarray) -> np.ndarray:
+        found = [np.zeros(0)]
+        for rows, priors, outcomes in self._batches(contexts, nodes, branches):
             tilts = _tilts(self.weights.take(rows, 0))
-            found.append(np.log10(tilts.take(outcomes) / np.einsum("ij,ij->i", priors, tilts)).reshape(2, -1).sum(0))
-        return np.concatenate(found).astype(float)
+            found.append(np.log10(tilts.take(outcomes) / np.einsum("ij,ij->i", priors, tilts)))
+        return nodes.totals(np.concatenate(found))

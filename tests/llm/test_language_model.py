@@ -68,6 +68,26 @@ def test_held_out_text_beats_the_unigram_model_and_a_broken_pattern(spark, model
     assert fitting.score > fitting.base_score + 40 and fitting.score > broken.score + 20
 
 
+@pytest.mark.parametrize("lexicon_size", [10, 10_000])
+def test_every_word_is_an_outcome_of_its_own(spark, lexicon_size):
+    # Made-up phrases in which each cue fixes the next word.
+    rng, n_words = random.Random(21), 600
+    rows = [(i, " ".join(f"cue{n} word{n}" for n in rng.sample(range(n_words), n_words)), "a") for i in range(60)]
+    trained = train_language_model(spark.createDataFrame(rows, DOCUMENTS), lexicon_size=lexicon_size)
+    probes = spark.createDataFrame([(n, f"cue7 word{n}", "a") for n in range(n_words)], DOCUMENTS)
+    best, second = score_documents(probes, trained).orderBy("score", ascending=False).take(2)
+    assert best.doc_id == 7 and best.score > second.score + 0.3
+
+
+def test_the_probabilities_add_up_to_one_with_a_leaf_for_each_rare_token(model):
+    rare = model.rare_tokens.frame.orderBy("place").collect()
+    assert [row.place for row in rare] == list(range(len(model.lexicon.tokens), model.lexicon.unknown_place))
+    unigram = (np.array([*model.lexicon.counts, *(row["count"] for row in rare), 0]) + 0.1) / model.lexicon.total_mass
+    tokens = tokens_of(pa.array(["open3"] * len(unigram)))
+    lifts = Network(model.lexicon, model.state).lifts(tokens, np.arange(len(unigram)).repeat(2))[1::2]
+    assert unigram @ 10**lifts == pytest.approx(1, abs=1e-5)
+
+
 def test_a_model_without_documents_knows_no_token(spark):
     nothing = spark.createDataFrame([], DOCUMENTS)
     empty = train_language_model(nothing, table_bits=8, n_steps=1)
