@@ -121,6 +121,20 @@ def test_duplicates_in_files_that_share_only_snps_which_most_subjects_lack(spark
     assert rows_of(relatedness.duplicate_subjects(matrix), "ptid_a", "ptid_b", "n_snps") == expected
 
 
+@pytest.mark.parametrize("n_whole_files", [0, 10])
+def test_duplicates_in_files_that_each_lack_other_snps(spark, n_whole_files):
+    # Made-up genotypes: each file enrols five subjects of the file before it again.
+    random = np.random.default_rng(7)
+    calls = random.binomial(2, random.uniform(0.1, 0.6, 240), (20, 30, 240))
+    calls[:, :5] = (np.roll(calls[:, 5:10], 1, axis=0) + (random.random((20, 5, 240)) < 0.03)) % 3
+    table = pd.DataFrame(calls.reshape(600, 240)).add_prefix("rs").rename("P{:03}".format)
+    kept = (random.random((20, 240)) > 0.25) | (np.arange(20)[:, None] < n_whole_files)
+    files = {f"plate{i}": table.iloc[30 * i : 30 * i + 30, kept[i]] for i in range(20)}
+    matrix = replace(matrix_of(spark, **files), subjects_per_block=128)
+    found = rows_of(relatedness.duplicate_subjects(matrix).drop("concordance"))
+    assert found == sorted(brute_force.duplicate_pairs(pd.concat(files.values()))) and len(found) > 80
+
+
 def assert_components(found: pd.DataFrame, folder: str):
     n_snps, expected = brute_force.principal_components(wide(folder, "dosage"))
     found = found.set_index("PTID").sort_index()
