@@ -1,12 +1,13 @@
 """Filling missing dosages from correlated SNPs.
 
-The correlation of each two SNPs that stand near each other in a file is learned from all blocks of subjects
+The correlation of each two SNPs that some subject has, in whatever columns, is learned from all blocks of subjects
 together. A missing dosage becomes its best linear prediction from those of its SNP's strongest partners that the
 subject does have, so no map of SNP positions and no haplotype panel is needed.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from locusloom.functions.batches import Columns
 from locusloom.functions.sql import exprs
 from locusloom.operators.blocks import Block, Blocks, GenotypeMatrix, SnpDetails, stretches
-from locusloom.runtime import salted_join
+from locusloom.runtime import checkpoint, salted_join
 
 # Given subjects and SNPs, tells which of their cells to hide from the model.
 Holdout = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -42,27 +43,44 @@ def _visible(block: Block, columns: np.ndarray, holdout: Holdout | None) -> np.n
     return np.where(hidden, np.nan, block.dense(columns))
 
 
-def _pair_sums(block: Block, window: int, holdout: Holdout | None) -> Iterator[Columns]:
-    """One block's share of the sums behind the correlation of each two SNPs within ``window`` columns."""
-    for run in stretches(len(block.snps), _TARGETS_AT_ONCE):
-        columns = np.arange(run[0], min(run[-1] + 1 + window, len(block.snps)))
-        visible = _visible(block, columns, holdout)
-        visible = visible[(visible >= 0).any(axis=1)]
-        has, x = 1.0 - np.isnan(visible), np.nan_to_num(visible)
-        n, totals, squares, names = has.T @ has, x.T @ has, (x * x).T @ has, block.snps[columns]
-        i, j = np.nonzero(np.tril(np.triu(n, 1), window)[: len(run)])
-        i, j = np.where(names[i] < names[j], (i, j), (j, i))
-        sums = n[i, j], totals[i, j], totals[j, i], squares[i, j], squares[j, i], (x.T @ x)[i, j]
-        yield dict(zip(_SUMS, sums), a=names[i], b=names[j])
-
+def _pair_sums(block: Block, snps: SnpDetails, window: int | None, holdout: Holdout | None) -> Iterator[Columns]:
+    """One block's share of the sums behind the correlation of each two SNPs, or of those within ``window`` columns.
 
-def _partners(blocks: Blocks, window: int, holdout: Holdout | None) -> DataFrame:
+    If the block has all ``n`` dosages of either SNP, the sums are final, and only those with evidence leave the task.
+    """
+    in_order, runs = np.argsort(snps["column"]), []
+    for run in (in_order[run] for run in stretches(len(in_order), _TARGETS_AT_ONCE)):
+        visible = _visible(block, snps["column"][run], holdout)
+        rows = np.flatnonzero((visible >= 0).any(axis=1))
+        runs.append((snps["column"][run], rows, visible[rows], (visible >= 0).sum(axis=0) == snps["n"][run]))
+    for one, other in combinations_with_replacement(runs, 2):
+        (ours, our_rows, left, left_is_final), (theirs, their_rows, right, right_is_final) = one, other
+        _, in_left, in_right = np.intersect1d(our_rows, their_rows, assume_unique=True, return_indices=True)
+        reach = len(block.snps) if window is None else window
+        if not len(in_left) or theirs[0] - ours[-1] > reach:
+            continue
+        (has_x, x), (has_y, y) = ((1.0 - np.isnan(v), np.nan_to_num(v)) for v in (left[in_left].T, right[in_right]))
+        sums = np.array([has_x @ has_y, x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y), x @ y])
+        n, x, y, xx, yy, xy = sums
+        # A little more lenient than the test on the totals, so that rounding cannot lose a pair here.
+        has_evidence = n * (n * xy - x * y) ** 2 > 0.99 * _MIN_EVIDENCE**2 * (n * xx - x * x) * (n * yy - y * y)
+        gaps, is_final = theirs - ours[:, None], left_is_final[:, None] | right_is_final
+        i, j = np.nonzero((n > 0) & (gaps > 0) & (gaps <= reach) & (has_evidence | ~is_final))
+        a, b, found = block.snps[ours[i]], block.snps[theirs[j]], sums[:, i, j]
+        ordered = a < b
+        found = np.where(ordered, found, found[[0, 2, 1, 4, 3, 5]])
+        yield dict(zip(_SUMS, found), a=np.where(ordered, a, b), b=np.where(ordered, b, a))
+
+
+def _partners(blocks: Blocks, totals: DataFrame, window: int | None, holdout: Holdout | None) -> DataFrame:
     """Per SNP, its ``partners`` from the strongest down, and its ``correlations`` with them."""
     schema = ", ".join(["a string", "b string", *(f"{name} double" for name in _SUMS)])
     varies = "n * xx - x * x > 1e-9 AND n * yy - y * y > 1e-9"
     correlation = f"if({varies}, round((n * xy - x * y) / sqrt((n * xx - x * x) * (n * yy - y * y)), 9), 0)"
+    # With fewer dosages, not even a perfect correlation would be evidence enough.
+    counts = salted_join(blocks.snps(), totals.where(f"n > {_MIN_EVIDENCE**2}").select("SNP", "n"), ["SNP"])
     return (
-        blocks.map(partial(_pair_sums, window=window, holdout=holdout), schema)
+        blocks.map_with_details(counts, partial(_pair_sums, window=window, holdout=holdout), schema)
         .groupBy("a", "b")
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in _SUMS)))
         .selectExpr("a", "b", "n", f"{correlation} AS r")
@@ -115,10 +133,11 @@ def _fill_block(block: Block, snps: SnpDetails, holdout: Holdout | None) -> Iter
         }
 
 
-def impute(matrix: GenotypeMatrix, holdout: Holdout | None = None, window: int = 48) -> DataFrame:
+def impute(matrix: GenotypeMatrix, holdout: Holdout | None = None, window: int | None = None) -> DataFrame:
     """(PTID, SNP, hidden_dosage, imputed) for each missing or held-out dosage whose SNP is visible for somebody.
 
-    Predictors are sought within ``window`` columns of a SNP; widen it for files that are not in genome order.
+    Predictors are sought among all SNPs of a file, which is quadratic in its width. For very wide files in genome
+    order, ``window`` confines the search to so many columns on each side.
     The model never sees the held-out values; they come back beside its predictions, to measure its accuracy.
     """
 
@@ -126,11 +145,10 @@ def impute(matrix: GenotypeMatrix, holdout: Holdout | None = None, window: int =
         visible = _visible(block, columns, holdout)
         return [(visible >= 0).sum(axis=0), np.nansum(visible, axis=0), np.nansum(visible**2, axis=0)]
 
-    blocks = matrix.in_blocks()
+    blocks, totals = matrix.in_blocks(), checkpoint(matrix.snp_sums(visible_sums, "n", "total", "squares"))
     models = (
-        matrix.snp_sums(visible_sums, "n", "total", "squares")
-        .where("n > 0")
-        .join(_partners(blocks, window, holdout), "SNP", "left")
+        totals.where("n > 0")
+        .join(_partners(blocks, totals, window, holdout), "SNP", "left")
         .selectExpr(
             "SNP",
             "round(total / n, 9) AS mean",

@@ -252,6 +252,19 @@ def test_a_fold_is_predicted_without_its_own_scores(sample):
     assert (((honest.predicted - cheated.predicted).abs() < 1e-5) == (honest.fold == 2)).all()
 
 
+@pytest.mark.parametrize("n_files", [1, 2])
+def test_imputation_finds_partners_however_the_columns_are_ordered(spark, n_files):
+    # Made-up genotypes: each SNP has one near copy, and each file has its own order of columns.
+    random = np.random.default_rng(8)
+    calls = random.binomial(2, 0.4, (500, 350))
+    copies = np.where(random.random(calls.shape) < 0.02, random.binomial(2, 0.4, calls.shape), calls)
+    table = pd.DataFrame(np.dstack([calls, copies]).reshape(500, -1)).add_prefix("rs").rename("P{:03}".format)
+    files = {f"plate{i}": table.iloc[i::n_files, random.permutation(700)] for i in range(n_files)}
+    found = imputation.impute(matrix_of(spark, **files), imputation.same_last_character).toPandas()
+    mean_error = ((found.SNP.map(table.mean()) - found.hidden_dosage) ** 2).mean()
+    assert ((found.imputed - found.hidden_dosage) ** 2).mean() < 0.1 * mean_error
+
+
 @pytest.mark.parametrize("subjects_per_file", [100_000, 12])
 def test_imputation_beats_the_mean_on_hidden_dosages(spark, sample, subjects_per_file):
     lines = run_sql("SELECT * FROM geno_lines ORDER BY line_no", sample.folder).to_pandas()

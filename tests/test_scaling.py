@@ -132,7 +132,7 @@ def test_imputation_splits_a_snp_that_is_in_every_file(spark, settings, as_if_la
     settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
     joins = recorded_joins(monkeypatch, imputation)
     imputation.impute(matrix)
-    assert largest_share(joins[0]) < 0.15
+    assert max(map(largest_share, joins)) < 0.15
 
 
 def test_a_crowded_bin_of_a_stream_is_split_over_tasks(spark, settings, as_if_large, tmp_path):
