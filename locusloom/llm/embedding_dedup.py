@@ -14,12 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from locusloom.functions.batches import Columns, map_batches, map_groups, task_count
+from locusloom.functions.batches import Columns, map_batches, map_groups
 from locusloom.functions.sql import exprs, once
 from locusloom.llm.cover_tree import SLACK, CoverTree, farthest_first, reach_of, threshold_pairs
 from locusloom.llm.links import LINKS, classes_of, label_rows, summarize_links
 from locusloom.llm.ragged import Ragged, offsets_of
 from locusloom.llm.rows import keyed
+from locusloom.operators.pairing import map_pairs
 from locusloom.runtime import Measured, checkpoint, measure, salted_join, stage
 
 FAN_OUT = 64
@@ -191,13 +192,10 @@ def _compare_cells(pairs: DataFrame, points: DataFrame, min_cosine: float) -> Da
         return CoverTree(np.frombuffer(vectors).reshape(size, -1), np.frombuffer(radii).reshape(-1, size)), classes
 
     def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for is_own, cell_a, cell_b in zip(*batch.columns):
+        for a, b, cell_a, cell_b in zip(*batch.columns):
             left = restore(cell_a)
-            right = left if is_own.as_py() else restore(cell_b)
+            right = left if a == b else restore(cell_b)
             yield summarize_links(threshold_pairs(left[0], right[0], min_cosine), left[1], right[1])
 
     cells = measure(map_groups(points, ["node"], build, "node long, cell array<binary>"))
-    pairs = pairs.repartition(task_count(pairs), "a", "b")
-    for side in "ab":
-        pairs = pairs.join(cells.select(f"node AS {side}", f"cell AS cell_{side}").as_lookup(), side)
-    return map_batches(pairs.selectExpr("a = b AS is_own", "cell_a", "cell_b"), compare, LINKS)
+    return map_pairs(pairs, cells, compare, LINKS)
