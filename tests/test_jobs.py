@@ -115,7 +115,7 @@ def test_scan_resumes_from_its_shards(spark, tmp_path):
     association.fit_shards(spark, *paths, max_shards=1)
     (done,), after_first = association.finished_shards(spark, shard_path, result_path), written()
     # Made-up debris of a run that died while writing the other shards.
-    for name in {shard.name for shard in (tmp_path / "shards").glob("*.csv")} - {done}:
+    for name in {shard.name for shard in (tmp_path / "shards").glob("*.csv.gz")} - {done}:
         write_lines(tmp_path / "resumed" / f"shard={name}" / "part-0.csv", ["SNP,Estimate", "rs1,0.5"])
     assert_coefficients(association.fit_shards(spark, *paths, shards_per_job=2), "unbalanced")
     after_second = written()
