@@ -18,11 +18,14 @@ from locusloom.functions.batches import Columns, as_matrix, map_batches, map_gro
 from locusloom.functions.distributions import normal_p
 from locusloom.functions.sql import exprs
 from locusloom.operators import transpose
-from locusloom.operators.blocks import GenotypeMatrix
-from locusloom.runtime import checkpoint, measure, salted_join
+from locusloom.operators.blocks import GenotypeMatrix, stretches
+from locusloom.runtime import checkpoint, lookup_side, measure, salted_join, stage
 
 ROWS_PER_PIECE = 250_000
 
+# The subjects and SNPs of a piece that is fitted across tasks. Its SNPs share one copy of the subjects' features.
+_PIECE_SUBJECTS, _PIECE_SNPS = 32_768, 64
+
 # Far more steps than a fit takes. A SNP whose search has not ended by then is reported with null results.
 MAX_STEPS = 1000
 
@@ -137,15 +140,24 @@ def _fit_in_task(slices: pa.Table, model: Likelihood, n_features: int) -> Iterat
 
 def _fit_across_tasks(slices: DataFrame, model: Likelihood, n_features: int) -> DataFrame:
     def pack(piece: pa.Table) -> Iterator[Columns]:
-        snps, rows, _ = transpose.gather(piece, n_features)
-        yield {"SNP": snps, "rows": [rows.tobytes()]}
+        snps, features, dosages = transpose.gather_piece(piece, n_features)
+        arrays = {"features": [features.tobytes()], "dosages": [dosages.T.tobytes()]}
+        yield arrays | {"task": [piece["task"][0]], "snps": [snps]}
 
     def piece_sums(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for i, trial in enumerate(_Searches.unpack(as_matrix(batch["search"])).trial):
-            with np.errstate(all="ignore"):
-                data = model.prepare(np.frombuffer(batch["rows"][i].as_py()).reshape(1, -1, n_features + 1))
-                sums = model.sums(data, trial[None])
-            yield {"SNP": [batch["SNP"][i]], "start": [batch["start"][i]], "sums": list(sums)}
+        for i in range(len(batch)):
+            features = np.frombuffer(batch["features"][i].as_buffer()).reshape(-1, n_features)
+            columns = np.frombuffer(batch["dosages"][i].as_buffer()).reshape(-1, len(features))
+            due = pa.RecordBatch.from_struct_array(batch["due"][i].values)
+            for column in np.unique(due["column"]):
+                own, typed = due.filter(due["column"].to_numpy() == column), np.flatnonzero(columns[column] >= 0)
+                trials, parts = _Searches.unpack(as_matrix(own["search"])).trial, []
+                for rows in (typed[run] for run in stretches(len(typed), _ROWS_AT_ONCE // 4)):
+                    with np.errstate(all="ignore"):
+                        data = model.prepare(np.column_stack([features[rows], columns[column, rows]])[None])
+                        parts.append([model.sums(data, trial[None])[0] for trial in trials])
+                if parts:
+                    yield {"SNP": own["SNP"], "start": own["start"], "sums": list(np.sum(parts, axis=0))}
 
     def advance(batch: pa.RecordBatch) -> Iterator[Columns]:
         sums = as_matrix(batch["sums"])
@@ -154,13 +166,15 @@ def _fit_across_tasks(slices: DataFrame, model: Likelihood, n_features: int) ->
             tests = _wald_tests(*np.where(searches.status == _CONVERGED, model.effect(sums, searches.best), np.nan))
         yield tests | {"SNP": batch["SNP"], "start": batch["start"], "search": list(searches.pack())}
 
-    pieces = checkpoint(map_groups(slices, ["task"], pack, "SNP string, rows binary"))
+    pieces = stage(map_groups(slices, ["task"], pack, "task long, snps array<string>, features binary, dosages binary"))
+    members = checkpoint(pieces.selectExpr("task", "posexplode(snps) AS (column, SNP)"))
     starts = F.array(*(F.lit(_Searches.begin(start, 1).pack()[0].tolist()) for start in model.starts))
-    unfinished = pieces.select("SNP").distinct().select("SNP", F.posexplode(starts).alias("start", "search"))
+    unfinished = members.select("SNP").distinct().select("SNP", F.posexplode(starts).alias("start", "search"))
     results, search = [], ["SNP", "start"]
     for _ in range(MAX_STEPS):
         running = measure(unfinished.select(*search, "search"))
-        trials = salted_join(pieces, running, ["SNP"])
+        due = exprs("collect_list(struct(SNP, column, start, search)) AS due")
+        trials = pieces.join(lookup_side(salted_join(members, running, ["SNP"]).groupBy("task").agg(*due)), "task")
         totals = (
             map_batches(trials, piece_sums, "SNP string, start int, sums array<double>")
             .selectExpr(*search, "posexplode(sums) AS (i, part)")
@@ -196,7 +210,8 @@ def fit_each_snp(
     """
     eligible = " AND ".join(f"n_{kind} >= {count}" for kind, count in least.items())
     snps = measure(transpose.count_subjects(matrix, list(least)).where(eligible), "coalesce(max(n), 0) AS largest")
-    slices = transpose.slices_by_snp(matrix, snps.frame, features, rows_per_piece)
+    shape = min(rows_per_piece, _PIECE_SUBJECTS), _PIECE_SNPS
+    slices = transpose.slices_by_snp(matrix, snps.frame, features, rows_per_piece, rows_per_piece, shape)
     in_task = partial(_fit_in_task, model=model, n_features=len(features))
     fits = map_groups(slices.where("whole"), ["task"], in_task, _RESULT_SCHEMA)
     if snps.figures["largest"] > rows_per_piece:
