@@ -6,49 +6,109 @@ generalised least-squares fit of all terms, at the base model's variance ratio.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from locusloom.functions.batches import Columns, map_batches, symmetric
+from locusloom.functions.batches import Columns, map_batches, map_groups, symmetric
 from locusloom.functions.distributions import student_p
 from locusloom.functions.sql import exprs
 from locusloom.models import least_squares, mixed_model
-from locusloom.models.tiles import SnpTiles, read_tiles
-from locusloom.operators.blocks import GenotypeMatrix
+from locusloom.models.tiles import SnpTiles, Tile, read_tiles
+from locusloom.operators.blocks import GenotypeMatrix, stretches
 from locusloom.operators.cohort import Trait
 from locusloom.runtime import Measured
 
+# A task looks up so many (subject, shuffle) donors at once, and multiplies the records of so many at once.
+_DONORS_AT_ONCE = 1 << 25
+_RECORDS_AT_ONCE = 1 << 15
+
+# Models that are solved together; few enough to stay in cache.
+_TESTS_AT_ONCE = 2048
+
 
 def shuffle(n_subjects: int, permutation: int, seed: int = 0) -> np.ndarray:
     """For each subject in PTID order, the place of the subject whose visits their genotypes are paired with."""
     return np.random.default_rng([seed, permutation]).permutation(n_subjects)
 
 
-def _subject_products(moments: np.ndarray, n_variables: int, ratio: float) -> np.ndarray:
-    """Each subject's generalised cross-products of the intercept, the covariates and the outcome."""
+def _subject_records(moments: np.ndarray, n_variables: int, ratio: float) -> np.ndarray:
+    """Each subject's generalised cross-products of intercept, covariates and outcome as a triangle, and their size."""
     sizes, means, within = np.split(moments, [1, 1 + n_variables], axis=1)
-    means = np.column_stack([np.ones(len(means)), means])
-    products = (sizes / (1 + sizes * ratio) * means)[:, :, None] * means[:, None, :]
-    products[:, 1:, 1:] += symmetric(within)
-    return products
-
-
-def _tests(typed: np.ndarray, dosages: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The |t| and degrees of freedom of those SNPs of a (SNP, subject) tile whose model can be fitted."""
-    n_terms = own.shape[1]
-    others, products = np.r_[: n_terms - 1, n_terms], np.empty((len(typed), n_terms + 1, n_terms + 1))
-    products[:, others[:, None], others] = np.tensordot(typed, own, 1)
-    products[:, -2, others] = products[:, others, -2] = dosages @ own[:, 0]
-    products[:, -2, -2] = dosages**2 @ own[:, 0, 0]
-    n_subjects, n_observations = typed.sum(axis=1), typed @ sizes
+    means, (i, j) = np.column_stack([np.ones(len(means)), means]), np.triu_indices(1 + n_variables)
+    records, weights = np.empty((len(means), len(i) + 1)), sizes[:, 0] / (1 + sizes[:, 0] * ratio)
+    for column, (a, b) in enumerate(zip(i, j)):
+        records[:, column] = weights * means[:, a] * means[:, b]
+    records[:, 1 + n_variables : -1] += within
+    records[:, -1:] = sizes
+    return records
+
+
+def _with_donors(
+    tiles: list[Tile], n_subjects: int, n_permutations: int, seed: int
+) -> Iterator[tuple[Tile, np.ndarray]]:
+    """Each tile with its (subject, shuffle) donors. A shuffle is drawn once for a great many tiles."""
+    sizes = np.array([len(tile.places) for tile in tiles], int)
+    turns = np.cumsum(sizes) * n_permutations // _DONORS_AT_ONCE
+    for own in (np.flatnonzero(turns == turn) for turn in np.unique(turns)):
+        places = np.concatenate([tiles[i].places for i in own])
+        donors = np.empty((n_permutations, len(places)), np.int32)
+        for permutation in range(n_permutations):
+            donors[permutation] = shuffle(n_subjects, permutation, seed)[places]
+        yield from zip((tiles[i] for i in own), np.split(donors.T, np.cumsum(sizes[own])))
+
+
+def _tile_sums(tile: Tile, donors: np.ndarray, records: np.ndarray, n_terms: int) -> np.ndarray:
+    """By (SNP, shuffle), sums over a tile's subjects: their records, their number, and the dosage's products."""
+    typed, dosages = (part.T for part in tile.decode())
+    squares, width = dosages**2, records.shape[1]
+    sums = np.empty((len(typed), donors.shape[1], width + n_terms + 2))
+    sums[:, :, width] = typed.sum(axis=1, keepdims=True)
+    for run in stretches(donors.shape[1], max(1, _RECORDS_AT_ONCE // len(donors))):
+        dealt = records.take(donors[:, run], axis=0)
+        sums[:, run, :width] = np.tensordot(typed, dealt, 1)
+        sums[:, run, width + 1 : -1] = np.tensordot(dosages, dealt[:, :, :n_terms], 1)
+        sums[:, run, -1] = squares @ dealt[:, :, 0].copy()
+    return sums
+
+
+def _tests(sums: np.ndarray, n_terms: int) -> np.ndarray:
+    """The |t| and degrees of freedom for each row of a whole SNP's sums; both are 0 if its model cannot be fitted."""
+    triangles, counts, dosed = np.split(sums, [-n_terms - 3, -n_terms - 1], axis=1)
+    others, products = np.r_[: n_terms - 1, n_terms], np.empty((len(sums), n_terms + 1, n_terms + 1))
+    products[:, others[:, None], others] = symmetric(triangles)
+    products[:, -2, others] = products[:, others, -2] = dosed[:, :-1]
+    products[:, -2, -2] = dosed[:, -1]
+    n_observations, n_subjects = counts.T
     with np.errstate(all="ignore"):
-        fit, df = least_squares.solve(products), n_observations - n_terms
-        t_values = np.abs(fit.coefficients / fit.standard_errors(df))[:, -1]
-        independent = least_squares.independent_columns(products).all(axis=1)
-    return np.array([t_values, df])[:, independent & (n_subjects > n_terms) & (n_observations > n_subjects)]
+        pivots, df = least_squares.pivots(products), n_observations - n_terms
+        # The dosage explains what the outcome's last pivot gains without it.
+        without = least_squares.pivots(symmetric(triangles))[:, -1]
+        t_values = np.sqrt(df * np.maximum(without / pivots[:, -1] - 1, 0))
+    independent = (pivots > least_squares.DEPENDENT_BELOW * np.einsum("sjj->sj", products)).all(axis=1)
+    return np.where(independent & (n_subjects > n_terms) & (n_observations > n_subjects), [t_values, df], 0)
+
+
+def _least_p_values(parts: Iterable[np.ndarray], n_terms: int, n_permutations: int) -> Iterator[Columns]:
+    """Per shuffle, the least p-value and the number of tests in some ``_tile_sums`` of whole SNPs."""
+    contenders, n_snps = [], 0
+    for sums in parts:
+        rows = sums.reshape(-1, sums.shape[-1])
+        tests = np.hstack([_tests(rows[run], n_terms) for run in stretches(len(rows), _TESTS_AT_ONCE)])
+        tests = tests.reshape(2, -1, n_permutations)
+        t_values, df = np.take_along_axis(tests, np.argsort(-tests[:1], axis=1), axis=1)
+        # A test cannot have the least p-value if another has a greater |t| and no fewer degrees of freedom.
+        can_win = np.diff(np.maximum.accumulate(df), axis=0, prepend=0) > 0
+        contenders.append([t_values[can_win], df[can_win], np.nonzero(can_win)[1]])
+        n_snps += (df > 0).sum(axis=0)
+    if contenders:
+        t_values, df, owners = np.hstack(contenders)
+        least = np.ones(n_permutations)
+        if len(owners):
+            np.minimum.at(least, owners.astype(int), student_p(t_values, df))
+        yield {"permutation": np.arange(n_permutations), "min_p": least, "n_snps": n_snps}
 
 
 def permutation_minima(
@@ -58,28 +118,27 @@ def permutation_minima(
     base = mixed_model.BaseModel.fit(moments, matrix.rows.selectExpr("PTID", "1L AS copies"), trait)
     cohort = SnpTiles.of(matrix, moments.frame if base else moments.frame.limit(0))
     table = cohort.subject_columns(moments.frame.drop("PTID").columns)
+    records, n_terms = _subject_records(table, len(trait.columns), base.ratio if base else 0), len(trait.columns) + 1
 
-    def rescan(batch: pa.RecordBatch) -> Iterator[Columns]:
-        tiles = [(places, 1.0 - np.isnan(dosages.T), np.nan_to_num(dosages.T)) for places, dosages in read_tiles(batch)]
-        contenders, n_snps = [], []
-        for permutation in range(n_permutations):
-            donors, tests = shuffle(len(table), permutation, seed), [np.array([[0.0], [1.0]])]
-            for places, typed, dosages in tiles:
-                dealt = table[donors[places]]
-                products = _subject_products(dealt, len(trait.columns), base.ratio)
-                tests.append(_tests(typed, dosages, dealt[:, 0], products))
-            tests = np.hstack(tests)
-            t_values, df = tests[:, np.argsort(-tests[0])]
-            # A test cannot have the least p-value if another has a greater |t| and no fewer degrees of freedom.
-            can_win = np.diff(np.maximum.accumulate(df), prepend=0) > 0
-            contenders.append([t_values[can_win], df[can_win], np.full(can_win.sum(), permutation)])
-            n_snps.append(len(df) - 1)
-        t_values, df, owners = np.hstack(contenders)
-        least = np.ones(n_permutations)
-        np.minimum.at(least, owners.astype(int), student_p(t_values, df))
-        yield {"permutation": np.arange(n_permutations), "min_p": least, "n_snps": n_snps}
+    def rescan(batch: pa.RecordBatch) -> Iterator[tuple[Tile, np.ndarray]]:
+        for tile, donors in _with_donors(list(read_tiles(batch)), len(records), n_permutations, seed):
+            yield tile, _tile_sums(tile, donors, records, n_terms)
+
+    def test_whole(batch: pa.RecordBatch) -> Iterator[Columns]:
+        return _least_p_values((sums for _, sums in rescan(batch)), n_terms, n_permutations)
+
+    def sum_pieces(batch: pa.RecordBatch) -> Iterator[Columns]:
+        return ({"SNP": tile.snps, "sums": [own.tobytes() for own in sums]} for tile, sums in rescan(batch))
+
+    def test_pieces(pieces: pa.Table) -> Iterator[Columns]:
+        total = sum(np.frombuffer(part.as_buffer()) for part in pieces["sums"])
+        return _least_p_values([total.reshape(1, n_permutations, -1)], n_terms, n_permutations)
 
-    minima = map_batches(cohort.tiles, rescan, "permutation bigint, min_p double, n_snps bigint")
+    schema = "permutation bigint, min_p double, n_snps bigint"
+    minima = map_batches(cohort.whole_tiles, test_whole, schema)
+    if cohort.wide:
+        parts = map_batches(cohort.wide_tiles, sum_pieces, "SNP string, sums binary")
+        minima = minima.union(map_groups(parts, ["SNP"], test_pieces, schema))
     return minima.groupBy("permutation").agg(*exprs("min(min_p) AS min_p", "sum(n_snps) AS n_snps"))
 
 
