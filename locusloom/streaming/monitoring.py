@@ -4,15 +4,12 @@ Batch N reads only stored versions below N and writes version N. A batch that is
 stop therefore computes the same version again and counts nothing twice.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState
 
 from locusloom.functions.sql import exprs, identifier, utc_date
 from locusloom.operators.cohort import COGNITIVE_SCORE, Trait
+from locusloom.runtime import lookup_side
 from locusloom.sources.tables import VersionedTable
 
 # What a current call with the given dosage adds to each stored count.
@@ -23,8 +20,8 @@ _TALLIES = {
     "n_2": "int({} <=> 2)",
     "dosage_sum": "coalesce({}, 0)",
 }
-_CHANGES = "snp string, micros bigint, dosage int, replaced int"
-_CURRENT_CALLS = "snps array<string>, micros array<bigint>, call_ids array<bigint>, dosages array<int>"
+_CALL = ("ptid", "snp", "called_at", "call_id", "dosage")
+_CHANGES = "ptid string, snp string, called_at timestamp, call_id bigint, dosage int, replaced int"
 
 
 def _panel_counts(spark: SparkSession, path: str) -> VersionedTable:
@@ -32,45 +29,42 @@ def _panel_counts(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, f"{path}/counts", f"snp string, {counts}, last_called_at timestamp")
 
 
-def _replace_calls(subject: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one subject's current call per SNP, and give each new one with the dosage that it replaces."""
-    before = {snp: call for snp, *call in zip(*state.get)} if state.exists else {}
-    current = dict(before)
-    for rows in arrivals:
-        for snp, *call in zip(*(rows[name].tolist() for name in ("snp", "micros", "call_id", "dosage"))):
-            current[snp] = max(call, current.get(snp, call))
-    changed = {snp: call for snp, call in current.items() if call != before.get(snp)}
-    if changed:
-        state.update((list(current), *map(list, zip(*current.values()))))
-        changes = [(snp, micros, dosage, before.get(snp, [None])[-1]) for snp, (micros, _, dosage) in changed.items()]
-        yield pd.DataFrame(changes, columns=["snp", "micros", "dosage", "replaced"], dtype=object)
+def _replace_calls(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that become their subject's current call for a SNP, each with the dosage that it ``replaced``."""
+    contested = stored.join(lookup_side(arrivals.select("ptid").distinct()), "ptid", "left_semi")
+    latest = "max(struct(called_at, call_id, dosage))"
+    return (
+        contested.selectExpr(*_CALL, "true AS is_stored")
+        .union(arrivals.selectExpr(*_CALL, "false"))
+        .groupBy("ptid", "snp")
+        .agg(*exprs(f"{latest} AS latest", f"{latest} FILTER (WHERE is_stored) AS earlier"))
+        .where("latest IS DISTINCT FROM earlier")
+        .selectExpr("ptid", "snp", "latest.*", "earlier.dosage AS replaced")
+    )
 
 
 def track_panel_frequencies(calls: DataFrame, path: str) -> DataStreamWriter:
     """Keep genotype counts per SNP current. A subject's latest call counts, whenever it arrives.
 
-    Spark's state store holds the current calls, and the stored counts move by the difference that a batch makes.
-    So a batch costs only as much as it brings.
+    Each batch stores the calls that it makes current, and the stored counts move by the difference that they make.
+    The stored calls are scanned for the batch's subjects, but never rewritten.
     """
 
-    def update_counts(changes: DataFrame, batch_id: int) -> None:
-        counts = _panel_counts(changes.sparkSession, path)
+    def update_counts(arrivals: DataFrame, batch_id: int) -> None:
+        accepted = VersionedTable(arrivals.sparkSession, f"{path}/calls", _CHANGES)
+        changes = accepted.write(_replace_calls(accepted.read_all(before=batch_id), arrivals), batch_id)
+        counts = _panel_counts(arrivals.sparkSession, path)
         moves = (f"{tally.format('dosage')} - {tally.format('replaced')}" for tally in _TALLIES.values())
         counts.write(
             counts.read(before=batch_id)
-            .union(changes.selectExpr("snp", *moves, "timestamp_micros(micros)"))
+            .union(changes.selectExpr("snp", *moves, "called_at"))
             .groupBy("snp")
             .agg(*exprs(*(f"sum({name}) AS {name}" for name in _TALLIES), "max(last_called_at) AS last_called_at")),
             batch_id,
         )
 
-    return (
-        calls.dropna(subset=["ptid", "dosage"])
-        .selectExpr("ptid", "snp", "unix_micros(called_at) AS micros", "call_id", "dosage")
-        .groupBy("ptid")
-        .applyInPandasWithState(_replace_calls, _CHANGES, _CURRENT_CALLS, "append", "NoTimeout")
-        .writeStream.foreachBatch(update_counts)
-    )
+    typed = calls.selectExpr("string(ptid)", "string(snp)", "called_at", "bigint(call_id)", "int(dosage)")
+    return typed.toDF(*_CALL).dropna(subset=["ptid", "dosage"]).writeStream.foreachBatch(update_counts)
 
 
 def read_panel_frequencies(spark: SparkSession, path: str) -> DataFrame:
