@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locusloom.functions.sql import exprs
 from locusloom.operators import features, gene_mapping, snps
 from locusloom.operators.intervals import DEFAULT_FLANK
-from locusloom.runtime import checkpoint
+from locusloom.runtime import checkpoint, measure, stage
 from locusloom.sources.gff import read_gff
 from locusloom.sources.snp_bank import read_snp_bank
 from locusloom.sources.tables import VersionedTable, read_table, write_table
@@ -118,11 +118,11 @@ def refresh_snp_gene_map(
 ) -> DataFrame:
     """Re-map only the SNPs in ``places``, merge the differences into the stored map, and return them."""
     table = entry_table(places.sparkSession, map_path)
-    stored, places = table.read(), checkpoint(places)
+    stored, places = table.read(), measure(places, keep=stage)
     changes = checkpoint(
         gene_mapping.entry_changes(
-            snps.only_ids(stored, places.select("ID")),
-            gene_mapping.snp_gene_entries(places, gene_table, flank),
+            snps.only_ids(stored, places.frame.select("ID")),
+            gene_mapping.snp_gene_entries(places.frame, gene_table, flank, places.n_tasks),
         )
     )
     table.write(gene_mapping.apply_entry_changes(stored, changes))
