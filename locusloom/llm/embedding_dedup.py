@@ -41,37 +41,56 @@ def embedding_duplicates(embeddings: DataFrame, min_cosine: float = 0.9, cell_si
     vectors of different lengths. Rows with null or repeated IDs are vectors like any other. Other columns are
     ignored, and no rows give no rows.
     """
-    given = keyed(embeddings, "vec_id").selectExpr(
-        "key", "bigint(row.vec_id) AS id", "cast(row.embedding AS array<double>) AS embedding"
-    )
-    units = map_batches(given, _normalize, "key long, id long, vector array<double>, bytes binary")
-    rows = stage(units.selectExpr("key", "id", "vector", "unhex(md5(bytes)) AS fingerprint"))
-    classes = stage(classes_of(rows, "vector"))
-    links = _traverse(classes, min_cosine, cell_size)
+    given = keyed(embeddings, "vec_id").selectExpr("key", "bigint(row.vec_id) AS id", "row.embedding AS embedding")
+    # Vectors are stored as narrow as they came, and made unit vectors of doubles only where they are used.
+    kind = "array<float>" if dict(given.dtypes)["embedding"] == "array<float>" else "array<double>"
+    typed = given.selectExpr("key", "id", f"cast(embedding AS {kind}) AS embedding")
+    described = map_batches(typed, _with_direction, f"key long, id long, vector {kind}, bytes binary")
+    rows = stage(described.selectExpr("key", "id", "vector", "unhex(md5(bytes)) AS fingerprint"))
+    classes = stage(classes_of(rows))
+    repeated = classes.where("copies > 1").selectExpr("fingerprint", "key AS least_key", "copies")
+    members = salted_join(rows.where("fingerprint IS NOT NULL"), repeated, ["fingerprint"], "left", spread_by="key")
+    distinct = members.where("nvl(least_key, key) = key").selectExpr("key", "nvl(copies, 1) AS copies", "vector")
+    links = _traverse(distinct, min_cosine, cell_size)
     labelled = label_rows(rows.drop("vector"), classes, links)
     return labelled.selectExpr("id AS vec_id", "n_links", "component_id", "kept")
 
 
-def _normalize(batch: pa.RecordBatch) -> Iterator[Columns]:
-    lists = batch["embedding"]
-    vectors = Ragged(lists.flatten().to_numpy(False), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+def _normalize(vectors: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The unit vectors in double precision, and which of them exist."""
+    values = vectors.values.astype(float)
     with np.errstate(invalid="ignore", divide="ignore"):
         # Scaling by the largest component first keeps the squares from overflowing or vanishing.
-        scaled = vectors.values / vectors.spread(vectors.totals(np.abs(vectors.values), np.maximum))
+        scaled = values / vectors.spread(vectors.totals(np.abs(values), np.maximum))
         norms = np.sqrt(vectors.totals(scaled**2))
-        units = vectors.holding(scaled / vectors.spread(norms))
+        return vectors.holding(scaled / vectors.spread(norms)), norms > 0
+
+
+def _with_direction(batch: pa.RecordBatch) -> Iterator[Columns]:
+    lists = batch["embedding"]
+    vectors = Ragged(lists.flatten().to_numpy(False), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+    units, exists = _normalize(vectors)
     yield {
         "key": batch["key"],
         "id": batch["id"],
-        "vector": pa.ListArray.from_arrays(units.offsets, units.values),
-        "bytes": pc.if_else(norms > 0, units.to_bytes(), None),
+        "vector": pa.ListArray.from_arrays(vectors.offsets, vectors.values),
+        "bytes": pc.if_else(exists, units.to_bytes(), None),
     }
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
+def _stored(table: pa.Table) -> np.ndarray:
     return pc.list_flatten(table["vector"]).to_numpy().reshape(len(table), -1)
 
 
+def _units(stored: np.ndarray) -> np.ndarray:
+    units, _ = _normalize(Ragged(stored.ravel(), stored.shape[1] * np.arange(len(stored) + 1)))
+    return units.values.reshape(stored.shape)
+
+
+def _matrix(table: pa.Table) -> np.ndarray:
+    return _units(_stored(table))
+
+
 def _traverse(classes: DataFrame, min_cosine: float, cell_size: int) -> DataFrame:
     """All ``LINKS``. A node is named by the key of its centre; there is one root for each length of vector."""
     lengths = classes.selectExpr("key", "copies", "vector", "size(vector) AS length")
@@ -115,7 +134,9 @@ def _split(points: DataFrame, nodes: Measured, cell_size: int) -> DataFrame:
             nearest = (2 * vectors @ targets.T - (targets**2).sum(1)).argmax(1)
             choice = np.where(own["is_stuck"].to_numpy(), own["luck"].to_numpy() % len(names), nearest)
             choice = np.where(np.isin(keys, names), np.searchsorted(names, keys), choice)
+            centre_of = dict(zip(names, _matrix(centres)))
             yield {
+                "centre": [centre_of.get(key) for key in keys],
                 "parent": own["node"].to_numpy(),
                 "node": names[choice],
                 "key": keys,
@@ -127,20 +148,21 @@ def _split(points: DataFrame, nodes: Measured, cell_size: int) -> DataFrame:
     members = salted_join(points, nodes, ["node"], spread_by="key").selectExpr(
         "*", "if(key = node, -1, pmod(xxhash64(key, size), size)) AS luck", f"ceil(size / {cell_size}) AS n_salts"
     )
-    schema = "node long, key long, vector array<double>"
+    schema = f"node long, key long, vector {dict(points.dtypes)['vector']}"
     candidates = members.where(f"luck < {CENTRE_CANDIDATES}")
     centres = map_groups(candidates, ["node"], choose_centres, f"{schema}, n_salts long")
     together = members.selectExpr("*", "pmod(hash(key), n_salts) AS salt").unionByName(
         centres.selectExpr("*", "explode(sequence(0, n_salts - 1)) AS salt"), allowMissingColumns=True
     )
-    return map_groups(together, ["node", "salt"], route, f"{schema}, parent long, copies long, distance double")
+    routed = f"{schema}, parent long, copies long, distance double, centre array<double>"
+    return map_groups(together, ["node", "salt"], route, routed)
 
 
 def _describe(points: DataFrame, parents: Measured) -> DataFrame:
     children = points.groupBy("parent", "node").agg(
         *exprs("count(*) AS size", "sum(copies) AS n_rows", f"max(distance) + {SLACK} AS radius")
     )
-    centres = points.where("key = node").selectExpr("node", "vector AS centre")
+    centres = points.where("key = node").select("node", "centre")
     earlier = parents.select("node AS parent", "size AS parent_size", "radius AS parent_radius").as_lookup()
     return (
         children.join(centres, "node")
@@ -179,17 +201,19 @@ def _link_whole(pairs: DataFrame, points: DataFrame) -> DataFrame:
 
 def _compare_cells(pairs: DataFrame, points: DataFrame, min_cosine: float) -> DataFrame:
     """Build each cell's cover tree once, and traverse the two trees of each pair."""
+    precision = np.float32 if dict(points.dtypes)["vector"] == "array<float>" else np.float64
 
     def build(cell: pa.Table) -> Iterator[Columns]:
         tree, order = CoverTree.build(_matrix(cell))
-        arrays = [tree.vectors, tree.radii, cell["key"].to_numpy()[order], cell["copies"].to_numpy()[order]]
+        arrays = [_stored(cell)[order], tree.radii, cell["key"].to_numpy()[order], cell["copies"].to_numpy()[order]]
         yield {"node": [cell["node"][0]], "cell": [[array.tobytes() for array in arrays]]}
 
     def restore(cell: pa.ListScalar) -> tuple[CoverTree, Columns]:
         vectors, radii, keys, copies = (part.as_buffer() for part in cell)
         classes = {"key": np.frombuffer(keys, np.int64), "copies": np.frombuffer(copies, np.int64)}
         size = len(classes["key"])
-        return CoverTree(np.frombuffer(vectors).reshape(size, -1), np.frombuffer(radii).reshape(-1, size)), classes
+        units = _units(np.frombuffer(vectors, precision).reshape(size, -1))
+        return CoverTree(units, np.frombuffer(radii).reshape(-1, size)), classes
 
     def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
         for a, b, cell_a, cell_b in zip(*batch.columns):

@@ -4,6 +4,7 @@ import numpy as np
 
 from locusloom import runtime
 from locusloom.llm.embedding_dedup import embedding_duplicates
+from locusloom.sources import folders
 from tests.helpers import plan_of, rows_of
 
 
@@ -24,3 +25,14 @@ def test_cells_that_cannot_be_broadcast_at_once_are_not_shuffled_per_pair(spark,
     found = rows_of(embedding_duplicates(embeddings, 0.9, cell_size=150), "vec_id", "n_links")
     assert found == list(enumerate((vectors @ vectors.T >= 0.9).sum(axis=1) - 1))
     assert len(plans) > 1 and not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_single_precision_vectors_are_not_stored_as_doubles(spark):
+    vectors = np.random.default_rng(4).normal(size=(1000, 256)).astype(np.float32)
+    vectors[1], vectors[2] = 2 * vectors[0], vectors[0] + vectors[2] / 10
+    embeddings = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    tables = f"{runtime.shared_folder(spark)}/table-*"
+    before = folders.total_bytes(spark, tables)
+    found = embedding_duplicates(embeddings)
+    assert folders.total_bytes(spark, tables) - before < 3 * vectors.nbytes
+    assert rows_of(found.where("n_links > 0"), "vec_id", "n_links", "component_id") == [(i, 2, 0) for i in range(3)]
