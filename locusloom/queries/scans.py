@@ -61,7 +61,8 @@ def ancestry_adjusted_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     visits = salted_join(study.visits, ancestry.principal_components(study.matrix), ["PTID"])
     moments = subject_moments(visits, COGNITIVE_SCORE.adjusted_for("pc1", "pc2"))
-    return coefficient_table(fit_snp_models(moments, subject_dosages(study.files, moments)))
+    dosages = subject_dosages(study.files, moments, in_lots=True)
+    return coefficient_table(fit_snp_models(moments, dosages, n_tasks=study.files.n_tasks))
 
 
 def fixed_variance_scan(spark: SparkSession, data_dir: str) -> DataFrame:
