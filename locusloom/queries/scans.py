@@ -77,7 +77,8 @@ def time_interaction_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SNP's effect on how fast the score changes per year, with a random intercept per subject."""
     study = Study(spark, data_dir)
     moments = subject_moments(cohort.with_years(study.visits), COGNITIVE_SCORE.adjusted_for("years"))
-    return coefficient_table(fit_snp_models(moments, subject_dosages(study.files, moments), interaction=True))
+    dosages = subject_dosages(study.files, moments, in_lots=True)
+    return coefficient_table(fit_snp_models(moments, dosages, interaction=True, n_tasks=study.files.n_tasks))
 
 
 def random_slope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
