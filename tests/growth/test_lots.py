@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from locusloom.models import mixed_model
 from locusloom.operators import blocks
 from locusloom.operators.genotypes import subject_dosages
+from locusloom.plans.association import association_scan
 from locusloom.queries import scans
 from locusloom.queries.study import Study
 from locusloom.runtime import measure
@@ -38,6 +39,21 @@ def test_fitting_begins_before_the_only_shuffle_of_sums(spark, simulated_study,
     assert above_cells == ["MapInArrow", "Exchange", "MapInArrow"]
 
 
+@pytest.fixture
+def fitting_tasks(monkeypatch):
+    """Makes the simulated study worth nine tasks. Gives a function for how many the latest scan was fitted in."""
+    monkeypatch.setattr(genotype_files, "_COLUMNS_PER_TASK", 4)
+    fits = recorded(monkeypatch, mixed_model, "fit_snp_models")
+    return lambda: fits[-1].rdd.getNumPartitions()
+
+
+def test_the_scan_of_files_is_fitted_in_more_tasks_as_they_grow(spark, simulated_study, fitting_tasks, tmp_path):
+    study, pheno_path = Study(spark, simulated_study), str(tmp_path / "visits")
+    study.visits.write.csv(pheno_path, header=True)
+    association_scan(spark, pheno_path, study.path("geno_lines"), str(tmp_path / "base"), str(tmp_path / "results"))
+    assert fitting_tasks() == 9
+
+
 def test_only_shared_snps_leave_their_task_as_sums(spark, simulated_study, monkeypatch):
     moments = Study(spark, simulated_study).moments
     lines = [f"{name},{i % 3},{i % 2}" for i, (name,) in enumerate(rows_of(moments.frame, "PTID")[:20])]
