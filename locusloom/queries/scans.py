@@ -52,8 +52,8 @@ def conditional_scan(spark: SparkSession, data_dir: str, lead: str = "rs1001") -
     study = Study(spark, data_dir)
     leads = study.dosages.where(f"SNP = {literal(lead)}").selectExpr("PTID", "dosage AS lead_dosage")
     moments = subject_moments(salted_join(study.visits, leads, ["PTID"]), COGNITIVE_SCORE.adjusted_for("lead_dosage"))
-    others = subject_dosages(study.files, moments).where(f"SNP != {literal(lead)}")
-    return coefficient_table(fit_snp_models(moments, others))
+    others = subject_dosages(study.files, moments, in_lots=True).where(f"SNP != {literal(lead)}")
+    return coefficient_table(fit_snp_models(moments, others, n_tasks=study.files.n_tasks))
 
 
 def ancestry_adjusted_scan(spark: SparkSession, data_dir: str) -> DataFrame:

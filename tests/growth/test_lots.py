@@ -30,6 +30,7 @@ def recorded(monkeypatch, module, name: str) -> list:
     [
         scans.ancestry_adjusted_scan,
         scans.time_interaction_scan,
+        scans.conditional_scan,
     ],
 )
 def test_fitting_begins_before_the_only_shuffle_of_sums(spark, simulated_study, settings, query):
