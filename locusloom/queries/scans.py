@@ -36,8 +36,9 @@ def filtered_association_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     subjects = genotypes.well_called_subjects(study.files)
     moments = subject_moments(salted_join(study.visits, subjects, ["PTID"]), COGNITIVE_SCORE)
-    dosages = subject_dosages(study.files, measure(subjects.frame.join(moments.as_lookup(), "PTID", "left")))
-    fits = mixed_model.fit_screened_snps(moments, dosages, genotypes.CALL_COUNTS, genotypes.is_sound_snp())
+    kept = measure(subjects.frame.join(moments.as_lookup(), "PTID", "left"))
+    dosages, is_sound = subject_dosages(study.files, kept, in_lots=True), genotypes.is_sound_snp()
+    fits = mixed_model.fit_screened_snps(moments, dosages, genotypes.CALL_COUNTS, is_sound, study.files.n_tasks)
     return coefficient_table(fits, "n_subjects")
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusloom.models import mixed_model
-from locusloom.operators import blocks
+from locusloom.operators import blocks, genotypes
 from locusloom.operators.genotypes import subject_dosages
 from locusloom.plans.association import association_scan
 from locusloom.queries import scans
@@ -31,6 +31,7 @@ def recorded(monkeypatch, module, name: str) -> list:
         scans.ancestry_adjusted_scan,
         scans.time_interaction_scan,
         scans.conditional_scan,
+        scans.filtered_association_scan,
     ],
 )
 def test_fitting_begins_before_the_only_shuffle_of_sums(spark, simulated_study, settings, query):
@@ -101,3 +102,12 @@ def test_a_matrix_merges_the_cells_of_a_wide_file_in_many_tasks(spark, monkeypat
     blocks.GenotypeMatrix.from_files(GenotypeFiles(lines_of(spark, wide=plate("a", 10_000, 1), b=plate("b", 3, 1))))
     sizes = snps_by_task(merged[0])
     assert sum(sizes) == 10_003 and max(sizes) < 1500
+
+
+def test_call_rates_merge_the_cells_of_a_wide_file_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(genotype_files, "_BYTES_PER_TASK", 10_000)
+    merged = recorded(monkeypatch, genotypes, "merge_cells")
+    files = GenotypeFiles(lines_of(spark, wide=plate("a", 10_000, 1), b=plate("b", 3, 1)))
+    assert genotypes.well_called_subjects(files).n_rows == 3
+    sizes = snps_by_task(merged[0])
+    assert sum(sizes) == 10_003 and max(sizes) < 1500
