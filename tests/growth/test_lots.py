@@ -56,6 +56,17 @@ def test_the_scan_of_files_is_fitted_in_more_tasks_as_they_grow(spark, simulated
     assert fitting_tasks() == 9
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        scans.adjusted_p_values,
+    ],
+)
+def test_a_report_is_fitted_in_more_tasks_as_the_files_grow(spark, simulated_study, fitting_tasks, query):
+    query(spark, simulated_study)
+    assert fitting_tasks() == 9
+
+
 def test_only_shared_snps_leave_their_task_as_sums(spark, simulated_study, monkeypatch):
     moments = Study(spark, simulated_study).moments
     lines = [f"{name},{i % 3},{i % 2}" for i, (name,) in enumerate(rows_of(moments.frame, "PTID")[:20])]
