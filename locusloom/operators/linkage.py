@@ -5,9 +5,10 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from locusloom.functions.batches import Columns
+from locusloom.functions.batches import Columns, map_batches, pack_table, unpack_table
 from locusloom.functions.sql import compare_share, exprs
 from locusloom.operators.blocks import Block, GenotypeMatrix, SnpDetails, hard_calls, stretches
 from locusloom.operators.graphs import greedy_cover
@@ -17,6 +18,9 @@ from locusloom.runtime import checkpoint, with_group_totals
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
 _COLUMNS_AT_ONCE = 512
 
+# The sums of so many blocks of a batch for one run of columns go to one task, as they are mostly of the same pairs.
+_BLOCKS_AT_ONCE = 32
+
 
 def _pair_sums(block: Block, snps: SnpDetails, window: int, min_subjects: int, min_r2: float) -> Iterator[Columns]:
     """One block's share of the sums behind the correlation of each pair of nearby SNPs.
@@ -24,7 +28,7 @@ def _pair_sums(block: Block, snps: SnpDetails, window: int, min_subjects: int, m
     Where no other block has one of the two SNPs, the sums are final and weak pairs end here.
     """
     _, contigs = np.unique(snps["CH"], return_inverse=True)
-    order = np.lexsort((snps["POS"], contigs))
+    order = np.lexsort((np.unique(snps["SNP"], return_inverse=True)[1], snps["POS"], contigs))
     positions = snps["POS"][order]
     # All contigs on one axis, on which a change of contig is a gap wider than the window.
     gaps = np.where(np.diff(contigs[order]) == 0, np.minimum(np.diff(positions), window + 1), window + 1)
@@ -57,6 +61,19 @@ def _pair_sums(block: Block, snps: SnpDetails, window: int, min_subjects: int, m
             )
 
 
+def _packed_pair_sums(block: Block, snps: SnpDetails, **limits) -> Iterator[Columns]:
+    """``_pair_sums`` in compressed packs, so that the many pairs of a wide block can be added up by many tasks."""
+    group = f"{block.feature('batch')[0]}:{block.feature('block')[0] // _BLOCKS_AT_ONCE}"
+    for run, sums in enumerate(_pair_sums(block, snps, **limits)):
+        if len(sums["n"]):
+            yield {"tile": [f"{group}:{run}"], "pack": [pack_table(pa.table(sums))]}
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[Columns]:
+    for table in map(unpack_table, batch["pack"]):
+        yield {name: table[name].combine_chunks() for name in table.column_names}
+
+
 def linkage_pairs(
     matrix: GenotypeMatrix,
     places: DataFrame,
@@ -73,9 +90,14 @@ def linkage_pairs(
     listed = blocks.snps()
     confined = listed.groupBy("SNP").agg(*exprs("count(*) = 1 AS only_here"))
     facts = confined.join(places.select("SNP", "CH", "POS"), "SNP")
-    partial_sums = blocks.map_with_details(
+    packs = blocks.map_with_details(
         listed.join(facts, "SNP"),
-        partial(_pair_sums, window=window, min_subjects=min_subjects, min_r2=float(min_r2)),
+        partial(_packed_pair_sums, window=window, min_subjects=min_subjects, min_r2=float(min_r2)),
+        "tile string, pack binary",
+    )
+    partial_sums = map_batches(
+        packs.repartition(matrix.files.n_tasks, "tile"),
+        _unpacked,
         "first string, second string, CH string, distance bigint, " + ", ".join(f"{name} bigint" for name in _SUMS),
     )
 

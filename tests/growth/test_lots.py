@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusloom.models import mixed_model
-from locusloom.operators import blocks, genotypes
+from locusloom.operators import blocks, genotypes, linkage
 from locusloom.operators.genotypes import subject_dosages
 from locusloom.plans.association import association_scan
 from locusloom.queries import scans
@@ -60,6 +60,7 @@ def test_the_scan_of_files_is_fitted_in_more_tasks_as_they_grow(spark, simulated
     "query",
     [
         scans.adjusted_p_values,
+        scans.clump_scan_hits,
     ],
 )
 def test_a_report_is_fitted_in_more_tasks_as_the_files_grow(spark, simulated_study, fitting_tasks, query):
@@ -122,3 +123,13 @@ def test_call_rates_merge_the_cells_of_a_wide_file_in_many_tasks(spark, monkeypa
     assert genotypes.well_called_subjects(files).n_rows == 3
     sizes = snps_by_task(merged[0])
     assert sum(sizes) == 10_003 and max(sizes) < 1500
+
+
+def test_the_pairs_of_a_wide_block_are_added_up_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "_COLUMNS_AT_ONCE", 4)
+    sums = recorded(monkeypatch, linkage, "map_batches")
+    matrix = blocks.GenotypeMatrix.from_files(GenotypeFiles(lines_of(spark, wide=plate("a", 200, 29))))
+    places = spark.range(200).selectExpr("concat('rsa_', id) AS SNP", "'1' AS CH", "id AS POS")
+    assert linkage.linkage_pairs(matrix, places, window=3).count() == 199 + 198 + 197
+    sizes = [size for _, size in sums[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 2
