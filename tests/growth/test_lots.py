@@ -66,6 +66,7 @@ def test_the_scan_of_files_is_fitted_in_more_tasks_as_they_grow(spark, simulated
         scans.top_hits_with_genes,
         scans.gene_level_association,
         scans.genomic_inflation,
+        scans.snp_fit_status,
     ],
 )
 def test_a_report_is_fitted_in_more_tasks_as_the_files_grow(spark, simulated_study, fitting_tasks, query):
