@@ -11,11 +11,11 @@ from locusloom.runtime import checkpoint, with_group_totals
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _sorted_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_ranges(df: DataFrame, order: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+    keys = exprs(*order)
+    ranges = df.repartitionByRange(n_tasks, *keys).sortWithinPartitions(*keys) if n_tasks else df.orderBy(*keys)
     return checkpoint(
-        df.orderBy(*exprs(*order)).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
-        )
+        ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
     )
 
 
@@ -25,12 +25,13 @@ def _of_range(values: Mapping[int, int]) -> str:
     return f"array({listed})[_range]"
 
 
-def with_row_number(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def with_row_number(df: DataFrame, order: Sequence[str], name: str, n_tasks: int | None = None) -> DataFrame:
     """Sort by the SQL expressions ``order`` and number the rows from 1. The result stays in that order.
 
-    Each range of the sort numbers its own rows; only one count per partition is collected.
+    Each range of the sort numbers its own rows; only one count per partition is collected. There are ``n_tasks``
+    ranges, or else at most the session's shuffle partitions.
     """
-    ranges = _sorted_ranges(df, order)
+    ranges = _sorted_ranges(df, order, n_tasks)
     sizes = sorted(ranges.groupBy("_range").agg(*exprs("count(*)", "max(_serial)")).collect())
     totals = accumulate(n_rows for _, n_rows, _ in sizes)
     shift = _of_range({index: total - last_serial for (index, _, last_serial), total in zip(sizes, totals)})
@@ -57,12 +58,19 @@ def with_place_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def with_earlier_max(
-    df: DataFrame, keys: Sequence[str], position: str, value: str, name: str, bucket_bits: int = 18
+    df: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    name: str,
+    bucket_bits: int = 18,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add the greatest ``value`` among the group's rows at a smaller ``position``, null for the first row.
 
     ``position`` is an integer that is unique within a group. The window runs over buckets of
     2^``bucket_bits`` positions, each led by one extra row that carries the maximum of all earlier buckets.
+    The buckets are dealt out to ``n_tasks``, if that is given.
     """
     group = ", ".join(keys)
     rows = df.selectExpr(
@@ -76,9 +84,10 @@ def with_earlier_max(
         )
     )
     window = f"PARTITION BY {group}, _bucket ORDER BY _position NULLS FIRST {_EARLIER_ROWS}"
+    led = rows.unionByName(carried, allowMissingColumns=True)
+    dealt = led.repartition(n_tasks, *keys, "_bucket") if n_tasks else led
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .selectExpr("*", f"max(_value) OVER ({window}) AS {name}")
+        dealt.selectExpr("*", f"max(_value) OVER ({window}) AS {name}")
         .where("_position IS NOT NULL")
         .drop("_position", "_bucket", "_value")
     )

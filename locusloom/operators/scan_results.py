@@ -23,10 +23,11 @@ _NULL_MEDIAN = 0.4549364
 def adjust_p_values(coefficients: DataFrame) -> DataFrame:
     """Add Bonferroni p-values and Benjamini-Hochberg q-values, with a distributed sort and running minimum."""
     tests = measure(coefficients.select("SNP", "p_value"))
-    stepped = with_row_number(tests.frame, ["-p_value", "SNP"], "from_top").selectExpr(
+    stepped = with_row_number(tests.frame, ["-p_value", "SNP"], "from_top", tests.n_tasks).selectExpr(
         "*", f"{tests.n_rows}L AS n_tests", f"p_value * ({tests.n_rows} / ({tests.n_rows + 1} - from_top)) AS own"
     )
-    return with_earlier_max(stepped, ["n_tests"], "from_top", "-own", "negated_least").selectExpr(
+    bounded = with_earlier_max(stepped, ["n_tests"], "from_top", "-own", "negated_least", n_tasks=tests.n_tasks)
+    return bounded.selectExpr(
         "SNP", "p_value", "least(1D, n_tests * p_value) AS p_bonferroni", "least(own, -negated_least) AS q_value"
     )
 
