@@ -6,6 +6,7 @@ import pytest
 
 from locusloom import runtime
 from locusloom.operators import ordering, scan_results
+from locusloom.operators.blocks import GenotypeMatrix
 from locusloom.runtime import measure
 from locusloom.sources import genotype_files
 from locusloom.sources.genotype_files import GenotypeFiles
@@ -39,3 +40,12 @@ def test_p_values_are_adjusted_in_more_tasks_as_they_grow(coefficients, monkeypa
     adjusted = scan_results.adjust_p_values(coefficients.selectExpr("SNP", "p_value * p_value AS p_value"))
     assert ranges[0].rdd.getNumPartitions() == adjusted.rdd.getNumPartitions() == 11
     assert dict(rows_of(adjusted, "SNP", "q_value")) == pytest.approx(dict(rows_of(coefficients)))
+
+
+def test_blocks_are_gathered_in_more_tasks_as_the_files_grow(spark, monkeypatch):
+    monkeypatch.setattr(genotype_files, "_COLUMNS_PER_TASK", 1)
+    blocks = GenotypeMatrix.from_files(GenotypeFiles(lines_of(spark, a=plate("a", 12, 5)))).in_blocks()
+    subjects = blocks.map(lambda block: [{"n": [len(block.subjects)]}], "n int")
+    columns = blocks.map_with_details(blocks.snps(), lambda _, details: [{"n": [len(details["SNP"])]}], "n int")
+    assert subjects.rdd.getNumPartitions() == columns.rdd.getNumPartitions() == 13
+    assert rows_of(subjects) == [(6,)] and rows_of(columns) == [(12,)]
