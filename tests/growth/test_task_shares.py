@@ -5,14 +5,17 @@ import re
 import pytest
 
 from locusloom import runtime
+from locusloom.models import mixed_model
 from locusloom.operators import ordering, scan_results
 from locusloom.operators.blocks import GenotypeMatrix
+from locusloom.operators.cohort import COGNITIVE_SCORE
+from locusloom.queries.study import Study
 from locusloom.runtime import measure
 from locusloom.sources import genotype_files
 from locusloom.sources.genotype_files import GenotypeFiles
 from tests.growth.test_lots import recorded
 from tests.growth.test_patches import plate
-from tests.helpers import lines_of, plan_of, rows_of
+from tests.helpers import assert_same_table, lines_of, plan_of, rows_of
 
 
 def tasks_by(df, key: str) -> set[int]:
@@ -49,3 +52,13 @@ def test_blocks_are_gathered_in_more_tasks_as_the_files_grow(spark, monkeypatch)
     columns = blocks.map_with_details(blocks.snps(), lambda _, details: [{"n": [len(details["SNP"])]}], "n int")
     assert subjects.rdd.getNumPartitions() == columns.rdd.getNumPartitions() == 13
     assert rows_of(subjects) == [(6,)] and rows_of(columns) == [(12,)]
+
+
+def test_the_base_model_is_summed_in_more_tasks_as_the_cohort_grows(spark, simulated_study, settings, monkeypatch):
+    study = Study(spark, simulated_study)
+    expected = mixed_model.fit_base_model(study.moments, study.copies, COGNITIVE_SCORE).toArrow()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", study.moments.n_rows // 8)
+    fitted = mixed_model.fit_base_model(study.moments, study.copies, COGNITIVE_SCORE)
+    assert 9 in tasks_by(fitted, "PTID")
+    assert_same_table(fitted.toArrow(), expected)
