@@ -64,10 +64,16 @@ def top_hits(coefficients: DataFrame, n: int = 100) -> DataFrame:
 
 
 def with_places_and_genes(hits: DataFrame, places: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add each SNP's ``CH`` and ``POS`` and the sorted ``genes`` that the (ID, GID) entries pair it with."""
-    genes = entries.groupBy(*exprs("ID AS SNP")).agg(*exprs("sort_array(collect_set(GID)) AS found"))
+    """Add each SNP's ``CH`` and ``POS`` and the sorted ``genes`` that the (ID, GID) entries pair it with.
+
+    Places and entries of other SNPs are dropped first, so that only those of the hits are gathered and sorted.
+    """
+    listed = measure(hits)
+    wanted = listed.select("SNP").as_lookup()
+    paired = entries.selectExpr("ID AS SNP", "GID").join(wanted, "SNP", "left_semi")
+    genes = paired.groupBy("SNP").agg(*exprs("sort_array(collect_set(GID)) AS found"))
     return (
-        hits.join(places, "SNP", "left")
+        listed.frame.join(places.join(wanted, "SNP", "left_semi"), "SNP", "left")
         .join(genes, "SNP", "left")
         .selectExpr("*", "coalesce(found, array()) AS genes")
         .drop("found")

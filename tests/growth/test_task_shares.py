@@ -62,3 +62,11 @@ def test_the_base_model_is_summed_in_more_tasks_as_the_cohort_grows(spark, simul
     fitted = mixed_model.fit_base_model(study.moments, study.copies, COGNITIVE_SCORE)
     assert 9 in tasks_by(fitted, "PTID")
     assert_same_table(fitted.toArrow(), expected)
+
+
+def test_only_the_genes_of_hits_are_gathered(spark, coefficients):
+    hits, listed = coefficients.where("p_value <= 0.002"), spark.range(2, 1001)
+    places = listed.selectExpr("concat('rs', id) AS SNP", "'1' AS CH", "id AS POS")
+    entries = listed.selectExpr("concat('rs', id) AS ID", "if(id = 2, 'G', raise_error('not a hit')) AS GID")
+    found = scan_results.with_places_and_genes(hits, places, entries)
+    assert rows_of(found) == [("rs1", 0.001, None, None, []), ("rs2", 0.002, "1", 2, ["G"])]
