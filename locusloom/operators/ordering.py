@@ -50,9 +50,12 @@ def with_earlier_total(df: DataFrame, order: Sequence[str], value: str, name: st
     return ranges.selectExpr("*", f"{carried} + {within} AS {name}").drop("_range", "_serial")
 
 
-def with_place_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_place_in_group(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], n_tasks: int | None = None
+) -> DataFrame:
     """Add each row's ``place`` (from 1) in its group and the ``group_size``. Null is a key like any other."""
-    rows = with_row_number(df, [*keys, *order], "_row").selectExpr("*", f"struct({', '.join(keys)}) AS _group")
+    numbered = with_row_number(df, [*keys, *order], "_row", n_tasks)
+    rows = numbered.selectExpr("*", f"struct({', '.join(keys)}) AS _group")
     grouped = with_group_totals(rows, ["_group"], "min(_row) AS _first", "count(*) AS group_size")
     return grouped.selectExpr("*", "_row - _first + 1 AS place").drop("_row", "_group", "_first")
 

@@ -82,9 +82,9 @@ def with_places_and_genes(hits: DataFrame, places: DataFrame, entries: DataFrame
 
 def gene_level(coefficients: DataFrame, entries: DataFrame) -> DataFrame:
     """Combine the p-values of each gene's SNPs by Simes' rule, given distinct (ID, GID) entries."""
-    tests = checkpoint(entries.selectExpr("ID AS SNP", "GID").join(coefficients.select("SNP", "p_value"), "SNP"))
+    tests = measure(entries.selectExpr("ID AS SNP", "GID").join(coefficients.select("SNP", "p_value"), "SNP"))
     return (
-        with_place_in_group(tests, ["GID"], ["p_value", "SNP"])
+        with_place_in_group(tests.frame, ["GID"], ["p_value", "SNP"], tests.n_tasks)
         .groupBy("GID")
         .agg(*exprs("count(*) AS n_snps", "min(p_value) AS min_p", "min(p_value * (group_size / place)) AS gene_p"))
     )

@@ -70,3 +70,11 @@ def test_only_the_genes_of_hits_are_gathered(spark, coefficients):
     entries = listed.selectExpr("concat('rs', id) AS ID", "if(id = 2, 'G', raise_error('not a hit')) AS GID")
     found = scan_results.with_places_and_genes(hits, places, entries)
     assert rows_of(found) == [("rs1", 0.001, None, None, []), ("rs2", 0.002, "1", 2, ["G"])]
+
+
+def test_the_snps_of_genes_are_ranked_in_more_tasks_as_they_grow(coefficients, monkeypatch):
+    ranges = recorded(monkeypatch, ordering, "_sorted_ranges")
+    entries = coefficients.selectExpr("SNP AS ID", "if(p_value <= 0.5, 'A', 'B') AS GID")
+    genes = scan_results.gene_level(coefficients, entries)
+    assert ranges[0].rdd.getNumPartitions() == 11
+    assert rows_of(genes) == [("A", 500, 0.001, pytest.approx(0.5)), ("B", 500, 0.501, 1.0)]
