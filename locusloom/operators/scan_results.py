@@ -8,7 +8,7 @@ from locusloom.functions.batches import map_batches
 from locusloom.functions.distributions import chi_square_at
 from locusloom.functions.sql import exprs
 from locusloom.operators.ordering import with_earlier_max, with_place_in_group, with_row_number
-from locusloom.runtime import checkpoint, measure
+from locusloom.runtime import measure
 
 # Smaller p-values are at the edge of what a double can hold, and count as equal.
 SMALLEST_P = 1e-300
@@ -40,11 +40,10 @@ def genomic_inflation(coefficients: DataFrame, places: DataFrame) -> DataFrame:
         inflation = chi_square_at(np.maximum(medians, SMALLEST_P)) / _NULL_MEDIAN
         yield batch.to_pydict() | {"inflation": np.where(medians < SMALLEST_P, np.nan, inflation)}
 
-    scoped = checkpoint(coefficients.join(places, "SNP", "left").select("SNP", "p_value", "CH")).selectExpr(
-        "SNP", "p_value", "stack(2, 'contig', CH, 'all', NULL) AS (scope, CH)"
-    )
+    tests = measure(coefficients.join(places, "SNP", "left").select("SNP", "p_value", "CH"))
+    scoped = tests.frame.selectExpr("SNP", "p_value", "stack(2, 'contig', CH, 'all', NULL) AS (scope, CH)")
     medians = (
-        with_place_in_group(scoped, ["scope", "CH"], ["p_value", "SNP"])
+        with_place_in_group(scoped, ["scope", "CH"], ["p_value", "SNP"], 2 * tests.n_tasks)
         .where("2 * place BETWEEN group_size AND group_size + 2")
         .groupBy("scope", "CH")
         .agg(*exprs("max(group_size) AS n_snps", "avg(p_value) AS median_p"))

@@ -6,7 +6,7 @@ import pytest
 
 from locusloom import runtime
 from locusloom.models import mixed_model
-from locusloom.operators import ordering, scan_results
+from locusloom.operators import ordering, scan_results, snps
 from locusloom.operators.blocks import GenotypeMatrix
 from locusloom.operators.cohort import COGNITIVE_SCORE
 from locusloom.queries.study import Study
@@ -78,3 +78,22 @@ def test_the_snps_of_genes_are_ranked_in_more_tasks_as_they_grow(coefficients, m
     genes = scan_results.gene_level(coefficients, entries)
     assert ranges[0].rdd.getNumPartitions() == 11
     assert rows_of(genes) == [("A", 500, 0.001, pytest.approx(0.5)), ("B", 500, 0.501, 1.0)]
+
+
+def test_medians_are_found_in_more_tasks_as_the_snps_grow(coefficients, monkeypatch):
+    ranges = recorded(monkeypatch, ordering, "_sorted_ranges")
+    places = coefficients.where("p_value <= 0.003").selectExpr("SNP", "'1' AS CH")
+    medians = rows_of(scan_results.genomic_inflation(coefficients, places), "n_snps", "median_p")
+    assert ranges[0].rdd.getNumPartitions() == 22
+    assert dict(medians) == pytest.approx({3: 0.002, 997: 0.502, 1000: 0.5005})
+
+
+def test_a_bank_is_sifted_before_it_is_shuffled_for_many_ids(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(snps, "_SIEVE_WORD", "pmod(hash(ID), 32)", raising=False)
+    table = spark.range(20_000).selectExpr("nullif(concat('rs', id % 10000), 'rs1') AS ID", "id AS POS")
+    ids = spark.range(0, 10_010, 10).selectExpr("nullif(concat('rs', id), 'rs10000')")
+    found = snps.only_ids(table, ids)
+    steps = re.findall(r"SortMergeJoin|BroadcastHashJoin|\bExchange", plan_of(found))
+    assert steps[:3] == ["SortMergeJoin", "Exchange", "BroadcastHashJoin"]
+    assert rows_of(found) == rows_of(table.where("POS % 10 = 0"))
