@@ -97,3 +97,11 @@ def test_a_bank_is_sifted_before_it_is_shuffled_for_many_ids(spark, monkeypatch)
     steps = re.findall(r"SortMergeJoin|BroadcastHashJoin|\bExchange", plan_of(found))
     assert steps[:3] == ["SortMergeJoin", "Exchange", "BroadcastHashJoin"]
     assert rows_of(found) == rows_of(table.where("POS % 10 = 0"))
+
+
+def test_statuses_are_listed_in_more_tasks_as_the_snps_grow(coefficients, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    fits = coefficients.selectExpr("SNP", "9L AS n_observations", "6L AS n_subjects", "'ok' AS status")
+    found = mixed_model.fit_status(fits.where("SNP != 'rs7'"), coefficients.select("SNP"))
+    assert found.rdd.getNumPartitions() == 11
+    assert found.count() == 1000 and rows_of(found.where("status != 'ok'")) == [("rs7", 0, 0, "no_data")]
